@@ -4,3 +4,32 @@ Each is a function of `(spark, data_dir)` that returns a DataFrame. One that sta
 the job in the session's shared scratch space and returns what it wrote. Where SQL can state a
 query's result, a DuckDB statement follows the function, and the tests hold the two together.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package by name."""
+    modules = (importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and function.__annotations__.get("return") == "DataFrame"
+        and not name.startswith("_")
+    }
+
+
+def statement_of(query: Query) -> str | None:
+    """The DuckDB statement that stands beside a query, if it has one."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

@@ -98,3 +98,37 @@ DECODED_RECORDS = r"""(
             written.local || if(written.zone = '', 'Z', written.zone) AS TIMESTAMPTZ))) AS payload_time,
         coalesce(payload_time, record_time) AS event_time
     FROM typed)"""
+
+
+def chunks_of(texts: str) -> str:
+    """A subquery that replaces each row's `text` by its numbered sentences."""
+    blank = r"[\pZ\t-\r\x1c-\x1f\x85]+"
+    return f"""(
+    SELECT * EXCLUDE (text, pieces), (generate_subscripts(pieces, 1) - 1)::INT AS chunk_no, unnest(pieces) AS content
+    FROM (SELECT *, list_filter([regexp_replace(piece, '^{blank}|{blank}$', '', 'g') FOR piece IN string_split(text, '.')],
+                                lambda piece: piece != '') AS pieces
+          FROM {texts}))"""
+
+
+def texts_of_puts(age: int) -> str:
+    """A subquery for each path's latest (1) or previous (2) successful put as text."""
+    return f"""(
+    SELECT path, put_no, try(decode(body)) AS text FROM text_objects WHERE body IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY path ORDER BY put_no DESC) = {age})"""
+
+
+def words_of(text: str) -> str:
+    """The list of a text's lower-cased words."""
+    return rf"regexp_extract_all(lower({text}), '[\pL\pN]+')"
+
+
+def slots_of(text: str) -> str:
+    """The list of the hashed-words encoder's slot for each word."""
+    return f"[('0x' || md5(word)[:8])::BIGINT % 384 FOR word IN {words_of(text)}]"
+
+
+SLOT_COUNTS = "[coalesce(counts[slot], 0)::FLOAT FOR slot IN range(384)]"
+
+IS_USABLE = """(
+    len(embedding) = 384 AND len(list_filter(embedding, lambda value: isfinite(value))) = 384
+    AND len(list_filter(embedding, lambda value: value != 0)) > 0)"""
