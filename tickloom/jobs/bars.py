@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from tickloom.functions.checks import first_broken
 from tickloom.functions.clock import MINUTE
 from tickloom.functions.ids import SLOT_COUNT, first_slot, id_slot
-from tickloom.functions.prices import PRICE_TYPE, THRESHOLD_PCT
+from tickloom.functions.prices import PRICE_TYPE, THRESHOLD_PCT, change_pct, reaches
 from tickloom.market.anomalies import FIRING_KEY, detect_anomalies, log_entries, without_replays
 from tickloom.market.bars import BAR_KEY, make_bars, roll_up
 from tickloom.market.emissions import MergePolicy, bar_records, merge_latest, refused_emissions, sound_emissions
 from tickloom.market.ticks import storable_ticks, storage_rules
+from tickloom.session import cut_lineage
 from tickloom.sources.catalog import ANOMALIES, BARS, quarantine_of
 from tickloom.sources.store import Commit, Store, Table
 
@@ -30,25 +32,30 @@ ROLLUPS = Table(
 )
 
 
-def log_anomalies(commit: Commit, emissions: DataFrame, days: set[str], threshold_pct: float = THRESHOLD_PCT) -> None:
-    """Append an anomaly for each sound emission that moved enough, once per firing.
+def store_emissions(
+    commit: Commit, emissions: DataFrame, policy: MergePolicy = merge_latest, threshold_pct: float = THRESHOLD_PCT
+) -> None:
+    """Merge sound emissions into the bar table, and log each firing that moved enough once, in the same commit.
 
-    `days` are the bar days of the emissions. New IDs follow the greatest in the log, which keeps them
-    unique across commits; so does an emission whose time lies outside the range of IDs.
+    New anomaly IDs follow the greatest in the log, which keeps them unique across commits; so does
+    the ID of an emission whose time lies outside the range of IDs.
     """
-    logged = commit.read(ANOMALIES, bar_day=days)
-    fresh = without_replays(detect_anomalies(emissions, threshold_pct)).join(logged, list(FIRING_KEY), "left_anti")
-    own_slot = first_slot("emitted_at")
-    next_free = id_slot(F.lit(commit.greatest_serial(ANOMALIES)).cast("bigint")) + 1
-    commit.append(ANOMALIES, log_entries(fresh, F.greatest(F.when(own_slot < SLOT_COUNT, own_slot), next_free, F.lit(0))))
+    commit.create(BARS, ANOMALIES)
+    day = F.expr(BARS.partition_sql("bar_day"))
+    alerts_by_day = dict(emissions.groupBy(day).agg(F.count_if(reaches(change_pct(), threshold_pct))).collect())
+    _merge_days(commit, emissions, policy, alerts_by_day.keys())
 
+    if alerts := sum(alerts_by_day.values()):
+        logged = commit.read(ANOMALIES, bar_day=alerts_by_day.keys())
+        fresh = without_replays(detect_anomalies(emissions, threshold_pct)).join(logged, list(FIRING_KEY), "left_anti")
+        own_slot = first_slot("emitted_at")
+        next_free = id_slot(F.lit(commit.greatest_serial(ANOMALIES)).cast("bigint")) + 1
+        earliest = F.greatest(F.when(own_slot < SLOT_COUNT, own_slot), next_free, F.lit(0))
+        commit.append(ANOMALIES, log_entries(fresh, earliest, at_most=alerts))
 
-def store_emissions(
-    commit: Commit, emissions: DataFrame, policy: MergePolicy = merge_latest, threshold_pct: float = THRESHOLD_PCT
-) -> None:
-    """Merge sound emissions into the bar table and log their anomalies in the same commit."""
-    touched = commit.merge(BARS, bar_records(emissions), policy)
-    log_anomalies(commit, emissions, touched["bar_day"], threshold_pct)
+
+def _merge_days(commit: Commit, emissions: DataFrame, policy: MergePolicy, days: Container[str]) -> None:
+    commit.replace(BARS, policy(commit.read(BARS, bar_day=days), bar_records(emissions)), bar_day=days)
 
 
 def apply_emissions(
@@ -63,7 +70,8 @@ def upsert_bars(store: Store, emissions: DataFrame, policy: MergePolicy = merge_
     """Merge unchecked emissions into the bar table alone. Only the days that they touch are rewritten."""
     with store.commit() as commit:
         commit.append_absent(REFUSED_EMISSIONS, refused_emissions(emissions))
-        commit.merge(BARS, bar_records(sound_emissions(emissions)), policy)
+        sound = sound_emissions(emissions)
+        _merge_days(commit, sound, policy, BARS.partitions_of(sound, "bar_day"))
 
 
 def insert_anomalies(store: Store, emissions: DataFrame, threshold_pct: float = THRESHOLD_PCT) -> None:
@@ -74,10 +82,11 @@ def insert_anomalies(store: Store, emissions: DataFrame, threshold_pct: float =
     """
     same_alert = [*BAR_KEY, "open", "close"]
     slot = first_slot("emitted_at")
-    candidates = without_replays(detect_anomalies(sound_emissions(emissions), threshold_pct))
+    moved = detect_anomalies(sound_emissions(emissions), threshold_pct)
     with store.commit() as commit:
-        fresh = candidates.join(commit.read(ANOMALIES), same_alert, "left_anti").where(slot.between(0, SLOT_COUNT - 1))
-        commit.append_absent(ANOMALIES, log_entries(fresh, slot), ["id"])
+        fresh = without_replays(moved).join(commit.read(ANOMALIES), same_alert, "left_anti")
+        entries = log_entries(fresh.where(slot.between(0, SLOT_COUNT - 1)), slot, at_most=moved.count())
+        commit.append_absent(ANOMALIES, entries, ["id"])
 
 
 def backfill(store: Store, ticks: DataFrame, window: timedelta = MINUTE, threshold_pct: float = THRESHOLD_PCT) -> None:
@@ -88,7 +97,7 @@ def backfill(store: Store, ticks: DataFrame, window: timedelta = MINUTE, thresho
     with store.commit() as commit:
         refused = ticks.withColumn("reason", first_broken(storage_rules())).where("reason IS NOT NULL")
         commit.append_absent(REFUSED_TICKS, refused)
-        rebuilt = commit.cache(make_bars(storable_ticks(ticks), window))
+        rebuilt = cut_lineage(make_bars(storable_ticks(ticks), window))
         stored = commit.read(BARS, bar_day=BARS.partitions_of(rebuilt, "bar_day"))
         fuller = (
             rebuilt.join(stored.selectExpr(*BAR_KEY, "event_count AS stored_count"), list(BAR_KEY), "left")

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.checks import all_met, first_broken
 from tickloom.functions.vectors import from_matrix, to_matrix
+from tickloom.operators.groups import broadcast_if_small
 from tickloom.operators.ordered import with_row_numbers
 from tickloom.retrieval.cell_index import CellIndex, build_index, by_falling_similarity
-from tickloom.retrieval.chunks import vector_rules, with_cleanup_action
+from tickloom.retrieval.chunks import cleanup_actions, vector_rules
 from tickloom.retrieval.clusters import Clustering, fit_clusters
 from tickloom.retrieval.compression import fit_principal_axes, quantize
 from tickloom.retrieval.encoders import Encoder, hashed_words, with_embedding
 from tickloom.retrieval.search import usable
+from tickloom.session import cut_lineage
 from tickloom.sources.catalog import CHUNKS, quarantine_of
 from tickloom.sources.store import Snapshot, Store, Table
 
@@ -68,9 +70,10 @@ def re_encode(store: Store, chunks: DataFrame, encoder: Encoder = hashed_words)
 def clean_up(store: Store, chunks: DataFrame) -> None:
     """Make the chunk table these chunks without copies and unusable rows, and report on each of them."""
     with store.commit() as commit:
-        report = commit.cache(with_cleanup_action(chunks).select(*CLEANUP_REPORT.columns))
+        report = cut_lineage(cleanup_actions(chunks))
         commit.replace(CLEANUP_REPORT, report)
-        commit.replace(CHUNKS, chunks.join(report.where("action != 'keep'"), "id", "left_anti"))
+        dropped = broadcast_if_small(report.where("action != 'keep'").select("id"))
+        commit.replace(CHUNKS, chunks.join(dropped, "id", "left_anti"))
 
 
 def write_compact_vectors(store: Store, chunks: DataFrame) -> None:
@@ -117,7 +120,7 @@ def write_cell_index(store: Store, chunks: DataFrame, k: int = 10, recall: float
     index = build_index(usable(chunks, "id"), **shape)
     with store.commit() as commit:
         commit.replace(INDEX_CENTRES, index.centres)
-        commit.replace(INDEX_MEMBERS, index.members.hint("rebalance", "cell"))
+        commit.replace(INDEX_MEMBERS, index.members)
         commit.marks[_INDEX_MARK] = {"depth": index.depth, "beam": index.beam_for(k, recall)}
 
 

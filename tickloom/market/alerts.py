@@ -13,6 +13,7 @@ from tickloom.functions.ids import id_datacenter, id_machine
 from tickloom.functions.prices import THRESHOLD_PCT, change_pct, reaches
 from tickloom.market.bars import BAR_KEY, make_bars, with_change
 from tickloom.market.ticks import TICK_ORDER
+from tickloom.operators.groups import broadcast_if_small
 from tickloom.operators.ordered import with_nearby
 
 _EPISODE_BLOCK = 7 * DAY
@@ -92,7 +93,7 @@ def largest_steps(ticks: DataFrame, threshold_pct: float = THRESHOLD_PCT) -> Dat
     # A repeated tick is a step of zero, which is never the largest in a minute that moved.
     involved = (
         ticks.select("symbol", floor_time("tick_time", MINUTE).alias("window_start"), *TICK_ORDER)
-        .join(anomalous.select(*BAR_KEY, "change_pct", "event_count"), list(BAR_KEY))
+        .join(broadcast_if_small(anomalous.select(*BAR_KEY, "change_pct", "event_count")), list(BAR_KEY))
         .distinct()
     )
     stepped = with_nearby(
@@ -115,18 +116,22 @@ def largest_steps(ticks: DataFrame, threshold_pct: float = THRESHOLD_PCT) -> Dat
 def price_spikes(ticks: DataFrame, neighbours: int = 5, factor: float = 2.0) -> DataFrame:
     """Positive ticks more than `factor` above or below the median of themselves and their day's neighbours."""
 
+    def stands_out(low: Column, high: Column) -> Column:
+        return (F.col("price") > low * factor) | (F.col("price") < high / factor)
+
     def neighbourhood(day: WindowSpec) -> dict[str, Column]:
-        return {"nearby": F.collect_list("price").over(day.rowsBetween(-neighbours, neighbours))}
+        return {"nearby": F.array(*(F.lead("price", step).over(day) for step in range(-neighbours, neighbours + 1)))}
 
     unique = ticks.select("symbol", *TICK_ORDER).distinct().withColumn("trade_date", utc_date("tick_time"))
     block = period_no("tick_time", _SPIKE_BLOCK)
-    price, median = F.col("price"), F.col("local_median")
     return (
         with_nearby(unique, neighbourhood, ["symbol", "trade_date"], block, TICK_ORDER, neighbours, neighbours)
-        .selectExpr("symbol", *TICK_ORDER, "sort_array(nearby) AS sorted", "size(nearby) AS n")
+        # The median lies between the extremes, so this cheap test spares nearly every tick the sort.
+        .where(stands_out(F.array_min("nearby"), F.array_max("nearby")))
+        .selectExpr("symbol", *TICK_ORDER, "sort_array(array_compact(nearby)) AS sorted", "size(sorted) AS n")
         .where("n >= 3")
         .selectExpr("symbol", *TICK_ORDER, "sorted[int((n - 1) / 2)] / 2 + sorted[int(n / 2)] / 2 AS local_median")
-        .where((price > median * factor) | (price < median / factor))
+        .where(stands_out(F.col("local_median"), F.col("local_median")))
     )
 
 

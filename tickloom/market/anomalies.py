@@ -33,11 +33,11 @@ def without_replays(emissions: DataFrame) -> DataFrame:
     return first_per_group(emissions, FIRING_KEY, ["emission_no"])
 
 
-def log_entries(anomalous_emissions: DataFrame, earliest_slot: Column) -> DataFrame:
+def log_entries(anomalous_emissions: DataFrame, earliest_slot: Column, at_most: int | None = None) -> DataFrame:
     """Rows for the anomaly log, with IDs that rise in order of detection from each `earliest_slot`."""
     details = (*BAR_KEY, "price_change_pct", "open", "close", "event_count")
     owned = anomalous_emissions.select(
         *details, "emitted_at", "emission_no", *(F.lit(DETECTOR[name]).alias(name) for name in PRODUCER)
     )
-    numbered = with_time_ordered_ids(owned, "id", earliest_slot, ["emitted_at", "emission_no", *BAR_KEY])
+    numbered = with_time_ordered_ids(owned, "id", earliest_slot, ["emitted_at", "emission_no", *BAR_KEY], at_most)
     return numbered.selectExpr("id", *details, "emitted_at AS detected_at")

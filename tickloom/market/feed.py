@@ -22,8 +22,8 @@ from tickloom.functions.clock import (
     start_of_period,
 )
 from tickloom.functions.ids import id_datacenter, id_machine, id_sequence, id_unix_ms
-from tickloom.market.firing import Timing, with_overdue_clock
-from tickloom.operators.ordered import with_running
+from tickloom.market.firing import Timing, deadlines
+from tickloom.operators.ordered import with_running_max
 
 ALLOWANCES_SECONDS = (0, 5, 10, 20, 30, 60, 120, 300)
 
@@ -76,14 +76,14 @@ def audit_producers(ticks: DataFrame) -> DataFrame:
 
 def losses_by_allowance(ticks: DataFrame, allowances_seconds: Sequence[int] = ALLOWANCES_SECONDS) -> DataFrame:
     """How many valid ticks and bars a stream would lose if minutes expired so many seconds after their end."""
-    strictest = Timing(disorder=timedelta(0), lateness=min(allowances_seconds) * SECOND)
-    timed = with_overdue_clock(ticks, strictest).withColumn("minute_no", period_no("tick_time", MINUTE))
+    timetable = deadlines(ticks, MINUTE, {f"expired_{limit}": limit * SECOND for limit in allowances_seconds})
     per_bar = (
-        timed.withColumn("overdue_seconds", period_no("newest_time", SECOND) - F.expr("(minute_no + 1) * 60"))
-        .groupBy("symbol", "minute_no")
+        ticks.withColumn("window_no", period_no("tick_time", MINUTE))
+        .join(timetable, "window_no")
+        .groupBy("symbol", "window_no")
         .agg(
             F.expr("count(*) AS ticks"),
-            *(F.expr(f"count_if(overdue_seconds >= {limit:d}) AS dropped_{limit}") for limit in allowances_seconds),
+            *(F.expr(f"count_if(received_at > expired_{limit}) AS dropped_{limit}") for limit in allowances_seconds),
         )
     )
     outcomes = (
@@ -192,7 +192,7 @@ def lag_at_commits(commits: DataFrame, records: DataFrame) -> DataFrame:
     ends = records.groupBy(*partition, F.col("record_time").alias("at")).agg(F.expr("max(record_offset) + 1 AS end_offset"))
     timeline = positions.unionByName(ends, allowMissingColumns=True)
     return (
-        with_running(timeline, "max", {"end_offset": "end_offset"}, partition, period_no("at", 10 * MINUTE), ["at"])
+        with_running_max(timeline, {"end_offset": "end_offset"}, partition, period_no("at", 10 * MINUTE), ["at"])
         .where("next_offset IS NOT NULL")
         .selectExpr(
             "group_name",

@@ -7,6 +7,7 @@ drops depends on where the batches happen to be cut. The rules here depend on th
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -15,13 +16,13 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, SECOND, floor_time, interval, moment, period_no, start_of_period
 from tickloom.market.bars import BAR_MEASURES, PART_COLUMNS, as_parts, finish_parts, merged_parts
-from tickloom.operators.ordered import with_running
+from tickloom.operators.groups import broadcast_if_small
+from tickloom.operators.ordered import with_running_max
 
 # The clock before any tick has arrived.
 START_OF_TIME = datetime.min
 
 _ARRIVAL_BLOCK = 5 * MINUTE
-_BLOCK_WINDOWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -56,11 +57,30 @@ def advance_clock(clock: datetime, ticks: DataFrame) -> datetime:
     return newest[0]
 
 
-def with_overdue_clock(ticks: DataFrame, timing: Timing, clock: datetime = START_OF_TIME) -> DataFrame:
-    """Add `newest_time`: for a tick whose window has expired, the clock just before it arrived; else null.
+def deadlines(ticks: DataFrame, window: timedelta, delays: Mapping[str, timedelta]) -> DataFrame:
+    """Per `window_no` and named delay, the arrival that brings the clock that far past the window's end, if any.
 
-    The clock is run over arrivals, not ticks, and only the few arrivals that hold an overdue tick
-    are joined back.
+    A tick passes the deadline of one window and of all before it. So each arrival is noted at the
+    latest window that it passes, and a window's deadline is the first arrival noted there or later.
+    The ticks are reduced in one aggregation; only a row per window goes through the running minimum.
+    """
+    time = F.col("tick_time")
+    passed = [(period_no(time - interval(delay), window) - 1).alias(name) for name, delay in delays.items()]
+    notes = (
+        ticks.groupBy(period_no(time, window).alias("own"), *passed)
+        .agg(F.min("received_at").alias("at"))
+        .unpivot("at", ["own", *delays], "delay", "window_no")
+        .groupBy("window_no")
+        .agg(*(F.expr(f"min(at) FILTER (WHERE delay = '{name}') AS {name}") for name in delays))
+    )
+    first_arrivals = (f"min({name}) OVER (ORDER BY window_no DESC) AS {name}" for name in delays)
+    return broadcast_if_small(notes.selectExpr("window_no", *first_arrivals))
+
+
+def overdue_ticks(ticks: DataFrame, timing: Timing, clock: datetime = START_OF_TIME) -> DataFrame:
+    """The ticks whose window had expired, each with its `window_start` and the clock that it met as `newest_time`.
+
+    The clock is run over arrivals, not ticks, and only the few arrivals that hold such a tick are joined back.
     """
 
     def overdue(time: str) -> Column:
@@ -69,18 +89,12 @@ def with_overdue_clock(ticks: DataFrame, timing: Timing, clock: datetime = START
     arrivals = ticks.groupBy("received_at").agg(F.min("tick_time").alias("oldest"), F.max("tick_time").alias("newest"))
     block = period_no("received_at", _ARRIVAL_BLOCK)
     late_arrivals = (
-        with_running(arrivals, "max", {"newest_time": "newest"}, [], block, ["received_at"], exclusive=True)
+        with_running_max(arrivals, {"newest_time": "newest"}, [], block, ["received_at"], exclusive=True)
         .withColumn("newest_time", F.greatest("newest_time", moment(clock)))
         .where(overdue("oldest"))
         .select("received_at", "newest_time")
     )
-    joined = ticks.join(late_arrivals, "received_at", "left")
-    return joined.withColumn("newest_time", F.when(overdue("tick_time"), F.col("newest_time")))
-
-
-def overdue_ticks(ticks: DataFrame, timing: Timing, clock: datetime = START_OF_TIME) -> DataFrame:
-    """The ticks that came too late, each with its `window_start` and the `newest_time` that it met."""
-    late = with_overdue_clock(ticks, timing, clock).where("newest_time IS NOT NULL")
+    late = ticks.join(broadcast_if_small(late_arrivals), "received_at").where(overdue("tick_time"))
     return late.withColumn("window_start", floor_time("tick_time", timing.window))
 
 
@@ -99,13 +113,15 @@ def grow_bars(open_bars: DataFrame, ticks: DataFrame, timing: Timing, clock: dat
         .where(window_no > timing.last_expired(moment(clock)))
     )
     parts = open_bars.unionByName(arrived, allowMissingColumns=True)
+    times = parts.select("last_tick.tick_time", "received_at")
+    timetable = deadlines(times, timing.window, {"due_at": timing.disorder, "expired_at": timing.expiry})
 
     # An open bar has no arrival time: it joins the first firing, or precedes all if it has fired before.
     fired_at = F.when(window_no <= timing.last_due(moment(clock)), F.col("received_at")).when(
         F.isnotnull("due_at"), F.greatest("received_at", "due_at")
     )
     steps = (
-        parts.join(_timetable(parts, timing), "window_no")
+        parts.join(timetable, "window_no")
         .where("(received_at > expired_at) IS NOT TRUE")
         .groupBy(*key, fired_at.alias("fired_at"))
         .agg(*merged_parts(), F.expr("coalesce(max(firings), 0) AS firings"))
@@ -120,26 +136,6 @@ def grow_bars(open_bars: DataFrame, ticks: DataFrame, timing: Timing, clock: dat
     )
 
 
-def _timetable(parts: DataFrame, timing: Timing) -> DataFrame:
-    """For each window of `parts`, the arrivals that make it due and expire it; null if none does.
-
-    A tick makes one window due and all before it, so a window's `due_at` is the first arrival
-    noted at that window or any later one. The table has a few rows per window, whatever the ticks.
-    """
-    time = F.col("last_tick.tick_time")
-    notes = (
-        parts.groupBy("window_no", timing.last_due(time).alias("due"), timing.last_expired(time).alias("expired"))
-        .agg(F.min("received_at").alias("at"))
-        .selectExpr(
-            "stack(3, window_no, NULL, NULL, due, at, NULL, expired, NULL, at) AS (window_no, due_at, expired_at)"
-        )
-        .groupBy("window_no")
-        .agg(F.min("due_at").alias("due_at"), F.min("expired_at").alias("expired_at"))
-    )
-    times = {"due_at": "due_at", "expired_at": "expired_at"}
-    return with_running(notes, "min", times, [], F.expr(f"-window_no div {_BLOCK_WINDOWS}"), [F.desc("window_no")])
-
-
 def firings_of(stages: DataFrame, timing: Timing) -> DataFrame:
     """The firings among the stages from `grow_bars`, as finished bars."""
     return finish_parts(stages.where("fired_at IS NOT NULL")).select(

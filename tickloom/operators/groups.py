@@ -1,4 +1,4 @@
-"""Per-group values for groups of any size.
+"""Joining per-group values back to groups of any size.
 
 Spark cannot split a hot join key by itself when one side was just aggregated on that key, or when
 the result is aggregated on it next. The joins here add a salt, which spreads the key and leaves
@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.session import cut_lineage
+
 _SALTS = 16
 _SKETCH_ACCURACY = 10_000
 
@@ -24,6 +26,15 @@ def _under_every_salt(lookup: DataFrame) -> DataFrame:
     return lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Compute a narrow join side once and count it; mark it for broadcast only if it has few enough rows.
+
+    Adaptive execution would find the same, but only after it had shuffled the large side.
+    """
+    computed = cut_lineage(rows)
+    return F.broadcast(computed) if computed.count() <= max_rows else computed
+
+
 def join_per_key(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join `rows` to a table with one row per key. `spread_by` should vary within a key."""
     return _salted(rows, spread_by).join(_under_every_salt(lookup), [*keys, "_salt"], "left").drop("_salt")

@@ -4,28 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.ids import pack_id
-from tickloom.operators.ordered import with_row_numbers, with_running
+from tickloom.operators.ordered import with_row_numbers, with_running_max
 
 PRODUCER = ("datacenter_id", "machine_id")
 
-_BLOCK_ROWS = 250_000
+_BLOCK_ROWS = 100_000
 
 
-def with_time_ordered_ids(rows: DataFrame, name: str, earliest_slot: Column, order: Sequence[str]) -> DataFrame:
+def with_time_ordered_ids(
+    rows: DataFrame, name: str, earliest_slot: Column, order: Sequence[str], at_most: int | None = None
+) -> DataFrame:
     """Add ID column `name` to rows that carry a `datacenter_id` and a `machine_id`.
 
     Per producer and in `order`, which must be unique, a row takes its `earliest_slot` or the slot
     after its predecessor's, whichever is later. That recurrence unrolls to the row's number plus
     the running maximum of (earliest slot - number), so even a producer whose clock is stuck is
     numbered in parallel. The same input always gets the same IDs.
+
+    A caller who has counted `at_most` so many rows spares a batch that fits one block the extra passes.
     """
-    numbered = with_row_numbers(rows, "_number", [*PRODUCER, *order])
     number = F.col("_number")
-    block = F.expr(f"_number div {_BLOCK_ROWS}")
-    led = with_running(numbered, "max", {"_lead": earliest_slot - number}, PRODUCER, block, [number])
+    if at_most is not None and at_most <= _BLOCK_ROWS:
+        in_order = Window.partitionBy(*PRODUCER).orderBy(*order)
+        numbered = rows.withColumn("_number", F.row_number().over(in_order))
+        led = numbered.withColumn("_lead", F.max(earliest_slot - number).over(in_order))
+    else:
+        numbered = with_row_numbers(rows, "_number", [*PRODUCER, *order])
+        block = F.expr(f"_number div {_BLOCK_ROWS}")
+        led = with_running_max(numbered, {"_lead": earliest_slot - number}, PRODUCER, block, [number])
     identifier = pack_id(number + F.col("_lead"), *map(F.col, PRODUCER))
     return led.withColumn(name, identifier).drop("_number", "_lead")

@@ -12,13 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tickloom.operators.groups import broadcast_if_small
 from tickloom.operators.ranking import best_first, best_in_rows, comparable, first_per_group, top_per_group
-from tickloom.session import cut_lineage
 
 # Given a block of queries, a function from a batch of items to scores: a row per query, a column per item.
 Scorer = Callable[[pa.Table], Callable[[pa.RecordBatch], np.ndarray]]
@@ -28,7 +29,6 @@ _Kernel = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch
 
 _QUERY_BLOCK = 512
 _BROADCAST_BYTES = 64 << 20
-_BROADCAST_CELLS = 500_000
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,8 @@ class Matcher:
     """How to score two tables against each other, and which of their columns a match carries.
 
     The first of `query_columns` identifies a query. Equal scores are ordered by `item_key`, which
-    identifies an item. With `cell`, a query meets only the items that are equal in that column.
+    identifies an item. With `cell`, a query meets only the items that are equal in that whole-number
+    column. Up to `broadcast_rows` queries are broadcast; 0 skips the check where they are known to be many.
     """
 
     scorer: Scorer
@@ -45,6 +46,7 @@ class Matcher:
     item_details: Sequence[str] = ()
     score: str = "similarity"
     cell: str | None = None
+    broadcast_rows: int = 16_384
     shard_rows: int = 16_384
 
     def best(self, queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
@@ -123,11 +125,10 @@ class Matcher:
                 StructField(self.score, DoubleType()),
             ]
         ).toNullable()
-        if self.cell is None:
-            asked = queries.limit(self.shard_rows + 1).toArrow()
-            if len(asked) <= self.shard_rows and asked.nbytes <= _BROADCAST_BYTES:
-                shared = items.sparkSession.sparkContext.broadcast(asked.combine_chunks())
-                return items.mapInArrow(lambda batches: kernel(shared.value, batches), schema)
+        if self.broadcast_rows:
+            asked = queries.limit(self.broadcast_rows + 1).toArrow()
+            if len(asked) <= self.broadcast_rows and asked.nbytes <= _BROADCAST_BYTES:
+                return self._scan(asked.combine_chunks(), items, kernel, schema)
 
         layout = to_arrow_schema(schema)
 
@@ -138,20 +139,33 @@ class Matcher:
         query_shards, item_shards = self._sharded(queries, items)
         return query_shards.cogroup(item_shards).applyInArrow(match_shards, schema)
 
+    def _scan(self, asked: pa.Table, items: DataFrame, kernel: _Kernel, schema: StructType) -> DataFrame:
+        """Broadcast the queries. With cells, only the wanted ones are read, which prunes a table sorted by cell."""
+        shared = items.sparkSession.sparkContext.broadcast(asked)
+        if self.cell is None:
+            return items.mapInArrow(lambda batches: kernel(shared.value, batches), schema)
+
+        def cell_by_cell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for cell in pc.unique(batch[self.cell]):
+                    visitors, residents = (rows.filter(pc.equal(rows[self.cell], cell)) for rows in (shared.value, batch))
+                    yield from kernel(visitors, [residents])
+
+        wanted = ", ".join(map(str, pc.unique(asked[self.cell]).to_pylist())) or "NULL"
+        return items.where(f"{self.cell} IN ({wanted})").mapInArrow(cell_by_cell, schema)
+
     def _sharded(self, queries: DataFrame, items: DataFrame) -> list[GroupedData]:
         """Both sides grouped by cell and pair of shards. Only a crowded cell has more than one such pair."""
         cell = F.col(self.cell) if self.cell else F.lit(0)
         sides = {"query": queries.withColumn("_cell", cell), "item": items.withColumn("_cell", cell)}
         tagged = [rows.selectExpr("_cell", f"'{side}' AS side") for side, rows in sides.items()]
-        crowded = cut_lineage(
+        crowded = broadcast_if_small(
             tagged[0]
             .union(tagged[1])
             .groupBy("_cell")
             .agg(*(F.expr(f"ceil(count_if(side = '{side}') / {self.shard_rows}) AS _{side}_shards") for side in sides))
             .where("_query_shards > 1 OR _item_shards > 1")
         )
-        if crowded.count() <= _BROADCAST_CELLS:
-            crowded = F.broadcast(crowded)
         identity = {"query": self.query_columns[0], "item": ", ".join(self.item_key)}
         return [
             sides[own]

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,21 +20,19 @@ from tickloom.session import cut_lineage
 _PLACE_BITS = 33
 
 
-def with_running(
+def with_running_max(
     rows: DataFrame,
-    extreme: Literal["max", "min"],
     values: Mapping[str, Column | str],
     keys: Sequence[str],
     block: Column,
     order: Sequence[Column | str],
     exclusive: bool = False,
 ) -> DataFrame:
-    """Add the greatest or least of each named value so far in the row's series, ignoring nulls.
+    """Add the greatest of each named value so far in the row's series, ignoring nulls.
 
     Rows that tie in `order` see each other. With `exclusive` a row sees only those before it, and
     `order` must then be unique within a series.
     """
-    pick, pick_of_two = {"max": (F.max, F.greatest), "min": (F.min, F.least)}[extreme]
     earlier = (Window.unboundedPreceding, -1)
     inside = Window.partitionBy(*keys, "_block").orderBy(*order)
     if exclusive:
@@ -45,13 +42,13 @@ def with_running(
     blocked = rows.withColumn("_block", block)
     carried = (
         blocked.groupBy(*keys, "_block")
-        .agg(*(pick(value).alias(name) for name, value in values.items()))
-        .select(*keys, "_block", F.struct(*(pick(name).over(across).alias(name) for name in values)).alias("_carried"))
+        .agg(*(F.max(value).alias(name) for name, value in values.items()))
+        .select(*keys, "_block", F.struct(*(F.max(name).over(across).alias(name) for name in values)).alias("_carried"))
     )
     return (
-        blocked.withColumns({name: pick(value).over(inside) for name, value in values.items()})
+        blocked.withColumns({name: F.max(value).over(inside) for name, value in values.items()})
         .join(carried, [*keys, "_block"], "left")
-        .withColumns({name: pick_of_two(name, f"_carried.{name}") for name in values})
+        .withColumns({name: F.greatest(name, f"_carried.{name}") for name in values})
         .drop("_block", "_carried")
     )
 

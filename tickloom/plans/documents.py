@@ -16,8 +16,8 @@ from tickloom.jobs.documents import (
     put_objects,
     reindex_puts,
 )
-from tickloom.jobs.setup import set_up_store
 from tickloom.operators.ranking import top_per_group
+from tickloom.plans.inputs import store_over
 from tickloom.plans.shared_sql import chunks_of, slots_of, texts_of_puts
 from tickloom.retrieval.chunks import cut_into_chunks, latest_puts, successful_puts
 from tickloom.session import scratch_folder
@@ -67,8 +67,7 @@ SENTENCE_CHUNKS_SQL = f"SELECT doc_id, chunk_no, content FROM {chunks_of('docume
 
 def document_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the objects, read them back, and append their encoded chunks to the vector table; returns the new rows."""
-    store = scratch_store(spark, "index")
-    set_up_store(store, chunks=load(spark, data_dir, "stored_chunks"))
+    store = store_over(spark, data_dir, "stored_chunks", CHUNKS)
     put_objects(store, load(spark, data_dir, "text_objects"))
     index_objects(store, current_objects(store.snapshot()))
     return store.read(CHUNKS).where("path IS NOT NULL").selectExpr("id", "path", "chunk_no", "content", _FILLED_SLOTS)

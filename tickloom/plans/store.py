@@ -11,6 +11,7 @@ from tickloom.jobs.bars import ROLLUPS, backfill, insert_anomalies, upsert_bars,
 from tickloom.jobs.setup import set_up_store
 from tickloom.market.bars import BAR_COLUMNS, BAR_KEY
 from tickloom.market.emissions import merge_guarded, merge_latest, with_insert_refusal
+from tickloom.plans.inputs import store_over
 from tickloom.plans.shared_sql import (
     GUARDED_STATES,
     IS_STORABLE_TICK,
@@ -22,17 +23,10 @@ from tickloom.plans.shared_sql import (
     minute_bars,
 )
 from tickloom.sources.catalog import ANOMALIES, BARS, CHUNKS
-from tickloom.sources.store import Store, scratch_store
+from tickloom.sources.store import scratch_store
 from tickloom.sources.tables import load
 
 
-def store_with_bars(spark: SparkSession, data_dir: str) -> Store:
-    """A scratch store that starts out with the input's stored bars."""
-    store = scratch_store(spark, "bars")
-    set_up_store(store, bars=load(spark, data_dir, "stored_bars"))
-    return store
-
-
 def result_store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and load the bar, anomaly and chunk tables, and summarize each day that reads back from them."""
     store = scratch_store(spark, "setup")
@@ -69,7 +63,7 @@ GROUP BY ALL"""
 
 def tick_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table after bars rebuilt from the tick archive have replaced the less complete ones."""
-    store = store_with_bars(spark, data_dir)
+    store = store_over(spark, data_dir, "stored_bars", BARS)
     backfill(store, load(spark, data_dir, "ticks"))
     return store.read(BARS).select(*BAR_COLUMNS)
 
@@ -88,7 +82,7 @@ _STORED_AND_EMITTED = f"""(
 
 def bar_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table after a merge of emissions in which each bar's fullest snapshot wins."""
-    store = store_with_bars(spark, data_dir)
+    store = store_over(spark, data_dir, "stored_bars", BARS)
     upsert_bars(store, load(spark, data_dir, "bar_emissions"), merge_latest)
     return store.read(BARS)
 
@@ -103,7 +97,7 @@ QUALIFY row_number() OVER (bar ORDER BY event_count DESC NULLS LAST, emission_no
 
 def bar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table after a merge of emissions that is guarded by each bar's last message ID."""
-    store = store_with_bars(spark, data_dir)
+    store = store_over(spark, data_dir, "stored_bars", BARS)
     upsert_bars(store, load(spark, data_dir, "bar_emissions"), merge_guarded)
     return store.read(BARS)
 
@@ -120,8 +114,7 @@ FROM guarded JOIN steps USING (symbol, window_start) WHERE steps.step = 1"""
 
 def anomaly_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly log after the alerts that it lacked were appended with fresh IDs; those are `is_new`."""
-    store, stored = scratch_store(spark, "anomalies"), load(spark, data_dir, "stored_anomalies")
-    set_up_store(store, anomalies=stored)
+    store, stored = store_over(spark, data_dir, "stored_anomalies", ANOMALIES), load(spark, data_dir, "stored_anomalies")
     insert_anomalies(store, load(spark, data_dir, "bar_emissions"))
     marked = store.read(ANOMALIES).join(stored.selectExpr("id", "true AS was_stored"), "id", "left")
     return marked.selectExpr(*stored.columns, "was_stored IS NULL AS is_new")

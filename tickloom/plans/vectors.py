@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import vectors
-from tickloom.jobs.setup import set_up_store
+from tickloom.plans.inputs import store_over
 from tickloom.plans.shared_sql import IS_USABLE, SLOT_COUNTS, slots_of
 from tickloom.retrieval.search import usable
 from tickloom.sources.catalog import CHUNKS
@@ -27,8 +27,7 @@ FROM (SELECT id, content, list_histogram({slots_of("content")}) AS counts FROM s
 
 def vector_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append pending chunks to the vector table; returns each one's serial ID or why it was refused."""
-    store = scratch_store(spark, "chunks")
-    set_up_store(store, chunks=load(spark, data_dir, "stored_chunks"))
+    store = store_over(spark, data_dir, "stored_chunks", CHUNKS)
     vectors.append_chunks(store, load(spark, data_dir, "pending_chunks"))
     return store.read(vectors.CHUNK_RECEIPTS)
 

@@ -9,7 +9,7 @@ needs for a wanted recall.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
 import numpy as np
@@ -20,7 +20,7 @@ from tickloom.functions.vectors import DIMENSIONS, to_unit_matrix
 from tickloom.operators.groups import with_group_aggregates
 from tickloom.operators.matching import Matcher
 from tickloom.operators.ranking import top_per_group
-from tickloom.retrieval.clusters import nearest_centres, sampled_centres
+from tickloom.retrieval.clusters import hashed_share, nearest_centres, sampled_centres
 from tickloom.retrieval.search import cosine
 from tickloom.session import cut_lineage
 
@@ -40,18 +40,20 @@ class CellIndex:
     members: DataFrame
     depth: int
 
-    def search(self, queries: DataFrame, k: int, beam: int) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, beam: int, in_bulk: bool = False) -> DataFrame:
         """About the `k` nearest members for each usable `query_id` and `embedding`, with their true similarity.
 
         Leaves are never empty, so a beam of at least `k` finds `k` members if there are that many.
+        `in_bulk` says that the queries are too many to be worth a check for broadcasting.
         """
         probes = self._probes(queries, max(beam, k))
-        return Matcher(cosine, ["query_id"], ["id"], cell="cell").best(probes, self.members, k)
+        matcher = Matcher(cosine, ["query_id"], ["id"], cell="cell")
+        return (replace(matcher, broadcast_rows=0) if in_bulk else matcher).best(probes, self.members, k)
 
     def beam_for(self, k: int, recall: float) -> int:
         """The narrowest beam under which trial members reach the share `recall` of their true `k` neighbours."""
-        trial_ids = self.members.select("id").orderBy(F.xxhash64("id")).limit(_TRIAL_QUERIES)
-        trials = cut_lineage(self.members.join(F.broadcast(trial_ids), "id").selectExpr("id AS query_id", "embedding"))
+        drawn = self.members.where(f"{hashed_share('id')} * {self.members.count()} < {_TRIAL_QUERIES}")
+        trials = cut_lineage(drawn.selectExpr("id AS query_id", "embedding").repartition(1))
         exact = Matcher(cosine, ["query_id"], ["id"], ["cell"]).best(trials, self.members, k + 1)
         # A member and its copies share a leaf, and say nothing about what a new query would need.
         neighbours = cut_lineage(exact.where("similarity < 1 - 1e-9"))
@@ -94,7 +96,8 @@ def build_index(vectors: DataFrame, leaf_size: int = 1024, fan_out: int = 256) -
         levels.append(centres)
         members = _enter(queries, _top_centres(centres), 1) if level == 1 else _descend(queries, placed, centres, 1)
         placed = with_group_aggregates(members, ["cell"], [F.expr("count(*) AS cell_size")], spread_by="query_id")
-    return CellIndex(reduce(DataFrame.union, levels), members.selectExpr("cell", "query_id AS id", "embedding"), depth)
+    leaves = cut_lineage(members.selectExpr("cell", "query_id AS id", "embedding").hint("rebalance", "cell"))
+    return CellIndex(reduce(DataFrame.union, levels), leaves, depth)
 
 
 def _top_centres(centres: DataFrame) -> np.ndarray:
@@ -110,7 +113,7 @@ def _enter(queries: DataFrame, top_centres: np.ndarray, beam: int) -> DataFrame:
 
 def _descend(queries: DataFrame, probes: DataFrame, centres: DataFrame, beam: int) -> DataFrame:
     asked = probes.select("query_id", "embedding", "cell")
-    chosen = Matcher(cosine, ["query_id"], ["child"], cell="cell").best(asked, centres, beam)
+    chosen = Matcher(cosine, ["query_id"], ["child"], cell="cell", broadcast_rows=0).best(asked, centres, beam)
     return queries.join(cut_lineage(chosen.selectExpr("query_id", "child AS cell", "rank - 1 AS place")), "query_id")
 
 
@@ -126,8 +129,7 @@ def related_chunks(vectors: DataFrame, k: int = 5, recall: float = 0.95, **shape
     needs more, and a huge group of copies would otherwise be scored against itself.
     """
     offered = top_per_group(vectors, [F.xxhash64("embedding")], ["id"], k + 1).drop("rank")
-    built = build_index(cut_lineage(offered), **shape)
-    index = CellIndex(built.centres, cut_lineage(built.members), built.depth)
-    found = index.search(vectors.selectExpr("id AS query_id", "embedding"), k + 1, index.beam_for(k, recall))
+    index = build_index(cut_lineage(offered), **shape)
+    found = index.search(vectors.selectExpr("id AS query_id", "embedding"), k + 1, index.beam_for(k, recall), in_bulk=True)
     others = by_falling_similarity(found.where("id != query_id"), k)
     return others.selectExpr("query_id AS id", "rank", "id AS related_id", "similarity")

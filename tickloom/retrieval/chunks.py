@@ -13,6 +13,7 @@ from tickloom.functions.text import sentences, utf8_text
 from tickloom.functions.vectors import DIMENSIONS, has_finite_values, is_usable
 from tickloom.operators.groups import with_group_aggregates
 from tickloom.operators.ranking import first_per_group
+from tickloom.session import cut_lineage
 
 
 def successful_puts(puts: DataFrame) -> DataFrame:
@@ -56,19 +57,19 @@ def vector_rules(dimensions: int = DIMENSIONS) -> Rules:
     return {"bad_length": absent | (F.array_size("embedding") == dimensions), "bad_value": absent | has_finite_values()}
 
 
-def with_cleanup_action(chunks: DataFrame) -> DataFrame:
-    """Add each chunk's `action`, 'keep', 'duplicate' or 'unusable', and the `kept_id` that stands for it.
+def cleanup_actions(chunks: DataFrame) -> DataFrame:
+    """Each chunk's `id` with its `action`, 'keep', 'duplicate' or 'unusable', and the `kept_id` that stands for it.
 
     Duplicates have equal contents and numerically equal vectors; the lowest ID is kept. Rows are
     grouped by hash first, so only those that share one are shuffled with their vectors and compared.
     """
-    hashed = chunks.where(is_usable()).selectExpr("id", "xxhash64(content, embedding) AS fingerprint")
-    suspects = with_group_aggregates(hashed, ["fingerprint"], [F.expr("count(*) AS alike")], "id").where("alike > 1")
+    hashed = cut_lineage(chunks.select("id", F.when(is_usable(), F.xxhash64("content", "embedding")).alias("fingerprint")))
+    counted = with_group_aggregates(hashed.dropna(), ["fingerprint"], [F.expr("count(*) AS alike")], spread_by="id")
+    suspects = broadcast_if_small(counted.where("alike > 1").select("id"))
     compared = chunks.join(suspects, "id", "left_semi").selectExpr("id", "struct(content, embedding) AS whole")
-    originals = with_group_aggregates(compared, ["whole"], [F.expr("min(id) AS first_id")], "id").drop("whole")
-    action = "CASE WHEN kept_id IS NULL THEN 'unusable' WHEN kept_id = id THEN 'keep' ELSE 'duplicate' END"
-    return (
-        chunks.join(originals, "id", "left")
-        .withColumn("kept_id", F.when(is_usable(), F.coalesce("first_id", "id")))
-        .select(*chunks.columns, F.expr(action).alias("action"), "kept_id")
+    originals = with_group_aggregates(compared, ["whole"], [F.expr("min(id) AS first_id")], spread_by="id")
+    return hashed.join(originals, "id", "left").selectExpr(
+        "id",
+        "CASE WHEN fingerprint IS NULL THEN 'unusable' WHEN first_id < id THEN 'duplicate' ELSE 'keep' END AS action",
+        "IF(fingerprint IS NULL, NULL, coalesce(first_id, id)) AS kept_id",
     )

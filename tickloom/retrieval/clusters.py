@@ -46,6 +46,11 @@ def _centres_of_sample(directions: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
+def hashed_share(columns: str) -> str:
+    """SQL for a number in [0, 1) that looks random but depends only on the columns."""
+    return f"shiftrightunsigned(xxhash64({columns}), 11) / pow(2, 53)"
+
+
 def sampled_centres(vectors: DataFrame, samples_per_centre: int) -> DataFrame:
     """Cluster a bounded sample of each cell: one row per `cell` and `centre_no` with its `centre`.
 
@@ -58,7 +63,7 @@ def sampled_centres(vectors: DataFrame, samples_per_centre: int) -> DataFrame:
         cell = np.full(len(centres), sample["cell"][0].as_py(), np.int64)
         return pa.table({"cell": cell, "centre_no": np.arange(len(centres)), "centre": from_matrix(centres)})
 
-    drawn = f"shiftrightunsigned(xxhash64(id, cell), 11) / pow(2, 53) * cell_size < wanted * {samples_per_centre}"
+    drawn = f"{hashed_share('id, cell')} * cell_size < wanted * {samples_per_centre}"
     return vectors.where(drawn).groupBy("cell").applyInArrow(cluster, "cell bigint, centre_no bigint, centre array<double>")
 
 

@@ -41,9 +41,14 @@ def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where an input table lies in the folder that holds them all."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one input table from the folder that holds them all."""
-    return read_as(spark, f"{data_dir}/{table}.parquet", table)
+    return read_as(spark, table_path(data_dir, table), table)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from tickloom.market.firing import (
     still_open,
 )
 from tickloom.market.ticks import storage_rules, valid_ticks, with_tick_time
+from tickloom.session import cut_lineage
 from tickloom.sources.store import Commit, Table
 
 _LOG = logging.getLogger(__name__)
@@ -82,7 +83,7 @@ def fire_bars(commit: Commit, ticks: DataFrame, timing: Timing) -> DataFrame:
     if commit.marks.setdefault("timing", repr(timing)) != repr(timing):
         raise ValueError(f"The open bars of this store were formed under {commit.marks['timing']}")
     before, after = wind_clock(commit, OPEN_BARS.name, ticks)
-    stages = commit.cache(grow_bars(commit.read(OPEN_BARS), ticks, timing, before))
+    stages = cut_lineage(grow_bars(commit.read(OPEN_BARS), ticks, timing, before))
     commit.replace(OPEN_BARS, still_open(stages, timing, after))
     return firings_of(stages, timing)
 
@@ -121,7 +122,7 @@ class CaptureLateTicks:
     def __call__(self, commit: Commit, ticks: DataFrame) -> None:
         valid = valid_ticks(ticks)
         clock, _ = wind_clock(commit, LATE_TICKS.name, valid)
-        late = commit.cache(overdue_ticks(valid, self.timing, clock))
+        late = cut_lineage(overdue_ticks(valid, self.timing, clock))
         dropped = late.count()
         commit.append(LATE_TICKS, late)
         commit.marks[DROPPED_MARK] = commit.marks.get(DROPPED_MARK, 0) + dropped
