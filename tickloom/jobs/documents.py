@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.text import utf8_text
 from tickloom.jobs.vectors import with_serial_ids
 from tickloom.retrieval.chunks import chunk_changes, latest_puts, object_chunks, successful_puts, unreadable_objects
 from tickloom.retrieval.encoders import Encoder, hashed_words, with_embedding
+from tickloom.retrieval.search import MATCHES, nearest_chunks
+from tickloom.retrieval.word_vectors import learn_word_vectors, word_vector_encoder
 from tickloom.sources.catalog import CHUNKS
 from tickloom.sources.store import Commit, Snapshot, Store, Table
 
@@ -24,6 +27,7 @@ UNREADABLE_OBJECTS = Table("unreadable_objects", "path string, put_no bigint, bo
 INDEXED_PUTS = Table("indexed_puts", "path string, put_no bigint")
 INDEXED_CHUNKS = Table("indexed_chunks", "path string, chunk_no int, put_no bigint, content string, embedding array<float>")
 INDEX_CHANGES = Table("index_changes", "path string, content string, old_count int, new_count int, action string")
+WORD_VECTORS = Table("word_vectors", "word string, rarity double, cells array<struct<slot int, value float>>")
 
 _PUT = ["path", "put_no"]
 
@@ -68,6 +72,19 @@ def index_objects(store: Store, objects: DataFrame, encoder: Encoder = hashed_wo
         commit.append(CHUNKS, with_embedding(numbered, encoder))
 
 
+def search_indexed(store: Store, questions: DataFrame, encoder: Encoder = hashed_words, k: int = MATCHES) -> DataFrame:
+    """Each question text's nearest chunks in the chunk table, which must have been filled with the same encoder."""
+    asked = with_embedding(questions, encoder, "question")
+    return nearest_chunks(asked, store.read(CHUNKS), k, details=["path", "chunk_no", "content"])
+
+
+def train_encoder(store: Store, objects: DataFrame) -> Encoder:
+    """Learn word vectors from the objects' texts, save them, and return the encoder that the saved model gives."""
+    with store.commit() as commit:
+        commit.replace(WORD_VECTORS, learn_word_vectors(objects.withColumn("text", utf8_text("body"))))
+    return word_vector_encoder(store.read(WORD_VECTORS))
+
+
 def current_chunks(snapshot: Snapshot) -> DataFrame:
     """The live index: the chunks of each path's latest indexed put, and of no earlier one."""
     latest = snapshot.read(INDEXED_PUTS).groupBy("path").agg(F.max("put_no").alias("put_no"))

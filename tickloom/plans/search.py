@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.jobs.documents import index_objects, search_indexed, train_encoder
 from tickloom.jobs.vectors import search_cell_index, write_cell_index
 from tickloom.plans.shared_sql import IS_USABLE, SLOT_COUNTS, chunks_of, slots_of, texts_of_puts, words_of
 from tickloom.retrieval import search
 from tickloom.retrieval.cell_index import related_chunks
+from tickloom.retrieval.chunks import latest_puts
+from tickloom.retrieval.encoders import onnx_encoder
 from tickloom.retrieval.keywords import hybrid_matches
 from tickloom.sources.store import scratch_store
 from tickloom.sources.tables import load
 from tickloom.streaming.questions import ANSWERS, AnswerQuestions
 from tickloom.streaming.runner import replay_through
 
+MODEL_FOLDER_SETTING = "spark.tickloom.model.folder"
+
 
 def _questions_and(spark: SparkSession, data_dir: str, corpus: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "search_questions"), load(spark, data_dir, corpus)
@@ -51,6 +56,20 @@ SELECT question_id, {_rank("grade DESC, path, chunk_no")} AS rank, path, chunk_n
 FROM {_scored("sentences", "asked")} QUALIFY rank <= 2"""
 
 
+def semantic_search_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every chunk's vector under a trained sentence model, and find each question's two closest by meaning.
+
+    `spark.tickloom.model.folder` names a pretrained ONNX model. None ships with this package, so
+    without that setting the query first trains a word-vector model on the objects themselves.
+    """
+    questions, puts = _questions_and(spark, data_dir, "text_objects")
+    store, objects = scratch_store(spark, "chunks"), latest_puts(puts)
+    folder = spark.conf.get(MODEL_FOLDER_SETTING, None)
+    encoder = onnx_encoder(folder) if folder else train_encoder(store, objects)
+    index_objects(store, objects, encoder)
+    return search_indexed(store, questions, encoder).withColumn("model", F.lit(folder or "word vectors of this corpus"))
+
+
 def vector_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two stored chunks most similar to each question's vector, with the similarity to four decimals."""
     found = search.nearest_chunks(*_questions_and(spark, data_dir, "stored_chunks"), details=["content"])

@@ -43,10 +43,10 @@ def _count_in_slots(word_lists: pa.Array) -> pa.Array:
     rows = np.repeat(np.arange(len(present)), pc.list_value_length(present).to_numpy())
     counts = np.zeros((len(present), DIMENSIONS), np.float32)
     np.add.at(counts, (rows, slots[coded.indices.to_numpy()]), 1)
-    return _with_gaps(counts, word_lists)
+    return in_place_of(word_lists, counts)
 
 
-def _with_gaps(vectors: np.ndarray, inputs: pa.Array) -> pa.Array:
+def in_place_of(inputs: pa.Array, vectors: np.ndarray) -> pa.Array:
     """The vectors of the non-null inputs, put back in those inputs' places."""
     encoded = from_matrix(np.asarray(vectors, dtype=np.float32))
     if not inputs.null_count:
@@ -63,7 +63,7 @@ def model_encoder(load: Callable[[], Model]) -> Encoder:
         for texts in batches:
             coded = texts.drop_null().dictionary_encode()
             vectors = model(coded.dictionary.to_pylist()) if len(coded) else np.zeros((0, DIMENSIONS))
-            yield _with_gaps(vectors[coded.indices.to_numpy()], texts)
+            yield in_place_of(texts, vectors[coded.indices.to_numpy()])
 
     return lambda text: F.arrow_udf(encode, "array<float>")(text)
 
