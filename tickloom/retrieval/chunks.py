@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.checks import Rules
 from tickloom.functions.text import sentences, utf8_text
 from tickloom.functions.vectors import DIMENSIONS, has_finite_values, is_usable
-from tickloom.operators.groups import with_group_aggregates
+from tickloom.operators.groups import broadcast_if_small, with_group_aggregates
 from tickloom.operators.ranking import first_per_group
 from tickloom.session import cut_lineage
 
