@@ -39,7 +39,9 @@ def frame(schema: str, rows: Iterable[Sequence]) -> DataFrame:
     return SparkSession.active().createDataFrame(arrow_table(schema, rows), declared).coalesce(3)
 
 
-def tick(message_id: int | None, symbol: str | None, price: float | None, time: str, received: str | None = None) -> tuple:
+def tick(
+    message_id: int | None, symbol: str | None, price: float | None, time: str, received: str | None = None
+) -> tuple:
     """A row of `ticks`, received at once unless said otherwise."""
     return message_id, symbol, price, at(time), 100, at(received or time)
 
@@ -55,7 +57,12 @@ def bars(rows: Iterable[Sequence]) -> DataFrame:
     given = frame(
         "symbol string, window_start timestamp_ntz, open double, close double, high double, low double, ticks int", rows
     )
-    prices = {"open": "open", "high": "nvl(high, greatest(open, close))", "low": "nvl(low, least(open, close))", "close": "close"}
+    prices = {
+        "open": "open",
+        "high": "nvl(high, greatest(open, close))",
+        "low": "nvl(low, least(open, close))",
+        "close": "close",
+    }
     return given.selectExpr(
         "symbol",
         "window_start",
@@ -73,7 +80,16 @@ def vector(*leading: float | None) -> list:
     return [*leading, *[0.0] * (DIMENSIONS - len(leading))]
 
 
-UNUSABLE_VECTORS = [None, [], [1.0, 0.0], vector(), vector(NAN), vector(1.0, None), vector(-INFINITY), [*vector(1.0), 1.0]]
+UNUSABLE_VECTORS = [
+    None,
+    [],
+    [1.0, 0.0],
+    vector(),
+    vector(NAN),
+    vector(1.0, None),
+    vector(-INFINITY),
+    [*vector(1.0), 1.0],
+]
 
 
 def clustered_vectors(count: int, subjects: int, seed: int = 0) -> np.ndarray:
@@ -87,7 +103,9 @@ def clustered_vectors(count: int, subjects: int, seed: int = 0) -> np.ndarray:
 
 def with_odd_vectors(schema: str, vectors: np.ndarray) -> DataFrame:
     """Chunks or questions numbered from 0 with these embeddings, followed by every kind of unusable one."""
-    return frame(schema, [(number, None, values) for number, values in enumerate([*vectors.tolist(), *UNUSABLE_VECTORS])])
+    return frame(
+        schema, [(number, None, values) for number, values in enumerate([*vectors.tolist(), *UNUSABLE_VECTORS])]
+    )
 
 
 def directions(vectors: np.ndarray) -> np.ndarray:

@@ -43,5 +43,5 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
             assert got.is_null().equals(wanted.is_null()), field.name
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-10, err_msg=field.name)
         elif not got.equals(wanted):
-            for row, (value, wanted_value) in enumerate(zip(got.to_pylist(), wanted.to_pylist())):
-                assert value == wanted_value, f"{actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
+            for row, wanted_row in zip(actual.to_pylist(), expected.to_pylist()):
+                assert row[field.name] == wanted_row[field.name], f"{row} instead of {wanted_row}"

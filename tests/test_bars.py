@@ -49,7 +49,9 @@ def test_bars_cover_disorder_edges_ties_and_repeats():
 
 
 @settings(max_examples=4, deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 5), st.sampled_from("AB"), st.integers(1, 99), st.integers(0, 9)), min_size=20))
+@given(
+    st.lists(st.tuples(st.integers(0, 5), st.sampled_from("AB"), st.integers(1, 99), st.integers(0, 9)), min_size=20)
+)
 def test_bars_hold_every_tick_whatever_the_input_order(drawn):
     ticks = [(number, symbol, float(price), minute(step / 4), 1, minute(9)) for number, symbol, price, step in drawn]
     forwards, backwards = (make_bars(valid_ticks(frame("ticks", rows))).collect() for rows in (ticks, ticks[::-1]))
@@ -73,7 +75,8 @@ def test_the_threshold_is_inclusive_and_judged_in_doubles():
 
 
 def test_the_two_merge_policies_differ_on_corrections_and_stale_replays():
-    newer, late_middle, late_first = (100, 105, 99, 105, 5, 1, 5), (100, 120, 99, 102, 5, 1, 4), (90, 103, 90, 102, 5, 9, 4)
+    newer = (100, 105, 99, 105, 5, 1, 5)
+    late_middle, late_first = (100, 120, 99, 102, 5, 1, 4), (90, 103, 90, 102, 5, 9, 4)
     both, stale = (90, 104, 90, 104, 6, 9, 5), (100, 103, 100, 103, 2, 1, 2)
     incoming = [STORED, newer, late_middle, late_first, both, stale]
     stored = bars((str(case), at("13:11"), 100, 102, 103, 99) for case in range(len(incoming)))
@@ -85,7 +88,14 @@ def test_the_two_merge_policies_differ_on_corrections_and_stale_replays():
         return [row[1:] for row in rows_of(merged, "symbol", *BAR_MEASURES)]
 
     assert outcome(merge_latest) == [STORED, newer, late_middle, late_first, both, STORED]
-    assert outcome(merge_guarded) == [STORED, newer, STORED, STORED, (100, 104, 90, 104, 6, 1, 5), (100, 103, 99, 103, 2, 1, 2)]
+    assert outcome(merge_guarded) == [
+        STORED,
+        newer,
+        STORED,
+        STORED,
+        (100, 104, 90, 104, 6, 1, 5),
+        (100, 103, 99, 103, 2, 1, 2),
+    ]
 
 
 def test_the_guarded_merge_equals_applying_emissions_one_by_one():
@@ -103,7 +113,14 @@ def test_the_guarded_merge_equals_applying_emissions_one_by_one():
     for _, symbol, _, _, *incoming, _ in emissions:
         opened, high, low, _, _, first_id, last_id = expected.setdefault(symbol, tuple(incoming))
         if len({last_id, incoming[6]} - {None}) == 2:
-            expected[symbol] = (opened, max(high, incoming[1]), min(low, incoming[2]), *incoming[3:5], first_id, incoming[6])
+            expected[symbol] = (
+                opened,
+                max(high, incoming[1]),
+                min(low, incoming[2]),
+                *incoming[3:5],
+                first_id,
+                incoming[6],
+            )
 
     stored = bars((symbol, at("13:11"), 100, 102, 103, 99) for symbol in symbols[:30])
     merged = merge_guarded(stored, bar_records(frame("bar_emissions", emissions)))
@@ -112,16 +129,30 @@ def test_the_guarded_merge_equals_applying_emissions_one_by_one():
 
 def test_a_refused_insert_blocks_no_later_one():
     huge, unknown = (9_999_999_999.995, *STORED[1:]), (None, *STORED[1:])
-    cases = [(None, huge), ("ELEVENCHARS", huge), ("A", huge), ("A", unknown), ("A", STORED), ("OLD", STORED), ("📈" * 10, STORED)]
+    cases = [
+        (None, huge),
+        ("ELEVENCHARS", huge),
+        ("A", huge),
+        ("A", unknown),
+        ("A", STORED),
+        ("OLD", STORED),
+        ("📈" * 10, STORED),
+    ]
     emissions = frame("bar_emissions", [emission(number, *case) for number, case in enumerate(cases)])
     judged = with_insert_refusal(emissions, bars([("OLD", at("13:11"), 1, 1)]))
     reasons = ["null_symbol", "long_symbol", "bad_price", None, "repeated_key", "stored_key", None]
     assert rows_of(judged, "emission_no", "reason") == list(enumerate(reasons))
-    assert rows_of(refused_emissions(emissions), "emission_no", "reason") == list(enumerate([*reasons[:3], "bad_price"]))
+    assert rows_of(refused_emissions(emissions), "emission_no", "reason") == list(
+        enumerate([*reasons[:3], "bad_price"])
+    )
 
 
 def test_log_lines_give_the_whole_bar_on_one_line():
-    cases = [("A\n%s", (64, 66, 64, 66, 2, None, 2**60)), ("B", (100, 100, 1, 1, 2, 1, 2)), ("C", (0, 9, 0, 9, 2, 1, 2))]
+    cases = [
+        ("A\n%s", (64, 66, 64, 66, 2, None, 2**60)),
+        ("B", (100, 100, 1, 1, 2, 1, 2)),
+        ("C", (0, 9, 0, 9, 2, 1, 2)),
+    ]
     lines = rows_of(log_lines(frame("bar_emissions", [emission(number, *case) for number, case in enumerate(cases)])))
     assert [alert for _, _, alert in lines] == ["ANOMALY: A\n%s moved 3.12%", "ANOMALY: B moved -99.00%", None]
     for (symbol, measures), (_, line, _) in zip(cases, lines):

@@ -15,7 +15,9 @@ def run(spark, tmp_path):
 
     def command(line, *columns):
         output = str(tmp_path / uuid.uuid4().hex)
-        main([*(word.replace("@", f"{tmp_path}/") for word in line.split()), *(["--output", output] if columns else [])])
+        main(
+            [*(word.replace("@", f"{tmp_path}/") for word in line.split()), *(["--output", output] if columns else [])]
+        )
         return rows_of(spark.read.parquet(output), *columns) if columns else None
 
     return command
@@ -34,7 +36,12 @@ def test_quotes_reach_the_dashboard(run, tmp_path):
     run("publish --source @quotes --topic @topic --store @ledger")
     run("stream-bars --topic @topic --store @store --checkpoint @checkpoint --window 30 --threshold 1 --last-run")
     run("compact --store @store")
-    assert run("dashboard --store @store", "panel", "value") == [("anomaly", 1), ("close", 101), ("guide", -2), ("guide", 2)]
+    assert run("dashboard --store @store", "panel", "value") == [
+        ("anomaly", 1),
+        ("close", 101),
+        ("guide", -2),
+        ("guide", 2),
+    ]
     scan = "scan --store @store --start 2026-05-10T13:00 --end 2026-05-10T14:00 --symbol ACME"
     assert run(scan, "open", "event_count", "alerts") == [(100, 2, 1)]
 
@@ -43,7 +50,9 @@ def test_a_folder_of_texts_answers_a_question(run, tmp_path):
     (tmp_path / "texts").mkdir()
     (tmp_path / "texts" / "farm.txt").write_text("The farm keeps bees. It sells honey.")
     run("index --files --source @texts --store @store")
-    assert run("ask --store @store --question Honey? --matches 1", "path", "content") == [("farm.txt", "It sells honey")]
+    assert run("ask --store @store --question Honey? --matches 1", "path", "content") == [
+        ("farm.txt", "It sells honey")
+    ]
 
 
 def test_a_ready_made_query_prints_its_rows(run, tiny_data_dir, capsys):

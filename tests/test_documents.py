@@ -33,7 +33,19 @@ def constant_encoder(value, length=DIMENSIONS):
 
 
 def test_any_path_survives_the_file_tree(spark, tmp_path):
-    paths = ["Q1 reports/résumé.txt", "Q1 reports/résumé.TXT", "a", "a/b", "a.b", "a.b/c", "../up", "/root", "x//y/", ".", ".."]
+    paths = [
+        "Q1 reports/résumé.txt",
+        "Q1 reports/résumé.TXT",
+        "a",
+        "a/b",
+        "a.b",
+        "a.b/c",
+        "../up",
+        "/root",
+        "x//y/",
+        ".",
+        "..",
+    ]
     paths += ["", "_hidden/.file", "50%25 [a]*:?.gz", "tab\t\0\\", "%_", "ж" * 300 + "/" + "." * 300]
     paths += [f"wide/{number}/deep/file.txt" for number in range(80)]
     objects = sorted((path, [b"", b"\xff\xfe", path.encode()][number % 3]) for number, path in enumerate(paths))
@@ -70,8 +82,13 @@ def test_an_encoder_of_the_wrong_width_fails_the_job():
 
 def test_a_pretrained_model_pools_every_token_of_a_long_text(tmp_path):
     tokens = write_toy_model(tmp_path, ["up", "down"])
-    short, long, missing = encoded(onnx_encoder(str(tmp_path), max_tokens=5, batch_size=2), ["Up", "up " * 9 + "down", None])
-    for embedding, total in ((short, tokens["up"] + tokens["[CLS]"]), (long, 9 * tokens["up"] + tokens["down"] + 3 * tokens["[CLS]"])):
+    short, long, missing = encoded(
+        onnx_encoder(str(tmp_path), max_tokens=5, batch_size=2), ["Up", "up " * 9 + "down", None]
+    )
+    for embedding, total in (
+        (short, tokens["up"] + tokens["[CLS]"]),
+        (long, 9 * tokens["up"] + tokens["down"] + 3 * tokens["[CLS]"]),
+    ):
         np.testing.assert_allclose(embedding, total / np.linalg.norm(total), atol=1e-6)
     assert missing is None
 
@@ -80,7 +97,9 @@ def test_a_trained_model_finds_the_subject_without_a_shared_word(store):
     draw = random.Random(9)
     subjects = [[f"w{subject}x{word}" for word in range(12)] for subject in range(8)]
     texts = [" ".join(["the", *draw.sample(words, 7)]) for words in subjects for _ in range(15)]
-    encoder = documents.train_encoder(store, puts(*((f"doc{no}", text.encode()) for no, text in enumerate(texts)), ("bad", b"\xff")))
+    encoder = documents.train_encoder(
+        store, puts(*((f"doc{no}", text.encode()) for no, text in enumerate(texts)), ("bad", b"\xff"))
+    )
 
     held_out = [(str(subject), " ".join(["the", *words[:3]]).encode()) for subject, words in enumerate(subjects)]
     documents.index_objects(store, puts(*held_out), encoder)
@@ -93,7 +112,10 @@ def test_later_puts_replace_objects_and_repeated_ones_change_nothing(store):
     early = [("a", b"one"), ("A", b"\xff"), ("a", b"two"), ("never", None)]
     for batch in (early, [*early, ("a", b""), ("A", None)], early):
         documents.put_objects(store, puts(*batch))
-    assert rows_of(store.read(documents.OBJECTS), "path", "put_no", "versions", "size_bytes") == [("A", 2, 1, 1), ("a", 5, 3, 0)]
+    assert rows_of(store.read(documents.OBJECTS), "path", "put_no", "versions", "size_bytes") == [
+        ("A", 2, 1, 1),
+        ("a", 5, 3, 0),
+    ]
     current = [("A", 2, b"\xff"), ("a", 5, b"")]
     assert rows_of(documents.current_objects(store.snapshot())) == current
     drop_replaced_documents(store)
@@ -111,7 +133,9 @@ def test_indexing_again_appends_again_unless_told_to_skip(store):
 
 def test_reindexing_encodes_only_new_sentences(store):
     with store.commit() as commit:
-        documents.index_puts(commit, puts(("a", b"Kept. Gone. Kept."), ("b", b"Lost"), ("c", b"Other")), constant_encoder(1))
+        documents.index_puts(
+            commit, puts(("a", b"Kept. Gone. Kept."), ("b", b"Lost"), ("c", b"Other")), constant_encoder(1)
+        )
     for _ in range(2):
         with store.commit() as commit:
             documents.reindex_puts(commit, puts(("a", b"New. Kept. New"), ("b", b"\xff"), first=4), constant_encoder(2))

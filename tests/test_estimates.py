@@ -35,7 +35,9 @@ def turbulent_bars():
         for day in range(4):
             volatility = (0.4 + symbol / 25) * np.repeat(draw.choice([1, 1, 3], size=6), 25)
             closes = 100 + draw.normal(0, volatility)
-            rows += [(f"S{symbol}", minute(day * DAY + step), 100, close) for step, close in enumerate(closes) if step % 37]
+            rows += [
+                (f"S{symbol}", minute(day * DAY + step), 100, close) for step, close in enumerate(closes) if step % 37
+            ]
     return rows
 
 
@@ -52,14 +54,20 @@ def test_delay_percentiles_are_near_in_rank():
 def test_move_percentiles_are_near_in_rank():
     closes = np.round(np.random.default_rng(12).normal(1000, 15, 20_000), 2)
     sizes = np.abs((closes - 1000) / 1000 * 100)
-    [row] = rows_of(move_quantiles(bars([*(("A", minute(no), 1000, close) for no, close in enumerate(closes)), *ODD_BARS])))
+    [row] = rows_of(
+        move_quantiles(bars([*(("A", minute(no), 1000, close) for no, close in enumerate(closes)), *ODD_BARS]))
+    )
     assert row[:3] == ("A", len(sizes), (sizes >= 2).sum())
     assert_near_in_rank(row[3:], sizes, (0.5, 0.9, 0.99), 0.005)
 
 
 def test_a_day_counts_what_several_hours_saw_once():
     symbols = ["", "a", "A", "A ", None]
-    ticks = [(hour * 10_000 + no, symbols[no % 5], None, None, None, minute(60 * hour)) for hour in (0, 1) for no in range(30_000)]
+    ticks = [
+        (hour * 10_000 + no, symbols[no % 5], None, None, None, minute(60 * hour))
+        for hour in (0, 1)
+        for no in range(30_000)
+    ]
     assert rows_of(coverage(frame("ticks", [*ticks, (*[None] * 5, minute(120))]))) == [
         ("day", minute(-13 * 60), 60_001, pytest.approx(40_000, rel=0.03), 4),
         ("hour", minute(0), 30_000, pytest.approx(30_000, rel=0.03), 4),
@@ -76,7 +84,9 @@ def test_the_forecast_beats_the_base_rate_and_the_last_move_on_a_held_out_day(tu
         following = sizes.get((symbol, start + pd.Timedelta(minutes=1)))
         assert label == (None if following is None else following >= 2)
 
-    labels, probabilities, own_sizes = map(np.array, zip(*((*row[2:], sizes[row[:2]]) for row in scored if row[2] is not None)))
+    labels, probabilities, own_sizes = map(
+        np.array, zip(*((*row[2:], sizes[row[:2]]) for row in scored if row[2] is not None))
+    )
     assert area_under_curve(probabilities, labels) > area_under_curve(own_sizes, labels) + 0.03
     likelihoods = [np.log(np.where(labels, guess, 1 - guess)).mean() for guess in (probabilities, labels.mean())]
     assert likelihoods[0] > likelihoods[1]
@@ -86,7 +96,8 @@ def test_features_never_look_ahead(turbulent_bars):
     now = minute(2 * DAY + 70)
     past = [row for row in turbulent_bars if row[1] <= now]
     known, later = (
-        rows_of(labelled_features(bar_moves(bars(rows))), "window_start", "symbol", *FEATURES) for rows in (past, turbulent_bars)
+        rows_of(labelled_features(bar_moves(bars(rows))), "window_start", "symbol", *FEATURES)
+        for rows in (past, turbulent_bars)
     )
     np.testing.assert_allclose([row[2:] for row in known], [row[2:] for row in later[: len(known)]], atol=1e-12)
 
@@ -99,7 +110,13 @@ def test_a_forecast_without_history_is_undecided(tmp_path):
 def test_outliers_are_unusual_for_their_symbol_and_time_of_day():
     draw = np.random.default_rng(13)
     rows = {
-        (symbol, minute(step)): (100, 100 + move, 100.3 + move, 99.8 - draw.random() / 5, int(ticks * (8 if step < 15 else 1)))
+        (symbol, minute(step)): (
+            100,
+            100 + move,
+            100.3 + move,
+            99.8 - draw.random() / 5,
+            int(ticks * (8 if step < 15 else 1)),
+        )
         for symbol, usual_ticks in (("BUSY", 400), ("THIN", 5), ("PLAIN", 40))
         for step, move, ticks in zip(range(200), draw.uniform(0.1, 0.5, 200), usual_ticks * draw.uniform(0.8, 1.3, 200))
     }
@@ -107,4 +124,7 @@ def test_outliers_are_unusual_for_their_symbol_and_time_of_day():
     rows["THIN", minute(60)] = (100, 100.3, 130, 80, 5)
     rows["PLAIN", minute(70)] = (100, 150, 150, 100, 40)
     found = overlooked_outliers(bar_moves(bars([*((*key, *bar) for key, bar in rows.items()), *ODD_BARS])), per_day=2)
-    assert rows_of(found, "symbol", "window_start", "main_trait") == [("BUSY", minute(50), "ticks"), ("THIN", minute(60), "range")]
+    assert rows_of(found, "symbol", "window_start", "main_trait") == [
+        ("BUSY", minute(50), "ticks"),
+        ("THIN", minute(60), "range"),
+    ]

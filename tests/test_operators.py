@@ -85,7 +85,9 @@ def test_a_full_millisecond_spills_into_the_next(at_most):
     quotes = frame("datacenter_id int, machine_id int, ms bigint, number int", rows)
     given = with_time_ordered_ids(quotes, "id", F.col("ms") * 4096, ["ms", "number"], at_most)
     slots = [*range(5010), 5 * 4096]
-    expected = [(number, (slot // 4096 << 22) + (1 << 17) + (1 << 12) + slot % 4096) for number, slot in enumerate(slots)]
+    expected = [
+        (number, (slot // 4096 << 22) + (1 << 17) + (1 << 12) + slot % 4096) for number, slot in enumerate(slots)
+    ]
     assert rows_of(given, "number", "id") == [(-1, (31 << 17) + (2 << 12)), *expected]
 
 
@@ -103,7 +105,9 @@ def test_components_follow_long_chains(task_edges):
 def test_matching_equals_scoring_every_pair(limits):
     offered, asked = clustered_vectors(900, 5), clustered_vectors(520, 5, seed=1)
     offered[::3] = asked[0]
-    items = frame("doc int, id int, embedding array<float>", [(no % 7, no, row) for no, row in enumerate(offered)][::-1])
+    items = frame(
+        "doc int, id int, embedding array<float>", [(no % 7, no, row) for no, row in enumerate(offered)][::-1]
+    )
     queries = frame("query int, embedding array<float>, doc int", [(no, row, no % 9) for no, row in enumerate(asked)])
     scores = np.round(directions(asked) @ directions(offered).T, 9)
     ids = np.arange(len(offered))

@@ -34,7 +34,9 @@ def test_the_newest_rows_need_no_full_sort(plan_of, name):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-@pytest.mark.parametrize("name", ["vector_topk", "semantic_search", "hybrid_search", "symbol_peers", "symbol_close_series"])
+@pytest.mark.parametrize(
+    "name", ["vector_topk", "semantic_search", "hybrid_search", "symbol_peers", "symbol_close_series"]
+)
 def test_best_matches_are_cut_before_the_shuffle_and_no_pairs_are_joined(plan_of, name):
     plan = plan_of(name)
     assert re.search(r"row_number\(\), \d+, Partial", plan)

@@ -15,7 +15,9 @@ from tickloom.market.drift import drift_events
 from tickloom.market.series import exponential_averages, moving_bands
 from tickloom.market.ticks import positive_ticks
 
-TILINGS = pytest.mark.parametrize("tiling", [{}, {"tile_series": 4, "slab_cells": 12}], ids=["one tile", "tiles and slabs"])
+TILINGS = pytest.mark.parametrize(
+    "tiling", [{}, {"tile_series": 4, "slab_cells": 12}], ids=["one tile", "tiles and slabs"]
+)
 
 
 def test_averages_and_bands_run_through_a_long_history():
@@ -79,7 +81,9 @@ def test_an_episode_may_outlast_many_blocks():
 @TILINGS
 def test_peers_equal_the_full_correlation_matrix(tiling):
     draw = np.random.default_rng(7)
-    closes = pd.DataFrame(draw.integers(95, 106, (40, 10)), columns=list("ABCDEFGHIÖ")).where(draw.random((40, 10)) < 0.8)
+    closes = pd.DataFrame(draw.integers(95, 106, (40, 10)), columns=list("ABCDEFGHIÖ")).where(
+        draw.random((40, 10)) < 0.8
+    )
     closes = closes.assign(a=closes.A, twin=closes.A, flat=101, short=closes.A[:15])
     stored = bars((symbol, minute(step), 100, close) for (step, symbol), close in closes.stack().items())
 
@@ -87,7 +91,9 @@ def test_peers_equal_the_full_correlation_matrix(tiling):
     ranked = [
         (symbol, rank, peer)
         for symbol in sorted(matrix)
-        for rank, peer in enumerate(matrix[symbol].drop(symbol).dropna().round(9).sort_index().nlargest(3).index, start=1)
+        for rank, peer in enumerate(
+            matrix[symbol].drop(symbol).dropna().round(9).sort_index().nlargest(3).index, start=1
+        )
     ]
     found = rows_of(correlated_peers(stored, **tiling))
     assert [row[:3] for row in found] == ranked
@@ -103,7 +109,9 @@ def test_groups_follow_chains_and_count_the_links_of_a_crash(tiling):
     shocks["noisy"] = [(step, -5) for step in range(100, 113)]
     shocks["rare"] = [(100, -5)]
     shocks["unmoved"] = [(100, 0), (101, None)]
-    alerts = [(symbol, at("13:00") + timedelta(minutes=step), change) for symbol in shocks for step, change in shocks[symbol]]
+    alerts = [
+        (symbol, at("13:00") + timedelta(minutes=step), change) for symbol in shocks for step, change in shocks[symbol]
+    ]
     log = frame("stored_anomalies", [(number, *alert) for number, alert in enumerate(alerts)])
     assert rows_of(shock_groups(log, **tiling)) == [
         *((f"chain{link}", "chain0", 7, 1 if link in (0, 6) else 2) for link in range(7)),

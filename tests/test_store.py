@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.build import bars, frame, minute, rows_of
-from tickloom.jobs.maintenance import compact, unused_folders
+from tickloom.jobs.maintenance import unused_folders
 from tickloom.jobs.setup import set_up_store
 from tickloom.session import shared_root
 from tickloom.sources.catalog import ANOMALIES, BARS, CHUNKS
@@ -86,14 +86,16 @@ def test_adopted_data_is_read_in_place_and_left_alone(spark, store, tmp_path):
 def test_compaction_merges_only_scattered_partitions(store):
     for values in ([1], [2], [3], [11]):
         append(store, *values)
-    compact(store, max_folders=2)
+    store.compact(max_folders=2)
     assert (held(store), len(store.snapshot().folders(NUMBERS)), len(unused_folders(store))) == ([1, 2, 3, 11], 2, 3)
 
 
 def test_setup_fills_in_audit_times_and_can_be_repeated(store):
     anomalies = frame("stored_anomalies", [(1, "A", minute(0))]).drop("detected_at")
     for _ in range(2):
-        set_up_store(store, bars([("A", minute(0), 1, None)]).drop("created_at"), anomalies, frame("stored_chunks", [(5,)]))
+        set_up_store(
+            store, bars([("A", minute(0), 1, None)]).drop("created_at"), anomalies, frame("stored_chunks", [(5,)])
+        )
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     for table, column in ((BARS, "created_at"), (ANOMALIES, "detected_at")):
         [(stamped,)] = rows_of(store.read(table), column)

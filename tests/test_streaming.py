@@ -19,7 +19,15 @@ from tickloom.market.firing import Timing
 from tickloom.sources.catalog import ANOMALIES, BARS
 from tickloom.sources.replay import Replay
 from tickloom.sources.tables import SCHEMAS
-from tickloom.streaming.bars import DROPPED_MARK, FIRINGS, LATE_TICKS, OPEN_BARS, CaptureLateTicks, LogFirings, RecordsToStore
+from tickloom.streaming.bars import (
+    DROPPED_MARK,
+    FIRINGS,
+    LATE_TICKS,
+    OPEN_BARS,
+    CaptureLateTicks,
+    LogFirings,
+    RecordsToStore,
+)
 from tickloom.streaming.feed import FIRST_ARRIVALS, WatchSilences, pass_first_arrivals, silence_alerts
 from tickloom.streaming.questions import ANSWERS, AnswerQuestions
 from tickloom.streaming.runner import Settled, start_step
@@ -44,7 +52,9 @@ def deliver(spark, store, tmp_path):
 def test_a_bar_fires_is_corrected_and_expires(store, deliver):
     def send(*ticks):
         payloads = {
-            number: json.dumps({"message_id": number, "symbol": "A", "price": price, "event_time": at(time).isoformat()})
+            number: json.dumps(
+                {"message_id": number, "symbol": "A", "price": price, "event_time": at(time).isoformat()}
+            )
             for number, time, price in ticks
         }
         records = [("feed", 0, number, None, text.encode(), minute(20 + number)) for number, text in payloads.items()]
@@ -67,7 +77,14 @@ def test_firings_equal_a_loop_over_arrivals_wherever_batches_are_cut(store, deli
     draw, start = random.Random(8), minute(0)
     timing = Timing(window=timedelta(seconds=20), disorder=timedelta(seconds=7), lateness=timedelta(seconds=25))
     ticks = [
-        (draw.randrange(9), draw.choice("AAB"), float(draw.randrange(50)), start + timedelta(seconds=second - delay), 1, arrival)
+        (
+            draw.randrange(9),
+            draw.choice("AAB"),
+            float(draw.randrange(50)),
+            start + timedelta(seconds=second - delay),
+            1,
+            arrival,
+        )
         for second in range(0, 300, 6)
         for arrival in [start + timedelta(seconds=second)]
         for delay in draw.choices([-9, 0, 0, 3, 11, 26, 40, 70], k=4)
@@ -95,7 +112,9 @@ def test_firings_equal_a_loop_over_arrivals_wherever_batches_are_cut(store, deli
         deliver(step, "ticks", batch)
     step.flush(store)
 
-    logged = rows_of(store.read(FIRINGS), "symbol", "window_start", "firing_no", "fired_at", "open", "close", "event_count")
+    logged = rows_of(
+        store.read(FIRINGS), "symbol", "window_start", "firing_no", "fired_at", "open", "close", "event_count"
+    )
     assert logged == sorted(itertools.chain(*fired.values()))
     assert max(row[2] for row in logged) > 2
     assert rows_of(store.read(LATE_TICKS)) == sorted(dropped)
@@ -153,15 +172,28 @@ def test_a_silence_is_opened_while_it_lasts_and_closed_once(store, deliver):
 
 
 def test_an_id_passes_once_and_an_invalid_tick_does_not_use_it_up(store, deliver):
-    first = [tick(1, "B", 1.0, "13:00"), tick(1, "A", 1.0, "13:00"), (1, "A", 0.5, None, 1, at("13:00")), tick(2, "A", None, "13:00")]
+    first = [
+        tick(1, "B", 1.0, "13:00"),
+        tick(1, "A", 1.0, "13:00"),
+        (1, "A", 0.5, None, 1, at("13:00")),
+        tick(2, "A", None, "13:00"),
+    ]
     deliver(pass_first_arrivals, "ticks", first)
     deliver(pass_first_arrivals, "ticks", [tick(number, "C", 2.0, "09:00", "23:00") for number in (1, 2, -(2**63))])
-    assert rows_of(store.read(FIRST_ARRIVALS), "message_id", "symbol", "price") == [(-(2**63), "C", 2), (1, "A", 1), (2, "C", 2)]
+    assert rows_of(store.read(FIRST_ARRIVALS), "message_id", "symbol", "price") == [
+        (-(2**63), "C", 2),
+        (1, "A", 1),
+        (2, "C", 2),
+    ]
 
 
 def test_a_late_tick_counts_for_its_day_but_is_never_the_last_price(store, deliver):
     deliver(update_quote_board, "ticks", [tick(1, "A", 10.0, "13:00"), tick(2, "A", 12.0, "14:00")])
-    deliver(update_quote_board, "ticks", [tick(3, "A", 8.0, "12:00", "15:00"), (4, "A", 99.0, minute(-1440), 1, at("15:00"))])
+    deliver(
+        update_quote_board,
+        "ticks",
+        [tick(3, "A", 8.0, "12:00", "15:00"), (4, "A", 99.0, minute(-1440), 1, at("15:00"))],
+    )
     assert rows_of(quote_board(store.snapshot())) == [("A", at("14:00"), 2, 12.0, 8.0, 12.0, 8.0, 3, 50.0)]
 
 

@@ -35,8 +35,16 @@ def recall(found, scores, k):
 
 def test_similarity_ignores_length_and_ties_go_to_the_lower_id():
     stored = np.array([vector(-1), vector(2), vector(1), vector(1, 1), vector(0, 1)], np.float32)
-    found = nearest_chunks(with_odd_vectors("search_questions", stored[[2]]), with_odd_vectors("stored_chunks", stored), k=9)
-    assert rows_of(found, "rank", "id", "round(similarity, 4)") == [(1, 1, 1), (2, 2, 1), (3, 3, 0.7071), (4, 4, 0), (5, 0, -1)]
+    found = nearest_chunks(
+        with_odd_vectors("search_questions", stored[[2]]), with_odd_vectors("stored_chunks", stored), k=9
+    )
+    assert rows_of(found, "rank", "id", "round(similarity, 4)") == [
+        (1, 1, 1),
+        (2, 2, 1),
+        (3, 3, 0.7071),
+        (4, 4, 0),
+        (5, 0, -1),
+    ]
 
 
 def test_diverse_picks_equal_a_greedy_loop(embeddings, chunks):
@@ -46,7 +54,10 @@ def test_diverse_picks_equal_a_greedy_loop(embeddings, chunks):
         first, *candidates = sorted(range(len(units)), key=lambda no: (-round(scores[no], 9), no))[:20]
         picks = [first]
         for _ in range(4):
-            gains = {no: round(scores[no] / 2 - max(units[picks] @ units[no]) / 2, 9) for no in sorted({*candidates} - {*picks})}
+            gains = {
+                no: round(scores[no] / 2 - max(units[picks] @ units[no]) / 2, 9)
+                for no in sorted({*candidates} - {*picks})
+            }
             picks.append(max(gains, key=gains.get))
         expected += [(question, number, no, pytest.approx(scores[no])) for number, no in enumerate(picks, start=1)]
     assert rows_of(diverse_chunks(with_odd_vectors("search_questions", asked), chunks)) == expected

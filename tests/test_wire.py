@@ -29,7 +29,19 @@ def padding(request):
 
 def test_anything_but_one_json_object_is_malformed():
     good = payload()
-    values = [None, "", "null", "7", "{bad", good[:-1], f"[{good}]", good + good, f"{good},{good}", good + "]", good + " x"]
+    values = [
+        None,
+        "",
+        "null",
+        "7",
+        "{bad",
+        good[:-1],
+        f"[{good}]",
+        good + good,
+        f"{good},{good}",
+        good + "]",
+        good + " x",
+    ]
     values += [good.replace('"', "'"), good.encode("utf-16"), good.replace("ACME", "é").encode("latin-1")]
     values += [payload(price="01"), payload(price="1."), payload(symbol='"A\nB"'), good + ',{"end_of_payload":0}]']
     assert decoded(values, "reject_reason") == ["malformed"] * len(values)
@@ -38,9 +50,14 @@ def test_anything_but_one_json_object_is_malformed():
 
 def test_the_first_bad_field_is_the_reason(padding):
     cases = {
-        **{payload(message_id=bad, price=None): "message_id" for bad in (None, "null", '"7"', "7.0", "7e0", str(2**63))},
+        **{
+            payload(message_id=bad, price=None): "message_id" for bad in (None, "null", '"7"', "7.0", "7e0", str(2**63))
+        },
         **{payload(symbol=bad, price=None): "symbol" for bad in (None, "null", "7041", '["A"]')},
-        **{payload(price=bad): "price" for bad in (None, "null", '"1.5"', "true", '{"bid": 1}', "1e999", "9" * 400, "NaN")},
+        **{
+            payload(price=bad): "price"
+            for bad in (None, "null", '"1.5"', "true", '{"bid": 1}', "1e999", "9" * 400, "NaN")
+        },
         payload(message_id=str(2**63)): "message_id",
         payload().replace("symbol", "Symbol"): "symbol",
         payload()[:-1] + ', "price": "again"}': "price",

@@ -40,7 +40,8 @@ def write_toy_model(folder: Path, words: list[str]) -> dict[str, np.ndarray]:
     tokenizer.save(str(folder / "tokenizer.json"))
 
     table = np.random.default_rng(0).normal(size=(len(tokens), DIMENSIONS)).astype("<f4")
-    weights = _field(1, len(tokens)) + _field(1, DIMENSIONS) + _field(2, FLOAT) + _field(8, b"table") + _field(9, table.tobytes())
+    shape = _field(1, len(tokens)) + _field(1, DIMENSIONS)
+    weights = shape + _field(2, FLOAT) + _field(8, b"table") + _field(9, table.tobytes())
     lookup = _field(1, b"table") + _field(1, b"input_ids") + _field(2, b"states") + _field(4, b"Gather")
     ends = _field(11, _declared(b"input_ids", INT64)) + _field(12, _declared(b"states", FLOAT))
     graph = _field(1, lookup) + _field(2, b"toy") + _field(5, weights) + ends

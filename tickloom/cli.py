@@ -28,7 +28,7 @@ from tickloom.sources.topics import open_topic
 from tickloom.streaming.bars import CaptureLateTicks, LogFirings, RecordsToStore, final_bars, sliding_moves
 from tickloom.streaming.feed import ARCHIVE_PARTITIONS, WatchSilences, dated_records, pass_first_arrivals
 from tickloom.streaming.questions import AnswerQuestions
-from tickloom.streaming.runner import Settled, Step, start_appending, start_step, writer
+from tickloom.streaming.runner import Settled, Step, start_appending, start_step
 from tickloom.streaming.serving import REFRESH_INTERVAL, RefreshDashboard, update_quote_board
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -44,7 +44,7 @@ _OPTIONS = {
     "topic": dict(required=True, help="kafka://host:port/name, or a folder of records"),
     "source": dict(required=True, help="Parquet file or folder with the input rows"),
     "checkpoint": dict(required=True, help="folder in which the stream remembers its place"),
-    "destination": dict(required=True, help="Parquet folder to append to"),
+    "destination": dict(required=True, help="folder to append to"),
     "output": dict(help="new Parquet folder for the result; without it the first rows are printed"),
     "every": dict(type=seconds, default=REFRESH_INTERVAL, help="seconds between micro-batches"),
     "once": dict(action="store_true", help="catch up with the source and stop"),
@@ -122,7 +122,9 @@ def _append(stream: DataFrame, args: Namespace, partition_by: Sequence[str] = ()
 def set_up(spark: SparkSession, args: Namespace) -> None:
     """Create the store's tables and load existing rows."""
     inputs = {"stored_bars": args.bars, "stored_anomalies": args.anomalies, "stored_chunks": args.chunks}
-    setup.set_up_store(Store(spark, args.store), *(path and read_as(spark, path, table) for table, path in inputs.items()))
+    setup.set_up_store(
+        Store(spark, args.store), *(path and read_as(spark, path, table) for table, path in inputs.items())
+    )
 
 
 @_command("source", "topic", "store")
@@ -209,11 +211,11 @@ def stream_emissions(spark: SparkSession, args: Namespace) -> None:
     _run_step(_file_stream(spark, args, "bar_emissions"), step, args)
 
 
-@_command("source", *_STREAM, "threshold")
+@_command("source", "destination", *_STREAM, "threshold")
 def stream_log(spark: SparkSession, args: Namespace) -> None:
-    """Print the bars and alerts of a stream of emissions."""
+    """Log the bars and alerts of a stream of emissions as JSON lines."""
     lines = log_lines(sound_emissions(_file_stream(spark, args, "bar_emissions")), args.threshold)
-    writer(lines, args.checkpoint, _every(args)).start(format="console", truncate=False, numRows=10_000).awaitTermination()
+    start_appending(lines, args.destination, args.checkpoint, _every(args), file_format="json").awaitTermination()
 
 
 @_command("source", "store", *_STREAM, "bar-limit", "anomaly-limit", "threshold")
@@ -285,7 +287,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     """Drop replaced documents, merge small files, and print the folders that are no longer read."""
     store = Store(spark, args.store)
     maintenance.drop_replaced_documents(store)
-    maintenance.compact(store)
+    store.compact()
     print(*maintenance.unused_folders(store), sep="\n")
 
 
@@ -300,7 +302,9 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tickloom", description="Price-tick analytics and document retrieval on PySpark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function, options in _COMMANDS.items():
-        command = commands.add_parser(function.__name__.replace("_", "-"), help=function.__doc__, description=function.__doc__)
+        command = commands.add_parser(
+            function.__name__.replace("_", "-"), help=function.__doc__, description=function.__doc__
+        )
         command.set_defaults(run=function)
         for option in options:
             command.add_argument(f"--{option}", **_OPTIONS[option])

@@ -14,14 +14,24 @@ from tickloom.functions.ids import SLOT_COUNT, first_slot, id_slot
 from tickloom.functions.prices import PRICE_TYPE, THRESHOLD_PCT, change_pct, reaches
 from tickloom.market.anomalies import FIRING_KEY, detect_anomalies, log_entries, without_replays
 from tickloom.market.bars import BAR_KEY, make_bars, roll_up
-from tickloom.market.emissions import MergePolicy, bar_records, merge_latest, refused_emissions, sound_emissions
+from tickloom.market.emissions import (
+    MergePolicy,
+    bar_records,
+    merge_latest,
+    refused_emissions,
+    sound_emissions,
+    with_insert_refusal,
+)
 from tickloom.market.ticks import storable_ticks, storage_rules
 from tickloom.session import cut_lineage
 from tickloom.sources.catalog import ANOMALIES, BARS, quarantine_of
 from tickloom.sources.store import Commit, Store, Table
+from tickloom.sources.tables import SCHEMAS
 
 REFUSED_EMISSIONS = quarantine_of("bar_emissions")
 REFUSED_TICKS = quarantine_of("ticks")
+ACCEPTED_INSERTS = Table("accepted_inserts", SCHEMAS["bar_emissions"])
+REFUSED_INSERTS = Table("refused_inserts", REFUSED_EMISSIONS.ddl)
 
 ROLLUPS = Table(
     "bar_rollups",
@@ -61,8 +71,8 @@ def _merge_days(commit: Commit, emissions: DataFrame, policy: MergePolicy, days:
 def apply_emissions(
     commit: Commit, emissions: DataFrame, policy: MergePolicy = merge_latest, threshold_pct: float = THRESHOLD_PCT
 ) -> None:
-    """As `store_emissions` for unchecked emissions, setting aside those that the tables would refuse."""
-    commit.append_absent(REFUSED_EMISSIONS, refused_emissions(emissions))
+    """As `store_emissions` for a micro-batch of unchecked emissions, setting aside those that do not fit."""
+    commit.append(REFUSED_EMISSIONS, refused_emissions(emissions))
     store_emissions(commit, sound_emissions(emissions), policy, threshold_pct)
 
 
@@ -74,6 +84,14 @@ def upsert_bars(store: Store, emissions: DataFrame, policy: MergePolicy = merge_
         _merge_days(commit, sound, policy, BARS.partitions_of(sound, "bar_day"))
 
 
+def screen_inserts(store: Store, emissions: DataFrame, stored: DataFrame) -> None:
+    """Sort emissions into two tables: those that a plain insert into `stored` would accept, and the rest."""
+    with store.commit() as commit:
+        judged = commit.cache(with_insert_refusal(emissions, stored))
+        commit.replace(ACCEPTED_INSERTS, judged.where("reason IS NULL"))
+        commit.replace(REFUSED_INSERTS, judged.where("reason IS NOT NULL"))
+
+
 def insert_anomalies(store: Store, emissions: DataFrame, threshold_pct: float = THRESHOLD_PCT) -> None:
     """Catch up a log that another system wrote, whose entries do not say which firing raised them.
 

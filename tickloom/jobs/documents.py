@@ -21,11 +21,13 @@ from tickloom.sources.store import Commit, Snapshot, Store, Table
 OBJECTS = Table(
     "objects", "path string, put_no bigint, put_at timestamp_ntz, versions bigint, size_bytes bigint, sha256 string"
 )
-OBJECT_BODIES = Table("object_bodies", "path string, put_no bigint, body binary")
+OBJECT_BODIES = Table("object_bodies", "path string, put_no bigint, body binary", serial="put_no")
 UNREADABLE_OBJECTS = Table("unreadable_objects", "path string, put_no bigint, body binary, reason string")
 
 INDEXED_PUTS = Table("indexed_puts", "path string, put_no bigint")
-INDEXED_CHUNKS = Table("indexed_chunks", "path string, chunk_no int, put_no bigint, content string, embedding array<float>")
+INDEXED_CHUNKS = Table(
+    "indexed_chunks", "path string, chunk_no int, put_no bigint, content string, embedding array<float>"
+)
 INDEX_CHANGES = Table("index_changes", "path string, content string, old_count int, new_count int, action string")
 WORD_VECTORS = Table("word_vectors", "word string, rarity double, cells array<struct<slot int, value float>>")
 
@@ -33,20 +35,15 @@ _PUT = ["path", "put_no"]
 
 
 def put_objects(store: Store, puts: DataFrame) -> None:
-    """Apply puts in `put_no` order, each replacing its path's object. Those already applied are passed over."""
+    """Apply a log of puts in `put_no` order, each replacing its path's object, from where the store left off."""
     with store.commit() as commit:
-        stored = commit.read(OBJECTS)
-        known = stored.selectExpr("path", "put_no AS stored_put_no", "versions AS stored_versions")
+        stored, applied = commit.read(OBJECTS), commit.greatest_serial(OBJECT_BODIES)
         changed = commit.cache(
-            successful_puts(puts)
-            .join(known, "path", "left")
-            .where("stored_put_no IS NULL OR put_no > stored_put_no")
+            successful_puts(puts if applied is None else puts.where(F.col("put_no") > applied))
             .groupBy("path")
-            .agg(
-                F.expr("max_by(struct(put_no, put_at, body), put_no) AS last"),
-                F.expr("count(*) + coalesce(max(stored_versions), 0) AS versions"),
-            )
-            .select("path", "last.*", "versions")
+            .agg(F.expr("max_by(struct(put_no, put_at, body), put_no) AS last"), F.expr("count(*) AS puts"))
+            .join(stored.select("path", "versions"), "path", "left")
+            .selectExpr("path", "last.*", "puts + coalesce(versions, 0) AS versions")
         )
         commit.append(OBJECT_BODIES, changed)
         listed = OBJECTS.conform(changed.selectExpr("*", "length(body) AS size_bytes", "sha2(body, 256) AS sha256"))
@@ -58,7 +55,9 @@ def current_objects(snapshot: Snapshot) -> DataFrame:
     return snapshot.read(OBJECT_BODIES).join(snapshot.read(OBJECTS), _PUT, "left_semi")
 
 
-def index_objects(store: Store, objects: DataFrame, encoder: Encoder = hashed_words, skip_indexed: bool = False) -> None:
+def index_objects(
+    store: Store, objects: DataFrame, encoder: Encoder = hashed_words, skip_indexed: bool = False
+) -> None:
     """Append the objects' chunks and vectors to the chunk table, numbered by put and place.
 
     Indexing an object again appends its chunks again, unless `skip_indexed` leaves out the paths that

@@ -66,7 +66,9 @@ def follow_through(anomalies: DataFrame, bars: DataFrame, horizon: timedelta = 5
     period or the next.
     """
     period = period_no("window_start", horizon)
-    alerts = anomalies.where("close > 0 AND price_change_pct != 0").withColumn("period", F.explode(F.array(period, period + 1)))
+    alerts = anomalies.where("close > 0 AND price_change_pct != 0").withColumn(
+        "period", F.explode(F.array(period, period + 1))
+    )
     later = bars.where("close > 0").select(
         "symbol", period.alias("period"), F.expr("window_start AS later_start"), F.expr("close AS later_close")
     )

@@ -34,7 +34,9 @@ PART_COLUMNS = tuple(_MERGES)
 def as_parts(ticks: DataFrame) -> DataFrame:
     """Add the columns that make each tick a part of its own."""
     tick, price = F.struct(*TICK_ORDER), F.col("price")
-    return ticks.withColumns({"first_tick": tick, "last_tick": tick, "high": price, "low": price, "event_count": F.expr("1L")})
+    return ticks.withColumns(
+        {"first_tick": tick, "last_tick": tick, "high": price, "low": price, "event_count": F.expr("1L")}
+    )
 
 
 def merged_parts(over: WindowSpec | None = None) -> list[Column]:
@@ -62,7 +64,9 @@ def make_bars(
     """
     length, step = (f"{span // MICROSECOND} microseconds" for span in (window, slide or window))
     parts = as_parts(ticks).groupBy("symbol", F.window(time, length, step)).agg(*merged_parts())
-    return finish_parts(parts).selectExpr("symbol", "window.start AS window_start", "window.end AS window_end", *BAR_MEASURES)
+    return finish_parts(parts).selectExpr(
+        "symbol", "window.start AS window_start", "window.end AS window_end", *BAR_MEASURES
+    )
 
 
 def with_change(bars: DataFrame) -> DataFrame:
@@ -103,7 +107,9 @@ def volume_weighted_bars(ticks: DataFrame) -> DataFrame:
     minutes = (
         ticks.where("volume > 0")
         .groupBy("symbol", floor_time("tick_time", MINUTE).alias("window_start"))
-        .agg(F.expr("count(*) AS tick_count"), F.expr("sum(volume) AS volume"), F.expr("sum(price * volume) AS turnover"))
+        .agg(
+            F.expr("count(*) AS tick_count"), F.expr("sum(volume) AS volume"), F.expr("sum(price * volume) AS turnover")
+        )
     )
     day_so_far = Window.partitionBy("symbol", "trade_date").orderBy("window_start")
     day_volume = F.sum("volume").over(day_so_far)

@@ -81,7 +81,9 @@ def _next_events(prices: np.ndarray, ends: np.ndarray, threshold_pct: float) ->
     stretches = [(1, prices, prices)]
     while 2 * stretches[-1][0] < (ends - own).max():
         length, highs, lows = stretches[-1]
-        stretches.append((2 * length, np.maximum(highs[:-length], highs[length:]), np.minimum(lows[:-length], lows[length:])))
+        stretches.append(
+            (2 * length, np.maximum(highs[:-length], highs[length:]), np.minimum(lows[:-length], lows[length:]))
+        )
     ahead = own + 1
     for length, highs, lows in reversed(stretches):
         fits = ahead + length <= ends
@@ -120,7 +122,9 @@ def _summarize(batch: pa.RecordBatch, threshold_pct: float) -> pa.RecordBatch:
         [prices, hops + 1, times[jump], prices[jump]], ["price", "events", "exit_us", "exit_price"]
     )
     series = {key: batch[key].take(bounds[:-1]) for key in _SERIES}
-    return pa.record_batch({**series, "ticks": per_segment(ticks, reachable), "entries": per_segment(outcomes, is_entry)})
+    return pa.record_batch(
+        {**series, "ticks": per_segment(ticks, reachable), "entries": per_segment(outcomes, is_entry)}
+    )
 
 
 def _walk(batches: Batches, threshold_pct: float) -> Batches:
@@ -157,5 +161,11 @@ def _replay(batch: pa.RecordBatch, threshold_pct: float) -> pa.RecordBatch:
     rows, places, event_nos, anchor_times, anchor_prices = map(pa.array, zip(*found))
     series = {key: batch[key].take(rows) for key in _SERIES}
     return pa.record_batch(
-        {**series, "event_no": event_nos, "tick": ticks.take(places), "anchor_us": anchor_times, "anchor_price": anchor_prices}
+        {
+            **series,
+            "event_no": event_nos,
+            "tick": ticks.take(places),
+            "anchor_us": anchor_times,
+            "anchor_price": anchor_prices,
+        }
     )

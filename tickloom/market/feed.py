@@ -189,7 +189,9 @@ def lag_at_commits(commits: DataFrame, records: DataFrame) -> DataFrame:
         .groupBy("group_name", *partition, F.col("committed_at").alias("at"))
         .agg(F.max("next_offset").alias("next_offset"))
     )
-    ends = records.groupBy(*partition, F.col("record_time").alias("at")).agg(F.expr("max(record_offset) + 1 AS end_offset"))
+    ends = records.groupBy(*partition, F.col("record_time").alias("at")).agg(
+        F.expr("max(record_offset) + 1 AS end_offset")
+    )
     timeline = positions.unionByName(ends, allowMissingColumns=True)
     return (
         with_running_max(timeline, {"end_offset": "end_offset"}, partition, period_no("at", 10 * MINUTE), ["at"])

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MICROSECOND, MINUTE, interval, micros, utc_date
+from tickloom.functions.clock import MICROSECOND, MINUTE, micros, utc_date
 from tickloom.functions.prices import THRESHOLD_PCT, reaches
 from tickloom.market.bars import BAR_KEY
 from tickloom.market.baselines import with_range
@@ -63,13 +63,15 @@ def labelled_features(moves: DataFrame, threshold_pct: float = THRESHOLD_PCT) ->
         f"range_level_{minutes}": F.avg("range_level").over(today.rangeBetween(-minutes * MINUTE // MICROSECOND, 0))
         for minutes in _HORIZONS_MINUTES
     }
-    outcomes = bars.select(
-        "symbol", (F.col("window_start") - interval(MINUTE)).alias("window_start"), F.col("anomalous").alias("next_anomalous")
+    outcomes = bars.selectExpr(
+        "symbol", "window_start - INTERVAL 1 MINUTE AS window_start", "anomalous AS next_anomalous"
     )
     return (
         bars.join(past, ["symbol", "day"])
         .withColumns({**recent, **{name: F.col(name) + total.over(today) for name, total in totals.items()}})
-        .selectExpr("*", "range_sum / bars AS range_level_ever", "ln((alerts + 0.5) / (bars - alerts + 10)) AS alert_odds_ever")
+        .selectExpr(
+            "*", "range_sum / bars AS range_level_ever", "ln((alerts + 0.5) / (bars - alerts + 10)) AS alert_odds_ever"
+        )
         .join(outcomes, list(BAR_KEY), "left")
         .select(*BAR_KEY, "next_anomalous", *FEATURES)
     )

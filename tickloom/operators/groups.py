@@ -35,6 +35,15 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(computed) if computed.count() <= max_rows else computed
 
 
+def seen_in(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of `history` that also occur in `batch`, to be used as the right side of an anti join.
+
+    Joined directly, a long history would be shuffled for every batch. This way round Spark can
+    broadcast a batch that is under its threshold, and the history is only scanned.
+    """
+    return history.select(*keys).join(batch.select(*keys), list(keys), "left_semi")
+
+
 def join_per_key(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join `rows` to a table with one row per key. `spread_by` should vary within a key."""
     return _salted(rows, spread_by).join(_under_every_salt(lookup), [*keys, "_salt"], "left").drop("_salt")

@@ -93,7 +93,9 @@ class Matcher:
 
         return kernel
 
-    def _hits(self, asked: pa.Table, batches: Iterable[pa.RecordBatch], choose: _Choice) -> Iterator[tuple[int, pa.Table]]:
+    def _hits(
+        self, asked: pa.Table, batches: Iterable[pa.RecordBatch], choose: _Choice
+    ) -> Iterator[tuple[int, pa.Table]]:
         """For each batch and block of queries, the block's start and the chosen items with their query's row."""
         blocks = {start: self.scorer(asked.slice(start, _QUERY_BLOCK)) for start in range(0, len(asked), _QUERY_BLOCK)}
         for batch in filter(len, batches):
@@ -148,7 +150,9 @@ class Matcher:
         def cell_by_cell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for cell in pc.unique(batch[self.cell]):
-                    visitors, residents = (rows.filter(pc.equal(rows[self.cell], cell)) for rows in (shared.value, batch))
+                    visitors, residents = (
+                        rows.filter(pc.equal(rows[self.cell], cell)) for rows in (shared.value, batch)
+                    )
                     yield from kernel(visitors, [residents])
 
         wanted = ", ".join(map(str, pc.unique(asked[self.cell]).to_pylist())) or "NULL"

@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def matrix_total(rows: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+def matrix_total(
+    rows: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]
+) -> np.ndarray:
     """The sum of `of_batch` over all batches of `rows`.
 
     Each task adds up its own batches, and the tasks' sums are merged in a tree on the executors, so

@@ -30,7 +30,8 @@ kept AS (
     SELECT * FROM stored_bars
     WHERE window_start BETWEEN (SELECT min(window_start) FROM rebuilt) AND (SELECT max(window_start) FROM rebuilt)),
 paired AS (
-    SELECT symbol, window_start, coalesce(rebuilt.event_count, 0)::BIGINT AS tick_count, kept.event_count AS stored_count,
+    SELECT symbol, window_start, coalesce(rebuilt.event_count, 0)::BIGINT AS tick_count,
+           kept.event_count AS stored_count,
            CASE WHEN rebuilt.window_end IS NOT NULL AND kept.window_end IS NOT NULL THEN coalesce(
                rebuilt.open = kept.open AND rebuilt.high = kept.high AND rebuilt.low = kept.low
                AND rebuilt.close = kept.close, false) END AS prices_agree
@@ -74,8 +75,8 @@ SELECT symbol, window_start,
             WHEN abs(change_pct) >= 2 THEN 'confirmed' ELSE 'outdated' END AS status,
        coalesce(logged, 0) AS alerts, first_alert_id, change_pct
 FROM (SELECT symbol, window_start, true AS has_bar, {MOVE} AS change_pct FROM stored_bars)
-FULL JOIN (SELECT symbol, window_start, count(*) AS logged, min(id) AS first_alert_id FROM stored_anomalies GROUP BY ALL)
-     USING (symbol, window_start)
+FULL JOIN (SELECT symbol, window_start, count(*) AS logged, min(id) AS first_alert_id
+           FROM stored_anomalies GROUP BY ALL) USING (symbol, window_start)
 WHERE logged > 0 OR abs(change_pct) >= 2"""
 
 
@@ -87,7 +88,8 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 ANOMALY_EPISODES_SQL = """
 WITH starts AS (
     SELECT symbol, window_start AS first_window FROM (SELECT DISTINCT symbol, window_start FROM stored_anomalies)
-    QUALIFY coalesce(window_start > lag(window_start) OVER (PARTITION BY symbol ORDER BY window_start) + INTERVAL 5 MINUTE, true))
+    QUALIFY coalesce(
+        window_start > lag(window_start) OVER (PARTITION BY symbol ORDER BY window_start) + INTERVAL 5 MINUTE, true))
 SELECT starts.symbol, first_window, max(window_start) AS last_window, count(DISTINCT window_start) AS minutes,
        count(*) AS alerts, first(id ORDER BY abs(price_change_pct) DESC NULLS LAST, id) AS peak_id,
        first(price_change_pct ORDER BY abs(price_change_pct) DESC NULLS LAST, id) AS peak_pct

@@ -39,7 +39,8 @@ def document_put(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DOCUMENT_PUT_SQL = """
-SELECT path, put_no, put_at, count(*) OVER same_path AS versions, octet_length(body) AS size_bytes, sha256(body) AS sha256
+SELECT path, put_no, put_at, count(*) OVER same_path AS versions,
+       octet_length(body) AS size_bytes, sha256(body) AS sha256
 FROM text_objects WHERE body IS NOT NULL WINDOW same_path AS (PARTITION BY path)
 QUALIFY put_no = max(put_no) OVER same_path"""
 
@@ -93,7 +94,8 @@ DOCUMENT_REINDEX_SQL = f"""
 SELECT path, content, coalesce(before, 0)::INT AS old_count, coalesce(after, 0)::INT AS new_count,
        CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed' ELSE 'kept' END AS action
 FROM (SELECT path, content, count(*) AS before FROM {chunks_of(texts_of_puts(2))} GROUP BY ALL)
-FULL JOIN (SELECT path, content, count(*) AS after FROM {chunks_of(texts_of_puts(1))} GROUP BY ALL) USING (path, content)"""
+FULL JOIN (SELECT path, content, count(*) AS after FROM {chunks_of(texts_of_puts(1))} GROUP BY ALL)
+     USING (path, content)"""
 
 
 def stream_document_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,4 +104,5 @@ def stream_document_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_chunks(store.snapshot()).selectExpr("path", "chunk_no", "put_no", "content", _FILLED_SLOTS)
 
 
-STREAM_DOCUMENT_INDEX_SQL = f"SELECT path, chunk_no, put_no, content, {_FILLED_SLOTS_SQL} FROM {chunks_of(texts_of_puts(1))}"
+STREAM_DOCUMENT_INDEX_SQL = f"""
+SELECT path, chunk_no, put_no, content, {_FILLED_SLOTS_SQL} FROM {chunks_of(texts_of_puts(1))}"""

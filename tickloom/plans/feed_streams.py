@@ -9,7 +9,7 @@ from tickloom.functions.text import utf8_text
 from tickloom.market.ticks import valid_ticks
 from tickloom.plans.shared_sql import BAR_MEASURES, MOVE, VALID_TICKS
 from tickloom.sources.store import scratch_store
-from tickloom.sources.tables import load
+from tickloom.sources.tables import load, load_stream
 from tickloom.streaming.feed import (
     ARCHIVE_PARTITIONS,
     FIRST_ARRIVALS,
@@ -18,14 +18,14 @@ from tickloom.streaming.feed import (
     pass_first_arrivals,
     silence_alerts,
 )
-from tickloom.streaming.runner import replay_appending, replay_through
+from tickloom.streaming.runner import append_all, replay_through
 from tickloom.streaming.serving import quote_board, update_quote_board
 
 
 def stream_tick_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated archive of raw records, in which each record lands exactly once."""
-    records = load(spark, data_dir, "tick_records")
-    return replay_appending(records, "record_time", dated_records, partition_by=ARCHIVE_PARTITIONS).select(
+    records = load_stream(spark, data_dir, "tick_records")
+    return append_all(dated_records(records), partition_by=ARCHIVE_PARTITIONS).select(
         "topic",
         "partition_no",
         "record_offset",
@@ -44,8 +44,8 @@ FROM tick_records"""
 
 def stream_tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first arrival of each message ID, with every resend held back however late it comes."""
-    store = scratch_store(spark, "first-arrivals")
-    return replay_through(load(spark, data_dir, "ticks"), "received_at", pass_first_arrivals, store).read(FIRST_ARRIVALS)
+    ticks, store = load(spark, data_dir, "ticks"), scratch_store(spark, "first-arrivals")
+    return replay_through(ticks, "received_at", pass_first_arrivals, store).read(FIRST_ARRIVALS)
 
 
 STREAM_TICK_DEDUP_SQL = f"""
@@ -56,7 +56,9 @@ QUALIFY row_number() OVER (
 
 def stream_last_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live quote board: each symbol's last price, with its day's open, range and change."""
-    store = replay_through(load(spark, data_dir, "ticks"), "received_at", update_quote_board, scratch_store(spark, "board"))
+    store = replay_through(
+        load(spark, data_dir, "ticks"), "received_at", update_quote_board, scratch_store(spark, "board")
+    )
     return quote_board(store.snapshot())
 
 
@@ -70,7 +72,9 @@ QUALIFY last_time = max(last_time) OVER (PARTITION BY symbol)"""
 def stream_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every time a symbol was silent for over two minutes, closed if its ticks resumed."""
     ticks = valid_ticks(load(spark, data_dir, "ticks"))
-    return silence_alerts(replay_through(ticks, "tick_time", WatchSilences(), scratch_store(spark, "silences")).snapshot())
+    return silence_alerts(
+        replay_through(ticks, "tick_time", WatchSilences(), scratch_store(spark, "silences")).snapshot()
+    )
 
 
 STREAM_FEED_GAPS_SQL = f"""

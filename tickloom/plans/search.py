@@ -124,7 +124,8 @@ scores AS (
     GROUP BY ALL),
 fused AS (
     SELECT *, coalesce(1 / (60 + keyword_rank), 0) + coalesce(1 / (60 + vector_rank), 0) AS score
-    FROM (SELECT question_id, id, {_rank("round(score, 9) DESC, id")} AS keyword_rank FROM scores QUALIFY keyword_rank <= 20)
+    FROM (SELECT question_id, id, {_rank("round(score, 9) DESC, id")} AS keyword_rank
+          FROM scores QUALIFY keyword_rank <= 20)
     FULL JOIN (SELECT question_id, id, {_rank("grade DESC, id")} AS vector_rank
                FROM {_scored("stored_chunks")} QUALIFY vector_rank <= 20) USING (question_id, id))
 SELECT question_id, {_rank("round(score, 9) DESC, id")} AS rank, id, keyword_rank, vector_rank, score
@@ -139,7 +140,8 @@ def diverse_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_standing_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved question's two best matches after all pending chunks have streamed past it."""
     questions, entries = _questions_and(spark, data_dir, "pending_chunks")
-    return replay_through(entries, "entry_no", AnswerQuestions(questions), scratch_store(spark, "answers")).read(ANSWERS)
+    store = replay_through(entries, "entry_no", AnswerQuestions(questions), scratch_store(spark, "answers"))
+    return store.read(ANSWERS)
 
 
 STREAM_STANDING_QUESTIONS_SQL = f"""

@@ -105,7 +105,8 @@ def chunks_of(texts: str) -> str:
     blank = r"[\pZ\t-\r\x1c-\x1f\x85]+"
     return f"""(
     SELECT * EXCLUDE (text, pieces), (generate_subscripts(pieces, 1) - 1)::INT AS chunk_no, unnest(pieces) AS content
-    FROM (SELECT *, list_filter([regexp_replace(piece, '^{blank}|{blank}$', '', 'g') FOR piece IN string_split(text, '.')],
+    FROM (SELECT *, list_filter([regexp_replace(piece, '^{blank}|{blank}$', '', 'g')
+                                 FOR piece IN string_split(text, '.')],
                                 lambda piece: piece != '') AS pieces
           FROM {texts}))"""
 

@@ -7,10 +7,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.jobs.bars import ROLLUPS, backfill, insert_anomalies, upsert_bars, write_rollups
+from tickloom.jobs.bars import (
+    REFUSED_INSERTS,
+    ROLLUPS,
+    backfill,
+    insert_anomalies,
+    screen_inserts,
+    upsert_bars,
+    write_rollups,
+)
 from tickloom.jobs.setup import set_up_store
 from tickloom.market.bars import BAR_COLUMNS, BAR_KEY
-from tickloom.market.emissions import merge_guarded, merge_latest, with_insert_refusal
+from tickloom.market.emissions import merge_guarded, merge_latest
 from tickloom.plans.inputs import store_over
 from tickloom.plans.shared_sql import (
     GUARDED_STATES,
@@ -34,7 +42,9 @@ def result_store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = store.snapshot()
     contents = [
         snapshot.read(BARS).selectExpr("'bars' AS table_name", "date(window_start) AS day", "symbol", "close"),
-        snapshot.read(ANOMALIES).selectExpr("'anomalies' AS table_name", "date(detected_at) AS day", "symbol", "close", "id"),
+        snapshot.read(ANOMALIES).selectExpr(
+            "'anomalies' AS table_name", "date(detected_at) AS day", "symbol", "close", "id"
+        ),
         snapshot.read(CHUNKS).selectExpr("'chunks' AS table_name", "id", "array_size(embedding) AS vector_length"),
     ]
     return (
@@ -51,8 +61,9 @@ def result_store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RESULT_STORE_SETUP_SQL = """
-SELECT table_name, coalesce(day::VARCHAR, 'none') AS day_label, count(*) AS row_count, count(DISTINCT symbol) AS symbols,
-       sum(close)::DECIMAL(22,2) AS close_sum, max(id) AS max_id, coalesce(sum(vector_length), 0)::BIGINT AS vector_values
+SELECT table_name, coalesce(day::VARCHAR, 'none') AS day_label, count(*) AS row_count,
+       count(DISTINCT symbol) AS symbols, sum(close)::DECIMAL(22,2) AS close_sum, max(id) AS max_id,
+       coalesce(sum(vector_length), 0)::BIGINT AS vector_values
 FROM (SELECT 'bars' AS table_name, window_start::DATE AS day, symbol, close FROM stored_bars
       UNION ALL BY NAME
       SELECT 'anomalies' AS table_name, detected_at::DATE AS day, symbol, close, id FROM stored_anomalies
@@ -114,7 +125,9 @@ FROM guarded JOIN steps USING (symbol, window_start) WHERE steps.step = 1"""
 
 def anomaly_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly log after the alerts that it lacked were appended with fresh IDs; those are `is_new`."""
-    store, stored = store_over(spark, data_dir, "stored_anomalies", ANOMALIES), load(spark, data_dir, "stored_anomalies")
+    store, stored = store_over(spark, data_dir, "stored_anomalies", ANOMALIES), load(
+        spark, data_dir, "stored_anomalies"
+    )
     insert_anomalies(store, load(spark, data_dir, "bar_emissions"))
     marked = store.read(ANOMALIES).join(stored.selectExpr("id", "true AS was_stored"), "id", "left")
     return marked.selectExpr(*stored.columns, "was_stored IS NULL AS is_new")
@@ -132,7 +145,8 @@ numbered AS (
     FROM candidates ANTI JOIN stored_anomalies USING (symbol, window_start, open, close)
     WHERE earliest >= 0 AND earliest < 1::BIGINT << 53),
 entries AS (
-    SELECT (slot >> 12 << 22) + (1 << 17) + (2 << 12) + slot % 4096 AS id, * EXCLUDE (emission_no, earliest, place, slot)
+    SELECT (slot >> 12 << 22) + (1 << 17) + (2 << 12) + slot % 4096 AS id,
+           * EXCLUDE (emission_no, earliest, place, slot)
     FROM (SELECT *, place + max(earliest - place) OVER (ORDER BY place) AS slot FROM numbered))
 SELECT *, true AS is_new FROM entries ANTI JOIN stored_anomalies USING (id)
 UNION ALL SELECT *, false FROM stored_anomalies"""
@@ -140,8 +154,9 @@ UNION ALL SELECT *, false FROM stored_anomalies"""
 
 def bar_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emissions that a plain insert into the bar table would refuse, and why."""
-    judged = with_insert_refusal(load(spark, data_dir, "bar_emissions"), load(spark, data_dir, "stored_bars"))
-    return judged.where("reason IS NOT NULL").select("emission_no", *BAR_KEY, "reason")
+    store = scratch_store(spark, "inserts")
+    screen_inserts(store, load(spark, data_dir, "bar_emissions"), load(spark, data_dir, "stored_bars"))
+    return store.read(REFUSED_INSERTS).select("emission_no", *BAR_KEY, "reason")
 
 
 BAR_CONSTRAINT_CHECK_SQL = f"""
@@ -149,7 +164,8 @@ WITH judged AS (
     SELECT emission_no, symbol, window_start,
         CASE WHEN symbol IS NULL THEN 'null_symbol'
              WHEN length(symbol) > 10 THEN 'long_symbol'
-             WHEN list_bool_or([price IS NOT NULL AND {as_decimal("price")} IS NULL FOR price IN [open, high, low, close]])
+             WHEN list_bool_or([price IS NOT NULL AND {as_decimal("price")} IS NULL
+                                FOR price IN [open, high, low, close]])
                   THEN 'bad_price'
              WHEN is_stored THEN 'stored_key' END AS own_reason
     FROM bar_emissions

@@ -90,7 +90,9 @@ def build_index(vectors: DataFrame, leaf_size: int = 1024, fan_out: int = 256) -
     for level in range(1, depth + 1):
         # A crowded cell gets more children than a thin one, which keeps the leaves even.
         wanted = f"least(ceil(pow(cell_size / {leaf}D, 1 / {depth - level + 1})), {_MAX_CHILDREN}) AS wanted"
-        found = sampled_centres(placed.selectExpr("query_id AS id", "embedding", "cell", "cell_size", wanted), _SAMPLES_PER_CENTRE)
+        found = sampled_centres(
+            placed.selectExpr("query_id AS id", "embedding", "cell", "cell_size", wanted), _SAMPLES_PER_CENTRE
+        )
         child = f"cell * {_MAX_CHILDREN} + centre_no AS child"
         centres = cut_lineage(found.selectExpr(f"{level} AS level", "cell", child, "centre AS embedding"))
         levels.append(centres)
@@ -130,6 +132,8 @@ def related_chunks(vectors: DataFrame, k: int = 5, recall: float = 0.95, **shape
     """
     offered = top_per_group(vectors, [F.xxhash64("embedding")], ["id"], k + 1).drop("rank")
     index = build_index(cut_lineage(offered), **shape)
-    found = index.search(vectors.selectExpr("id AS query_id", "embedding"), k + 1, index.beam_for(k, recall), in_bulk=True)
+    found = index.search(
+        vectors.selectExpr("id AS query_id", "embedding"), k + 1, index.beam_for(k, recall), in_bulk=True
+    )
     others = by_falling_similarity(found.where("id != query_id"), k)
     return others.selectExpr("query_id AS id", "rank", "id AS related_id", "similarity")

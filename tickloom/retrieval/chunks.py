@@ -63,7 +63,9 @@ def cleanup_actions(chunks: DataFrame) -> DataFrame:
     Duplicates have equal contents and numerically equal vectors; the lowest ID is kept. Rows are
     grouped by hash first, so only those that share one are shuffled with their vectors and compared.
     """
-    hashed = cut_lineage(chunks.select("id", F.when(is_usable(), F.xxhash64("content", "embedding")).alias("fingerprint")))
+    hashed = cut_lineage(
+        chunks.select("id", F.when(is_usable(), F.xxhash64("content", "embedding")).alias("fingerprint"))
+    )
     counted = with_group_aggregates(hashed.dropna(), ["fingerprint"], [F.expr("count(*) AS alike")], spread_by="id")
     suspects = broadcast_if_small(counted.where("alike > 1").select("id"))
     compared = chunks.join(suspects, "id", "left_semi").selectExpr("id", "struct(content, embedding) AS whole")

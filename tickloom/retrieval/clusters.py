@@ -64,7 +64,9 @@ def sampled_centres(vectors: DataFrame, samples_per_centre: int) -> DataFrame:
         return pa.table({"cell": cell, "centre_no": np.arange(len(centres)), "centre": from_matrix(centres)})
 
     drawn = f"{hashed_share('id, cell')} * cell_size < wanted * {samples_per_centre}"
-    return vectors.where(drawn).groupBy("cell").applyInArrow(cluster, "cell bigint, centre_no bigint, centre array<double>")
+    return vectors.where(drawn).groupBy("cell").applyInArrow(
+        cluster, "cell bigint, centre_no bigint, centre array<double>"
+    )
 
 
 def nearest_centres(centres: np.ndarray, count: int) -> Column:

@@ -38,7 +38,9 @@ def hashed_words(text: Column) -> Column:
 def _count_in_slots(word_lists: pa.Array) -> pa.Array:
     present = word_lists.drop_null()
     coded = present.flatten().dictionary_encode()
-    digests = (hashlib.md5(word, usedforsecurity=False).digest() for word in coded.dictionary.cast(pa.binary()).to_pylist())
+    digests = (
+        hashlib.md5(word, usedforsecurity=False).digest() for word in coded.dictionary.cast(pa.binary()).to_pylist()
+    )
     slots = np.array([int.from_bytes(digest[:4], "big") % DIMENSIONS for digest in digests], dtype=np.int64)
     rows = np.repeat(np.arange(len(present)), pc.list_value_length(present).to_numpy())
     counts = np.zeros((len(present), DIMENSIONS), np.float32)
@@ -105,7 +107,9 @@ def onnx_encoder(folder: str, max_tokens: int = 256, batch_size: int = 32) -> En
             # Pieces of like length run together, which keeps padding small.
             owned = ((row, piece) for row, text in enumerate(texts) for piece in pieces_of(text))
             owners, pieces = zip(*sorted(owned, key=lambda pair: len(pair[1])))
-            sums = np.vstack([token_sums(pieces[start : start + batch_size]) for start in range(0, len(pieces), batch_size)])
+            sums = np.vstack(
+                [token_sums(pieces[start : start + batch_size]) for start in range(0, len(pieces), batch_size)]
+            )
             vectors = np.zeros((len(texts), sums.shape[1]))
             np.add.at(vectors, list(owners), sums)
             return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)

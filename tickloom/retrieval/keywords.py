@@ -33,7 +33,8 @@ def keyword_matches(questions: DataFrame, chunks: DataFrame, k: int) -> DataFram
     length = "nullif(array_size(words), 0)"
     total, mean_length = worded.selectExpr(f"count({length})", f"avg({length})").first()
     asked = questions.select("question_id", F.explode(F.array_distinct(words("question"))).alias("word"))
-    holders = worded.selectExpr("explode(array_distinct(words)) AS word").join(asked, "word", "left_semi").groupBy("word").count()
+    held = worded.selectExpr("explode(array_distinct(words)) AS word")
+    holders = held.join(asked, "word", "left_semi").groupBy("word").count()
     rarity = f"ln(1 + ({total} - count + 0.5D) / (count + 0.5D))"
     weighted = (
         asked.join(holders, "word")

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.vectors import is_usable, to_unit_matrix
+from tickloom.operators.groups import broadcast_if_small
 from tickloom.operators.matching import Matcher
 from tickloom.operators.ranking import comparable, first_per_group
 from tickloom.retrieval.chunks import latest_puts, object_chunks
 from tickloom.retrieval.encoders import Encoder, hashed_words, with_embedding
+from tickloom.session import cut_lineage
 
 MATCHES = 2
 CHUNK_KEY = ("path", "chunk_no")
@@ -45,7 +47,9 @@ def chunks_within(questions: DataFrame, chunks: DataFrame, min_similarity: float
     return matcher.above(usable(questions, "question_id"), usable(chunks, "id"), min_similarity)
 
 
-def search_objects(questions: DataFrame, puts: DataFrame, encoder: Encoder = hashed_words, k: int = MATCHES) -> DataFrame:
+def search_objects(
+    questions: DataFrame, puts: DataFrame, encoder: Encoder = hashed_words, k: int = MATCHES
+) -> DataFrame:
     """Chunk the current objects, encode chunks and question texts alike, and return the nearest chunks."""
     chunks = with_embedding(object_chunks(latest_puts(puts)), encoder)
     return nearest_chunks(with_embedding(questions, encoder, "question"), chunks, k, CHUNK_KEY, ["content"])
@@ -56,13 +60,19 @@ def documents_in_context(questions: DataFrame, entries: DataFrame, k: int = MATC
 
     Where a chunk was entered several times, its greatest `entry_no` counts.
     """
-    chunks = first_per_group(entries, CHUNK_KEY, [F.desc("entry_no")])
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, CHUNK_KEY, [F.desc("entry_no")])
+
     matcher = Matcher(cosine, ["question_id"], CHUNK_KEY, ["content"])
-    best = matcher.best_groups(usable(questions, "question_id"), usable(chunks, *CHUNK_KEY, "content"), k)
-    neighbours = chunks.selectExpr("path", "chunk_no AS neighbour_no", "content AS neighbour")
+    best = matcher.best_groups(usable(questions, "question_id"), usable(latest(entries), *CHUNK_KEY, "content"), k)
+    wanted = cut_lineage(best.withColumn("neighbour_no", F.expr("explode(array(chunk_no - 1L, chunk_no + 1L))")))
+    places = broadcast_if_small(wanted.selectExpr("path", "neighbour_no AS chunk_no"))
+    neighbours = latest(entries.join(places, list(CHUNK_KEY), "left_semi")).selectExpr(
+        "path", "chunk_no AS neighbour_no", "content AS neighbour"
+    )
     return (
-        best.withColumn("neighbour_no", F.expr("explode(array(chunk_no - 1L, chunk_no + 1L))"))
-        .join(neighbours, ["path", "neighbour_no"], "left")
+        wanted.join(neighbours, ["path", "neighbour_no"], "left")
         .groupBy("question_id", "rank", *CHUNK_KEY, "content")
         .agg(
             F.expr("max(neighbour) FILTER (WHERE neighbour_no < chunk_no) AS content_before"),
@@ -94,4 +104,6 @@ def diverse_chunks(
         return nearest.select(["question_id", "id", "similarity"]).take(chosen).add_column(1, "pick_no", [numbers])
 
     shortlist = nearest_chunks(questions, chunks, candidates, details=["embedding"])
-    return shortlist.groupBy("question_id").applyInArrow(pick, "question_id bigint, pick_no int, id bigint, similarity double")
+    return shortlist.groupBy("question_id").applyInArrow(
+        pick, "question_id bigint, pick_no int, id bigint, similarity double"
+    )

@@ -51,6 +51,13 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, table), table)
 
 
+def load_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
+    """Stream one input table where it lies, in no particular order."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    # A file stream takes a single file only through a pattern.
+    return reader.parquet(table_path(data_dir, f"{{{table}}}"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan with fewer splits than cores out to all cores, ahead of costly work per row.
 

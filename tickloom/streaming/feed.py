@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, interval, moment, period_no, utc_date
 from tickloom.market.ticks import valid_ticks
+from tickloom.operators.groups import seen_in
 from tickloom.operators.ordered import with_nearby
 from tickloom.operators.ranking import first_per_group
 from tickloom.sources.store import Commit, Snapshot, Table
@@ -20,9 +21,7 @@ ARCHIVE_PARTITIONS = ("record_date",)
 
 # The top bits of an ID are its time, so a folder holds about 19 hours of IDs. A batch is checked
 # only against the folders that its own IDs fall into, however long the table's history.
-FIRST_ARRIVALS = Table(
-    "first_arrivals", SCHEMAS["ticks"], partitions={"id_block": "shiftright(message_id, 48)"}, sort_by=("message_id",)
-)
+FIRST_ARRIVALS = Table("first_arrivals", SCHEMAS["ticks"], partitions={"id_block": "shiftright(message_id, 48)"})
 
 LAST_SEEN = Table("last_seen", "symbol string, last_seen timestamp_ntz, is_silent boolean")
 ENDED_SILENCES = Table(
@@ -47,7 +46,8 @@ def pass_first_arrivals(commit: Commit, ticks: DataFrame) -> None:
     """
     valid = valid_ticks(ticks)
     order = ["received_at", F.asc_nulls_last("event_time"), "symbol", "price", F.asc_nulls_last("volume")]
-    seen = commit.read(FIRST_ARRIVALS, id_block=FIRST_ARRIVALS.partitions_of(valid, "id_block"))
+    passed = commit.read(FIRST_ARRIVALS, id_block=FIRST_ARRIVALS.partitions_of(valid, "id_block"))
+    seen = seen_in(valid, passed, ["message_id"])
     commit.append(FIRST_ARRIVALS, first_per_group(valid, ["message_id"], order).join(seen, "message_id", "left_anti"))
 
 

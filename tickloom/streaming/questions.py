@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tickloom.operators.groups import seen_in
 from tickloom.operators.ranking import best_first, first_per_group, top_per_group
 from tickloom.retrieval.search import CHUNK_KEY, MATCHES, nearest_chunks, usable
 from tickloom.sources.store import Commit, Table
@@ -29,8 +30,10 @@ class AnswerQuestions:
 
     def __call__(self, commit: Commit, entries: DataFrame) -> None:
         firsts = first_per_group(usable(entries, "entry_no", *CHUNK_KEY, "content"), CHUNK_KEY, ["entry_no"])
-        fresh = firsts.join(commit.read(SCORED_CHUNKS), list(CHUNK_KEY), "left_anti")
+        fresh = firsts.join(seen_in(entries, commit.read(SCORED_CHUNKS), CHUNK_KEY), list(CHUNK_KEY), "left_anti")
         commit.append(SCORED_CHUNKS, fresh)
         matches = nearest_chunks(self.questions, fresh, self.k, ["entry_no"], [*CHUNK_KEY, "content"])
         contenders = commit.read(ANSWERS).unionByName(matches)
-        commit.replace(ANSWERS, top_per_group(contenders, ["question_id"], [best_first("similarity"), "entry_no"], self.k))
+        commit.replace(
+            ANSWERS, top_per_group(contenders, ["question_id"], [best_first("similarity"), "entry_no"], self.k)
+        )

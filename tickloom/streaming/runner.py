@@ -7,7 +7,7 @@ batch number is committed with them, so a batch that Spark replays after a failu
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -24,8 +24,11 @@ from tickloom.sources.tables import SCHEMAS
 
 Step = Callable[[Commit, DataFrame], None]
 
+# After so many micro-batches, the small folders that they have left are merged.
+COMPACT_EVERY = 120
 
-def writer(stream: DataFrame, checkpoint: str, every: timedelta | None = None) -> DataStreamWriter:
+
+def _writer(stream: DataFrame, checkpoint: str, every: timedelta | None = None) -> DataStreamWriter:
     """A checkpointed writer that runs a batch `every` so often, or else catches up once and stops."""
     checkpointed = stream.writeStream.option("checkpointLocation", checkpoint)
     if every is None:
@@ -34,13 +37,20 @@ def writer(stream: DataFrame, checkpoint: str, every: timedelta | None = None) -
 
 
 def start_appending(
-    stream: DataFrame, location: str, checkpoint: str, every: timedelta | None = None, partition_by: Sequence[str] = ()
+    stream: DataFrame,
+    location: str,
+    checkpoint: str,
+    every: timedelta | None = None,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
 ) -> StreamingQuery:
-    """Append a stream to a Parquet folder exactly once."""
-    return writer(stream, checkpoint, every).partitionBy(*partition_by).start(location, "parquet")
+    """Append a stream to a folder exactly once."""
+    return _writer(stream, checkpoint, every).partitionBy(*partition_by).start(location, file_format)
 
 
-def start_step(stream: DataFrame, step: Step, store: Store, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
+def start_step(
+    stream: DataFrame, step: Step, store: Store, checkpoint: str, every: timedelta | None = None
+) -> StreamingQuery:
     """Apply `step` to the store exactly once for each micro-batch."""
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
@@ -50,8 +60,10 @@ def start_step(stream: DataFrame, step: Step, store: Store, checkpoint: str, eve
             with store.commit() as commit:
                 step(commit, batch)
                 commit.marks[progress] = batch_no
+            if (batch_no + 1) % COMPACT_EVERY == 0:
+                store.compact()
 
-    return writer(stream, checkpoint, every).foreachBatch(apply_once).start()
+    return _writer(stream, checkpoint, every).foreachBatch(apply_once).start()
 
 
 @dataclass(frozen=True)
@@ -95,18 +107,13 @@ def replay_through(rows: DataFrame, order: str, step: Step, store: Store, delive
     return store
 
 
-def replay_appending(
-    rows: DataFrame,
-    order: str,
-    transform: Callable[[DataFrame], DataFrame],
-    deliveries: int | None = None,
-    partition_by: Sequence[str] = (),
+def append_all(
+    stream: DataFrame, deliveries: Iterable[int] = (0,), partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> DataFrame:
-    """As `replay_through` for a streaming transformation; returns all that it appended."""
-    spark = rows.sparkSession
-    replay, folder = Replay(rows, order, deliveries), Folder(spark, scratch_folder(spark, "appended"))
-    output = transform(replay.stream)
-    Folder(spark, folder / "rows").create()
-    for _ in replay.deliver():
-        start_appending(output, folder / "rows", folder / "checkpoint", partition_by=partition_by).awaitTermination()
-    return spark.read.schema(output.schema).parquet(folder / "rows")
+    """Append a stream to a scratch folder, restarting for each of its `deliveries`, and read the folder back."""
+    spark = stream.sparkSession
+    rows, checkpoint = Folder(spark, scratch_folder(spark, "appended")), scratch_folder(spark, "checkpoint")
+    rows.create()
+    for _ in deliveries:
+        start_appending(stream, rows.location, checkpoint, None, partition_by, file_format).awaitTermination()
+    return spark.read.load(rows.location, file_format, stream.schema)
