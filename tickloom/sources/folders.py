@@ -30,6 +30,10 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._files.exists(self._path(name))
 
+    def is_plain_file(self) -> bool:
+        """Whether a file stands where this folder was expected."""
+        return self._files.isFile(self._path(""))
+
     def matching(self, pattern: str) -> list[str]:
         """The relative names that match a glob pattern."""
         depth = pattern.count("/") + 1

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.sources.folders import Folder
+
 # Timestamps are UTC without a zone throughout.
 SCHEMAS = {
     "ticks": """
@@ -54,8 +58,11 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def load_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
     """Stream one input table where it lies, in no particular order."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    # A file stream takes a single file only through a pattern.
-    return reader.parquet(table_path(data_dir, f"{{{table}}}"))
+    path = table_path(data_dir, table)
+    if Folder(spark, path).is_plain_file():
+        # A file stream reads only folders.
+        return reader.parquet(data_dir, pathGlobFilter=posixpath.basename(path), recursiveFileLookup=True)
+    return reader.parquet(path)
 
 
 def spread(scan: DataFrame) -> DataFrame:
