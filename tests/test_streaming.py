@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,6 +20,7 @@ from tickloom.market.firing import Timing
 from tickloom.sources.catalog import ANOMALIES, BARS
 from tickloom.sources.replay import Replay
 from tickloom.sources.tables import SCHEMAS
+from tickloom.streaming import runner
 from tickloom.streaming.bars import (
     DROPPED_MARK,
     FIRINGS,
@@ -58,19 +60,19 @@ def test_a_bar_fires_is_corrected_and_expires(store, deliver):
             for number, time, price in ticks
         }
         records = [("feed", 0, number, None, text.encode(), minute(20 + number)) for number, text in payloads.items()]
-        deliver(RecordsToStore(), "tick_records", records)
+        deliver(RecordsToStore(max_ahead=timedelta(minutes=1)), "tick_records", records)
         return rows_of(store.read(BARS), *BAR_MEASURES)
 
     assert send((1, "13:11:05", 100), (2, "13:11:30", 150)) == []
     assert send((3, "13:11:50", 101), (4, "13:12:10", 110)) == [(100, 150, 100, 101, 3, 1, 3)]
     corrected = [(90, 150, 90, 103, 5, 6, 5)]
     assert send((5, "13:11:55", 103), (6, "13:11:01", 90), (7, "13:12:20", 111), (8, "13:11:58", 104)) == corrected
-    assert send((9, "13:11:59", 500), (10, "15:00:00", 1e10)) == corrected
+    assert send((9, "13:11:59", 500), (10, "15:00:00", 1e10), (11, "15:00:00", 1)) == corrected
 
     alerts = rows_of(store.read(ANOMALIES), "id", "event_count", "price_change_pct", "detected_at")
     assert [alert[1:] for alert in alerts] == [(4, 3, minute(25)), (5, Decimal("14.4444"), minute(26))]
     assert rows_of(store.read(OPEN_BARS), "first_tick.tick_time") == [(at("13:12:10"),)]
-    assert rows_of(store.read(REFUSED_RECORDS), "record_offset", "reason") == [(10, "price_range")]
+    assert rows_of(store.read(REFUSED_RECORDS), "record_offset", "reason") == [(10, "price_range"), (11, "future_time")]
 
 
 def test_firings_equal_a_loop_over_arrivals_wherever_batches_are_cut(store, deliver):
@@ -153,6 +155,20 @@ def test_anomaly_ids_stay_unique_when_batches_share_a_millisecond(store, deliver
     assert rows_of(store.read(ANOMALIES), "id % 4096", "symbol") == [(0, "A"), (1, "B")]
 
 
+def test_a_stream_leaves_settled_bars_alone_until_it_compacts(store, deliver, monkeypatch):
+    def send(number):
+        rows = [emission(2 * number + age, "A", (1, 1, 1, 1, 1 + age, 1, 1), minute(number - age)) for age in (0, 1)]
+        deliver(apply_emissions, "bar_emissions", rows)
+        return set(store.snapshot().folders(BARS))
+
+    monkeypatch.setattr(runner, "COMPACT_EVERY", 4)
+    monkeypatch.setattr(store, "compact", partial(store.compact, max_folders=2))
+    _, second, third, compacted = map(send, range(4))
+    assert (len(second), len(second & third), len(third), len(compacted)) == (2, 1, 3, 1)
+    counts = rows_of(store.read(BARS), "window_start", "event_count")
+    assert counts == [*((minute(number), 2) for number in range(-1, 3)), (minute(3), 1)]
+
+
 def test_a_replay_does_not_bring_an_old_anomaly_back_to_the_dashboard(store, deliver):
     step, rise = RefreshDashboard(bar_limit=1, anomaly_limit=1), (100, 103, 100, 103, 2, 1, 2)
     deliver(step, "bar_emissions", [emission(1, "A", rise), emission(2, "B", rise)])

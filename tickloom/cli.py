@@ -55,6 +55,7 @@ _OPTIONS = {
     "lateness": dict(type=seconds, default=Timing.lateness, help="further seconds in which ticks still correct it"),
     "threshold": dict(type=float, default=THRESHOLD_PCT, help="move in percent that raises an alert"),
     "policy": dict(choices=MERGE_POLICIES, default="latest", help="how an emission is merged into its bar"),
+    "max-ahead": dict(type=seconds, help="quarantine ticks dated more than this many seconds after their arrival"),
     "gap": dict(type=seconds, default=WatchSilences.gap, help="seconds without a tick that count as silence"),
     "bar-limit": dict(type=int, default=BAR_LIMIT, help="number of bars to show"),
     "anomaly-limit": dict(type=int, default=ANOMALY_LIMIT, help="number of anomalies to show"),
@@ -146,10 +147,10 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     bars.backfill(Store(spark, args.store), read_as(spark, args.source, "ticks"), args.window, args.threshold)
 
 
-@_command("topic", *_IN_ORDER, "threshold", "policy")
+@_command("topic", *_IN_ORDER, "threshold", "policy", "max-ahead")
 def stream_bars(spark: SparkSession, args: Namespace) -> None:
     """The main job: turn a topic's records into stored bars and anomalies."""
-    step = RecordsToStore(_timing(args), args.threshold, MERGE_POLICIES[args.policy])
+    step = RecordsToStore(_timing(args), args.threshold, MERGE_POLICIES[args.policy], args.max_ahead)
     _run_step(open_topic(spark, args.topic).stream(), Settled(step, "tick_records", "record_time", args.settle), args)
 
 

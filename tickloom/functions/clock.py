@@ -41,9 +41,10 @@ def micros(time: Column | str) -> Column:
     return F.call_function("div", _column(time) - moment(UNIX_EPOCH), interval(MICROSECOND))
 
 
-def period_no(time: Column | str, length: timedelta) -> Column:
-    """The number of the epoch-aligned period that holds `time`; negative before 1970."""
-    elapsed, size = micros(time), F.lit(length // MICROSECOND)
+def period_no(time: Column | str, length: timedelta, earlier_by: timedelta = timedelta(0)) -> Column:
+    """The number of the epoch-aligned period that holds `time`, or a time `earlier_by`; negative before 1970."""
+    elapsed = micros(time) - earlier_by // MICROSECOND if earlier_by else micros(time)
+    size = F.lit(length // MICROSECOND)
     return F.call_function("div", elapsed - F.pmod(elapsed, size), size)
 
 

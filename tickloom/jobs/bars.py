@@ -1,9 +1,9 @@
-"""Writing bars and anomalies to the store. Every job here can be run again without changing anything."""
+"""Writing bars and anomalies to the store. A batch job can be run again without changing anything."""
 
 from __future__ import annotations
 
-from collections.abc import Container
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,37 @@ ROLLUPS = Table(
 )
 
 
+class _Extent(NamedTuple):
+    """The `days` that some emissions fall into, the bar table's serial of their earliest, and their `alerts`."""
+
+    days: set[str]
+    first_serial: int
+    alerts: int
+
+
+def _extent_of(emissions: DataFrame, threshold_pct: float = THRESHOLD_PCT) -> _Extent:
+    days = (
+        emissions.groupBy(F.expr(f"{BARS.partition_sql('bar_day')} AS day"))
+        .agg(F.expr(f"min({BARS.serial}) AS serial"), F.count_if(reaches(change_pct(), threshold_pct)).alias("alerts"))
+        .collect()
+    )
+    first_serial = min((row.serial for row in days), default=0)
+    return _Extent({row.day for row in days}, first_serial, sum(row.alerts for row in days))
+
+
+def _merge_bars(commit: Commit, emissions: DataFrame, policy: MergePolicy, extent: _Extent) -> None:
+    """Rewrite only the folders that can hold one of the emissions' bars.
+
+    Older bars in them move to a folder of their own, which a stream's next batch no longer reaches.
+    The cost of a batch therefore does not grow as the day fills up.
+    """
+    touched = {"from_serial": extent.first_serial, "bar_day": extent.days}
+    stored, is_older = commit.read(BARS, **touched), F.expr(BARS.serial) < extent.first_serial
+    if commit.folders(BARS, **touched):
+        commit.replace(BARS, stored.where(is_older), **touched)
+    commit.append(BARS, policy(stored.where(~is_older), bar_records(emissions)))
+
+
 def store_emissions(
     commit: Commit, emissions: DataFrame, policy: MergePolicy = merge_latest, threshold_pct: float = THRESHOLD_PCT
 ) -> None:
@@ -51,21 +82,15 @@ def store_emissions(
     the ID of an emission whose time lies outside the range of IDs.
     """
     commit.create(BARS, ANOMALIES)
-    day = F.expr(BARS.partition_sql("bar_day"))
-    alerts_by_day = dict(emissions.groupBy(day).agg(F.count_if(reaches(change_pct(), threshold_pct))).collect())
-    _merge_days(commit, emissions, policy, alerts_by_day.keys())
-
-    if alerts := sum(alerts_by_day.values()):
-        logged = commit.read(ANOMALIES, bar_day=alerts_by_day.keys())
+    extent = _extent_of(emissions, threshold_pct)
+    _merge_bars(commit, emissions, policy, extent)
+    if extent.alerts:
+        logged = commit.read(ANOMALIES, bar_day=extent.days)
         fresh = without_replays(detect_anomalies(emissions, threshold_pct)).join(logged, list(FIRING_KEY), "left_anti")
         own_slot = first_slot("emitted_at")
         next_free = id_slot(F.lit(commit.greatest_serial(ANOMALIES)).cast("bigint")) + 1
         earliest = F.greatest(F.when(own_slot < SLOT_COUNT, own_slot), next_free, F.lit(0))
-        commit.append(ANOMALIES, log_entries(fresh, earliest, at_most=alerts))
-
-
-def _merge_days(commit: Commit, emissions: DataFrame, policy: MergePolicy, days: Container[str]) -> None:
-    commit.replace(BARS, policy(commit.read(BARS, bar_day=days), bar_records(emissions)), bar_day=days)
+        commit.append(ANOMALIES, log_entries(fresh, earliest, at_most=extent.alerts))
 
 
 def apply_emissions(
@@ -81,7 +106,7 @@ def upsert_bars(store: Store, emissions: DataFrame, policy: MergePolicy = merge_
     with store.commit() as commit:
         commit.append_absent(REFUSED_EMISSIONS, refused_emissions(emissions))
         sound = sound_emissions(emissions)
-        _merge_days(commit, sound, policy, BARS.partitions_of(sound, "bar_day"))
+        _merge_bars(commit, sound, policy, _extent_of(sound))
 
 
 def screen_inserts(store: Store, emissions: DataFrame, stored: DataFrame) -> None:

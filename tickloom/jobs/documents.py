@@ -17,6 +17,7 @@ from tickloom.retrieval.search import MATCHES, nearest_chunks
 from tickloom.retrieval.word_vectors import learn_word_vectors, word_vector_encoder
 from tickloom.sources.catalog import CHUNKS
 from tickloom.sources.store import Commit, Snapshot, Store, Table
+from tickloom.sources.tables import spread
 
 OBJECTS = Table(
     "objects", "path string, put_no bigint, put_at timestamp_ntz, versions bigint, size_bytes bigint, sha256 string"
@@ -68,7 +69,7 @@ def index_objects(
             objects = objects.join(commit.read(CHUNKS).where("chunk_no = 0"), "path", "left_anti")
         commit.append_absent(UNREADABLE_OBJECTS, unreadable_objects(objects), _PUT)
         numbered = with_serial_ids(commit, object_chunks(objects), ["put_no", "path", "chunk_no"])
-        commit.append(CHUNKS, with_embedding(numbered, encoder))
+        commit.append(CHUNKS, with_embedding(spread(numbered), encoder))
 
 
 def search_indexed(store: Store, questions: DataFrame, encoder: Encoder = hashed_words, k: int = MATCHES) -> DataFrame:

@@ -23,6 +23,7 @@ from tickloom.functions.clock import (
 )
 from tickloom.functions.ids import id_datacenter, id_machine, id_sequence, id_unix_ms
 from tickloom.market.firing import Timing, deadlines
+from tickloom.operators.groups import broadcast_if_small
 from tickloom.operators.ordered import with_running_max
 
 ALLOWANCES_SECONDS = (0, 5, 10, 20, 30, 60, 120, 300)
@@ -79,7 +80,7 @@ def losses_by_allowance(ticks: DataFrame, allowances_seconds: Sequence[int] = AL
     timetable = deadlines(ticks, MINUTE, {f"expired_{limit}": limit * SECOND for limit in allowances_seconds})
     per_bar = (
         ticks.withColumn("window_no", period_no("tick_time", MINUTE))
-        .join(timetable, "window_no")
+        .join(broadcast_if_small(timetable), "window_no")
         .groupBy("symbol", "window_no")
         .agg(
             F.expr("count(*) AS ticks"),

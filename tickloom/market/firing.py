@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE, SECOND, floor_time, interval, moment, period_no, start_of_period
+from tickloom.functions.clock import MINUTE, SECOND, floor_time, moment, period_no, start_of_period
 from tickloom.market.bars import BAR_MEASURES, PART_COLUMNS, as_parts, finish_parts, merged_parts
 from tickloom.operators.groups import broadcast_if_small
 from tickloom.operators.ordered import with_running_max
@@ -23,6 +24,7 @@ from tickloom.operators.ordered import with_running_max
 START_OF_TIME = datetime.min
 
 _ARRIVAL_BLOCK = 5 * MINUTE
+_BROADCAST_WINDOWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -44,17 +46,26 @@ class Timing:
 
     def last_due(self, clock: Column) -> Column:
         """The number of the latest window that fires at this clock."""
-        return period_no(clock - interval(self.disorder), self.window) - 1
+        return period_no(clock, self.window, earlier_by=self.disorder) - 1
 
     def last_expired(self, clock: Column) -> Column:
         """The number of the latest window that has expired at this clock."""
-        return period_no(clock - interval(self.expiry), self.window) - 1
+        return period_no(clock, self.window, earlier_by=self.expiry) - 1
 
 
-def advance_clock(clock: datetime, ticks: DataFrame) -> datetime:
-    """The clock once all `ticks` have arrived."""
-    newest = ticks.agg(F.least(F.greatest(F.max("tick_time"), moment(clock)), moment(datetime.max))).first()
-    return newest[0]
+class BatchTimes(NamedTuple):
+    """The clock `before` and `after` a batch of ticks, and the `oldest` tick time in the batch."""
+
+    before: datetime
+    oldest: datetime
+    after: datetime
+
+
+def advance_clock(clock: datetime, ticks: DataFrame) -> BatchTimes:
+    """Run the clock over a batch of ticks."""
+    time = F.least(F.greatest("tick_time", moment(datetime.min)), moment(datetime.max))
+    oldest, newest = ticks.agg(F.min(time), F.max(time)).first()
+    return BatchTimes(clock, oldest or clock, max(newest or clock, clock))
 
 
 def deadlines(ticks: DataFrame, window: timedelta, delays: Mapping[str, timedelta]) -> DataFrame:
@@ -62,19 +73,18 @@ def deadlines(ticks: DataFrame, window: timedelta, delays: Mapping[str, timedelt
 
     A tick passes the deadline of one window and of all before it. So each arrival is noted at the
     latest window that it passes, and a window's deadline is the first arrival noted there or later.
-    The ticks are reduced in one aggregation; only a row per window goes through the running minimum.
+    The ticks are reduced in one aggregation; only a few rows per window go through the running minimum.
     """
     time = F.col("tick_time")
-    passed = [(period_no(time - interval(delay), window) - 1).alias(name) for name, delay in delays.items()]
+    passed = [(period_no(time, window, earlier_by=delay) - 1).alias(name) for name, delay in delays.items()]
     notes = (
         ticks.groupBy(period_no(time, window).alias("own"), *passed)
         .agg(F.min("received_at").alias("at"))
         .unpivot("at", ["own", *delays], "delay", "window_no")
-        .groupBy("window_no")
-        .agg(*(F.expr(f"min(at) FILTER (WHERE delay = '{name}') AS {name}") for name in delays))
     )
-    first_arrivals = (f"min({name}) OVER (ORDER BY window_no DESC) AS {name}" for name in delays)
-    return broadcast_if_small(notes.selectExpr("window_no", *first_arrivals))
+    later = "OVER (ORDER BY window_no DESC)"
+    first_arrivals = (f"min(IF(delay = '{name}', at, NULL)) {later} AS {name}" for name in delays)
+    return notes.selectExpr("window_no", *first_arrivals).distinct()
 
 
 def overdue_ticks(ticks: DataFrame, timing: Timing, clock: datetime = START_OF_TIME) -> DataFrame:
@@ -98,8 +108,8 @@ def overdue_ticks(ticks: DataFrame, timing: Timing, clock: datetime = START_OF_T
     return late.withColumn("window_start", floor_time("tick_time", timing.window))
 
 
-def grow_bars(open_bars: DataFrame, ticks: DataFrame, timing: Timing, clock: datetime) -> DataFrame:
-    """Add newly arrived `ticks` to the bars that were open at `clock`, and return each bar's stages.
+def grow_bars(open_bars: DataFrame, ticks: DataFrame, timing: Timing, times: BatchTimes) -> DataFrame:
+    """Add a batch of `ticks` to the bars that were open before it, and return each bar's stages.
 
     A stage is a part that covers everything kept so far, keyed by `symbol` and `window_no`, with the
     number of `firings` up to it. Those with a `fired_at` are this batch's firings. The one with
@@ -110,16 +120,18 @@ def grow_bars(open_bars: DataFrame, ticks: DataFrame, timing: Timing, clock: dat
     arrived = (
         as_parts(ticks)
         .select("symbol", period_no("tick_time", timing.window).alias("window_no"), *PART_COLUMNS, "received_at")
-        .where(window_no > timing.last_expired(moment(clock)))
+        .where(window_no > timing.last_expired(moment(times.before)))
     )
     parts = open_bars.unionByName(arrived, allowMissingColumns=True)
-    times = parts.select("last_tick.tick_time", "received_at")
-    timetable = deadlines(times, timing.window, {"due_at": timing.disorder, "expired_at": timing.expiry})
+    delays = {"due_at": timing.disorder, "expired_at": timing.expiry}
+    timetable = deadlines(parts.select("last_tick.tick_time", "received_at"), timing.window, delays)
+    # The time that the unexpired ticks span bounds the timetable, which has one row per window.
+    if (times.after - max(times.before, times.oldest) + 2 * timing.expiry) / timing.window <= _BROADCAST_WINDOWS:
+        timetable = F.broadcast(timetable)
 
     # An open bar has no arrival time: it joins the first firing, or precedes all if it has fired before.
-    fired_at = F.when(window_no <= timing.last_due(moment(clock)), F.col("received_at")).when(
-        F.isnotnull("due_at"), F.greatest("received_at", "due_at")
-    )
+    was_due = window_no <= timing.last_due(moment(times.before))
+    fired_at = F.when(was_due, F.col("received_at")).when(F.isnotnull("due_at"), F.greatest("received_at", "due_at"))
     steps = (
         parts.join(timetable, "window_no")
         .where("(received_at > expired_at) IS NOT TRUE")

@@ -10,13 +10,13 @@ from tickloom.plans.shared_sql import IS_USABLE, SLOT_COUNTS, slots_of
 from tickloom.retrieval.search import usable
 from tickloom.sources.catalog import CHUNKS
 from tickloom.sources.store import scratch_store
-from tickloom.sources.tables import load
+from tickloom.sources.tables import load, spread
 
 
 def embed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored chunk encoded anew, as after a change of encoder, read back from the new table."""
     store = scratch_store(spark, "chunks")
-    vectors.re_encode(store, load(spark, data_dir, "stored_chunks"))
+    vectors.re_encode(store, spread(load(spark, data_dir, "stored_chunks")))
     return store.read(CHUNKS).select("id", "embedding")
 
 

@@ -88,18 +88,20 @@ def build_index(vectors: DataFrame, leaf_size: int = 1024, fan_out: int = 256) -
     placed = queries.selectExpr("*", f"{_ROOT}L AS cell", f"{total}L AS cell_size")
     levels = []
     for level in range(1, depth + 1):
-        # A crowded cell gets more children than a thin one, which keeps the leaves even.
-        wanted = f"least(ceil(pow(cell_size / {leaf}D, 1 / {depth - level + 1})), {_MAX_CHILDREN}) AS wanted"
-        found = sampled_centres(
-            placed.selectExpr("query_id AS id", "embedding", "cell", "cell_size", wanted), _SAMPLES_PER_CENTRE
-        )
-        child = f"cell * {_MAX_CHILDREN} + centre_no AS child"
-        centres = cut_lineage(found.selectExpr(f"{level} AS level", "cell", child, "centre AS embedding"))
+        centres = _split_cells(placed, leaf, level, levels_left=depth - level + 1)
         levels.append(centres)
-        members = _enter(queries, _top_centres(centres), 1) if level == 1 else _descend(queries, placed, centres, 1)
+        chosen = _enter(queries, _top_centres(centres), 1) if level == 1 else _descend(queries, placed, centres, 1)
+        members = cut_lineage(chosen.drop("place").hint("rebalance", "cell"))
         placed = with_group_aggregates(members, ["cell"], [F.expr("count(*) AS cell_size")], spread_by="query_id")
-    leaves = cut_lineage(members.selectExpr("cell", "query_id AS id", "embedding").hint("rebalance", "cell"))
-    return CellIndex(reduce(DataFrame.union, levels), leaves, depth)
+    return CellIndex(reduce(DataFrame.union, levels), members.withColumnRenamed("query_id", "id"), depth)
+
+
+def _split_cells(placed: DataFrame, leaf: float, level: int, levels_left: int) -> DataFrame:
+    """The centres of each cell's children. A crowded cell gets more than a thin one, which keeps leaves even."""
+    wanted = f"least(ceil(pow(cell_size / {leaf}D, 1 / {levels_left})), {_MAX_CHILDREN}) AS wanted"
+    found = sampled_centres(placed.selectExpr("query_id AS id", "*", wanted), _SAMPLES_PER_CENTRE)
+    child = f"cell * {_MAX_CHILDREN} + centre_no AS child"
+    return cut_lineage(found.selectExpr(f"{level} AS level", "cell", child, "centre AS embedding"))
 
 
 def _top_centres(centres: DataFrame) -> np.ndarray:

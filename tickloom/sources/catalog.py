@@ -14,6 +14,7 @@ BARS = Table(
     partitions={"bar_day": "date(window_start)"},
     sort_by=("window_start", "symbol"),
     defaults={"created_at": _NOW},
+    serial="(window_start - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 SECOND",
 )
 
 # Both days are nearly always the same, so the second level adds few folders and lets the log be

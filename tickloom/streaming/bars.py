@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MILLISECOND, SECOND, from_instant, to_instant
+from tickloom.functions.clock import MILLISECOND, SECOND, from_instant, interval, to_instant
 from tickloom.functions.prices import THRESHOLD_PCT, reaches
 from tickloom.jobs.bars import store_emissions
 from tickloom.jobs.feed import accept_records
@@ -20,6 +21,7 @@ from tickloom.market.bars import BAR_KEY, PART_SCHEMA, make_bars, with_change
 from tickloom.market.emissions import MergePolicy, merge_latest
 from tickloom.market.firing import (
     START_OF_TIME,
+    BatchTimes,
     Timing,
     advance_clock,
     firings_of,
@@ -69,35 +71,42 @@ def sliding_moves(
     return moved.select(*BAR_KEY, "window_end", "open", "close", "event_count", "change_pct")
 
 
-def wind_clock(commit: Commit, name: str, ticks: DataFrame) -> tuple[datetime, datetime]:
-    """Advance a named clock of the store over a batch of ticks; return it before and after."""
+def wind_clock(commit: Commit, name: str, ticks: DataFrame) -> BatchTimes:
+    """Advance a named clock of the store over a batch of ticks."""
     mark = f"clock:{name}"
-    before = datetime.fromisoformat(commit.marks[mark]) if mark in commit.marks else START_OF_TIME
-    after = advance_clock(before, ticks)
-    commit.marks[mark] = after.isoformat()
-    return before, after
+    times = advance_clock(datetime.fromisoformat(commit.marks.get(mark, START_OF_TIME.isoformat())), ticks)
+    commit.marks[mark] = times.after.isoformat()
+    return times
 
 
 def fire_bars(commit: Commit, ticks: DataFrame, timing: Timing) -> DataFrame:
     """Add a batch of valid ticks to the store's open bars and return the firings that it causes."""
     if commit.marks.setdefault("timing", repr(timing)) != repr(timing):
         raise ValueError(f"The open bars of this store were formed under {commit.marks['timing']}")
-    before, after = wind_clock(commit, OPEN_BARS.name, ticks)
-    stages = cut_lineage(grow_bars(commit.read(OPEN_BARS), ticks, timing, before))
-    commit.replace(OPEN_BARS, still_open(stages, timing, after))
+    times = wind_clock(commit, OPEN_BARS.name, ticks)
+    stages = cut_lineage(grow_bars(commit.read(OPEN_BARS), ticks, timing, times))
+    commit.replace(OPEN_BARS, still_open(stages, timing, times.after))
     return firings_of(stages, timing)
 
 
 @dataclass(frozen=True)
 class RecordsToStore:
-    """The main job: raw records become stored bars, and anomalies that appear together with them."""
+    """The main job: raw records become stored bars, and anomalies that appear together with them.
+
+    One tick dated far in the future would expire every symbol's windows. With `max_ahead`, a tick
+    whose time leads the broker's by more than that is quarantined instead.
+    """
 
     timing: Timing = Timing()
     threshold_pct: float = THRESHOLD_PCT
     policy: MergePolicy = merge_latest
+    max_ahead: timedelta | None = None
 
     def __call__(self, commit: Commit, records: DataFrame) -> None:
-        ticks = with_tick_time(accept_records(commit, records, storage_rules()))
+        rules = dict(storage_rules())
+        if self.max_ahead is not None:
+            rules["future_time"] = F.col("event_time") <= F.col("record_time") + interval(self.max_ahead)
+        ticks = with_tick_time(accept_records(commit, records, rules))
         firings = fire_bars(commit, ticks, self.timing)
         emissions = firings.withColumnsRenamed({"firing_no": "emission_no", "fired_at": "emitted_at"})
         store_emissions(commit, emissions, self.policy, self.threshold_pct)
@@ -121,7 +130,7 @@ class CaptureLateTicks:
 
     def __call__(self, commit: Commit, ticks: DataFrame) -> None:
         valid = valid_ticks(ticks)
-        clock, _ = wind_clock(commit, LATE_TICKS.name, valid)
+        clock = wind_clock(commit, LATE_TICKS.name, valid).before
         late = cut_lineage(overdue_ticks(valid, self.timing, clock))
         dropped = late.count()
         commit.append(LATE_TICKS, late)

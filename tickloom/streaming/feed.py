@@ -59,7 +59,7 @@ class WatchSilences:
 
     def __call__(self, commit: Commit, ticks: DataFrame) -> None:
         valid, known, gap = valid_ticks(ticks), commit.read(LAST_SEEN), interval(self.gap)
-        _, clock = wind_clock(commit, LAST_SEEN.name, valid)
+        clock = wind_clock(commit, LAST_SEEN.name, valid).after
 
         # No silence fits inside a period as short as the gap, so each one shrinks to its first and last time.
         periods = commit.cache(
