@@ -14,7 +14,7 @@ from tickloom.operators.components import connected_components
 from tickloom.operators.groups import exact_median, join_per_key, with_group_aggregates
 from tickloom.operators.id_assignment import with_time_ordered_ids
 from tickloom.operators.matching import Matcher
-from tickloom.operators.ordered import with_nearby, with_row_numbers, with_running_max
+from tickloom.operators.ordered import even_blocks, with_nearby, with_row_numbers, with_running_max
 from tickloom.operators.totals import matrix_total
 from tickloom.retrieval.search import cosine
 
@@ -54,6 +54,14 @@ def test_nearby_rows_cross_blocks(series, before, after, block_size):
     assert rows_of(blocked) == rows_of(series.withColumns(neighbours(Window.partitionBy("key").orderBy("place"))))
 
 
+def test_even_blocks_split_a_series_whose_clock_is_stuck(spark):
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, -1, id % 100) AS key", "IF(id % 3 = 0, 7, id) AS time", "id")
+    blocked = rows.withColumn("block", even_blocks(rows, "key", ["time", "id"]))
+    assert max(size for *_, size in blocked.groupBy("key", "block").count().collect()) < 3000
+    falls = blocked.selectExpr("block < lag(block) OVER (PARTITION BY key ORDER BY time, id) AS falls")
+    assert falls.where("falls").count() == 0
+
+
 def test_row_numbers_run_on_across_partitions(spark):
     rows = spark.range(0, 900_000, 3).selectExpr("id", "xxhash64(id) AS ballast")
     numbered = with_row_numbers(rows, "number", ["id"], first=-2)

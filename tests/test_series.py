@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tests.build import NAN, at, bars, frame, minute, rows_of
-from tickloom.market.alerts import episodes
+from tickloom.market.alerts import episodes, price_spikes
 from tickloom.market.cross_section import correlated_peers, shock_groups
 from tickloom.market.drift import drift_events
 from tickloom.market.series import exponential_averages, moving_bands
@@ -68,6 +68,15 @@ def test_drift_events_equal_one_loop_over_each_day():
     assert rows_of(drift_events(positive_ticks(frame("ticks", ticks + odd)))) == expected
 
 
+def test_spikes_of_a_hot_symbol_equal_a_rolling_median():
+    prices = pd.Series(np.random.default_rng(14).choice([100, 101, 99, 100, 1000, 10, 200], 3000), dtype=float)
+    ticks = [(number, "HOT", price, minute(number // 1000), 1, minute(0)) for number, price in prices.items()]
+    ticks += [*ticks[:500], (1, "PAIR", 1.0, None, 1, minute(0)), (2, "PAIR", 99.0, None, 1, minute(0))]
+    medians = prices.rolling(11, center=True, min_periods=3).median()
+    expected = list(medians[(prices > 2 * medians) | (prices < medians / 2)].items())
+    assert rows_of(price_spikes(positive_ticks(frame("ticks", ticks))), "message_id", "local_median") == expected
+
+
 def test_an_episode_may_outlast_many_blocks():
     hours = [*range(0, 600, 5), 606, 700, 700, 705]
     log = [(number, "A", minute(hour * 60), [None, 3, -4, 4][number % 4]) for number, hour in enumerate(hours)]

@@ -8,16 +8,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, MINUTE, SECOND, floor_time, interval, period_no, utc_date
+from tickloom.functions.clock import DAY, MINUTE, floor_time, interval, micros, period_no, utc_date
 from tickloom.functions.ids import id_datacenter, id_machine
 from tickloom.functions.prices import THRESHOLD_PCT, change_pct, reaches
 from tickloom.market.bars import BAR_KEY, make_bars, with_change
 from tickloom.market.ticks import TICK_ORDER
 from tickloom.operators.groups import broadcast_if_small
-from tickloom.operators.ordered import with_nearby
+from tickloom.operators.ordered import even_blocks, with_nearby
 
 _EPISODE_BLOCK = 7 * DAY
-_SPIKE_BLOCK = 10 * MINUTE
 
 
 def episodes(anomalies: DataFrame, gap: timedelta = 5 * MINUTE) -> DataFrame:
@@ -89,20 +88,23 @@ def follow_through(anomalies: DataFrame, bars: DataFrame, horizon: timedelta = 5
     )
 
 
+def _distinct_in_blocks(ticks: DataFrame) -> DataFrame:
+    block = even_blocks(ticks, "symbol", [micros("tick_time"), "message_id", "price"])
+    return ticks.distinct().withColumn("block", block)
+
+
 def largest_steps(ticks: DataFrame, threshold_pct: float = THRESHOLD_PCT) -> DataFrame:
     """For each anomalous minute of positive ticks, its largest step from tick to tick and who sent it."""
     anomalous = with_change(make_bars(ticks)).where(reaches("change_pct", threshold_pct))
-    # A repeated tick is a step of zero, which is never the largest in a minute that moved.
-    involved = (
-        ticks.select("symbol", floor_time("tick_time", MINUTE).alias("window_start"), *TICK_ORDER)
-        .join(broadcast_if_small(anomalous.select(*BAR_KEY, "change_pct", "event_count")), list(BAR_KEY))
-        .distinct()
+    involved = ticks.select("symbol", floor_time("tick_time", MINUTE).alias("window_start"), *TICK_ORDER).join(
+        broadcast_if_small(anomalous.select(*BAR_KEY, "change_pct", "event_count")), list(BAR_KEY)
     )
+    # A repeated tick is a step of zero, which is never the largest in a minute that moved.
     stepped = with_nearby(
-        involved,
+        _distinct_in_blocks(involved),
         lambda minute: {"previous": F.lag("price").over(minute)},
         BAR_KEY,
-        period_no("tick_time", 5 * SECOND),
+        F.col("block"),
         TICK_ORDER,
     )
     return (
@@ -124,10 +126,9 @@ def price_spikes(ticks: DataFrame, neighbours: int = 5, factor: float = 2.0) ->
     def neighbourhood(day: WindowSpec) -> dict[str, Column]:
         return {"nearby": F.array(*(F.lead("price", step).over(day) for step in range(-neighbours, neighbours + 1)))}
 
-    unique = ticks.select("symbol", *TICK_ORDER).distinct().withColumn("trade_date", utc_date("tick_time"))
-    block = period_no("tick_time", _SPIKE_BLOCK)
+    unique = _distinct_in_blocks(ticks.select("symbol", *TICK_ORDER)).withColumn("trade_date", utc_date("tick_time"))
     return (
-        with_nearby(unique, neighbourhood, ["symbol", "trade_date"], block, TICK_ORDER, neighbours, neighbours)
+        with_nearby(unique, neighbourhood, ["symbol", "trade_date"], F.col("block"), TICK_ORDER, neighbours, neighbours)
         # The median lies between the extremes, so this cheap test spares nearly every tick the sort.
         .where(stands_out(F.array_min("nearby"), F.array_max("nearby")))
         .selectExpr("symbol", *TICK_ORDER, "sort_array(array_compact(nearby)) AS sorted", "size(sorted) AS n")

@@ -3,22 +3,69 @@
 A plain window sends all rows of a key to one task. The operators here cut each series into
 *blocks*, run the window inside the blocks in parallel, and pass only a summary of each block along
 the series. The caller names the block: any expression that never falls as the order advances, such
-as the day of a timestamp. Keys and blocks must not be null.
+as the day of a timestamp, or the result of `even_blocks` where nothing bounds that.
+Keys and blocks must not be null.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tickloom.session import cut_lineage
 
 # `monotonically_increasing_id` keeps the partition above this bit and the row's place below it.
 _PLACE_BITS = 33
 
+_BLOCKS_PER_PARTITION = 4
+_MAX_BLOCKS = 16_384
+_SAMPLES_PER_BLOCK = 8
+
+
+def even_blocks(rows: DataFrame, series: str, order: Sequence[Column | str]) -> Column:
+    """A block number that cuts every large series into similar parts, however its rows crowd in time.
+
+    `order` gives the order within a series as numbers that are not null. The cuts come from a
+    fixed-size sample, drawn in one pass as the row of least hash in each hash bucket. A series
+    that spans no two cuts is small and stays whole; other rows find their block by binary search.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    samples = min(partitions * _BLOCKS_PER_PARTITION, _MAX_BLOCKS) * _SAMPLES_PER_BLOCK
+    position = F.struct(F.xxhash64(series), *order)
+    hashed = rows.select(position.alias("position")).selectExpr("position", "xxhash64(position) AS hash")
+    position_type = hashed.schema["position"].dataType
+    sample = (
+        hashed.groupBy(F.expr(f"pmod(hash, {samples})"))
+        .agg(*(F.min_by(f"position.{part}", "hash") for part in position_type.names))
+        .collect()
+    )
+    cuts = sorted(row[1:] for row in sample)[::_SAMPLES_PER_BLOCK]
+    large = {f"{cut[0]}L" for cut, following in pairwise(cuts) if cut[0] == following[0]}
+    if not large:
+        return F.lit(0)
+    as_json = json.dumps([dict(zip(position_type.names, cut)) for cut in cuts])
+    block = _cuts_passed(position, F.from_json(F.lit(as_json), ArrayType(position_type)), len(cuts))
+    return F.coalesce(F.when(F.expr(f"xxhash64({series}) IN ({', '.join(large)})"), block), F.lit(0))
+
+
+def _cuts_passed(position: Column, cuts: Column, count: int) -> Column:
+    """How many of the `count` sorted cuts lie at or before a position."""
+    steps = F.lit([2**bit for bit in reversed(range(count.bit_length()))])
+
+    def search(own: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(own >= F.get(cuts, passed + step - 1), passed + step).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    # Handing the position over in a one-element array computes it once, not at every step.
+    return F.transform(F.array(position), search)[0]
+
 
 def with_running_max(
     rows: DataFrame,
