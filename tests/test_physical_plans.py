@@ -24,6 +24,10 @@ def test_bars_take_one_shuffle_of_partial_aggregates_from_a_pruned_scan(plan_of)
     assert "volume" not in plan and "Python" not in plan
 
 
+def test_a_search_encodes_each_chunk_once(plan_of):
+    assert len(re.findall(r"\) ArrowEvalPython", plan_of("semantic_search"))) == 1
+
+
 def test_a_range_reaches_both_scans(plan_of):
     assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(window_start", plan_of("bar_range_scan"))) == 2
 

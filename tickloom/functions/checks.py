@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Each reason with the condition that a row must meet to escape it. A null condition is not met.
@@ -18,6 +18,11 @@ def first_broken(rules: Rules) -> Column:
     return F.coalesce(*(F.when(condition, None).otherwise(reason) for reason, condition in rules.items()))
 
 
+def refused_rows(rows: DataFrame, rules: Rules) -> DataFrame:
+    """The rows that break a rule, each with its `reason`."""
+    return rows.withColumn("reason", first_broken(rules)).where("reason IS NOT NULL")
+
+
 def all_met(rules: Rules) -> Column:
     """True for a good row, as a plain conjunction that Spark can push into a scan."""
     return reduce(and_, rules.values())

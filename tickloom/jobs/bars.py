@@ -1,4 +1,4 @@
-"""Writing bars and anomalies to the store. A batch job can be run again without changing anything."""
+"""Writing bars and anomalies to the store."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.checks import first_broken
+from tickloom.functions.checks import refused_rows
 from tickloom.functions.clock import MINUTE
 from tickloom.functions.ids import SLOT_COUNT, first_slot, id_slot
 from tickloom.functions.prices import PRICE_TYPE, THRESHOLD_PCT, change_pct, reaches
@@ -102,7 +102,7 @@ def apply_emissions(
 
 
 def upsert_bars(store: Store, emissions: DataFrame, policy: MergePolicy = merge_latest) -> None:
-    """Merge unchecked emissions into the bar table alone. Only the days that they touch are rewritten."""
+    """Merge unchecked emissions into the bar table alone. Under `merge_latest`, doing so again changes nothing."""
     with store.commit() as commit:
         commit.append_absent(REFUSED_EMISSIONS, refused_emissions(emissions))
         sound = sound_emissions(emissions)
@@ -135,11 +135,11 @@ def insert_anomalies(store: Store, emissions: DataFrame, threshold_pct: float =
 def backfill(store: Store, ticks: DataFrame, window: timedelta = MINUTE, threshold_pct: float = THRESHOLD_PCT) -> None:
     """Rebuild bars from archived ticks and store, with their anomalies, those that are new or fuller.
 
-    A rebuilt bar counts as emitted at the end of its window, so the result does not depend on when the job runs.
+    A rebuilt bar counts as emitted at the end of its window, so the result does not depend on
+    when the job runs, and a second run changes nothing.
     """
     with store.commit() as commit:
-        refused = ticks.withColumn("reason", first_broken(storage_rules())).where("reason IS NOT NULL")
-        commit.append_absent(REFUSED_TICKS, refused)
+        commit.append_absent(REFUSED_TICKS, refused_rows(ticks, storage_rules()))
         rebuilt = cut_lineage(make_bars(storable_ticks(ticks), window))
         stored = commit.read(BARS, bar_day=BARS.partitions_of(rebuilt, "bar_day"))
         fuller = (

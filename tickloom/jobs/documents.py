@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.text import utf8_text
 from tickloom.jobs.vectors import with_serial_ids
+from tickloom.operators.spreading import spread
 from tickloom.retrieval.chunks import chunk_changes, latest_puts, object_chunks, successful_puts, unreadable_objects
 from tickloom.retrieval.encoders import Encoder, hashed_words, with_embedding
 from tickloom.retrieval.search import MATCHES, nearest_chunks
 from tickloom.retrieval.word_vectors import learn_word_vectors, word_vector_encoder
 from tickloom.sources.catalog import CHUNKS
 from tickloom.sources.store import Commit, Snapshot, Store, Table
-from tickloom.sources.tables import spread
 
 OBJECTS = Table(
     "objects", "path string, put_no bigint, put_at timestamp_ntz, versions bigint, size_bytes bigint, sha256 string"
@@ -94,7 +94,7 @@ def current_chunks(snapshot: Snapshot) -> DataFrame:
 def index_puts(commit: Commit, puts: DataFrame, encoder: Encoder = hashed_words) -> None:
     """Make the live index reflect further puts. It reads nothing that is stored, so it suits a stream."""
     objects = _admit(commit, latest_puts(puts))
-    commit.append(INDEXED_CHUNKS, with_embedding(object_chunks(objects), encoder))
+    commit.append(INDEXED_CHUNKS, with_embedding(spread(object_chunks(objects), scan=puts), encoder))
 
 
 def reindex_puts(commit: Commit, puts: DataFrame, encoder: Encoder = hashed_words) -> None:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.checks import all_met, first_broken
+from tickloom.functions.checks import all_met, refused_rows
 from tickloom.functions.vectors import from_matrix, to_matrix
 from tickloom.operators.groups import broadcast_if_small
 from tickloom.operators.ordered import with_row_numbers
@@ -53,7 +53,7 @@ def append_chunks(store: Store, entries: DataFrame) -> None:
     """
     with store.commit() as commit:
         fresh = entries.join(commit.read(CHUNK_RECEIPTS), "entry_no", "left_anti")
-        refused = fresh.withColumn("reason", first_broken(vector_rules())).where("reason IS NOT NULL")
+        refused = commit.cache(refused_rows(fresh, vector_rules()))
         commit.append(REFUSED_CHUNKS, refused)
         accepted = with_serial_ids(commit, fresh.where(all_met(vector_rules())), ["entry_no"])
         commit.append(CHUNKS, accepted)

@@ -17,6 +17,7 @@ from tickloom.jobs.documents import (
     reindex_puts,
 )
 from tickloom.operators.ranking import top_per_group
+from tickloom.operators.spreading import spread
 from tickloom.plans.inputs import store_over
 from tickloom.plans.shared_sql import chunks_of, slots_of, texts_of_puts
 from tickloom.retrieval.chunks import cut_into_chunks, latest_puts, successful_puts
@@ -24,7 +25,7 @@ from tickloom.session import scratch_folder
 from tickloom.sources.catalog import CHUNKS
 from tickloom.sources.file_tree import read_tree, write_tree
 from tickloom.sources.store import scratch_store
-from tickloom.sources.tables import load, spread
+from tickloom.sources.tables import load
 from tickloom.streaming.runner import replay_through
 
 _FILLED_SLOTS = "size(array_remove(embedding, 0F)) AS filled_slots"

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import vectors
+from tickloom.operators.spreading import spread
 from tickloom.plans.inputs import store_over
 from tickloom.plans.shared_sql import IS_USABLE, SLOT_COUNTS, slots_of
 from tickloom.retrieval.search import usable
 from tickloom.sources.catalog import CHUNKS
 from tickloom.sources.store import scratch_store
-from tickloom.sources.tables import load, spread
+from tickloom.sources.tables import load
 
 
 def embed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

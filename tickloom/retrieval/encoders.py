@@ -27,12 +27,20 @@ def with_embedding(rows: DataFrame, encoder: Encoder, text: str = "content", dim
     return rows.withColumn("embedding", encoder(F.col(text))).withColumn("embedding", F.expr(checked))
 
 
+def vector_udf(function: Callable) -> Callable[[Column], Column]:
+    """An Arrow UDF that returns embeddings and runs once per row.
+
+    Unless it is marked as not deterministic, Spark runs it a second time for a filter on its result.
+    """
+    return F.arrow_udf(function, "array<float>").asNondeterministic()
+
+
 def hashed_words(text: Column) -> Column:
     """Count the text's words in slots chosen by the first four bytes of their MD5.
 
     It needs no model and is the default, but it matches shared words, not shared meaning.
     """
-    return F.arrow_udf(_count_in_slots, "array<float>")(words(text))
+    return vector_udf(_count_in_slots)(words(text))
 
 
 def _count_in_slots(word_lists: pa.Array) -> pa.Array:
@@ -67,7 +75,7 @@ def model_encoder(load: Callable[[], Model]) -> Encoder:
             vectors = model(coded.dictionary.to_pylist()) if len(coded) else np.zeros((0, DIMENSIONS))
             yield in_place_of(texts, vectors[coded.indices.to_numpy()])
 
-    return lambda text: F.arrow_udf(encode, "array<float>")(text)
+    return lambda text: vector_udf(encode)(text)
 
 
 def onnx_encoder(folder: str, max_tokens: int = 256, batch_size: int = 32) -> Encoder:

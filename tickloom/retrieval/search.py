@@ -13,6 +13,7 @@ from tickloom.functions.vectors import is_usable, to_unit_matrix
 from tickloom.operators.groups import broadcast_if_small
 from tickloom.operators.matching import Matcher
 from tickloom.operators.ranking import comparable, first_per_group
+from tickloom.operators.spreading import spread
 from tickloom.retrieval.chunks import latest_puts, object_chunks
 from tickloom.retrieval.encoders import Encoder, hashed_words, with_embedding
 from tickloom.session import cut_lineage
@@ -51,7 +52,7 @@ def search_objects(
     questions: DataFrame, puts: DataFrame, encoder: Encoder = hashed_words, k: int = MATCHES
 ) -> DataFrame:
     """Chunk the current objects, encode chunks and question texts alike, and return the nearest chunks."""
-    chunks = with_embedding(object_chunks(latest_puts(puts)), encoder)
+    chunks = with_embedding(spread(object_chunks(latest_puts(puts)), scan=puts), encoder)
     return nearest_chunks(with_embedding(questions, encoder, "question"), chunks, k, CHUNK_KEY, ["content"])
 
 

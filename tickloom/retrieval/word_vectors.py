@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.text import words
 from tickloom.functions.vectors import DIMENSIONS
-from tickloom.retrieval.encoders import Encoder, in_place_of
+from tickloom.retrieval.encoders import Encoder, in_place_of, vector_udf
 
 # The size of the model, which bounds its broadcast to about 50 MB. Rarer words are unknown to it.
 VOCABULARY = 32_768
@@ -64,4 +64,4 @@ def word_vector_encoder(model: DataFrame) -> Encoder:
             sums[owners] += np.add.reduceat(table[codes[start : start + _WORDS_PER_SUM]], firsts, dtype=np.float64)
         return in_place_of(word_lists, sums)
 
-    return lambda text: F.arrow_udf(encode, "array<float>")(words(text))
+    return lambda text: vector_udf(encode)(words(text))

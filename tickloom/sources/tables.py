@@ -63,12 +63,3 @@ def load_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch:
         # A file stream reads only folders.
         return reader.parquet(data_dir, pathGlobFilter=posixpath.basename(path), recursiveFileLookup=True)
     return reader.parquet(path)
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan with fewer splits than cores out to all cores, ahead of costly work per row.
-
-    A large table already has enough splits and is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
