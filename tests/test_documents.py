@@ -14,6 +14,7 @@ from tickloom.functions.vectors import DIMENSIONS
 from tickloom.jobs import documents, vectors
 from tickloom.jobs.maintenance import drop_replaced_documents
 from tickloom.jobs.setup import set_up_store
+from tickloom.plans.search import MODEL_FOLDER_SETTING, semantic_search_pretrained
 from tickloom.retrieval.encoders import hashed_words, onnx_encoder, with_embedding
 from tickloom.sources.catalog import CHUNKS
 from tickloom.sources.file_tree import read_tree, write_tree
@@ -108,6 +109,16 @@ def test_a_trained_model_finds_the_subject_without_a_shared_word(store):
     assert rows_of(found, "question_id", "path") == [(subject, str(subject)) for subject in range(8)]
 
 
+def test_a_search_uses_the_model_that_the_session_names(spark, tmp_path, request):
+    write_toy_model(tmp_path, ["up", "down"])
+    puts(("a", b"Down down. Up up."), ("empty", b"")).write.parquet(str(tmp_path / "text_objects.parquet"))
+    frame("search_questions", [(1, "UP"), (2, None)]).write.parquet(str(tmp_path / "search_questions.parquet"))
+    spark.conf.set(MODEL_FOLDER_SETTING, str(tmp_path))
+    request.addfinalizer(lambda: spark.conf.unset(MODEL_FOLDER_SETTING))
+    found = rows_of(semantic_search_pretrained(spark, str(tmp_path)), "question_id", "rank", "content", "model")
+    assert found == [(1, 1, "Up up", str(tmp_path)), (1, 2, "Down down", str(tmp_path))]
+
+
 def test_later_puts_replace_objects_and_repeated_ones_change_nothing(store):
     early = [("a", b"one"), ("A", b"\xff"), ("a", b"two"), ("never", None)]
     for batch in (early, [*early, ("a", b""), ("A", None)], early):

@@ -20,6 +20,7 @@ from tickloom.market.firing import Timing
 from tickloom.sources.catalog import ANOMALIES, BARS
 from tickloom.sources.replay import Replay
 from tickloom.sources.tables import SCHEMAS
+from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import runner
 from tickloom.streaming.bars import (
     DROPPED_MARK,
@@ -30,9 +31,16 @@ from tickloom.streaming.bars import (
     LogFirings,
     RecordsToStore,
 )
-from tickloom.streaming.feed import FIRST_ARRIVALS, WatchSilences, pass_first_arrivals, silence_alerts
+from tickloom.streaming.feed import (
+    ARCHIVE_PARTITIONS,
+    FIRST_ARRIVALS,
+    WatchSilences,
+    dated_records,
+    pass_first_arrivals,
+    silence_alerts,
+)
 from tickloom.streaming.questions import ANSWERS, AnswerQuestions
-from tickloom.streaming.runner import Settled, start_step
+from tickloom.streaming.runner import Settled, start_appending, start_step
 from tickloom.streaming.serving import SERVED_ANOMALIES, SERVED_BARS, RefreshDashboard, quote_board, update_quote_board
 
 
@@ -220,6 +228,26 @@ def test_a_reloaded_chunk_never_answers_twice(store, deliver):
     assert rows_of(store.read(ANSWERS), "question_id", "rank", "entry_no") == [(1, 1, 1), (1, 2, 5)]
 
 
+def test_the_archive_takes_each_record_once_from_a_running_and_a_restarted_query(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    archive, checkpoint = str(tmp_path / "archive"), str(tmp_path / "checkpoint")
+    # The payload is made up and deliberately not UTF-8.
+    records = [(None, None, offset, b"A", b"\xff", minute(1440 * offset)) for offset in range(3)]
+
+    running = start_appending(
+        dated_records(topic.stream()), archive, checkpoint, timedelta(seconds=1), ARCHIVE_PARTITIONS
+    )
+    for record in records[:2]:
+        topic.write(frame("tick_records", [record]))
+        running.processAllAvailable()
+    running.stop()
+    topic.write(frame("tick_records", records[2:]))
+    start_appending(dated_records(topic.stream()), archive, checkpoint, None, ARCHIVE_PARTITIONS).awaitTermination()
+
+    archived = rows_of(spark.read.parquet(archive), "day(record_date)", "record_key", "record_value")
+    assert archived == [(day, b"A", b"\xff") for day in (10, 11, 12)]
+
+
 def test_a_replay_delivers_every_row_in_order_and_keeps_ties_together(tmp_path):
     positions = [*[7] * 30, *range(60)]
     replay, batches = Replay(frame("position bigint", [(value,) for value in positions]), "position", deliveries=4), []

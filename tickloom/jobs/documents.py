@@ -81,7 +81,7 @@ def search_indexed(store: Store, questions: DataFrame, encoder: Encoder = hashed
 def train_encoder(store: Store, objects: DataFrame) -> Encoder:
     """Learn word vectors from the objects' texts, save them, and return the encoder that the saved model gives."""
     with store.commit() as commit:
-        commit.replace(WORD_VECTORS, learn_word_vectors(objects.withColumn("text", utf8_text("body"))))
+        commit.replace(WORD_VECTORS, learn_word_vectors(objects.select("path", utf8_text("body").alias("text"))))
     return word_vector_encoder(store.read(WORD_VECTORS))
 
 
@@ -103,13 +103,14 @@ def reindex_puts(commit: Commit, puts: DataFrame, encoder: Encoder = hashed_word
     newer = latest_puts(puts).join(indexed, "path", "left").where("indexed_no IS NULL OR put_no > indexed_no")
     objects = _admit(commit, newer)
     old, new = current_chunks(commit).join(objects, "path", "left_semi"), object_chunks(objects)
-    changes = commit.cache(chunk_changes(old, new))
+    commit.replace(INDEX_CHANGES, chunk_changes(old, new))
 
+    # A sentence is encoded once for all its places in a document, and no new vector is shuffled.
     sentence = ["path", "content"]
-    added = with_embedding(changes.where("action = 'added'").select(*sentence), encoder)
-    vectors = old.select(*sentence, "embedding").dropDuplicates(sentence).union(added)
-    commit.append(INDEXED_CHUNKS, new.join(vectors, sentence))
-    commit.replace(INDEX_CHANGES, changes)
+    placed = new.groupBy(*sentence).agg(F.expr("max(put_no) AS put_no"), F.expr("collect_list(chunk_no) AS places"))
+    kept = placed.join(old.select(*sentence, "embedding").dropDuplicates(sentence), sentence)
+    added = with_embedding(spread(placed.join(old, sentence, "left_anti"), scan=puts), encoder)
+    commit.append(INDEXED_CHUNKS, kept.unionByName(added).withColumn("chunk_no", F.explode("places")))
 
 
 def _admit(commit: Commit, objects: DataFrame) -> DataFrame:

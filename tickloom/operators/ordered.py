@@ -3,8 +3,8 @@
 A plain window sends all rows of a key to one task. The operators here cut each series into
 *blocks*, run the window inside the blocks in parallel, and pass only a summary of each block along
 the series. The caller names the block: any expression that never falls as the order advances, such
-as the day of a timestamp, or the result of `even_blocks` where nothing bounds that.
-Keys and blocks must not be null.
+as the day of a timestamp, or the result of `even_blocks` where nothing bounds that. Keys and blocks
+must not be null.
 """
 
 from __future__ import annotations

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.jobs.documents import index_objects, search_indexed, train_encoder
 from tickloom.jobs.vectors import search_cell_index, write_cell_index
+from tickloom.operators.spreading import spread
 from tickloom.plans.shared_sql import IS_USABLE, SLOT_COUNTS, chunks_of, slots_of, texts_of_puts, words_of
 from tickloom.retrieval import search
 from tickloom.retrieval.cell_index import related_chunks
@@ -63,7 +64,7 @@ def semantic_search_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
     without that setting the query first trains a word-vector model on the objects themselves.
     """
     questions, puts = _questions_and(spark, data_dir, "text_objects")
-    store, objects = scratch_store(spark, "chunks"), latest_puts(puts)
+    store, objects = scratch_store(spark, "chunks"), spread(latest_puts(puts), scan=puts)
     folder = spark.conf.get(MODEL_FOLDER_SETTING, None)
     encoder = onnx_encoder(folder) if folder else train_encoder(store, objects)
     index_objects(store, objects, encoder)

@@ -28,12 +28,13 @@ def learn_word_vectors(documents: DataFrame) -> DataFrame:
     """From each document's `path` and `text`: the commonest `word`s with their `rarity` and vector `cells`."""
     used = documents.select("path", F.array_distinct(words("text")).alias("words"))
     signed = used.selectExpr("*", f"explode(sequence(1, {_SIGNATURE_SLOTS})) AS draw").selectExpr(
-        "explode(words) AS word",
+        "words",
         f"int(pmod(xxhash64(path, draw), {DIMENSIONS})) AS slot",
         "IF(xxhash64(draw, path) < 0, -1, 1) / sqrt(size(words)) AS value",
     )
     return (
-        signed.groupBy("word", "slot")
+        signed.withColumn("word", F.explode("words"))
+        .groupBy("word", "slot")
         .agg(F.expr("sum(value) AS value"), F.expr(f"count(*) / {_SIGNATURE_SLOTS} AS documents"))
         .groupBy("word")
         .agg(F.expr("collect_list(struct(slot, value)) AS cells"), F.expr("sum(documents) AS documents"))
