@@ -6,6 +6,7 @@ import pytest
 
 from tickloom.session import build_session
 from tickloom.sources.store import Store
+from tickloom.sources.tables import table_path
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -38,6 +39,19 @@ def tiny_data_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
+@pytest.fixture
+def run_on(spark, tmp_path_factory):
+    """Run a ready-made query over hand-built input tables, given by name."""
+
+    def run(query, **tables):
+        folder = tmp_path_factory.mktemp("tables")
+        for name, rows in tables.items():
+            rows.write.parquet(table_path(str(folder), name))
+        return query(spark, str(folder))
+
+    return run
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -13,13 +13,13 @@ from tickloom.market.bars import BAR_MEASURES, make_bars
 from tickloom.market.dashboard import close_points, newest_bars, panels
 from tickloom.market.emissions import (
     bar_records,
-    log_lines,
     merge_guarded,
     merge_latest,
     refused_emissions,
     with_insert_refusal,
 )
 from tickloom.market.ticks import valid_ticks
+from tickloom.plans.bar_streams import bar_log
 
 STORED = (100, 103, 99, 102, 4, 1, 4)
 
@@ -147,13 +147,15 @@ def test_a_refused_insert_blocks_no_later_one():
     )
 
 
-def test_log_lines_give_the_whole_bar_on_one_line():
+def test_log_lines_give_the_whole_bar_on_one_line(run_on):
     cases = [
         ("A\n%s", (64, 66, 64, 66, 2, None, 2**60)),
         ("B", (100, 100, 1, 1, 2, 1, 2)),
         ("C", (0, 9, 0, 9, 2, 1, 2)),
     ]
-    lines = rows_of(log_lines(frame("bar_emissions", [emission(number, *case) for number, case in enumerate(cases)])))
+    skipped = [(None, STORED), ("D", (NAN, *STORED[1:]))]
+    emissions = frame("bar_emissions", [emission(number, *case) for number, case in enumerate(cases + skipped)])
+    lines = rows_of(run_on(bar_log, bar_emissions=emissions))
     assert [alert for _, _, alert in lines] == ["ANOMALY: A\n%s moved 3.12%", "ANOMALY: B moved -99.00%", None]
     for (symbol, measures), (_, line, _) in zip(cases, lines):
         assert "\n" not in line

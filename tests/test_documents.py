@@ -103,10 +103,10 @@ def test_a_trained_model_finds_the_subject_without_a_shared_word(store):
     )
 
     held_out = [(str(subject), " ".join(["the", *words[:3]]).encode()) for subject, words in enumerate(subjects)]
-    documents.index_objects(store, puts(*held_out), encoder)
+    documents.index_objects(store, puts(*held_out, ("8", b"the unknown")), encoder)
     asked = [*((subject, " ".join(words[-2:])) for subject, words in enumerate(subjects)), (8, "unknown"), (9, None)]
     found = documents.search_indexed(store, frame("search_questions", asked), encoder, k=1)
-    assert rows_of(found, "question_id", "path") == [(subject, str(subject)) for subject in range(8)]
+    assert rows_of(found, "question_id", "path") == [(subject, str(subject)) for subject in range(9)]
 
 
 def test_a_search_uses_the_model_that_the_session_names(spark, tmp_path, request):

@@ -5,12 +5,11 @@ import pandas as pd
 import pytest
 
 from tests.build import NAN, bars, frame, minute, rows_of
-from tickloom.jobs.models import forecast_anomalies
 from tickloom.market.bars import bar_moves
-from tickloom.market.baselines import overlooked_outliers
-from tickloom.market.feed import coverage, delay_quantiles
 from tickloom.market.forecast import FEATURES, labelled_features
-from tickloom.market.series import move_quantiles
+from tickloom.plans.feed import approx_delay_quantiles, approx_feed_stats
+from tickloom.plans.indicators import approx_move_quantiles
+from tickloom.plans.learned import anomaly_forecast, learned_bar_outliers
 
 DAY = 24 * 60
 ODD_BARS = [("odd", minute(0), 0, 5), ("odd", minute(1), 5, None), ("odd", minute(2), -1, 5)]
@@ -41,34 +40,33 @@ def turbulent_bars():
     return rows
 
 
-def test_delay_percentiles_are_near_in_rank():
+def test_delay_percentiles_are_near_in_rank(run_on):
     delays = (np.random.default_rng(11).lognormal(14, 2, 30_000) - 1e6).astype(np.int64)
     ticks = [(None, None, NAN, minute(59) - pd.Timedelta(microseconds=delay), None, minute(59)) for delay in delays]
     ticks += [(1, "A", 1.0, None, 1, minute(0)), (1, "A", 1.0, minute(61), 1, minute(60))]
-    busy, quiet = rows_of(delay_quantiles(frame("ticks", ticks)))
+    busy, quiet = rows_of(run_on(approx_delay_quantiles, ticks=frame("ticks", ticks)))
     assert busy[:4] == (minute(0), len(delays), (delays > 10_000_000).sum(), delays.max())
     assert_near_in_rank(busy[4:], delays, (0.5, 0.95, 0.99), 0.002)
     assert quiet == (minute(60), 1, 0, *[-60_000_000] * 4)
 
 
-def test_move_percentiles_are_near_in_rank():
+def test_move_percentiles_are_near_in_rank(run_on):
     closes = np.round(np.random.default_rng(12).normal(1000, 15, 20_000), 2)
     sizes = np.abs((closes - 1000) / 1000 * 100)
-    [row] = rows_of(
-        move_quantiles(bars([*(("A", minute(no), 1000, close) for no, close in enumerate(closes)), *ODD_BARS]))
-    )
+    stored = bars([*(("A", minute(no), 1000, close) for no, close in enumerate(closes)), *ODD_BARS])
+    [row] = rows_of(run_on(approx_move_quantiles, stored_bars=stored))
     assert row[:3] == ("A", len(sizes), (sizes >= 2).sum())
     assert_near_in_rank(row[3:], sizes, (0.5, 0.9, 0.99), 0.005)
 
 
-def test_a_day_counts_what_several_hours_saw_once():
+def test_a_day_counts_what_several_hours_saw_once(run_on):
     symbols = ["", "a", "A", "A ", None]
     ticks = [
         (hour * 10_000 + no, symbols[no % 5], None, None, None, minute(60 * hour))
         for hour in (0, 1)
         for no in range(30_000)
     ]
-    assert rows_of(coverage(frame("ticks", [*ticks, (*[None] * 5, minute(120))]))) == [
+    assert rows_of(run_on(approx_feed_stats, ticks=frame("ticks", [*ticks, (*[None] * 5, minute(120))]))) == [
         ("day", minute(-13 * 60), 60_001, pytest.approx(40_000, rel=0.03), 4),
         ("hour", minute(0), 30_000, pytest.approx(30_000, rel=0.03), 4),
         ("hour", minute(60), 30_000, pytest.approx(30_000, rel=0.03), 4),
@@ -76,8 +74,8 @@ def test_a_day_counts_what_several_hours_saw_once():
     ]
 
 
-def test_the_forecast_beats_the_base_rate_and_the_last_move_on_a_held_out_day(turbulent_bars, tmp_path):
-    scored = forecast_anomalies(bars(turbulent_bars + ODD_BARS), str(tmp_path / "model")).collect()
+def test_the_forecast_beats_the_base_rate_and_the_last_move_on_a_held_out_day(turbulent_bars, run_on):
+    scored = run_on(anomaly_forecast, stored_bars=bars(turbulent_bars + ODD_BARS)).collect()
     sizes = {(row.symbol, row.window_start): row.size for row in bar_moves(bars(turbulent_bars)).collect()}
     assert {row[:2] for row in scored} == {key for key in sizes if key[1] >= minute(3 * DAY)}
     for symbol, start, label, _ in scored:
@@ -102,12 +100,12 @@ def test_features_never_look_ahead(turbulent_bars):
     np.testing.assert_allclose([row[2:] for row in known], [row[2:] for row in later[: len(known)]], atol=1e-12)
 
 
-def test_a_forecast_without_history_is_undecided(tmp_path):
-    scored = forecast_anomalies(bars([("A", minute(0), 1, 2), *ODD_BARS]), str(tmp_path / "model"))
+def test_a_forecast_without_history_is_undecided(run_on):
+    scored = run_on(anomaly_forecast, stored_bars=bars([("A", minute(0), 1, 2), *ODD_BARS]))
     assert rows_of(scored) == [("A", minute(0), None, 0.5)]
 
 
-def test_outliers_are_unusual_for_their_symbol_and_time_of_day():
+def test_outliers_are_unusual_for_their_symbol_and_time_of_day(run_on):
     draw = np.random.default_rng(13)
     rows = {
         (symbol, minute(step)): (
@@ -123,8 +121,9 @@ def test_outliers_are_unusual_for_their_symbol_and_time_of_day():
     rows["BUSY", minute(50)] = (100, 100.3, 100.6, 99.7, 5)
     rows["THIN", minute(60)] = (100, 100.3, 130, 80, 5)
     rows["PLAIN", minute(70)] = (100, 150, 150, 100, 40)
-    found = overlooked_outliers(bar_moves(bars([*((*key, *bar) for key, bar in rows.items()), *ODD_BARS])), per_day=2)
-    assert rows_of(found, "symbol", "window_start", "main_trait") == [
+    found = run_on(learned_bar_outliers, stored_bars=bars([*((*key, *bar) for key, bar in rows.items()), *ODD_BARS]))
+    assert rows_of(found, "count(*)", "max(abs(change_pct)) < 2") == [(25, True)]
+    assert rows_of(found.where("rank <= 2"), "symbol", "window_start", "main_trait") == [
         ("BUSY", minute(50), "ticks"),
         ("THIN", minute(60), "range"),
     ]

@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 
 from tests.build import clustered_vectors, directions, rows_of, vector, with_odd_vectors
+from tickloom.functions.vectors import DIMENSIONS
 from tickloom.jobs import vectors
-from tickloom.retrieval.cell_index import related_chunks
-from tickloom.retrieval.search import diverse_chunks, nearest_chunks, usable
-
-SHAPES = pytest.mark.parametrize("shape", [{}, {"leaf_size": 12, "fan_out": 10}], ids=["one level", "two levels"])
+from tickloom.plans.search import approx_related_chunks, approx_vector_search, diverse_search
+from tickloom.plans.vectors import vector_clusters, vector_pca, vector_quantize
+from tickloom.retrieval.search import nearest_chunks, usable
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +47,7 @@ def test_similarity_ignores_length_and_ties_go_to_the_lower_id():
     ]
 
 
-def test_diverse_picks_equal_a_greedy_loop(embeddings, chunks):
+def test_diverse_picks_equal_a_greedy_loop(run_on, embeddings, chunks):
     asked = np.vstack([clustered_vectors(15, subjects=20, seed=1), embeddings[0] + 0.1])
     units, expected = directions(embeddings), []
     for question, scores in enumerate(directions(asked) @ units.T):
@@ -60,47 +60,68 @@ def test_diverse_picks_equal_a_greedy_loop(embeddings, chunks):
             }
             picks.append(max(gains, key=gains.get))
         expected += [(question, number, no, pytest.approx(scores[no])) for number, no in enumerate(picks, start=1)]
-    assert rows_of(diverse_chunks(with_odd_vectors("search_questions", asked), chunks)) == expected
+    questions = with_odd_vectors("search_questions", asked)
+    assert rows_of(run_on(diverse_search, search_questions=questions, stored_chunks=chunks)) == expected
+
+
+def test_an_index_finds_most_neighbours_of_new_questions(run_on, embeddings, chunks):
+    asked = clustered_vectors(60, subjects=20, seed=2)
+    questions = with_odd_vectors("search_questions", asked)
+    found = rows_of(run_on(approx_vector_search, search_questions=questions, stored_chunks=chunks))
+    assert recall(found, directions(asked) @ directions(embeddings).T, k=10) >= 0.9
 
 
-@SHAPES
-def test_a_stored_index_finds_most_neighbours_of_new_questions(store, embeddings, chunks, shape):
+def test_a_deeper_index_finds_them_too(store, embeddings, chunks):
     asked = clustered_vectors(60, subjects=20, seed=2)
-    vectors.write_cell_index(store, chunks, **shape)
+    vectors.write_cell_index(store, chunks, leaf_size=12, fan_out=10)
     found = rows_of(vectors.search_cell_index(store, with_odd_vectors("search_questions", asked)))
     assert recall(found, directions(asked) @ directions(embeddings).T, k=10) >= 0.9
-    assert rows_of(store.read(vectors.INDEX_CENTRES), "max(level)") == [(2 if shape else 1,)]
+    assert rows_of(store.read(vectors.INDEX_CENTRES), "max(level)") == [(2,)]
 
 
-def test_every_chunk_and_copy_gets_mostly_true_relatives(embeddings, chunks):
+def test_the_beam_widens_for_a_corpus_without_clusters(store):
+    asked, stored = np.split(np.random.default_rng(3).normal(size=(940, DIMENSIONS)).astype(np.float32), [40])
+    vectors.write_cell_index(store, with_odd_vectors("stored_chunks", stored))
+    found = rows_of(vectors.search_cell_index(store, with_odd_vectors("search_questions", asked)))
+    assert recall(found, directions(asked) @ directions(stored).T, k=10) >= 0.9
+
+
+def test_every_chunk_and_copy_gets_mostly_true_relatives(run_on, embeddings, chunks):
     scores = directions(embeddings) @ directions(embeddings).T
     np.fill_diagonal(scores, -np.inf)
-    assert recall(rows_of(related_chunks(usable(chunks, "id"))), scores, k=5) >= 0.9
+    assert recall(rows_of(run_on(approx_related_chunks, stored_chunks=chunks)), scores, k=5) >= 0.9
 
 
-def test_a_tiny_corpus_relates_everything(embeddings):
-    found = related_chunks(usable(with_odd_vectors("stored_chunks", embeddings[:3]), "id"))
+def test_a_tiny_corpus_relates_everything(run_on, embeddings):
+    found = run_on(approx_related_chunks, stored_chunks=with_odd_vectors("stored_chunks", embeddings[:3]))
     assert rows_of(found, "id", "related_id") == [(0, 1), (0, 2), (1, 0), (1, 2), (2, 0), (2, 1)]
 
 
-def test_quantized_vectors_restore_within_half_a_percent(store, embeddings):
+def test_quantized_vectors_restore_within_half_a_percent(run_on, embeddings):
     extreme = np.vstack([embeddings[:50], np.array([vector(3e38, -1.0), vector(-1e-44)], np.float32)])
-    vectors.write_compact_vectors(store, with_odd_vectors("stored_chunks", extreme))
-    _, norms, steps, codes = map(np.array, zip(*rows_of(store.read(vectors.COMPACT_VECTORS))))
+    compact = run_on(vector_quantize, stored_chunks=with_odd_vectors("stored_chunks", extreme))
+    _, norms, steps, codes = map(np.array, zip(*rows_of(compact)))
     exact = extreme.astype(np.float64)
     np.testing.assert_allclose(norms, np.linalg.norm(exact, axis=1))
     assert (steps > 0).all() and np.abs(codes).max() == 127
     assert (np.abs(codes * steps[:, None] - exact).max(axis=1) <= 0.005 * np.abs(exact).max(axis=1)).all()
 
 
-def test_clusters_are_settled_and_measured_from_their_own_means(store, embeddings, chunks):
-    clustering = vectors.learn_clusters(store, chunks, count=4)
-    _, labels, distances = map(np.array, zip(*rows_of(clustering.assign(usable(chunks, "id")).drop("embedding"))))
-    units = directions(embeddings)
-    means = np.array([units[labels == label].mean(axis=0) for label in range(4)])
+def test_clusters_are_settled_and_measured_from_their_own_means(run_on, embeddings):
+    more_than_a_sample = np.vstack([embeddings, clustered_vectors(3000, subjects=40, seed=4)])
+    placed = run_on(vector_clusters, stored_chunks=with_odd_vectors("stored_chunks", more_than_a_sample))
+    _, labels, distances = map(np.array, zip(*rows_of(placed)))
+    units = directions(more_than_a_sample)
+    means = np.array([units[labels == label].mean(axis=0) for label in range(16)])
     to_means = np.linalg.norm(units[:, None] - means, axis=2)
     np.testing.assert_allclose(distances, to_means[np.arange(len(units)), labels], atol=1e-9)
-    assert (to_means.argmin(axis=1) == labels).mean() >= 0.99 and len(set(labels[::3])) == 1
+    assert (to_means.argmin(axis=1) == labels).mean() >= 0.99 and len(set(labels[: len(embeddings) : 3])) == 1
+
+
+def test_the_saved_centres_are_the_means_of_the_clusters(store, embeddings, chunks):
+    placed = vectors.learn_clusters(store, chunks, count=4).assign(usable(chunks, "id"))
+    labels = np.array([label for _, label in rows_of(placed, "id", "cluster_no")])
+    means = [directions(embeddings)[labels == label].mean(axis=0) for label in range(4)]
     np.testing.assert_allclose(vectors.saved_clustering(store).centres, means, atol=1e-12)
 
 
@@ -126,6 +147,7 @@ def test_principal_axes_equal_the_eigenvectors_of_the_covariance(store, embeddin
     np.testing.assert_allclose(shortened @ axes + mean, units, atol=1e-6)
 
 
-def test_one_vector_has_no_principal_axes(store, embeddings):
-    vectors.learn_principal_axes(store, with_odd_vectors("stored_chunks", embeddings[:1]))
-    assert rows_of(store.read(vectors.PRINCIPAL_AXES)) == []
+def test_two_vectors_have_one_principal_axis_and_one_has_none(run_on):
+    opposite = np.array([vector(1), vector(-5)], np.float32)
+    one, two = (run_on(vector_pca, stored_chunks=with_odd_vectors("stored_chunks", opposite[:n])) for n in (1, 2))
+    assert (rows_of(one), rows_of(two)) == ([], [pytest.approx((1, 2, 1, 1))])

@@ -45,3 +45,8 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an Arrow list column of the same element type."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()))
+
+
+def owner_rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """For each element of a flattened list column, the number of the row that it came from."""
+    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())

@@ -38,7 +38,7 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
 def seen_in(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of `history` that also occur in `batch`, to be used as the right side of an anti join.
 
-    Joined directly, a long history would be shuffled for every batch. This way round Spark can
+    Joined directly, a long history would be shuffled for every batch. Here Spark can
     broadcast a batch that is under its threshold, and the history is only scanned.
     """
     return history.select(*keys).join(batch.select(*keys), list(keys), "left_semi")

@@ -7,12 +7,11 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import words
-from tickloom.functions.vectors import DIMENSIONS, from_matrix
+from tickloom.functions.vectors import DIMENSIONS, from_matrix, owner_rows
 
 Encoder = Callable[[Column], Column]
 
@@ -43,16 +42,18 @@ def hashed_words(text: Column) -> Column:
     return vector_udf(_count_in_slots)(words(text))
 
 
+def word_slots(tokens: pa.Array) -> np.ndarray:
+    """The slot of each word. Only the distinct words are hashed."""
+    coded = tokens.cast(pa.binary()).dictionary_encode()
+    digests = (hashlib.md5(word, usedforsecurity=False).digest() for word in coded.dictionary.to_pylist())
+    slots = np.array([int.from_bytes(digest[:4], "big") % DIMENSIONS for digest in digests], dtype=np.int64)
+    return slots[coded.indices.to_numpy()]
+
+
 def _count_in_slots(word_lists: pa.Array) -> pa.Array:
     present = word_lists.drop_null()
-    coded = present.flatten().dictionary_encode()
-    digests = (
-        hashlib.md5(word, usedforsecurity=False).digest() for word in coded.dictionary.cast(pa.binary()).to_pylist()
-    )
-    slots = np.array([int.from_bytes(digest[:4], "big") % DIMENSIONS for digest in digests], dtype=np.int64)
-    rows = np.repeat(np.arange(len(present)), pc.list_value_length(present).to_numpy())
     counts = np.zeros((len(present), DIMENSIONS), np.float32)
-    np.add.at(counts, (rows, slots[coded.indices.to_numpy()]), 1)
+    np.add.at(counts, (owner_rows(present), word_slots(present.flatten())), 1)
     return in_place_of(word_lists, counts)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import words
+from tickloom.functions.vectors import owner_rows
 from tickloom.operators.matching import Matcher
 from tickloom.operators.ranking import best_first, top_per_group
 from tickloom.retrieval.search import nearest_chunks
@@ -46,15 +47,15 @@ def keyword_matches(questions: DataFrame, chunks: DataFrame, k: int) -> DataFram
 
 
 def _bm25(queries: pa.Table, mean_length: float) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """The scorer for queries with weighted `terms`. Each batch of chunks is turned into postings of those terms."""
     terms = pc.list_flatten(queries["terms"]).combine_chunks()
     coded = terms.field("word").dictionary_encode()
-    askers = np.repeat(np.arange(len(queries)), pc.list_value_length(queries["terms"]).to_numpy())
-    wanted = list(zip(askers, coded.indices.to_pylist(), terms.field("rarity").to_pylist()))
+    wanted = list(zip(owner_rows(queries["terms"]), coded.indices.to_pylist(), terms.field("rarity").to_pylist()))
 
     def score(chunks: pa.RecordBatch) -> np.ndarray:
         lengths = pc.list_value_length(chunks["words"]).fill_null(0).to_numpy()
         codes = pc.index_in(chunks["words"].flatten(), coded.dictionary).fill_null(-1).to_numpy().astype(np.int64)
-        occurrences = (codes * len(chunks) + np.repeat(np.arange(len(chunks)), lengths))[codes >= 0]
+        occurrences = (codes * len(chunks) + owner_rows(chunks["words"]))[codes >= 0]
         postings, counts = np.unique(occurrences, return_counts=True)
         posted_codes, holders = np.divmod(postings, len(chunks))
         damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths[holders] / mean_length)

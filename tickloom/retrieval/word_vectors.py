@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import words
-from tickloom.functions.vectors import DIMENSIONS
-from tickloom.retrieval.encoders import Encoder, in_place_of, vector_udf
+from tickloom.functions.vectors import DIMENSIONS, owner_rows
+from tickloom.retrieval.encoders import Encoder, in_place_of, vector_udf, word_slots
 
-# The size of the model, which bounds its broadcast to about 50 MB. Rarer words are unknown to it.
+# The size of the model, which bounds its broadcast to about 50 MB.
 VOCABULARY = 32_768
 
 _SIGNATURE_SLOTS = 4
-_WORDS_PER_SUM = 16_384
 
 
 def learn_word_vectors(documents: DataFrame) -> DataFrame:
@@ -45,24 +44,31 @@ def learn_word_vectors(documents: DataFrame) -> DataFrame:
 
 
 def word_vector_encoder(model: DataFrame) -> Encoder:
-    """Encode a text as the sum of its known words' directions, each weighted by its rarity."""
-    known = model.limit(VOCABULARY).toArrow().combine_chunks()
+    """Encode a text as the sum of its words' directions, each weighted by its rarity.
+
+    A word that the model does not know counts in its hashed slot, so it still matches itself.
+    """
+    known = model.limit(VOCABULARY).toArrow()
+    rarities = known["rarity"].to_numpy()
     cells = pc.list_flatten(known["cells"]).combine_chunks()
     vectors = np.zeros((len(known), DIMENSIONS), np.float32)
-    vectors[pc.list_parent_indices(known["cells"]).to_numpy(), cells.field("slot").to_numpy()] = cells.field("value")
-    vectors *= (known["rarity"].to_numpy() / np.maximum(np.linalg.norm(vectors, axis=1), 1e-12))[:, None]
+    vectors[owner_rows(known["cells"]), cells.field("slot").to_numpy()] = cells.field("value")
+    vectors *= (rarities / np.maximum(np.linalg.norm(vectors, axis=1), 1e-12))[:, None]
+    unknown_rarity = rarities.max(initial=1.0)
     shared = model.sparkSession.sparkContext.broadcast((known["word"].combine_chunks(), vectors))
 
     def encode(word_lists: pa.Array) -> pa.Array:
         vocabulary, table = shared.value
         present = word_lists.drop_null()
-        codes = pc.index_in(present.flatten(), vocabulary).fill_null(-1).to_numpy()
-        rows = np.repeat(np.arange(len(present)), pc.list_value_length(present).to_numpy())
-        rows, codes = rows[codes >= 0], codes[codes >= 0]
-        sums = np.zeros((len(present), DIMENSIONS))
-        for start in range(0, len(rows), _WORDS_PER_SUM):
-            owners, firsts = np.unique(rows[start : start + _WORDS_PER_SUM], return_index=True)
-            sums[owners] += np.add.reduceat(table[codes[start : start + _WORDS_PER_SUM]], firsts, dtype=np.float64)
+        tokens, rows = present.flatten(), owner_rows(present)
+        codes = pc.index_in(tokens, vocabulary).fill_null(-1).to_numpy()
+        is_known = codes >= 0
+        sums = np.zeros((len(present), DIMENSIONS), np.float32)
+        np.add.at(sums, (rows[~is_known], word_slots(tokens.filter(~is_known))), unknown_rarity)
+        text_starts = np.searchsorted(rows[is_known], np.arange(1, len(sums)))
+        for total, text_codes in zip(sums, np.split(codes[is_known], text_starts)):
+            distinct, counts = np.unique(text_codes, return_counts=True)
+            total += counts @ table[distinct]
         return in_place_of(word_lists, sums)
 
     return lambda text: vector_udf(encode)(words(text))
