@@ -17,8 +17,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
-        # Thousands of tiny jobs finish sooner without the optimizing compiler competing for the cores.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "4g",
         # No result may depend on the session's zone or on where Arrow batches are cut.
         "spark.sql.session.timeZone": "America/St_Johns",

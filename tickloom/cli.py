@@ -59,7 +59,7 @@ _OPTIONS = {
     "gap": dict(type=seconds, default=WatchSilences.gap, help="seconds without a tick that count as silence"),
     "bar-limit": dict(type=int, default=BAR_LIMIT, help="number of bars to show"),
     "anomaly-limit": dict(type=int, default=ANOMALY_LIMIT, help="number of anomalies to show"),
-    "start": dict(type=datetime.fromisoformat, required=True, help="first window start, UTC"),
+    "start": dict(type=datetime.fromisoformat, required=True, help="start of the range; UTC unless it has an offset"),
     "end": dict(type=datetime.fromisoformat, required=True, help="end of the range, exclusive"),
     "symbol": dict(help="only this symbol"),
     "url": dict(required=True, help="JDBC URL of the database"),
@@ -251,6 +251,12 @@ def scan(spark: SparkSession, args: Namespace) -> DataFrame:
     return serving.scan_range(Store(spark, args.store), args.start, args.end, args.symbol)
 
 
+@_command("store", "start", "end", "symbol", "output")
+def alerts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the anomalies that were detected in one time range."""
+    return serving.find_anomalies(Store(spark, args.store), args.start, args.end, args.symbol)
+
+
 @_command("store", "url")
 def sync(spark: SparkSession, args: Namespace) -> None:
     """Copy the store's anomaly log into a relational database."""

@@ -25,10 +25,14 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def as_utc(value: datetime) -> datetime:
+    """The same instant in UTC, without a zone. A value that has none is UTC already."""
+    return value.replace(tzinfo=None) - (value.utcoffset() or timedelta(0))
+
+
 def moment(value: datetime) -> Column:
-    """A zone-less timestamp literal; a value with a zone is converted to UTC."""
-    utc = value.replace(tzinfo=None) - (value.utcoffset() or timedelta(0))
-    return F.expr(f"TIMESTAMP_NTZ '{utc.isoformat(' ')}'")
+    """A zone-less timestamp literal in UTC."""
+    return F.expr(f"TIMESTAMP_NTZ '{as_utc(value).isoformat(' ')}'")
 
 
 def interval(length: timedelta) -> Column:

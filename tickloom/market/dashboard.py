@@ -82,13 +82,17 @@ def panels(
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), [closes, alerts, guides, note])
 
 
+def in_range(time: str, start: datetime, end: datetime, symbol: str | None = None) -> Column:
+    """True for the rows, of one symbol or all, whose `time` lies in [start, end)."""
+    within = (F.col(time) >= moment(start)) & (F.col(time) < moment(end))
+    return within if symbol is None else within & (F.col("symbol") == symbol)
+
+
 def bars_in_range(
     bars: DataFrame, anomalies: DataFrame, start: datetime, end: datetime, symbol: str | None = None
 ) -> DataFrame:
     """The bars that start in [start, end), of one symbol or all, each with its number of `alerts`."""
-    wanted: Column = (F.col("window_start") >= moment(start)) & (F.col("window_start") < moment(end))
-    if symbol is not None:
-        wanted &= F.col("symbol") == symbol
+    wanted = in_range("window_start", start, end, symbol)
     alerts = anomalies.where(wanted).groupBy(*BAR_KEY).count()
     return (
         bars.where(wanted)

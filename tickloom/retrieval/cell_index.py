@@ -30,6 +30,7 @@ _ROOT = 1
 
 _SAMPLES_PER_CENTRE = 32
 _TRIAL_QUERIES = 400
+_FIRST_TRIAL_BEAM = 64
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,7 @@ class CellIndex:
         exact = Matcher(cosine, ["query_id"], ["id"], ["cell"]).best(trials, self.members, k + 1)
         # A member and its copies share a leaf, and say nothing about what a new query would need.
         neighbours = cut_lineage(exact.where("similarity < 1 - 1e-9"))
-        beam = _MAX_CHILDREN // 4
+        beam = _FIRST_TRIAL_BEAM
         while True:
             reached = neighbours.join(self._probes(trials, beam), ["query_id", "cell"], "left")
             places = [row[0] for row in reached.select(F.coalesce("place", F.lit(beam))).collect()]
@@ -126,16 +127,15 @@ def by_falling_similarity(matches: DataFrame, k: int) -> DataFrame:
     return top_per_group(matches, ["query_id"], [F.desc("similarity"), "id"], k)
 
 
-def related_chunks(vectors: DataFrame, k: int = 5, recall: float = 0.95, **shape: int) -> DataFrame:
-    """About the `k` most similar other vectors for every usable vector. `shape` is passed to `build_index`.
+def related_chunks(vectors: DataFrame, k: int = 5, recall: float = 0.95) -> DataFrame:
+    """About the `k` most similar other vectors for every usable vector.
 
     Every copy of a vector gets its answer, but only k + 1 copies are offered as answers: no list
     needs more, and a huge group of copies would otherwise be scored against itself.
     """
     offered = top_per_group(vectors, [F.xxhash64("embedding")], ["id"], k + 1).drop("rank")
-    index = build_index(cut_lineage(offered), **shape)
-    found = index.search(
-        vectors.selectExpr("id AS query_id", "embedding"), k + 1, index.beam_for(k, recall), in_bulk=True
-    )
+    index = build_index(cut_lineage(offered))
+    queries = vectors.selectExpr("id AS query_id", "embedding")
+    found = index.search(queries, k + 1, index.beam_for(k, recall), in_bulk=True)
     others = by_falling_similarity(found.where("id != query_id"), k)
     return others.selectExpr("query_id AS id", "rank", "id AS related_id", "similarity")
