@@ -112,7 +112,7 @@ def upsert_bars(store: Store, emissions: DataFrame, policy: MergePolicy = merge_
 def screen_inserts(store: Store, emissions: DataFrame, stored: DataFrame) -> None:
     """Sort emissions into two tables: those that a plain insert into `stored` would accept, and the rest."""
     with store.commit() as commit:
-        judged = commit.cache(with_insert_refusal(emissions, stored))
+        judged = cut_lineage(with_insert_refusal(emissions, stored))
         commit.replace(ACCEPTED_INSERTS, judged.where("reason IS NULL"))
         commit.replace(REFUSED_INSERTS, judged.where("reason IS NOT NULL"))
 

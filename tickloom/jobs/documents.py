@@ -16,6 +16,7 @@ from tickloom.retrieval.chunks import chunk_changes, latest_puts, object_chunks,
 from tickloom.retrieval.encoders import Encoder, hashed_words, with_embedding
 from tickloom.retrieval.search import MATCHES, nearest_chunks
 from tickloom.retrieval.word_vectors import learn_word_vectors, word_vector_encoder
+from tickloom.session import cut_lineage
 from tickloom.sources.catalog import CHUNKS
 from tickloom.sources.store import Commit, Snapshot, Store, Table
 
@@ -39,7 +40,7 @@ def put_objects(store: Store, puts: DataFrame) -> None:
     """Apply a log of puts in `put_no` order, each replacing its path's object, from where the store left off."""
     with store.commit() as commit:
         stored, applied = commit.read(OBJECTS), commit.greatest_serial(OBJECT_BODIES)
-        changed = commit.cache(
+        changed = cut_lineage(
             successful_puts(puts if applied is None else puts.where(F.col("put_no") > applied))
             .groupBy("path")
             .agg(F.expr("max_by(struct(put_no, put_at, body), put_no) AS last"), F.expr("count(*) AS puts"))
@@ -115,7 +116,7 @@ def reindex_puts(commit: Commit, puts: DataFrame, encoder: Encoder = hashed_word
 
 def _admit(commit: Commit, objects: DataFrame) -> DataFrame:
     """Make these puts their paths' current ones. An unreadable one is set aside, yet still replaces its path."""
-    admitted = commit.cache(objects.select(*_PUT, "body"))
+    admitted = cut_lineage(objects.select(*_PUT, "body"))
     commit.append(INDEXED_PUTS, admitted)
     commit.append(UNREADABLE_OBJECTS, unreadable_objects(admitted))
     return admitted

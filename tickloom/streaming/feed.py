@@ -13,6 +13,7 @@ from tickloom.market.ticks import valid_ticks
 from tickloom.operators.groups import seen_in
 from tickloom.operators.ordered import with_nearby
 from tickloom.operators.ranking import first_per_group
+from tickloom.session import cut_lineage
 from tickloom.sources.store import Commit, Snapshot, Table
 from tickloom.sources.tables import SCHEMAS
 from tickloom.streaming.bars import wind_clock
@@ -59,10 +60,9 @@ class WatchSilences:
 
     def __call__(self, commit: Commit, ticks: DataFrame) -> None:
         valid, known, gap = valid_ticks(ticks), commit.read(LAST_SEEN), interval(self.gap)
-        clock = wind_clock(commit, LAST_SEEN.name, valid).after
 
         # No silence fits inside a period as short as the gap, so each one shrinks to its first and last time.
-        periods = commit.cache(
+        periods = cut_lineage(
             valid.select("symbol", "tick_time")
             .union(known.select("symbol", "last_seen"))
             .groupBy("symbol", period_no("tick_time", self.gap).alias("period"))
@@ -82,6 +82,7 @@ class WatchSilences:
             .where("(resumed_at <= reported_until) IS NOT TRUE")
         )
         commit.append(ENDED_SILENCES, ended)
+        clock = wind_clock(commit, LAST_SEEN.name, periods.selectExpr("newest AS tick_time")).after
         latest = periods.groupBy("symbol").agg(F.max("newest").alias("last_seen"))
         commit.replace(LAST_SEEN, latest.withColumn("is_silent", moment(clock) > F.col("last_seen") + gap))
 

@@ -15,6 +15,7 @@ from tickloom.market.dashboard import ANOMALY_LIMIT, BAR_LIMIT
 from tickloom.market.emissions import FULLEST_FIRST, sound_emissions
 from tickloom.market.ticks import valid_ticks
 from tickloom.operators.ranking import first_per_group, top_overall
+from tickloom.session import cut_lineage
 from tickloom.sources.store import Commit, Snapshot, Table
 from tickloom.sources.tables import SCHEMAS
 
@@ -53,7 +54,7 @@ class RefreshDashboard:
 
         moved = sound.where(reaches("change_pct", self.threshold_pct))
         alerted = commit.read(ALERTED_FIRINGS, bar_day=ALERTED_FIRINGS.partitions_of(moved, "bar_day"))
-        fresh = commit.cache(without_replays(moved).join(alerted, list(FIRING_KEY), "left_anti"))
+        fresh = cut_lineage(without_replays(moved).join(alerted, list(FIRING_KEY), "left_anti"))
         commit.append(ALERTED_FIRINGS, fresh)
         anomalies = commit.read(SERVED_ANOMALIES).drop("position").unionByName(fresh)
         newest_first = [F.desc("emitted_at"), F.desc("emission_no")]
