@@ -6,16 +6,19 @@ gather the entire listing in one process. Here tasks list the tree, and every fi
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
-from collections import deque
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
+from itertools import batched, chain
+from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.session import cut_lineage
 from tickloom.sources.folders import Folder, draft_name
@@ -29,6 +32,7 @@ _PIECE_CHARACTERS = 60
 _EMPTY, _PERIOD, _JOINT = "%_", "%.", "%+/"
 
 _FOLDERS_PER_TASK = 64
+_ENTRIES_PER_PAGE = 10_000
 _FILES_PER_TASK = 2000
 _BYTES_PER_TASK = 128 << 20
 _BYTES_PER_BATCH = 16 << 20
@@ -70,7 +74,8 @@ def _pieces(name: str) -> list[str]:
     return [name[start : start + _PIECE_CHARACTERS] for start in range(0, len(name), _PIECE_CHARACTERS)]
 
 
-def _open(location: str) -> tuple[fs.FileSystem, str]:
+def open_location(location: str) -> tuple[fs.FileSystem, str]:
+    """The PyArrow file system and the path for a location as Hadoop spells it."""
     if location.startswith("file:"):
         return fs.LocalFileSystem(), location.removeprefix("file:")
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
@@ -85,7 +90,7 @@ def write_tree(objects: DataFrame, location: str) -> None:
     draft_location = parent / draft
 
     def write_files(batches: Batches) -> Batches:
-        files, root = _open(draft_location)
+        files, root = open_location(draft_location)
         for batch in batches:
             names = [f"{root}/{file_name(path)}" for path in batch["path"].to_pylist()]
             for folder in set(map(posixpath.dirname, names)):
@@ -100,50 +105,88 @@ def write_tree(objects: DataFrame, location: str) -> None:
     parent.publish(draft, name)
 
 
+class _Entry(NamedTuple):
+    """A file or folder by its name below the root, in bytes. What could not be examined is a file without a size."""
+
+    name: bytes
+    size_bytes: int | None = None
+    is_folder: bool = False
+
+
+_ENTRY_SCHEMA = pa.schema({"name": pa.binary(), "size_bytes": pa.int64(), "is_folder": pa.bool_()})
+
+
 def list_tree(spark: SparkSession, location: str) -> DataFrame:
-    """The relative `name` and `size_bytes` of every file below a folder.
+    """The relative `name`, as bytes, and the `size_bytes` of every file below a folder.
 
-    A task descends until it has a few dozen folders in hand and returns those to be shared out.
+    A task descends into a few dozen folders and returns the others to be shared out. It passes
+    entries on in pages as it finds them. An entry or subfolder that cannot be examined has no size.
     """
     location = Folder(spark, location).location
 
     def descend(batches: Batches) -> Batches:
-        files, root = _open(location)
-        for batch in batches:
-            waiting = deque(batch["name"].to_pylist())
-            for _ in range(len(waiting) + _FOLDERS_PER_TASK):
-                if not waiting:
-                    break
-                entries = files.get_file_info(fs.FileSelector(f"{root}/{waiting.popleft()}".rstrip("/")))
-                waiting.extend(entry.path[len(root) + 1 :] for entry in entries if entry.type == fs.FileType.Directory)
-                found = [entry for entry in entries if entry.is_file]
-                yield _listing([entry.path[len(root) + 1 :] for entry in found], [entry.size for entry in found])
-            yield _listing(list(waiting), [None] * len(waiting))
-
-    levels, folders, count = [], spark.sql("SELECT '' AS name"), 1
+        folders = (name for batch in batches for name in batch["name"].to_pylist())
+        for page in batched(_walk(*open_location(location), folders), _ENTRIES_PER_PAGE):
+            yield pa.record_batch(list(zip(*page)), schema=_ENTRY_SCHEMA)
+
+    levels, folders, count = [], spark.sql("SELECT X'' AS name"), 1
     while count:
         tasks = min(count, spark.sparkContext.defaultParallelism)
-        levels.append(cut_lineage(folders.repartition(tasks).mapInArrow(descend, "name string, size_bytes bigint")))
-        folders = levels[-1].where("size_bytes IS NULL").select("name")
+        levels.append(cut_lineage(folders.repartition(tasks).mapInArrow(descend, from_arrow_schema(_ENTRY_SCHEMA))))
+        folders = levels[-1].where("is_folder").select("name")
         count = folders.count()
-    return reduce(DataFrame.union, levels).where("size_bytes IS NOT NULL")
-
-
-def _listing(names: list[str], sizes: list[int | None]) -> pa.RecordBatch:
-    return pa.record_batch({"name": pa.array(names, pa.string()), "size_bytes": pa.array(sizes, pa.int64())})
+    return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+
+
+def _walk(files: fs.FileSystem, root: str, folders: Iterator[bytes]) -> Iterator[_Entry]:
+    entries = _mounted_entries if isinstance(files, fs.LocalFileSystem) else partial(_remote_entries, files)
+    taken_on: list[bytes] = []
+    for folder in chain(folders, taken_on):
+        try:
+            for entry in entries(root, folder):
+                if entry.is_folder and len(taken_on) < _FOLDERS_PER_TASK:
+                    taken_on.append(entry.name)
+                else:
+                    yield entry
+        except (OSError, UnicodeError):
+            if not folder:
+                raise
+            yield _Entry(folder)
+
+
+def _mounted_entries(root: str, folder: bytes) -> Iterator[_Entry]:
+    """Unlike PyArrow, the operating system lists a folder bit by bit, and names in any encoding."""
+    with os.scandir(os.path.join(os.fsencode(root), folder)) as entries:
+        for entry in entries:
+            name = os.path.join(folder, entry.name)
+            try:
+                found = _Entry(name, entry.stat().st_size if entry.is_file() else None, entry.is_dir())
+            except OSError:
+                found = _Entry(name)
+            yield found
+
+
+def _remote_entries(files: fs.FileSystem, root: str, folder: bytes) -> Iterator[_Entry]:
+    for entry in files.get_file_info(fs.FileSelector(f"{root}/{folder.decode()}".rstrip("/"))):
+        yield _Entry(entry.path[len(root) + 1 :].encode(), entry.size, entry.type == fs.FileType.Directory)
 
 
 def read_tree(spark: SparkSession, location: str) -> DataFrame:
-    """The `path`, `size_bytes` and whole `body` of every file below a folder. An unreadable body is null."""
+    """The `path`, `size_bytes` and whole `body` of every file below a folder.
+
+    An unreadable body is null. The bytes of a name that are not UTF-8 appear as backslash escapes.
+    """
     location = Folder(spark, location).location
     layout = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "body": pa.binary()})
 
     def read_files(batches: Batches) -> Batches:
-        files, root = _open(location)
+        files, root = open_location(location)
         rows, held = [], 0
-        for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            rows.append({**entry, "path": object_path(entry["name"]), "body": _body(files, f"{root}/{entry['name']}")})
-            if (held := held + entry["size_bytes"]) >= _BYTES_PER_BATCH:
+        for entry in (_Entry(**entry) for batch in batches for entry in batch.to_pylist()):
+            path = object_path(entry.name.decode(errors="backslashreplace"))
+            body = None if entry.size_bytes is None else _body(files, f"{root}/{os.fsdecode(entry.name)}")
+            rows.append({"path": path, "size_bytes": entry.size_bytes, "body": body})
+            if (held := held + len(path) + len(body or b"")) >= _BYTES_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(rows, layout)
                 rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, layout)
@@ -151,12 +194,12 @@ def read_tree(spark: SparkSession, location: str) -> DataFrame:
     listed = list_tree(spark, location)
     count, size = listed.selectExpr("count(*)", "coalesce(sum(size_bytes), 0)").first()
     tasks = max(spark.sparkContext.defaultParallelism, count // _FILES_PER_TASK, size // _BYTES_PER_TASK)
-    return listed.repartition(tasks, "name").mapInArrow(read_files, "path string, size_bytes bigint, body binary")
+    return listed.repartition(tasks, "name").mapInArrow(read_files, from_arrow_schema(layout))
 
 
 def _body(files: fs.FileSystem, name: str) -> bytes | None:
     try:
-        with files.open_input_file(name) as stream:
+        with open(name, "rb") if isinstance(files, fs.LocalFileSystem) else files.open_input_file(name) as stream:
             return stream.read()
-    except (FileNotFoundError, PermissionError):
+    except OSError:
         return None
