@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MICROSECOND, micros, start_of_period, utc_date
 from tickloom.functions.prices import THRESHOLD_PCT, change_pct
+from tickloom.functions.vectors import owner_rows
 from tickloom.market.ticks import TICK_ORDER
 from tickloom.session import cut_lineage
 
@@ -93,6 +94,16 @@ def _next_events(prices: np.ndarray, ends: np.ndarray, threshold_pct: float) ->
     return np.where(ahead < ends, ahead, own)
 
 
+def _follow(jump: np.ndarray, reached: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mark the chains of events that start at the `reached` ticks, by doubling; return each chain's end and length."""
+    hops = (jump != np.arange(len(jump))).astype(np.int64)
+    while True:
+        reached[jump[reached]] = True
+        if not hops[jump].any():
+            return jump, hops
+        hops, jump = hops + hops[jump], jump[jump]
+
+
 def _summarize(batch: pa.RecordBatch, threshold_pct: float) -> pa.RecordBatch:
     """One segment per series in a sorted batch, with its entries and the ticks that could be events."""
     ticks = batch["tick"]
@@ -105,15 +116,8 @@ def _summarize(batch: pa.RecordBatch, threshold_pct: float) -> pa.RecordBatch:
     by_segment = pd.Series(prices).groupby(ends)
     is_entry = is_first | (by_segment.cummax().diff() > 0).to_numpy() | (by_segment.cummin().diff() < 0).to_numpy()
 
-    # Doubling the jump from event to event finds every chain's end, its length and the ticks on it.
-    jump = _next_events(prices, ends, threshold_pct)
-    hops = (jump != np.arange(len(prices))).astype(np.int64)
     reachable = is_entry.copy()
-    while True:
-        reachable[jump[reachable]] = True
-        if not hops[jump].any():
-            break
-        hops, jump = hops + hops[jump], jump[jump]
+    jump, hops = _follow(_next_events(prices, ends, threshold_pct), reachable)
 
     def per_segment(values: pa.Array, kept: np.ndarray) -> pa.ListArray:
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(kept))[bounds], values.filter(kept))
@@ -148,24 +152,24 @@ def _walk(batches: Batches, threshold_pct: float) -> Batches:
 
 def _replay(batch: pa.RecordBatch, threshold_pct: float) -> pa.RecordBatch:
     """The events of segments whose starting anchors are known."""
-    offsets, ticks = batch["ticks"].offsets.to_pylist(), batch["ticks"].values
-    prices, times = (ticks.field(name).to_numpy().tolist() for name in ("price", "time_us"))
-    starts = zip(*(batch[name].to_pylist() for name in ("anchor_us", "anchor_price", "events_before")))
-    found = []
-    for row, (anchor_us, anchor_price, event_no) in enumerate(starts):
-        for place in range(offsets[row], offsets[row + 1]):
-            if _trips(prices[place], anchor_price, threshold_pct):
-                event_no += 1
-                found.append((row, place, event_no, anchor_us, anchor_price))
-                anchor_us, anchor_price = times[place], prices[place]
-    rows, places, event_nos, anchor_times, anchor_prices = map(pa.array, zip(*found))
-    series = {key: batch[key].take(rows) for key in _SERIES}
+    ticks, rows = batch["ticks"].flatten(), owner_rows(batch["ticks"])
+    prices, times = (ticks.field(name).to_numpy() for name in ("price", "time_us"))
+    start_us, start_price, before = (batch[name].to_numpy() for name in ("anchor_us", "anchor_price", "events_before"))
+
+    tripped = np.flatnonzero(_trips(prices, start_price[rows], threshold_pct))
+    is_event = np.zeros(len(prices), bool)
+    is_event[tripped[np.diff(rows[tripped], prepend=-1) > 0]] = True
+    _follow(_next_events(prices, rows.searchsorted(rows, "right"), threshold_pct), is_event)
+
+    places = np.flatnonzero(is_event)
+    rows, anchors = rows[places], np.roll(places, 1)
+    earlier = np.arange(len(rows)) - rows.searchsorted(rows)
     return pa.record_batch(
         {
-            **series,
-            "event_no": event_nos,
+            **{key: batch[key].take(rows) for key in _SERIES},
+            "event_no": before[rows] + earlier + 1,
             "tick": ticks.take(places),
-            "anchor_us": anchor_times,
-            "anchor_price": anchor_prices,
+            "anchor_us": np.where(earlier, times[anchors], start_us[rows]),
+            "anchor_price": np.where(earlier, prices[anchors], start_price[rows]),
         }
     )
