@@ -110,8 +110,9 @@ def test_peers_equal_the_full_correlation_matrix(tiling):
         assert (shared, correlation) == (len(closes[[symbol, peer]].dropna()), pytest.approx(matrix[symbol][peer]))
 
 
+@pytest.mark.parametrize("narrow_symbols", [64, 2])
 @TILINGS
-def test_groups_follow_chains_and_count_the_links_of_a_crash(tiling):
+def test_groups_follow_chains_and_count_the_links_of_a_crash(tiling, narrow_symbols):
     shocks = {f"chain{link}": [(3 * link + step, 3) for step in range(6)] for link in range(7)}
     shocks |= {f"crash{number}": [(100, -5), (101, -5), (102, -5), (102, -4)] for number in range(9)}
     shocks["opposite"] = [(100, 5), (101, 5), (102, 5)]
@@ -122,8 +123,19 @@ def test_groups_follow_chains_and_count_the_links_of_a_crash(tiling):
         (symbol, at("13:00") + timedelta(minutes=step), change) for symbol in shocks for step, change in shocks[symbol]
     ]
     log = frame("stored_anomalies", [(number, *alert) for number, alert in enumerate(alerts)])
-    assert rows_of(shock_groups(log, **tiling)) == [
+    assert rows_of(shock_groups(log, narrow_symbols=narrow_symbols, **tiling)) == [
         *((f"chain{link}", "chain0", 7, 1 if link in (0, 6) else 2) for link in range(7)),
         *((f"crash{number}", "crash0", 9, 8) for number in range(9)),
         *((symbol, symbol, 1, 0) for symbol in ("noisy", "opposite", "rare")),
     ]
+
+
+def test_links_through_narrow_and_wide_shocks_together_are_exact():
+    draw = np.random.default_rng(6)
+    shocks = {f"S{number:02}": {*draw.integers(6, size=3), *draw.integers(6, 40, size=4)} for number in range(60)}
+    alerts = [(0, symbol, minute(int(step)), 3) for symbol, steps in shocks.items() for step in steps]
+    links = [
+        (symbol, sum(len(own & other) >= max(3, len(own | other) / 4) for other in shocks.values() if other is not own))
+        for symbol, own in shocks.items()
+    ]
+    assert rows_of(shock_groups(frame("stored_anomalies", alerts), narrow_symbols=12), "symbol", "links") == links
