@@ -8,6 +8,7 @@ from tickloom.functions.vectors import DIMENSIONS
 from tickloom.jobs import vectors
 from tickloom.plans.search import approx_related_chunks, approx_vector_search, diverse_search
 from tickloom.plans.vectors import vector_clusters, vector_pca, vector_quantize
+from tickloom.retrieval.cell_index import build_index
 from tickloom.retrieval.search import nearest_chunks, usable
 
 
@@ -92,6 +93,18 @@ def test_every_chunk_and_copy_gets_mostly_true_relatives(run_on, embeddings, chu
     assert recall(rows_of(run_on(approx_related_chunks, stored_chunks=chunks)), scores, k=5) >= 0.9
 
 
+def test_a_crowd_of_near_equal_vectors_fills_many_leaves_and_keeps_the_beam_narrow(run_on):
+    crowded = clustered_vectors(2400, subjects=20)
+    crowded[::3] = directions(crowded[:1]) + np.random.default_rng(7).normal(scale=7e-5, size=(800, DIMENSIONS))
+    chunks = with_odd_vectors("stored_chunks", crowded)
+    index = build_index(usable(chunks, "id"))
+    assert max(size for _, size in rows_of(index.members.groupBy("cell").count())) < 4 * 2400**0.5
+    assert index.beam_for(5, 0.95) == 6
+    scores = directions(crowded) @ directions(crowded).T
+    np.fill_diagonal(scores, -np.inf)
+    assert recall(rows_of(run_on(approx_related_chunks, stored_chunks=chunks)), scores, k=5) >= 0.9
+
+
 def test_a_tiny_corpus_relates_everything(run_on, embeddings):
     found = run_on(approx_related_chunks, stored_chunks=with_odd_vectors("stored_chunks", embeddings[:3]))
     assert rows_of(found, "id", "related_id") == [(0, 1), (0, 2), (1, 0), (1, 2), (2, 0), (2, 1)]

@@ -13,6 +13,8 @@ from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,10 @@ _ROOT = 1
 
 _SAMPLES_PER_CENTRE = 32
 _TRIAL_QUERIES = 400
-_FIRST_TRIAL_BEAM = 64
+# A neighbour that falls short of a true one by no more than this is as good.
+_TOLERANCE = 1e-6
+# Directions that round to the same multiples of this in every dimension count as copies.
+_COPY_GRID = 1e-5
 
 
 @dataclass(frozen=True)
@@ -52,20 +57,27 @@ class CellIndex:
         return (replace(matcher, broadcast_rows=0) if in_bulk else matcher).best(probes, self.members, k)
 
     def beam_for(self, k: int, recall: float) -> int:
-        """The narrowest beam under which trial members reach the share `recall` of their true `k` neighbours."""
+        """A narrow beam under which the share `recall` of trial members' `k` matches are as good as the true ones.
+
+        Matches are judged by similarity and not by identity, so a crowd of near-equal vectors, any of
+        which will do, does not widen the beam.
+        """
         drawn = self.members.where(f"{hashed_share('id')} * {self.members.count()} < {_TRIAL_QUERIES}")
         trials = cut_lineage(drawn.selectExpr("id AS query_id", "embedding").repartition(1))
-        exact = Matcher(cosine, ["query_id"], ["id"], ["cell"]).best(trials, self.members, k + 1)
+
+        def graded(matches: DataFrame) -> pd.Series:
+            return matches.toArrow().to_pandas().set_index("query_id")["similarity"]
+
+        true = graded(Matcher(cosine, ["query_id"], ["id"]).best(trials, self.members, k + 1))
+        needed = true.groupby("query_id").min() - _TOLERANCE
         # A member and its copies share a leaf, and say nothing about what a new query would need.
-        neighbours = cut_lineage(exact.where("similarity < 1 - 1e-9"))
-        beam = _FIRST_TRIAL_BEAM
+        allowed_misses = (1 - recall) * (true < 1 - _TOLERANCE).sum()
+        beam = k + 1
         while True:
-            reached = neighbours.join(self._probes(trials, beam), ["query_id", "cell"], "left")
-            places = [row[0] for row in reached.select(F.coalesce("place", F.lit(beam))).collect()]
-            needed = int(np.quantile(places or [0], recall, method="higher")) + 1
-            if needed <= beam:
-                return needed
-            beam *= 4
+            found = graded(self.search(trials, k + 1, beam))
+            if len(true) - (found.to_numpy() >= needed[found.index].to_numpy()).sum() <= allowed_misses:
+                return beam
+            beam *= 2
 
     @cached_property
     def _top_centres(self) -> np.ndarray:
@@ -100,7 +112,7 @@ def build_index(vectors: DataFrame, leaf_size: int = 1024, fan_out: int = 256) -
 def _split_cells(placed: DataFrame, leaf: float, level: int, levels_left: int) -> DataFrame:
     """The centres of each cell's children. A crowded cell gets more than a thin one, which keeps leaves even."""
     wanted = f"least(ceil(pow(cell_size / {leaf}D, 1 / {levels_left})), {_MAX_CHILDREN}) AS wanted"
-    found = sampled_centres(placed.selectExpr("query_id AS id", "*", wanted), _SAMPLES_PER_CENTRE)
+    found = sampled_centres(placed.selectExpr("query_id AS id", "*", wanted), _SAMPLES_PER_CENTRE, even=True)
     child = f"cell * {_MAX_CHILDREN} + centre_no AS child"
     return cut_lineage(found.selectExpr(f"{level} AS level", "cell", child, "centre AS embedding"))
 
@@ -127,13 +139,19 @@ def by_falling_similarity(matches: DataFrame, k: int) -> DataFrame:
     return top_per_group(matches, ["query_id"], [F.desc("similarity"), "id"], k)
 
 
+def _direction_hashes(embeddings: pa.Array) -> pa.Array:
+    factors = np.random.default_rng(0).integers(2**63, size=DIMENSIONS)
+    return pa.array(np.rint(to_unit_matrix(embeddings) / _COPY_GRID).astype(np.int64) @ factors)
+
+
 def related_chunks(vectors: DataFrame, k: int = 5, recall: float = 0.95) -> DataFrame:
     """About the `k` most similar other vectors for every usable vector.
 
-    Every copy of a vector gets its answer, but only k + 1 copies are offered as answers: no list
+    Every copy of a direction gets its answer, but only k + 1 copies are offered as answers: no list
     needs more, and a huge group of copies would otherwise be scored against itself.
     """
-    offered = top_per_group(vectors, [F.xxhash64("embedding")], ["id"], k + 1).drop("rank")
+    direction = F.arrow_udf(_direction_hashes, "bigint")("embedding")
+    offered = top_per_group(vectors, [direction], ["id"], k + 1).drop("rank")
     index = build_index(cut_lineage(offered))
     queries = vectors.selectExpr("id AS query_id", "embedding")
     found = index.search(queries, k + 1, index.beam_for(k, recall), in_bulk=True)

@@ -15,6 +15,9 @@ from tickloom.operators.totals import matrix_total
 # Directions closer than this differ only by the rounding of their floats.
 _SAME_DIRECTION = 1e-6
 
+# A cluster of more than this times the mean size is crowded.
+_CROWDED = 1.5
+
 _SAMPLE_PASSES = 25
 _MAX_PASSES = 200
 
@@ -29,11 +32,18 @@ def _member_sums(directions: np.ndarray, nearest: np.ndarray, count: int) -> tup
     return membership @ directions, membership.sum(axis=1)
 
 
-def _centres_of_sample(directions: np.ndarray, count: int) -> np.ndarray:
-    """Up to `count` centres for a sample in memory: k-means++ seeds, then Lloyd's passes."""
+def _centres_of_sample(directions: np.ndarray, count: int, even: bool) -> np.ndarray:
+    """Up to `count` centres for a sample in memory: seeds, then Lloyd's passes.
+
+    k-means++ draws seeds by distance, so a dense crowd gets just one. For `even` clusters, all
+    distinct directions are equally likely, and crowded clusters are halved after each pass.
+    """
+    if even:
+        directions = directions[np.unique(np.rint(directions / _SAME_DIRECTION), axis=0, return_index=True)[1]]
     random = np.random.default_rng(0)
     seeds, remoteness = [], np.full(len(directions), 4.0)
     while len(seeds) < count and (weights := remoteness * (remoteness > _SAME_DIRECTION**2)).any():
+        weights = np.sign(weights) if even else weights
         seeds.append(random.choice(len(directions), p=weights / weights.sum()))
         remoteness = np.minimum(remoteness, _remoteness(directions, directions[seeds[-1:]])[:, 0])
     centres, previous = directions[seeds], None
@@ -43,7 +53,22 @@ def _centres_of_sample(directions: np.ndarray, count: int) -> np.ndarray:
             break
         sums, sizes = _member_sums(directions, nearest, len(centres))
         centres, previous = sums[sizes > 0] / sizes[sizes > 0, None], nearest
-    return centres
+        if even:
+            _halve_crowded(centres, directions, np.unique(nearest, return_inverse=True)[1], random)
+    return centres[np.unique(_remoteness(directions, centres).argmin(axis=1))]
+
+
+def _halve_crowded(
+    centres: np.ndarray, directions: np.ndarray, nearest: np.ndarray, random: np.random.Generator
+) -> None:
+    """Cut each crowded cluster in two, using the centre of one of the smallest."""
+    sizes = np.bincount(nearest)
+    order = sizes.argsort(kind="stable")
+    for small, large in zip(order, order[sizes[order] > _CROWDED * sizes.mean()]):
+        members = directions[nearest == large]
+        one, other = random.choice(members, 2, replace=False)
+        halves = np.array_split(members[(members @ (one - other)).argsort()], 2)
+        centres[[small, large]] = [half.mean(axis=0) for half in halves]
 
 
 def hashed_share(columns: str) -> str:
@@ -51,15 +76,17 @@ def hashed_share(columns: str) -> str:
     return f"shiftrightunsigned(xxhash64({columns}), 11) / pow(2, 53)"
 
 
-def sampled_centres(vectors: DataFrame, samples_per_centre: int) -> DataFrame:
+def sampled_centres(vectors: DataFrame, samples_per_centre: int, even: bool = False) -> DataFrame:
     """Cluster a bounded sample of each cell: one row per `cell` and `centre_no` with its `centre`.
 
     Beside its `id` and `embedding`, each vector carries its `cell`, that cell's `cell_size`, and the
     number of centres `wanted` for it. The sample is drawn by hash, so a retried task draws it again.
+    `even` aims at clusters of equal size rather than of least spread.
     """
 
     def cluster(sample: pa.Table) -> pa.Table:
-        centres = _centres_of_sample(to_unit_matrix(sample.sort_by("id")["embedding"]), sample["wanted"][0].as_py())
+        directions = to_unit_matrix(sample.sort_by("id")["embedding"])
+        centres = _centres_of_sample(directions, sample["wanted"][0].as_py(), even)
         cell = np.full(len(centres), sample["cell"][0].as_py(), np.int64)
         return pa.table({"cell": cell, "centre_no": np.arange(len(centres)), "centre": from_matrix(centres)})
 
