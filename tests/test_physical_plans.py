@@ -56,6 +56,7 @@ def test_block_edges_reuse_the_shuffle_of_the_blocks(spark, tiny_data_dir, capsy
 
 
 def test_only_a_side_within_its_bound_is_marked_for_broadcast(spark, capsys):
-    for max_rows, marked in ((10, True), (9, False)):
-        broadcast_if_small(spark.range(10), max_rows).explain("extended")
+    for width, marked in ((10, True), (1000, False)):
+        rows = spark.range(10).selectExpr("id", f"array(repeat('x', {width})) AS texts")
+        broadcast_if_small(rows, max_bytes=1000).explain("extended")
         assert ("strategy=broadcast" in capsys.readouterr().out) == marked

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.sizes import row_bytes
 from tickloom.session import cut_lineage
 
 _SALTS = 16
@@ -26,13 +27,14 @@ def _under_every_salt(lookup: DataFrame) -> DataFrame:
     return lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Compute a narrow join side once and count it; mark it for broadcast only if it has few enough rows.
+def broadcast_if_small(rows: DataFrame, max_bytes: int = 32 << 20) -> DataFrame:
+    """Compute a join side once and measure it; mark it for broadcast only if it is small enough.
 
     Adaptive execution would find the same, but only after it had shuffled the large side.
     """
     computed = cut_lineage(rows)
-    return F.broadcast(computed) if computed.count() <= max_rows else computed
+    size = computed.agg(F.sum(row_bytes(computed))).first()[0] or 0
+    return F.broadcast(computed) if size <= max_bytes else computed
 
 
 def seen_in(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:

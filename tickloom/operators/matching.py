@@ -13,13 +13,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickloom.operators.groups import broadcast_if_small
 from tickloom.operators.ranking import best_first, best_in_rows, comparable, first_per_group, top_per_group
+from tickloom.operators.sizes import row_bytes
 
 # Given a block of queries, a function from a batch of items to scores: a row per query, a column per item.
 Scorer = Callable[[pa.Table], Callable[[pa.RecordBatch], np.ndarray]]
@@ -128,9 +129,9 @@ class Matcher:
             ]
         ).toNullable()
         if self.broadcast_rows:
-            asked = queries.limit(self.broadcast_rows + 1).toArrow()
-            if len(asked) <= self.broadcast_rows and asked.nbytes <= _BROADCAST_BYTES:
-                return self._scan(asked.combine_chunks(), items, kernel, schema)
+            asked = _collected_if_small(queries, self.broadcast_rows)
+            if asked is not None:
+                return self._scan(asked, items, kernel, schema)
 
         layout = to_arrow_schema(schema)
 
@@ -185,6 +186,16 @@ class Matcher:
         ]
 
 
+def _collected_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
+    """All rows, unless they are too many or too large. An executor stops at the first row beyond either bound."""
+    so_far = Window.partitionBy(F.spark_partition_id()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    measured = rows.limit(max_rows + 1).withColumn("_own", row_bytes(rows))
+    running = measured.withColumn("_total", F.sum("_own").over(so_far))
+    found = running.where(F.col("_total") - F.col("_own") <= _BROADCAST_BYTES).toArrow()
+    fits = len(found) <= max_rows and (pc.max(found["_total"]).as_py() or 0) <= _BROADCAST_BYTES
+    return found.drop_columns(["_own", "_total"]).combine_chunks() if fits else None
+
+
 def _without_runners_up(scores: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """Strike out all but each row's first best score in every run of columns; `groups` numbers the runs from 0."""
     starts = np.flatnonzero(np.diff(groups, prepend=-1))

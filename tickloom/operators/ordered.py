@@ -25,6 +25,8 @@ _PLACE_BITS = 33
 _BLOCKS_PER_PARTITION = 4
 _MAX_BLOCKS = 16_384
 _SAMPLES_PER_BLOCK = 8
+# As many groups as the top 12 bits of a number can form.
+_MAX_RANGES = 4096
 
 
 def even_blocks(rows: DataFrame, series: str, order: Sequence[Column | str]) -> Column:
@@ -49,11 +51,11 @@ def even_blocks(rows: DataFrame, series: str, order: Sequence[Column | str]) ->
     if not large:
         return F.lit(0)
     as_json = json.dumps([dict(zip(position_type.names, cut)) for cut in cuts])
-    block = _cuts_passed(position, F.from_json(F.lit(as_json), ArrayType(position_type)), len(cuts))
+    block = cuts_passed(position, F.from_json(F.lit(as_json), ArrayType(position_type)), len(cuts))
     return F.coalesce(F.when(F.expr(f"xxhash64({series}) IN ({', '.join(large)})"), block), F.lit(0))
 
 
-def _cuts_passed(position: Column, cuts: Column, count: int) -> Column:
+def cuts_passed(position: Column, cuts: Column, count: int) -> Column:
     """How many of the `count` sorted cuts lie at or before a position."""
     steps = F.lit([2**bit for bit in reversed(range(count.bit_length()))])
 
@@ -129,17 +131,53 @@ def with_nearby(
     return marked.where("NOT _cut_short").unionByName(stitched).drop("_block", "_cut_short", "_edge")
 
 
+def long_array(values: Sequence[int]) -> Column:
+    """An array literal that stays one node of the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")
+
+
 def with_row_numbers(rows: DataFrame, name: str, order: Sequence[Column | str], first: int = 1) -> DataFrame:
-    """Number all rows consecutively in `order`, which must be unique, starting at `first`.
+    """Number all rows consecutively in `order`, which must be unique, starting at `first`."""
+    return with_lane_numbers(rows.withColumn("_lane", F.lit(0)), name, order, F.col("_lane"), [first]).drop("_lane")
+
 
-    The rows are range-partitioned and sorted, and that layout is checkpointed so that a retried
-    task finds the same rows. Only one count per partition is collected.
+def with_lane_numbers(
+    rows: DataFrame, name: str, order: Sequence[Column | str], lane: Column, firsts: Sequence[int]
+) -> DataFrame:
+    """Number the rows of each of a few lanes consecutively in `order`; lane i starts at `firsts[i]`.
+
+    The rows are range-partitioned by `order` and sorted, and that layout is checkpointed so that a
+    retried task finds the same rows. Only one count per partition and lane is collected.
     """
-    placed = cut_lineage(
-        rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
-    )
-    partition = F.shiftright(name, _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=first)
-    start = F.get(F.expr(f"array({', '.join(f'{value}L' for value in starts)})"), partition)
-    return placed.withColumn(name, start + F.col(name).bitwiseAND(2**_PLACE_BITS - 1))
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(lane, *order)
+    placed = cut_lineage(ranged.withColumn(name, F.monotonically_increasing_id()))
+    run = (F.shiftright(name, _PLACE_BITS) * len(firsts) + lane).cast("int")
+    shifts, following = [], list(firsts)
+    for number, least, count in sorted(placed.groupBy(run).agg(F.min(name), F.count("*")).collect()):
+        shifts += [0] * (number - len(shifts)) + [following[number % len(firsts)] - least]
+        following[number % len(firsts)] += count
+    return placed.withColumn(name, F.col(name) + F.get(long_array(shifts), run))
+
+
+def with_total_before(rows: DataFrame, name: str, value: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add the sum of a column over all rows before each one in `order`, which must be unique."""
+    blocked = cut_lineage(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
+    totals = dict(blocked.groupBy("_block").agg(F.sum(value)).collect())
+    carried = list(accumulate((totals.get(block, 0) for block in range(max(totals, default=0))), initial=0))
+    within = F.sum(value).over(Window.partitionBy("_block").orderBy(*order)) - F.col(value)
+    return blocked.withColumn(name, F.get(long_array(carried), "_block") + within).drop("_block")
+
+
+def covering_ranges(rows: DataFrame, column: str, finest_bits: int, most: int = 32) -> list[range]:
+    """At most `most` ranges that hold all values of a bigint column and leave out its widest gaps.
+
+    Values are grouped by all but their `finest_bits`, or by fewer bits if that gives too many groups.
+    """
+    for bits in (*range(finest_bits, 52, 6), 52):
+        groups = rows.dropna(subset=column).groupBy(F.shiftright(column, bits)).agg(F.min(column), F.max(column))
+        found = sorted(row[1:] for row in groups.limit(_MAX_RANGES + 1).collect())
+        if len(found) <= _MAX_RANGES:
+            break
+    gaps = sorted(range(1, len(found)), key=lambda place: found[place - 1][1] - found[place][0])[: most - 1]
+    cuts = [0, *sorted(gaps), len(found)] if found else []
+    return [range(found[first][0], found[last - 1][1] + 1) for first, last in pairwise(cuts)]

@@ -9,19 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import micros
+from tickloom.operators.ordered import cuts_passed, long_array
+from tickloom.operators.sizes import row_bytes
 from tickloom.session import scratch_folder
 from tickloom.sources.folders import Folder
 
-ROWS_PER_DELIVERY = 500_000_000
-
-_MAX_DELIVERIES = 256
+BYTES_PER_DELIVERY = 8 << 30
 
 
 class Replay:
     """A file stream to which the rows are delivered in slices of rising `order`, a time or a number.
 
     Rows that are equal in `order` are delivered together. Without a number of `deliveries`, there
-    are as many as the table's size calls for, and at least two.
+    is one for every `BYTES_PER_DELIVERY` of the table, and at least two.
     """
 
     def __init__(self, rows: DataFrame, order: str, deliveries: int | None = None):
@@ -41,8 +41,11 @@ class Replay:
             yield number
 
     def _slice_no(self) -> Column:
-        shares = F.expr(f"array({', '.join(f'{step / _MAX_DELIVERIES}D' for step in range(_MAX_DELIVERIES))})")
-        total, quantiles = self._rows.agg(F.count("*"), F.percentile_approx(self._position, shares, 1000)).first()
-        count = min(self._deliveries or max(math.ceil(total / ROWS_PER_DELIVERY), 2), _MAX_DELIVERIES)
-        cuts = {quantiles[step * _MAX_DELIVERIES // count] for step in range(1, count)} if total else ()
-        return sum(((self._position > cut).cast("int") for cut in cuts), F.lit(0))
+        count = self._deliveries
+        if count is None:
+            size = self._rows.agg(F.sum(row_bytes(self._rows))).first()[0] or 0
+            count = max(math.ceil(size / BYTES_PER_DELIVERY), 2)
+        shares = F.expr(f"array({', '.join(f'{step / count}D' for step in range(count))})")
+        quantiles = self._rows.agg(F.percentile_approx(self._position, shares, max(1000, 10 * count))).first()[0]
+        cuts = sorted(set((quantiles or [])[1:]))
+        return cuts_passed(self._position, long_array(cuts), len(cuts)) if cuts else F.lit(0)
