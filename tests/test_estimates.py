@@ -122,8 +122,19 @@ def test_outliers_are_unusual_for_their_symbol_and_time_of_day(run_on):
     rows["THIN", minute(60)] = (100, 100.3, 130, 80, 5)
     rows["PLAIN", minute(70)] = (100, 150, 150, 100, 40)
     found = run_on(learned_bar_outliers, stored_bars=bars([*((*key, *bar) for key, bar in rows.items()), *ODD_BARS]))
-    assert rows_of(found, "count(*)", "max(abs(change_pct)) < 2") == [(25, True)]
+    assert rows_of(found, "count(*) < 10", "max(abs(change_pct)) < 2") == [(True, True)]
     assert rows_of(found.where("rank <= 2"), "symbol", "window_start", "main_trait") == [
         ("BUSY", minute(50), "ticks"),
         ("THIN", minute(60), "range"),
     ]
+
+
+def test_all_outliers_of_a_turbulent_day_come_back(run_on):
+    draw = np.random.default_rng(14)
+    planted = {(f"S{number}", minute(number)) for number in range(60)}
+    keys = [(f"S{number}", minute(step)) for number in range(60) for step in range(60)]
+    highs = [150 if key in planted else 100.6 + draw.random() for key in keys]
+    closes, counts = draw.uniform(100, 100.5, len(keys)), draw.integers(30, 50, len(keys)).tolist()
+    stored = [(*key, 100, close, high, 99.5, count) for key, close, high, count in zip(keys, closes, highs, counts)]
+    found = rows_of(run_on(learned_bar_outliers, stored_bars=bars(stored)), "rank", "symbol", "window_start")
+    assert [row[0] for row in found] == list(range(1, 61)) and {row[1:] for row in found} == planted
