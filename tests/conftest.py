@@ -1,12 +1,16 @@
 """The session and the input tables that all tests share."""
 
+import itertools
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.build import arrow_table
 from tickloom.session import build_session
 from tickloom.sources.store import Store
-from tickloom.sources.tables import table_path
+from tickloom.sources.tables import SCHEMAS, table_path
+from tickloom.streaming.runner import start_step
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -28,13 +32,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def tables_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def tiny_data_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_dir(tables_root):
+    return f"{tables_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def tiny_data_dir(tables_root):
+    return f"{tables_root}/sf0.001"
 
 
 @pytest.fixture
@@ -53,3 +64,18 @@ def run_on(spark, tmp_path_factory):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def deliver(spark, store, tmp_path):
+    """Drop rows into a folder and run a step over what is new there, as a freshly restarted query."""
+    inbox, numbers = tmp_path / "inbox", itertools.count()
+    inbox.mkdir()
+
+    def run(step, table, rows, prepare=lambda stream: stream):
+        if rows:
+            pq.write_table(arrow_table(table, rows), inbox / f"{next(numbers)}.parquet")
+        stream = spark.readStream.schema(SCHEMAS[table]).parquet(str(inbox))
+        start_step(prepare(stream), step, store, str(tmp_path / "checkpoint")).awaitTermination()
+
+    return run

@@ -46,6 +46,17 @@ def test_quotes_reach_the_dashboard(run, tmp_path):
     assert run(scan, "open", "event_count", "alerts") == [(100, 2, 1)]
 
 
+def test_a_backlog_is_fed_looked_up_expired_and_replayed(spark, run, tmp_path):
+    quotes = [(no, 1, 1, "ACME", 100.0 + 5 * no, 1, minute(no / 2)) for no in range(4)]
+    write_input(tmp_path / "quotes", "price_quotes", quotes)
+    run("feed-quotes --source @quotes --topic @topic --store @store --checkpoint @checkpoint")
+    run("expire --store @store --archive @old --cutoff 2026-05-11")
+    assert run("history --store @store --of ACME", "position") == []
+    assert run("history --store @old --of ACME", "position", "price_change_pct") == [(1, 5)]
+    run("replay --source @topic/* --topic @copy --since 2026-05-10T13:01")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/copy/*"), "record_offset") == [(0,), (1,)]
+
+
 def test_a_folder_of_texts_answers_a_question(run, tmp_path):
     (tmp_path / "texts").mkdir()
     (tmp_path / "texts" / "farm.txt").write_text("The farm keeps bees. It sells honey.")

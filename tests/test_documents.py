@@ -1,6 +1,7 @@
 """Storing, exporting, encoding and indexing documents. Their texts, damaged ones too, are made up."""
 
 import hashlib
+import os
 import random
 
 import numpy as np
@@ -14,8 +15,10 @@ from tickloom.functions.vectors import DIMENSIONS
 from tickloom.jobs import documents, vectors
 from tickloom.jobs.maintenance import drop_replaced_documents
 from tickloom.jobs.setup import set_up_store
-from tickloom.plans.search import MODEL_FOLDER_SETTING, semantic_search_pretrained
+from tickloom.plans.search import MODEL_FOLDER_SETTING, corpus_trained_search, semantic_search_pretrained
 from tickloom.retrieval.encoders import hashed_words, onnx_encoder, with_embedding
+from tickloom.retrieval.word_vectors import learn_word_vectors, with_word_embedding
+from tickloom.sources import file_tree
 from tickloom.sources.catalog import CHUNKS
 from tickloom.sources.file_tree import read_tree, write_tree
 
@@ -67,6 +70,18 @@ def test_a_foreign_tree_keeps_its_own_names(spark, tmp_path):
     assert rows_of(read_tree(spark, str(tmp_path)), "path", "string(body)") == [(name, name) for name in names]
 
 
+def test_odd_entries_are_flagged_and_a_flat_folder_is_listed_in_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tree, "_ENTRIES_PER_PAGE", 2)
+    for name in (b"a.txt", b"b.txt", b"caf\xe9.txt"):
+        (tmp_path / os.fsdecode(name)).write_text("ok")
+    (tmp_path / "dangling.txt").symlink_to("nowhere")
+    (tmp_path / "loop.txt").symlink_to("loop.txt")
+    assert rows_of(read_tree(spark, str(tmp_path))) == [
+        *((name, 2, b"ok") for name in ("a.txt", "b.txt", r"caf\xe9.txt")),
+        *((name, None, None) for name in ("dangling.txt", "loop.txt")),
+    ]
+
+
 def test_hashed_words_count_each_word_in_its_slot():
     expected = np.zeros(DIMENSIONS)
     for word in ("año", "año", "7"):
@@ -94,19 +109,25 @@ def test_a_pretrained_model_pools_every_token_of_a_long_text(tmp_path):
     assert missing is None
 
 
-def test_a_trained_model_finds_the_subject_without_a_shared_word(store):
+def test_a_trained_model_finds_the_subject_of_rare_words_among_very_many(run_on):
     draw = random.Random(9)
     subjects = [[f"w{subject}x{word}" for word in range(12)] for subject in range(8)]
-    texts = [" ".join(["the", *draw.sample(words, 7)]) for words in subjects for _ in range(15)]
-    encoder = documents.train_encoder(
-        store, puts(*((f"doc{no}", text.encode()) for no, text in enumerate(texts)), ("bad", b"\xff"))
-    )
+    texts = {f"{no}/{copy}": draw.sample(words, 7) for no, words in enumerate(subjects) for copy in range(15)}
+    texts |= {f"{no}/rare": [f"zrare{no}.", *words[:3]] for no, words in enumerate(subjects)}
+    texts |= {f"filler/{no}": [f"f{no // 2}x{word}" for word in range(2000)] for no in range(40)}
+    objects = puts(*((path, " ".join(words).encode()) for path, words in texts.items()), ("bad", b"\xff"))
+    asked = frame("search_questions", [*((no, f"zrare{no}") for no in range(8)), (8, "?"), (9, None)])
+    found = run_on(corpus_trained_search, text_objects=objects, search_questions=asked)
+    assert rows_of(found, "question_id", "rank", "left(path, 1)", "content LIKE '%rare%'") == [
+        (no, rank, str(no), rank == 1) for no in range(8) for rank in (1, 2)
+    ]
+
 
-    held_out = [(str(subject), " ".join(["the", *words[:3]]).encode()) for subject, words in enumerate(subjects)]
-    documents.index_objects(store, puts(*held_out, ("8", b"the unknown")), encoder)
-    asked = [*((subject, " ".join(words[-2:])) for subject, words in enumerate(subjects)), (8, "unknown"), (9, None)]
-    found = documents.search_indexed(store, frame("search_questions", asked), encoder, k=1)
-    assert rows_of(found, "question_id", "path") == [(subject, str(subject)) for subject in range(9)]
+def test_a_word_that_the_model_lacks_still_matches_itself():
+    model = learn_word_vectors(frame("path string, text string", [("a", "known words")]))
+    texts = frame("number int, content string", enumerate(["Stranger", "stranger!", "other", None]))
+    first, second, third, missing = (row[-1] for row in rows_of(with_word_embedding(texts, model)))
+    assert first == second != third and any(first) and missing is None
 
 
 def test_a_search_uses_the_model_that_the_session_names(spark, tmp_path, request):
@@ -133,6 +154,13 @@ def test_later_puts_replace_objects_and_repeated_ones_change_nothing(store):
     assert rows_of(store.read(documents.OBJECT_BODIES)) == current
 
 
+def test_a_late_put_is_stored_on_a_new_path_but_replaces_no_later_one(store):
+    documents.put_objects(store, puts(("a", b"new"), first=5))
+    documents.put_objects(store, puts(("b", b"late"), ("a", b"old"), first=3))
+    assert rows_of(documents.current_objects(store.snapshot())) == [("a", 5, b"new"), ("b", 3, b"late")]
+    assert rows_of(store.read(documents.OBJECTS), "path", "versions") == [("a", 2), ("b", 1)]
+
+
 def test_indexing_again_appends_again_unless_told_to_skip(store):
     objects = puts(("b", b"One. Two."), ("bad", b"\xff."), ("a", b"Three"))
     documents.index_objects(store, objects.where("path != 'a'"))

@@ -13,9 +13,9 @@ from tickloom.jobs.maintenance import unused_folders
 from tickloom.jobs.setup import set_up_store
 from tickloom.session import shared_root
 from tickloom.sources.catalog import ANOMALIES, BARS, CHUNKS
-from tickloom.sources.store import Store, Table
+from tickloom.sources.store import SERIAL, CommitConflict, Store, Table
 
-NUMBERS = Table("numbers", "number bigint", partitions={"tens": "number div 10"}, serial="number")
+NUMBERS = Table("numbers", "number bigint", partitions={"tens": "number div 10"}, spans={SERIAL: "number"})
 NOTES = Table("notes", "number bigint")
 
 
@@ -51,11 +51,32 @@ def test_a_snapshot_outlives_later_commits(store):
     assert store.snapshot().greatest_serial(NUMBERS) == 11
 
 
-def test_the_slower_of_two_writers_is_refused(spark, store):
-    with pytest.raises(FileExistsError), store.commit() as slower:
-        append(Store(spark, store.root.location), 1)
-        slower.append(NUMBERS, numbers(2))
-    assert held(store) == [1]
+def test_the_slower_of_two_writers_is_refused_only_if_what_it_read_has_changed(spark, store):
+    other = Store(spark, store.root.location)
+    with store.commit() as slower:
+        slower.replace(NUMBERS, numbers(10), tens={"1"})
+        slower.marks["done"] = True
+        append(other, 1)
+    with pytest.raises(CommitConflict), store.commit() as slower:
+        slower.replace(NUMBERS, numbers(2), tens={"0"})
+        append(other, 3)
+    with pytest.raises(CommitConflict), store.commit() as slower:
+        slower.marks["count"] = 1
+        other.apply(lambda faster: faster.marks.update(count=1))
+    assert (held(store), store.snapshot().marks) == ([1, 3, 10], {"done": True, "count": 1})
+
+
+def test_rows_appended_during_a_merge_stay_and_rows_replaced_stop_it(spark, store):
+    other = Store(spark, store.root.location)
+    append(store, 1)
+    with store.commit() as merging:
+        merging.merge(NUMBERS, merging.written_folders(NUMBERS))
+        append(other, 2)
+    assert held(store) == [1, 2]
+    with pytest.raises(CommitConflict), store.commit() as merging:
+        merging.merge(NUMBERS, merging.written_folders(NUMBERS))
+        other.apply(lambda faster: faster.replace(NUMBERS, numbers(3), serial=[range(2, 3)]))
+    assert held(store) == [1, 3]
 
 
 def test_a_new_reader_finds_the_newest_commit(spark, store):

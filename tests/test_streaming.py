@@ -19,7 +19,7 @@ from tickloom.market.bars import BAR_MEASURES
 from tickloom.market.firing import Timing
 from tickloom.sources.catalog import ANOMALIES, BARS
 from tickloom.sources.replay import Replay
-from tickloom.sources.tables import SCHEMAS
+from tickloom.sources.tables import load_stream
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import runner
 from tickloom.streaming.bars import (
@@ -39,24 +39,10 @@ from tickloom.streaming.feed import (
     pass_first_arrivals,
     silence_alerts,
 )
-from tickloom.streaming.questions import ANSWERS, AnswerQuestions
-from tickloom.streaming.runner import Settled, start_appending, start_step
+from tickloom.streaming.questions import ANSWERS, AnswerQuestions, with_first_sightings
+from tickloom.streaming.runner import append_all, start_appending
 from tickloom.streaming.serving import SERVED_ANOMALIES, SERVED_BARS, RefreshDashboard, quote_board, update_quote_board
-
-
-@pytest.fixture
-def deliver(spark, store, tmp_path):
-    """Drop rows into a folder and run a step over what is new there, as a freshly restarted query."""
-    inbox, numbers = tmp_path / "inbox", itertools.count()
-    inbox.mkdir()
-
-    def run(step, table, rows):
-        if rows:
-            pq.write_table(arrow_table(table, rows), inbox / f"{next(numbers)}.parquet")
-        stream = spark.readStream.schema(SCHEMAS[table]).parquet(str(inbox))
-        start_step(stream, step, store, str(tmp_path / "checkpoint")).awaitTermination()
-
-    return run
+from tickloom.streaming.settling import Settled
 
 
 def test_a_bar_fires_is_corrected_and_expires(store, deliver):
@@ -223,8 +209,9 @@ def test_a_late_tick_counts_for_its_day_but_is_never_the_last_price(store, deliv
 
 def test_a_reloaded_chunk_never_answers_twice(store, deliver):
     step = AnswerQuestions(frame("search_questions", [(1, None, vector(1.0)), (2, None, vector())]))
-    deliver(step, "pending_chunks", [(1, "a", 0, None, vector(1.0, 1.0)), (2, "a", 1, None, vector(-1.0)), (3, "b", 0)])
-    deliver(step, "pending_chunks", [(4, "a", 0, None, vector(1.0)), (5, "b", 0, None, vector(0.0, 1.0))])
+    send = partial(deliver, step, "pending_chunks", prepare=with_first_sightings)
+    send([(1, "a", 0, None, vector(1.0, 1.0)), (2, "a", 1, None, vector(-1.0)), (3, "b", 0)])
+    send([(6, "b", 0, None, vector(1.0)), (4, "a", 0, None, vector(1.0)), (5, "b", 0, None, vector(0.0, 1.0))])
     assert rows_of(store.read(ANSWERS), "question_id", "rank", "entry_no") == [(1, 1, 1), (1, 2, 5)]
 
 
@@ -238,10 +225,10 @@ def test_the_archive_takes_each_record_once_from_a_running_and_a_restarted_query
         dated_records(topic.stream()), archive, checkpoint, timedelta(seconds=1), ARCHIVE_PARTITIONS
     )
     for record in records[:2]:
-        topic.write(frame("tick_records", [record]))
+        topic.write(frame("tick_records", [record]), ties=["record_offset"])
         running.processAllAvailable()
     running.stop()
-    topic.write(frame("tick_records", records[2:]))
+    topic.write(frame("tick_records", records[2:]), ties=["record_offset"])
     start_appending(dated_records(topic.stream()), archive, checkpoint, None, ARCHIVE_PARTITIONS).awaitTermination()
 
     archived = rows_of(spark.read.parquet(archive), "day(record_date)", "record_key", "record_value")
@@ -257,3 +244,14 @@ def test_a_replay_delivers_every_row_in_order_and_keeps_ties_together(tmp_path):
     assert len(batches) == 4
     assert [value for batch in batches for (value,) in batch] == sorted(positions)
     assert all(earlier[-1] < later[0] for earlier, later in itertools.pairwise(batches))
+
+
+def test_a_replay_makes_as_many_deliveries_as_are_asked_for(spark):
+    assert len(list(Replay(spark.range(900, numPartitions=1), "id", deliveries=300).deliver())) == 300
+
+
+def test_a_streamed_file_is_read_without_its_namesakes_in_subfolders(spark, tmp_path):
+    (tmp_path / "backup").mkdir()
+    for folder in (tmp_path, tmp_path / "backup"):
+        pq.write_table(arrow_table("ticks", [tick(1, folder.name, 1.0, "13:00")]), folder / "ticks.parquet")
+    assert rows_of(append_all(load_stream(spark, str(tmp_path), "ticks")), "symbol") == [(tmp_path.name,)]

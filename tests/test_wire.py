@@ -44,6 +44,7 @@ def test_anything_but_one_json_object_is_malformed():
     ]
     values += [good.replace('"', "'"), good.encode("utf-16"), good.replace("ACME", "é").encode("latin-1")]
     values += [payload(price="01"), payload(price="1."), payload(symbol='"A\nB"'), good + ',{"end_of_payload":0}]']
+    values += [payload(price="NaN"), payload(volume="NaN"), good[:-1] + ',"x":Infinity}', good[:-1] + ',"x":+INF}']
     assert decoded(values, "reject_reason") == ["malformed"] * len(values)
     assert set(decoded(values, "coalesce(string(message_id), symbol, string(event_time), time_source)")) == {None}
 
@@ -56,13 +57,14 @@ def test_the_first_bad_field_is_the_reason(padding):
         **{payload(symbol=bad, price=None): "symbol" for bad in (None, "null", "7041", '["A"]')},
         **{
             payload(price=bad): "price"
-            for bad in (None, "null", '"1.5"', "true", '{"bid": 1}', "1e999", "9" * 400, "NaN")
+            for bad in (None, "null", '"1.5"', "true", '{"bid": 1}', "1e999", "9" * 400, "9" * 1100)
         },
         payload(message_id=str(2**63)): "message_id",
         payload().replace("symbol", "Symbol"): "symbol",
         payload()[:-1] + ', "price": "again"}': "price",
         '{"inner": ' + payload() + "}": "message_id",
         payload(volume=None, event_time=None): None,
+        payload()[:-1] + f', "extra": {"7" * 1100}}}': None,
     }
     assert decoded([padding + text for text in cases], "reject_reason") == list(cases.values())
 
@@ -72,6 +74,7 @@ def test_accepted_fields_keep_their_exact_values(padding):
         payload(str(2**63 - 1), '" a,}: "', "1.005", volume=str(2**31)): (2**63 - 1, " a,}: ", 1.005, None),
         payload(str(-(2**63)), '""', "-23", volume="-4"): (-(2**63), "", -23.0, -4),
         payload(symbol=r'"Ö\""', price="15e-1", volume="3.0"): (7, 'Ö"', 1.5, None),
+        payload(symbol=f'"{"1" * 1100}"', price="1.5" + "0" * 1100): (7, "1" * 1100, 1.5, 3),
         '{"price": "first", "relay": {"symbol": "X"}, ' + payload()[1:]: (7, "ACME", 1.5, 3),
     }
     assert decoded([padding + text for text in cases], "(message_id, symbol, price, volume)") == list(cases.values())
@@ -101,7 +104,8 @@ def test_ticks_survive_the_wire():
 def test_broker_rows_become_records():
     sent = datetime(2026, 5, 10, 13, 15, tzinfo=timezone.utc)
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    records = from_kafka(frame(schema, [(b"K", b"V", "feed", 3, 17, sent)]))
+    schema += ", headers array<struct<key string, value binary>>"
+    records = from_kafka(frame(schema, [(b"K", b"V", "feed", 3, 17, sent)])).drop("origin")
     assert records.dtypes == frame("tick_records", []).dtypes
     assert rows_of(records) == [("feed", 3, 17, b"K", b"V", RECORD_TIME)]
 

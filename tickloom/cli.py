@@ -14,6 +14,7 @@ from tickloom.jobs import bars, documents, feed, maintenance, serving, setup
 from tickloom.market.dashboard import ANOMALY_LIMIT, BAR_LIMIT
 from tickloom.market.emissions import MERGE_POLICIES, log_lines, sound_emissions
 from tickloom.market.firing import Timing
+from tickloom.market.progress import IDLE_TIMEOUT
 from tickloom.market.ticks import valid_ticks
 from tickloom.plans import all_queries
 from tickloom.retrieval.encoders import Encoder, hashed_words, onnx_encoder
@@ -22,14 +23,17 @@ from tickloom.session import build_session
 from tickloom.sources.catalog import ANOMALIES
 from tickloom.sources.database import Database
 from tickloom.sources.file_tree import read_tree
+from tickloom.sources.replay import BYTES_PER_DELIVERY
 from tickloom.sources.store import Store
 from tickloom.sources.tables import SCHEMAS, read_as
-from tickloom.sources.topics import open_topic
+from tickloom.sources.topics import BATCH_RECORDS, TOPIC_PARTITIONS, Topic, open_topic
+from tickloom.streaming.backlog import feed_backlog
 from tickloom.streaming.bars import CaptureLateTicks, LogFirings, RecordsToStore, final_bars, sliding_moves
 from tickloom.streaming.feed import ARCHIVE_PARTITIONS, WatchSilences, dated_records, pass_first_arrivals
-from tickloom.streaming.questions import AnswerQuestions
-from tickloom.streaming.runner import Settled, Step, start_appending, start_step
+from tickloom.streaming.questions import AnswerQuestions, with_first_sightings
+from tickloom.streaming.runner import Step, start_appending, start_step
 from tickloom.streaming.serving import REFRESH_INTERVAL, RefreshDashboard, update_quote_board
+from tickloom.streaming.settling import Settled, SettledPartitions
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -42,6 +46,9 @@ def seconds(text: str) -> timedelta:
 _OPTIONS = {
     "store": dict(required=True, help="folder of the result store"),
     "topic": dict(required=True, help="kafka://host:port/name, or a folder of records"),
+    "partitions": dict(type=int, default=TOPIC_PARTITIONS, help="number of partitions of the topic"),
+    "batch-records": dict(type=int, default=BATCH_RECORDS, help="most records of the topic in one micro-batch"),
+    "batch-bytes": dict(type=int, default=BYTES_PER_DELIVERY, help="most bytes of source files in one micro-batch"),
     "source": dict(required=True, help="Parquet file or folder with the input rows"),
     "checkpoint": dict(required=True, help="folder in which the stream remembers its place"),
     "destination": dict(required=True, help="folder to append to"),
@@ -56,6 +63,14 @@ _OPTIONS = {
     "threshold": dict(type=float, default=THRESHOLD_PCT, help="move in percent that raises an alert"),
     "policy": dict(choices=MERGE_POLICIES, default="latest", help="how an emission is merged into its bar"),
     "max-ahead": dict(type=seconds, help="quarantine ticks dated more than this many seconds after their arrival"),
+    "idle": dict(type=seconds, default=IDLE_TIMEOUT, help="seconds after which a silent partition is not awaited"),
+    "by-partition": dict(action="store_true", help="also keep the ticks of a partition that stalled before the broker"),
+    "archive": dict(required=True, help="folder of the store that takes expired rows"),
+    "cutoff": dict(type=datetime.fromisoformat, required=True, help="bars that start before this time expire"),
+    "file-bytes": dict(type=int, default=maintenance.TARGET_FILE_BYTES, help="size that merged files should have"),
+    "since": dict(type=datetime.fromisoformat, help="leave out records from before this time"),
+    "until": dict(type=datetime.fromisoformat, help="leave out records from this time on"),
+    "of": dict(required=True, metavar="SYMBOL", help="the symbol to look up"),
     "gap": dict(type=seconds, default=WatchSilences.gap, help="seconds without a tick that count as silence"),
     "bar-limit": dict(type=int, default=BAR_LIMIT, help="number of bars to show"),
     "anomaly-limit": dict(type=int, default=ANOMALY_LIMIT, help="number of anomalies to show"),
@@ -76,6 +91,8 @@ _OPTIONS = {
     "data-dir": dict(required=True, help="folder of the input tables"),
 }
 _STREAM = ("checkpoint", "every", "once")
+_TOPIC = ("topic", "partitions", "batch-records")
+_FILES = ("source", "batch-bytes")
 _TIMING = ("window", "disorder", "lateness")
 _IN_ORDER = ("store", *_STREAM, "settle", "last-run", *_TIMING)
 
@@ -96,6 +113,10 @@ def _timing(args: Namespace) -> Timing:
     return Timing(args.window, args.disorder, args.lateness)
 
 
+def _topic(spark: SparkSession, args: Namespace) -> Topic:
+    return open_topic(spark, args.topic, args.partitions, args.batch_records)
+
+
 def _encoder(args: Namespace) -> Encoder:
     return onnx_encoder(args.model) if args.model else hashed_words
 
@@ -105,7 +126,8 @@ def _every(args: Namespace) -> timedelta | None:
 
 
 def _file_stream(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
-    return spark.readStream.schema(SCHEMAS[table]).parquet(args.source, recursiveFileLookup=True)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", args.batch_bytes)
+    return reader.parquet(args.source, recursiveFileLookup=True)
 
 
 def _run_step(stream: DataFrame, step: Step, args: Namespace) -> None:
@@ -128,17 +150,23 @@ def set_up(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@_command("source", "topic", "store")
+@_command("source", *_TOPIC, "store")
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish quotes to a topic; the store remembers which were sent."""
     quotes = read_as(spark, args.source, "price_quotes")
-    feed.publish_quotes(quotes, open_topic(spark, args.topic), Store(spark, args.store))
+    feed.publish_quotes(quotes, _topic(spark, args), Store(spark, args.store))
+
 
+@_command("source", *_TOPIC, "since", "until")
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Publish archived records to a topic, unchanged and in their old order."""
+    feed.replay_archive(read_as(spark, args.source, "tick_records"), _topic(spark, args), args.since, args.until)
 
-@_command("topic", "store")
+
+@_command(*_TOPIC, "store")
 def decode(spark: SparkSession, args: Namespace) -> None:
     """Decode a topic's records into a table of ticks."""
-    feed.decode_to_table(Store(spark, args.store), open_topic(spark, args.topic).read())
+    feed.decode_to_table(Store(spark, args.store), _topic(spark, args).read())
 
 
 @_command("source", "store", "window", "threshold")
@@ -147,96 +175,105 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     bars.backfill(Store(spark, args.store), read_as(spark, args.source, "ticks"), args.window, args.threshold)
 
 
-@_command("topic", *_IN_ORDER, "threshold", "policy", "max-ahead")
+@_command(*_TOPIC, *_IN_ORDER, "threshold", "policy", "max-ahead", "idle", "by-partition")
 def stream_bars(spark: SparkSession, args: Namespace) -> None:
     """The main job: turn a topic's records into stored bars and anomalies."""
-    step = RecordsToStore(_timing(args), args.threshold, MERGE_POLICIES[args.policy], args.max_ahead)
-    _run_step(open_topic(spark, args.topic).stream(), Settled(step, "tick_records", "record_time", args.settle), args)
+    idle = args.idle if args.by_partition else None
+    to_bars = RecordsToStore(_timing(args), args.threshold, MERGE_POLICIES[args.policy], args.max_ahead, idle)
+    step = SettledPartitions(to_bars, wait=args.settle, partitions=args.partitions, idle=args.idle)
+    _run_step(_topic(spark, args).stream(), step, args)
+
+
+@_command("source", *_TOPIC, "store", "checkpoint", *_TIMING, "threshold")
+def feed_quotes(spark: SparkSession, args: Namespace) -> None:
+    """Publish a backlog of quotes and stream it into bars and anomalies, losing none as late."""
+    quotes, store = read_as(spark, args.source, "price_quotes"), Store(spark, args.store)
+    feed_backlog(quotes, _topic(spark, args), store, args.checkpoint, _timing(args), args.threshold)
 
 
-@_command("source", *_IN_ORDER)
+@_command(*_FILES, *_IN_ORDER)
 def stream_firings(spark: SparkSession, args: Namespace) -> None:
     """Log every firing and correction of the bars of a tick stream."""
     step = Settled(LogFirings(_timing(args)), "ticks", "received_at", args.settle)
     _run_step(_file_stream(spark, args, "ticks"), step, args)
 
 
-@_command("source", *_IN_ORDER)
+@_command(*_FILES, *_IN_ORDER)
 def stream_late_ticks(spark: SparkSession, args: Namespace) -> None:
     """Keep the ticks that come too late for their bar."""
     step = Settled(CaptureLateTicks(_timing(args)), "ticks", "received_at", args.settle)
     _run_step(_file_stream(spark, args, "ticks"), step, args)
 
 
-@_command("source", "destination", *_STREAM, *_TIMING)
+@_command(*_FILES, "destination", *_STREAM, *_TIMING)
 def stream_final_bars(spark: SparkSession, args: Namespace) -> None:
     """Append each bar of a tick stream once it is final."""
     _append(final_bars(valid_ticks(_file_stream(spark, args, "ticks")), _timing(args)), args)
 
 
-@_command("source", "destination", *_STREAM, *_TIMING, "threshold")
+@_command(*_FILES, "destination", *_STREAM, *_TIMING, "threshold")
 def stream_moves(spark: SparkSession, args: Namespace) -> None:
     """Append the large moves in overlapping windows of a tick stream."""
     ticks = valid_ticks(_file_stream(spark, args, "ticks"))
     _append(sliding_moves(ticks, _timing(args), args.window / 4, args.threshold), args)
 
 
-@_command("topic", "destination", *_STREAM)
+@_command(*_TOPIC, "destination", *_STREAM)
 def stream_archive(spark: SparkSession, args: Namespace) -> None:
     """Archive a topic's raw records by date."""
-    _append(dated_records(open_topic(spark, args.topic).stream()), args, ARCHIVE_PARTITIONS)
+    _append(dated_records(_topic(spark, args).stream()), args, ARCHIVE_PARTITIONS)
 
 
-@_command("source", "store", *_STREAM)
+@_command(*_FILES, "store", *_STREAM)
 def stream_dedup(spark: SparkSession, args: Namespace) -> None:
     """Pass each message ID of a tick stream on once."""
     _run_step(_file_stream(spark, args, "ticks"), pass_first_arrivals, args)
 
 
-@_command("source", "store", *_STREAM)
+@_command(*_FILES, "store", *_STREAM)
 def stream_quotes(spark: SparkSession, args: Namespace) -> None:
     """Keep the quote board current from a tick stream."""
     _run_step(_file_stream(spark, args, "ticks"), update_quote_board, args)
 
 
-@_command("source", "store", *_STREAM, "gap")
+@_command(*_FILES, "store", *_STREAM, "gap")
 def stream_silences(spark: SparkSession, args: Namespace) -> None:
     """Watch a tick stream for symbols that fall silent."""
     _run_step(_file_stream(spark, args, "ticks"), WatchSilences(args.gap), args)
 
 
-@_command("source", "store", *_STREAM, "threshold", "policy")
+@_command(*_FILES, "store", *_STREAM, "threshold", "policy")
 def stream_emissions(spark: SparkSession, args: Namespace) -> None:
     """Merge a stream of bar emissions into the bar and anomaly tables."""
     step = partial(bars.apply_emissions, policy=MERGE_POLICIES[args.policy], threshold_pct=args.threshold)
     _run_step(_file_stream(spark, args, "bar_emissions"), step, args)
 
 
-@_command("source", "destination", *_STREAM, "threshold")
+@_command(*_FILES, "destination", *_STREAM, "threshold")
 def stream_log(spark: SparkSession, args: Namespace) -> None:
     """Log the bars and alerts of a stream of emissions as JSON lines."""
     lines = log_lines(sound_emissions(_file_stream(spark, args, "bar_emissions")), args.threshold)
     start_appending(lines, args.destination, args.checkpoint, _every(args), file_format="json").awaitTermination()
 
 
-@_command("source", "store", *_STREAM, "bar-limit", "anomaly-limit", "threshold")
+@_command(*_FILES, "store", *_STREAM, "bar-limit", "anomaly-limit", "threshold")
 def stream_dashboard(spark: SparkSession, args: Namespace) -> None:
     """Keep the two serving tables current from a stream of emissions."""
     step = RefreshDashboard(args.bar_limit, args.anomaly_limit, args.threshold)
     _run_step(_file_stream(spark, args, "bar_emissions"), step, args)
 
 
-@_command("source", "store", *_STREAM, "model")
+@_command(*_FILES, "store", *_STREAM, "model")
 def stream_documents(spark: SparkSession, args: Namespace) -> None:
     """Keep the live chunk index current from a stream of puts."""
     _run_step(_file_stream(spark, args, "text_objects"), partial(documents.index_puts, encoder=_encoder(args)), args)
 
 
-@_command("source", "questions", "store", *_STREAM, "matches")
+@_command(*_FILES, "questions", "store", *_STREAM, "matches")
 def stream_answers(spark: SparkSession, args: Namespace) -> None:
     """Keep saved questions' best matches current from a stream of encoded chunks."""
     step = AnswerQuestions(read_as(spark, args.questions, "search_questions"), args.matches)
-    _run_step(_file_stream(spark, args, "pending_chunks"), step, args)
+    _run_step(with_first_sightings(_file_stream(spark, args, "pending_chunks")), step, args)
 
 
 @_command("store", "bar-limit", "anomaly-limit", "output")
@@ -257,6 +294,12 @@ def alerts(spark: SparkSession, args: Namespace) -> DataFrame:
     return serving.find_anomalies(Store(spark, args.store), args.start, args.end, args.symbol)
 
 
+@_command("store", "of", "output")
+def history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List one symbol's anomalies over all time, latest first."""
+    return serving.symbol_anomalies(Store(spark, args.store), args.of)
+
+
 @_command("store", "url")
 def sync(spark: SparkSession, args: Namespace) -> None:
     """Copy the store's anomaly log into a relational database."""
@@ -289,11 +332,20 @@ def search(spark: SparkSession, args: Namespace) -> DataFrame:
     return search_objects(questions, puts, _encoder(args), args.matches)
 
 
-@_command("store")
+@_command("store", "archive", "cutoff")
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Move old bars and their anomalies to an archive, and print the folders that are no longer read."""
+    store = Store(spark, args.store)
+    maintenance.expire_bars(store, Store(spark, args.archive), args.cutoff)
+    print(*maintenance.unused_folders(store), sep="\n")
+
+
+@_command("store", "file-bytes")
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Drop replaced documents, merge small files, and print the folders that are no longer read."""
     store = Store(spark, args.store)
     maintenance.drop_replaced_documents(store)
+    maintenance.compact_days(store, args.file_bytes)
     store.compact()
     print(*maintenance.unused_folders(store), sep="\n")
 

@@ -45,6 +45,16 @@ def micros(time: Column | str) -> Column:
     return F.call_function("div", _column(time) - moment(UNIX_EPOCH), interval(MICROSECOND))
 
 
+def micros_sql(time: str) -> str:
+    """`micros` as SQL."""
+    return f"({time} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MICROSECOND"
+
+
+def micros_of(value: datetime) -> int:
+    """`micros` of a time in Python."""
+    return (as_utc(value) - UNIX_EPOCH) // MICROSECOND
+
+
 def period_no(time: Column | str, length: timedelta, earlier_by: timedelta = timedelta(0)) -> Column:
     """The number of the epoch-aligned period that holds `time`, or a time `earlier_by`; negative before 1970."""
     elapsed = micros(time) - earlier_by // MICROSECOND if earlier_by else micros(time)

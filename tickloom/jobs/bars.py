@@ -24,8 +24,8 @@ from tickloom.market.emissions import (
 )
 from tickloom.market.ticks import storable_ticks, storage_rules
 from tickloom.session import cut_lineage
-from tickloom.sources.catalog import ANOMALIES, BARS, quarantine_of
-from tickloom.sources.store import Commit, Store, Table
+from tickloom.sources.catalog import ANOMALIES, BAR_TIME, BARS, quarantine_of
+from tickloom.sources.store import Commit, Store, Table, at_least
 from tickloom.sources.tables import SCHEMAS
 
 REFUSED_EMISSIONS = quarantine_of("bar_emissions")
@@ -43,21 +43,17 @@ ROLLUPS = Table(
 
 
 class _Extent(NamedTuple):
-    """The `days` that some emissions fall into, the bar table's serial of their earliest, and their `alerts`."""
+    """The bar times that some emissions span on each of their `days`, and their number of `alerts`."""
 
-    days: set[str]
-    first_serial: int
+    days: dict[str, range]
     alerts: int
 
 
 def _extent_of(emissions: DataFrame, threshold_pct: float = THRESHOLD_PCT) -> _Extent:
-    days = (
-        emissions.groupBy(F.expr(f"{BARS.partition_sql('bar_day')} AS day"))
-        .agg(F.expr(f"min({BARS.serial}) AS serial"), F.count_if(reaches(change_pct(), threshold_pct)).alias("alerts"))
-        .collect()
-    )
-    first_serial = min((row.serial for row in days), default=0)
-    return _Extent({row.day for row in days}, first_serial, sum(row.alerts for row in days))
+    time, is_alert = F.expr(BAR_TIME), reaches(change_pct(), threshold_pct)
+    days = emissions.groupBy(F.expr(BARS.partition_sql("bar_day"))).agg(F.min(time), F.max(time), F.count_if(is_alert))
+    found = days.collect()
+    return _Extent({day: range(first, last + 1) for day, first, last, _ in found}, sum(row[-1] for row in found))
 
 
 def _merge_bars(commit: Commit, emissions: DataFrame, policy: MergePolicy, extent: _Extent) -> None:
@@ -66,8 +62,9 @@ def _merge_bars(commit: Commit, emissions: DataFrame, policy: MergePolicy, exten
     Older bars in them move to a folder of their own, which a stream's next batch no longer reaches.
     The cost of a batch therefore does not grow as the day fills up.
     """
-    touched = {"from_serial": extent.first_serial, "bar_day": extent.days}
-    stored, is_older = commit.read(BARS, **touched), F.expr(BARS.serial) < extent.first_serial
+    earliest = min((times.start for times in extent.days.values()), default=0)
+    touched = {"bar_time": at_least(earliest), "bar_day": extent.days.keys()}
+    stored, is_older = commit.read(BARS, **touched), F.expr(BAR_TIME) < earliest
     if commit.folders(BARS, **touched):
         commit.replace(BARS, stored.where(is_older), **touched)
     commit.append(BARS, policy(stored.where(~is_older), bar_records(emissions)))
@@ -85,7 +82,7 @@ def store_emissions(
     extent = _extent_of(emissions, threshold_pct)
     _merge_bars(commit, emissions, policy, extent)
     if extent.alerts:
-        logged = commit.read(ANOMALIES, bar_day=extent.days)
+        logged = commit.read(ANOMALIES, bar_time=extent.days.values())
         fresh = without_replays(detect_anomalies(emissions, threshold_pct)).join(logged, list(FIRING_KEY), "left_anti")
         own_slot = first_slot("emitted_at")
         next_free = id_slot(F.lit(commit.greatest_serial(ANOMALIES)).cast("bigint")) + 1
@@ -103,11 +100,14 @@ def apply_emissions(
 
 def upsert_bars(store: Store, emissions: DataFrame, policy: MergePolicy = merge_latest) -> None:
     """Merge unchecked emissions into the bar table alone. Under `merge_latest`, doing so again changes nothing."""
-    with store.commit() as commit:
+
+    def merge(commit: Commit) -> None:
         commit.append_absent(REFUSED_EMISSIONS, refused_emissions(emissions))
         sound = sound_emissions(emissions)
         _merge_bars(commit, sound, policy, _extent_of(sound))
 
+    store.apply(merge)
+
 
 def screen_inserts(store: Store, emissions: DataFrame, stored: DataFrame) -> None:
     """Sort emissions into two tables: those that a plain insert into `stored` would accept, and the rest."""
@@ -126,21 +126,26 @@ def insert_anomalies(store: Store, emissions: DataFrame, threshold_pct: float =
     same_alert = [*BAR_KEY, "open", "close"]
     slot = first_slot("emitted_at")
     moved = detect_anomalies(sound_emissions(emissions), threshold_pct)
-    with store.commit() as commit:
+
+    def log_missing(commit: Commit) -> None:
         fresh = without_replays(moved).join(commit.read(ANOMALIES), same_alert, "left_anti")
         entries = log_entries(fresh.where(slot.between(0, SLOT_COUNT - 1)), slot, at_most=moved.count())
         commit.append_absent(ANOMALIES, entries, ["id"])
 
+    store.apply(log_missing)
+
 
 def backfill(store: Store, ticks: DataFrame, window: timedelta = MINUTE, threshold_pct: float = THRESHOLD_PCT) -> None:
     """Rebuild bars from archived ticks and store, with their anomalies, those that are new or fuller.
 
     A rebuilt bar counts as emitted at the end of its window, so the result does not depend on
-    when the job runs, and a second run changes nothing.
+    when the job runs, and a second run changes nothing. It may run beside a stream: if that gets in
+    its way, only the merge is redone, and the ticks are not read again.
     """
-    with store.commit() as commit:
-        commit.append_absent(REFUSED_TICKS, refused_rows(ticks, storage_rules()))
-        rebuilt = cut_lineage(make_bars(storable_ticks(ticks), window))
+    store.apply(lambda commit: commit.append_absent(REFUSED_TICKS, refused_rows(ticks, storage_rules())))
+    rebuilt = cut_lineage(make_bars(storable_ticks(ticks), window))
+
+    def merge(commit: Commit) -> None:
         stored = commit.read(BARS, bar_day=BARS.partitions_of(rebuilt, "bar_day"))
         fuller = (
             rebuilt.join(stored.selectExpr(*BAR_KEY, "event_count AS stored_count"), list(BAR_KEY), "left")
@@ -149,6 +154,8 @@ def backfill(store: Store, ticks: DataFrame, window: timedelta = MINUTE, thresho
         )
         store_emissions(commit, fuller, merge_latest, threshold_pct)
 
+    store.apply(merge)
+
 
 def write_rollups(store: Store, bars: DataFrame) -> None:
     """Replace the five-minute, hourly and daily bars of every day that `bars` cover, which they must do whole."""

@@ -9,13 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.text import utf8_text
-from tickloom.jobs.vectors import with_serial_ids
+from tickloom.functions.text import sentences, utf8_text
+from tickloom.operators.ordered import with_total_before
 from tickloom.operators.spreading import spread
-from tickloom.retrieval.chunks import chunk_changes, latest_puts, object_chunks, successful_puts, unreadable_objects
+from tickloom.retrieval.chunks import (
+    chunk_changes,
+    cut_into_chunks,
+    latest_puts,
+    object_chunks,
+    successful_puts,
+    unreadable_objects,
+)
 from tickloom.retrieval.encoders import Encoder, hashed_words, with_embedding
 from tickloom.retrieval.search import MATCHES, nearest_chunks
-from tickloom.retrieval.word_vectors import learn_word_vectors, word_vector_encoder
+from tickloom.retrieval.word_vectors import learn_word_vectors, with_word_embedding
 from tickloom.session import cut_lineage
 from tickloom.sources.catalog import CHUNKS
 from tickloom.sources.store import Commit, Snapshot, Store, Table
@@ -23,7 +30,8 @@ from tickloom.sources.store import Commit, Snapshot, Store, Table
 OBJECTS = Table(
     "objects", "path string, put_no bigint, put_at timestamp_ntz, versions bigint, size_bytes bigint, sha256 string"
 )
-OBJECT_BODIES = Table("object_bodies", "path string, put_no bigint, body binary", serial="put_no")
+OBJECT_BODIES = Table("object_bodies", "path string, put_no bigint, body binary")
+APPLIED_PUTS = Table("applied_puts", "path string, put_no bigint", spans={"puts": "put_no"})
 UNREADABLE_OBJECTS = Table("unreadable_objects", "path string, put_no bigint, body binary, reason string")
 
 INDEXED_PUTS = Table("indexed_puts", "path string, put_no bigint")
@@ -31,25 +39,26 @@ INDEXED_CHUNKS = Table(
     "indexed_chunks", "path string, chunk_no int, put_no bigint, content string, embedding array<float>"
 )
 INDEX_CHANGES = Table("index_changes", "path string, content string, old_count int, new_count int, action string")
-WORD_VECTORS = Table("word_vectors", "word string, rarity double, cells array<struct<slot int, value float>>")
+WORD_VECTORS = Table("word_vectors", "word string, rarity double, vector array<float>")
 
 _PUT = ["path", "put_no"]
 
 
 def put_objects(store: Store, puts: DataFrame) -> None:
-    """Apply a log of puts in `put_no` order, each replacing its path's object, from where the store left off."""
+    """Apply puts, in any order and each at most once. A path holds its put with the greatest `put_no`."""
+    least, greatest = puts.selectExpr("coalesce(min(put_no), 0)", "coalesce(max(put_no), 0)").first()
     with store.commit() as commit:
-        stored, applied = commit.read(OBJECTS), commit.greatest_serial(OBJECT_BODIES)
-        changed = cut_lineage(
-            successful_puts(puts if applied is None else puts.where(F.col("put_no") > applied))
+        stored, applied = commit.read(OBJECTS), commit.read(APPLIED_PUTS, puts=[range(least, greatest + 1)])
+        fresh = successful_puts(puts).join(applied, _PUT, "left_anti")
+        commit.append(APPLIED_PUTS, fresh)
+        listed = fresh.selectExpr("*", "1 AS versions", "length(body) AS size_bytes", "sha2(body, 256) AS sha256")
+        merged = (
+            stored.union(OBJECTS.conform(listed))
             .groupBy("path")
-            .agg(F.expr("max_by(struct(put_no, put_at, body), put_no) AS last"), F.expr("count(*) AS puts"))
-            .join(stored.select("path", "versions"), "path", "left")
-            .selectExpr("path", "last.*", "puts + coalesce(versions, 0) AS versions")
+            .agg(F.expr("max(struct(put_no, put_at, size_bytes, sha256)) AS last"), F.expr("sum(versions) AS versions"))
         )
-        commit.append(OBJECT_BODIES, changed)
-        listed = OBJECTS.conform(changed.selectExpr("*", "length(body) AS size_bytes", "sha2(body, 256) AS sha256"))
-        commit.replace(OBJECTS, stored.join(changed, "path", "left_anti").union(listed))
+        commit.replace(OBJECTS, merged.select("path", "last.*", "versions"))
+        commit.append(OBJECT_BODIES, latest_puts(fresh))
 
 
 def current_objects(snapshot: Snapshot) -> DataFrame:
@@ -63,14 +72,22 @@ def index_objects(
     """Append the objects' chunks and vectors to the chunk table, numbered by put and place.
 
     Indexing an object again appends its chunks again, unless `skip_indexed` leaves out the paths that
-    the table has. Chunks are numbered before they are encoded, so no vector is shuffled.
+    the table has. Chunks are numbered from their count per object, so none is shuffled.
     """
     with store.commit() as commit:
         if skip_indexed:
             objects = objects.join(commit.read(CHUNKS).where("chunk_no = 0"), "path", "left_anti")
         commit.append_absent(UNREADABLE_OBJECTS, unreadable_objects(objects), _PUT)
-        numbered = with_serial_ids(commit, object_chunks(objects), ["put_no", "path", "chunk_no"])
-        commit.append(CHUNKS, with_embedding(spread(numbered), encoder))
+        commit.append(CHUNKS, with_embedding(_numbered_chunks(commit, objects), encoder))
+
+
+def _numbered_chunks(snapshot: Snapshot, objects: DataFrame) -> DataFrame:
+    """The objects' chunks with consecutive `id`s, after the greatest that the chunk table has ever held."""
+    texts = objects.select(*_PUT, utf8_text("body").alias("text"))
+    counts = texts.select(*_PUT, F.coalesce(F.array_size(sentences("text")), F.lit(0)).alias("chunks"))
+    offsets = cut_lineage(with_total_before(counts, "offset", "chunks", ["put_no", "path"]))
+    chunks = cut_into_chunks(spread(texts.join(offsets, _PUT), scan=offsets))
+    return chunks.withColumn("id", F.col("offset") + F.col("chunk_no") + ((snapshot.greatest_serial(CHUNKS) or 0) + 1))
 
 
 def search_indexed(store: Store, questions: DataFrame, encoder: Encoder = hashed_words, k: int = MATCHES) -> DataFrame:
@@ -79,11 +96,20 @@ def search_indexed(store: Store, questions: DataFrame, encoder: Encoder = hashed
     return nearest_chunks(asked, store.read(CHUNKS), k, details=["path", "chunk_no", "content"])
 
 
-def train_encoder(store: Store, objects: DataFrame) -> Encoder:
-    """Learn word vectors from the objects' texts, save them, and return the encoder that the saved model gives."""
+def index_with_own_model(store: Store, objects: DataFrame) -> None:
+    """Learn a vector for every word of the objects, and make the chunk table their chunks under that model."""
     with store.commit() as commit:
         commit.replace(WORD_VECTORS, learn_word_vectors(objects.select("path", utf8_text("body").alias("text"))))
-    return word_vector_encoder(store.read(WORD_VECTORS))
+    with store.commit() as commit:
+        commit.append_absent(UNREADABLE_OBJECTS, unreadable_objects(objects), _PUT)
+        commit.replace(CHUNKS, with_word_embedding(_numbered_chunks(commit, objects), commit.read(WORD_VECTORS)))
+
+
+def search_with_own_model(store: Store, questions: DataFrame, k: int = MATCHES) -> DataFrame:
+    """Each question text's nearest chunks in a store that `index_with_own_model` has filled."""
+    snapshot = store.snapshot()
+    asked = with_word_embedding(questions.select("question_id", "question"), snapshot.read(WORD_VECTORS), "question")
+    return nearest_chunks(asked, snapshot.read(CHUNKS), k, details=["path", "chunk_no", "content"])
 
 
 def current_chunks(snapshot: Snapshot) -> DataFrame:

@@ -1,23 +1,121 @@
-"""Housekeeping for a store. Run it while no other job writes there."""
+"""Housekeeping for a store. These jobs may run while a stream writes there."""
 
 from __future__ import annotations
 
+import math
+from datetime import datetime
+from itertools import accumulate
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.clock import micros_of, moment
 from tickloom.jobs.documents import INDEXED_CHUNKS, OBJECT_BODIES, current_chunks, current_objects
-from tickloom.sources.store import Store
+from tickloom.market.bars import BAR_KEY
+from tickloom.sources.catalog import ANOMALIES, BARS
+from tickloom.sources.store import Commit, Store, Table, below
+
+TARGET_FILE_BYTES = 128 << 20
+
+
+class DayFiles(NamedTuple):
+    """How many data files a table has for one day, and their total size."""
+
+    count: int
+    size: int
+
+    def wanted(self, target_bytes: int) -> int:
+        """The number of files that the day should have: its own, if their mean is within twice or half the target."""
+        fitting = self.size / target_bytes
+        return self.count if math.ceil(fitting / 2) <= self.count <= math.ceil(2 * fitting) else math.ceil(fitting)
+
+
+def day_level(table: Table) -> str:
+    """The name of the partition level that holds a table's days."""
+    return next(iter(table.partitions))
+
+
+def files_by_day(store: Store, table: Table) -> dict[str, DayFiles]:
+    """The data files that a table has now, from a listing of its folders."""
+    folders = [store.root / folder for folder in store.snapshot().written_folders(table)]
+    if not folders:
+        return {}
+    day = F.regexp_extract("path", f".*/{day_level(table)}=([^/]*)/", 1)
+    days = store.spark.read.format("binaryFile").load(folders).groupBy(day).agg(F.count("*"), F.sum("length"))
+    return {name: DayFiles(count, size) for name, count, size in days.collect()}
+
+
+def compact_days(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite the days of bars and anomalies whose files are far from the target size, changing no row.
+
+    Merged files compress better than their parts, so a day is measured again and may be merged further.
+    """
+    for table in (BARS, ANOMALIES):
+        days = files_by_day(store, table).items()
+        plan = {day: files.wanted(target_bytes) for day, files in days if files.wanted(target_bytes) != files.count}
+        while plan:
+            _rewrite_days(store, table, plan)
+            days = [(day, files) for day, files in files_by_day(store, table).items() if day in plan]
+            plan = {day: files.wanted(target_bytes) for day, files in days if files.wanted(target_bytes) < plan[day]}
+
+
+def _rewrite_days(store: Store, table: Table, files: dict[str, int]) -> None:
+    level = day_level(table)
+    day = F.array_position(F.lit(list(files)), F.expr(table.partition_sql(level))).cast("int") - 1
+    firsts = list(accumulate(files.values(), initial=0))
+    file_no = F.get(F.lit(firsts), day) + F.pmod(F.hash(*table.columns), F.get(F.lit(list(files.values())), day))
+
+    def deal(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(firsts[-1], file_no)
+
+    store.apply(lambda commit: commit.merge(table, commit.written_folders(table, **{level: files.keys()}), deal))
+
+
+def expire_bars(live: Store, archive: Store, cutoff: datetime) -> None:
+    """Move the bars that start before the cutoff, and the anomalies of such windows, to an archive.
+
+    The archive commits first, and then bars and anomalies leave the live store together. A rerun
+    after a failure between the two finds its rows archived and only removes them.
+    """
+    if live.root.location == archive.root.location:
+        raise ValueError("The archive must be another store")
+    old, is_old = {"bar_time": below(micros_of(cutoff))}, F.col("window_start") < moment(cutoff)
+
+    def move(commit: Commit) -> None:
+        if commit.folders(BARS, **old) or commit.folders(ANOMALIES, **old):
+            bars, anomalies = commit.read(BARS, **old), commit.read(ANOMALIES, **old)
+            archive.apply(lambda filing: _file_away(filing, bars.where(is_old), anomalies.where(is_old)))
+            commit.replace(BARS, bars.where(~is_old), **old)
+            commit.replace(ANOMALIES, anomalies.where(~is_old), **old)
+
+    live.apply(move)
+
+
+def _file_away(archive: Commit, bars: DataFrame, anomalies: DataFrame) -> None:
+    """Add anomalies that the archive lacks. A bar that was rebuilt after it had expired replaces its old version."""
+    days = BARS.partitions_of(bars, "bar_day")
+    others = archive.read(BARS, bar_day=days).join(bars, list(BAR_KEY), "left_anti")
+    archive.replace(BARS, others.unionByName(bars), bar_day=days)
+    archive.append_absent(ANOMALIES, anomalies, ["id"], detected_day=ANOMALIES.partitions_of(anomalies, "detected_day"))
 
 
 def drop_replaced_documents(store: Store) -> None:
     """Rewrite the stored bodies and the live index without the versions that later puts have replaced."""
-    with store.commit() as commit:
+
+    def rewrite(commit: Commit) -> None:
         for table, current in ((OBJECT_BODIES, current_objects), (INDEXED_CHUNKS, current_chunks)):
             if commit.has(table):
                 commit.replace(table, current(commit))
 
+    store.apply(rewrite)
+
 
 def unused_folders(store: Store) -> list[str]:
     """The folders that the newest commit no longer reads.
 
-    Nothing is deleted here: only the store's owner knows when the last reader of an older commit is done.
+    Nothing is deleted here: only the store's owner knows when the last reader of an older commit is done,
+    and whether a job is still writing one of them.
     """
     snapshot = store.snapshot()
     used = {"/".join(folder.split("/")[:2]) for table in snapshot.tables() for folder in snapshot.folders(table)}

@@ -7,6 +7,7 @@ drops depends on where the batches happen to be cut. The rules here depend on th
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -15,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE, SECOND, floor_time, moment, period_no, start_of_period
+from tickloom.functions.clock import MICROSECOND, MINUTE, SECOND, floor_time, micros, moment, period_no, start_of_period
 from tickloom.market.bars import BAR_MEASURES, PART_COLUMNS, as_parts, finish_parts, merged_parts
 from tickloom.operators.groups import broadcast_if_small
 from tickloom.operators.ordered import with_running_max
@@ -24,6 +25,7 @@ from tickloom.operators.ordered import with_running_max
 START_OF_TIME = datetime.min
 
 _ARRIVAL_BLOCK = 5 * MINUTE
+_BLOCK_WINDOWS = 10_000
 _BROADCAST_WINDOWS = 1_000_000
 
 
@@ -54,26 +56,30 @@ class Timing:
 
 
 class BatchTimes(NamedTuple):
-    """The clock `before` and `after` a batch of ticks, and the `oldest` tick time in the batch."""
+    """The clock `before` and `after` a batch of ticks, and the `oldest` and `newest` tick time in the batch."""
 
     before: datetime
     oldest: datetime
+    newest: datetime
     after: datetime
 
 
-def advance_clock(clock: datetime, ticks: DataFrame) -> BatchTimes:
-    """Run the clock over a batch of ticks."""
+def advance_clock(clock: datetime, ticks: DataFrame, readings: DataFrame | None = None) -> BatchTimes:
+    """Run the clock over a batch of ticks, or over the `readings` that stand in for their times."""
     time = F.least(F.greatest("tick_time", moment(datetime.min)), moment(datetime.max))
     oldest, newest = ticks.agg(F.min(time), F.max(time)).first()
-    return BatchTimes(clock, oldest or clock, max(newest or clock, clock))
+    reached = newest if readings is None else readings.agg(F.max(time)).first()[0]
+    return BatchTimes(clock, oldest or clock, newest or clock, max(reached or clock, clock))
 
 
-def deadlines(ticks: DataFrame, window: timedelta, delays: Mapping[str, timedelta]) -> DataFrame:
+def deadlines(
+    ticks: DataFrame, window: timedelta, delays: Mapping[str, timedelta], at_most: float = math.inf
+) -> DataFrame:
     """Per `window_no` and named delay, the arrival that brings the clock that far past the window's end, if any.
 
     A tick passes the deadline of one window and of all before it. So each arrival is noted at the
     latest window that it passes, and a window's deadline is the first arrival noted there or later.
-    The ticks are reduced in one aggregation; only a few rows per window go through the running minimum.
+    That running minimum is taken in blocks of windows, unless there are `at_most` enough for one.
     """
     time = F.col("tick_time")
     passed = [(period_no(time, window, earlier_by=delay) - 1).alias(name) for name, delay in delays.items()]
@@ -82,9 +88,16 @@ def deadlines(ticks: DataFrame, window: timedelta, delays: Mapping[str, timedelt
         .agg(F.min("received_at").alias("at"))
         .unpivot("at", ["own", *delays], "delay", "window_no")
     )
-    later = "OVER (ORDER BY window_no DESC)"
-    first_arrivals = (f"min(IF(delay = '{name}', at, NULL)) {later} AS {name}" for name in delays)
-    return notes.selectExpr("window_no", *first_arrivals).distinct()
+    noted = {name: F.min(F.when(F.col("delay") == name, F.col("at"))) for name in delays}
+    if at_most <= _BLOCK_WINDOWS:
+        later = Window.orderBy(F.desc("window_no"))
+        return notes.select("window_no", *(first.over(later).alias(name) for name, first in noted.items())).distinct()
+    # Negated, the first arrival at any later window is a running maximum.
+    negated = notes.groupBy("window_no").agg(*((-micros(first)).alias(name) for name, first in noted.items()))
+    backwards = -F.col("window_no")
+    block = F.floor(backwards / _BLOCK_WINDOWS)
+    running = with_running_max(negated, {name: name for name in delays}, [], block, [backwards])
+    return running.withColumns({name: start_of_period(-F.col(name), MICROSECOND) for name in delays})
 
 
 def overdue_ticks(ticks: DataFrame, timing: Timing, clock: datetime = START_OF_TIME) -> DataFrame:
@@ -108,12 +121,15 @@ def overdue_ticks(ticks: DataFrame, timing: Timing, clock: datetime = START_OF_T
     return late.withColumn("window_start", floor_time("tick_time", timing.window))
 
 
-def grow_bars(open_bars: DataFrame, ticks: DataFrame, timing: Timing, times: BatchTimes) -> DataFrame:
+def grow_bars(
+    open_bars: DataFrame, ticks: DataFrame, timing: Timing, times: BatchTimes, readings: DataFrame | None = None
+) -> DataFrame:
     """Add a batch of `ticks` to the bars that were open before it, and return each bar's stages.
 
     A stage is a part that covers everything kept so far, keyed by `symbol` and `window_no`, with the
     number of `firings` up to it. Those with a `fired_at` are this batch's firings. The one with
-    `is_current` is the bar's new state, and has the shape of `open_bars`.
+    `is_current` is the bar's new state, and has the shape of `open_bars`. With `readings`, the clock
+    follows their `tick_time` at each `received_at` instead of the ticks'.
     """
     key = ["symbol", "window_no"]
     window_no = F.col("window_no")
@@ -124,9 +140,13 @@ def grow_bars(open_bars: DataFrame, ticks: DataFrame, timing: Timing, times: Bat
     )
     parts = open_bars.unionByName(arrived, allowMissingColumns=True)
     delays = {"due_at": timing.disorder, "expired_at": timing.expiry}
-    timetable = deadlines(parts.select("last_tick.tick_time", "received_at"), timing.window, delays)
+    passing = parts.select("last_tick.tick_time", "received_at")
+    if readings is not None:
+        passing = passing.drop("received_at").unionByName(readings, allowMissingColumns=True)
     # The time that the unexpired ticks span bounds the timetable, which has one row per window.
-    if (times.after - max(times.before, times.oldest) + 2 * timing.expiry) / timing.window <= _BROADCAST_WINDOWS:
+    windows = (max(times.newest, times.after) - max(times.before, times.oldest) + 2 * timing.expiry) / timing.window
+    timetable = deadlines(passing, timing.window, delays, at_most=windows)
+    if windows <= _BROADCAST_WINDOWS:
         timetable = F.broadcast(timetable)
 
     # An open bar has no arrival time: it joins the first firing, or precedes all if it has fired before.

@@ -7,9 +7,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.jobs.serving import sync_anomalies
+from tickloom.jobs.serving import symbol_anomalies, sync_anomalies
+from tickloom.jobs.setup import set_up_store
 from tickloom.market import dashboard
 from tickloom.sources.database import Database
+from tickloom.sources.store import scratch_store
 from tickloom.sources.tables import load
 
 DATABASE_URL_SETTING = "spark.tickloom.database.url"
@@ -104,6 +106,20 @@ WHERE window_start >= '2026-03-09 15:00:00' AND window_start < '2026-03-09 16:00
 GROUP BY ALL"""
 
 
+def symbol_anomaly_lookup(spark: SparkSession, data_dir: str, symbol: str = "QUZVAX") -> DataFrame:
+    """Store the anomaly log, then look up one symbol's anomalies over all time, latest first."""
+    store = scratch_store(spark, "anomalies")
+    set_up_store(store, anomalies=load(spark, data_dir, "stored_anomalies"))
+    move = "CAST(price_change_pct AS decimal(8,4)) AS price_change_pct"
+    found = symbol_anomalies(store, symbol)
+    return found.selectExpr("id", "position", "symbol", "window_start", move, "open", "close", "detected_at")
+
+
+SYMBOL_ANOMALY_LOOKUP_SQL = """
+SELECT id, row_number() OVER (ORDER BY detected_at DESC NULLS LAST, id DESC) AS position, * EXCLUDE (id)
+FROM stored_anomalies WHERE symbol = 'QUZVAX'"""
+
+
 def anomaly_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the anomaly log into a relational database and read it back from there.
 

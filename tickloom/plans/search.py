@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.jobs.documents import index_objects, search_indexed, train_encoder
+from tickloom.jobs.documents import index_objects, index_with_own_model, search_indexed, search_with_own_model
 from tickloom.jobs.vectors import search_cell_index, write_cell_index
 from tickloom.operators.spreading import spread
 from tickloom.plans.shared_sql import IS_USABLE, SLOT_COUNTS, chunks_of, slots_of, texts_of_puts, words_of
@@ -14,9 +14,10 @@ from tickloom.retrieval.cell_index import related_chunks
 from tickloom.retrieval.chunks import latest_puts
 from tickloom.retrieval.encoders import onnx_encoder
 from tickloom.retrieval.keywords import hybrid_matches
+from tickloom.session import cut_lineage
 from tickloom.sources.store import scratch_store
 from tickloom.sources.tables import load
-from tickloom.streaming.questions import ANSWERS, AnswerQuestions
+from tickloom.streaming.questions import ANSWERS, AnswerQuestions, with_first_sightings
 from tickloom.streaming.runner import replay_through
 
 MODEL_FOLDER_SETTING = "spark.tickloom.model.folder"
@@ -57,18 +58,27 @@ SELECT question_id, {_rank("grade DESC, path, chunk_no")} AS rank, path, chunk_n
 FROM {_scored("sentences", "asked")} QUALIFY rank <= 2"""
 
 
+def corpus_trained_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a vector for every word of the objects, and find each question's two closest chunks by meaning."""
+    questions, puts = _questions_and(spark, data_dir, "text_objects")
+    store = scratch_store(spark, "chunks")
+    index_with_own_model(store, cut_lineage(spread(latest_puts(puts), scan=puts)))
+    return search_with_own_model(store, questions)
+
+
 def semantic_search_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every chunk's vector under a trained sentence model, and find each question's two closest by meaning.
+    """Store every chunk's vector under a pretrained sentence model, and find each question's two closest by meaning.
 
-    `spark.tickloom.model.folder` names a pretrained ONNX model. None ships with this package, so
-    without that setting the query first trains a word-vector model on the objects themselves.
+    `spark.tickloom.model.folder` names the ONNX model. None ships with this package; without that
+    setting the answers are those of `corpus_trained_search`, and the `model` column says so.
     """
-    questions, puts = _questions_and(spark, data_dir, "text_objects")
-    store, objects = scratch_store(spark, "chunks"), spread(latest_puts(puts), scan=puts)
     folder = spark.conf.get(MODEL_FOLDER_SETTING, None)
-    encoder = onnx_encoder(folder) if folder else train_encoder(store, objects)
-    index_objects(store, objects, encoder)
-    return search_indexed(store, questions, encoder).withColumn("model", F.lit(folder or "word vectors of this corpus"))
+    if not folder:
+        return corpus_trained_search(spark, data_dir).withColumn("model", F.lit("not pretrained: this corpus's words"))
+    questions, puts = _questions_and(spark, data_dir, "text_objects")
+    store, encoder = scratch_store(spark, "chunks"), onnx_encoder(folder)
+    index_objects(store, latest_puts(puts), encoder)
+    return search_indexed(store, questions, encoder).withColumn("model", F.lit(folder))
 
 
 def vector_topk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,10 +149,10 @@ def diverse_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_standing_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved question's two best matches after all pending chunks have streamed past it."""
+    """Each saved question's two best matches, kept current while encoded chunks stream in."""
     questions, entries = _questions_and(spark, data_dir, "pending_chunks")
-    store = replay_through(entries, "entry_no", AnswerQuestions(questions), scratch_store(spark, "answers"))
-    return store.read(ANSWERS)
+    store = scratch_store(spark, "answers")
+    return replay_through(entries, "entry_no", AnswerQuestions(questions), store, with_first_sightings).read(ANSWERS)
 
 
 STREAM_STANDING_QUESTIONS_SQL = f"""

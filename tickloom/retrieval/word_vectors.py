@@ -3,10 +3,14 @@
 It uses random indexing (Kanerva, Kristoferson and Holst, 2000). Every document gets a sparse random
 signature, and a word's vector is the sum of the signatures of the documents that use it. Words of
 one subject so come to point the same way, and two sentences can be close without sharing a word.
+
+Every word gets a vector, however rare, so the model is a table that grows with the corpus and is joined.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,61 +18,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import words
-from tickloom.functions.vectors import DIMENSIONS, owner_rows
-from tickloom.retrieval.encoders import Encoder, in_place_of, vector_udf, word_slots
-
-# The size of the model, which bounds its broadcast to about 50 MB.
-VOCABULARY = 32_768
+from tickloom.functions.vectors import DIMENSIONS, from_matrix, owner_rows
+from tickloom.retrieval.encoders import in_place_of, vector_udf, word_slots
 
 _SIGNATURE_SLOTS = 4
+# A block of texts has at most half as many distinct words, whose vectors one task holds.
+_BLOCK_BYTES = 2**18
 
 
 def learn_word_vectors(documents: DataFrame) -> DataFrame:
-    """From each document's `path` and `text`: the commonest `word`s with their `rarity` and vector `cells`."""
-    used = documents.select("path", F.array_distinct(words("text")).alias("words"))
+    """From each document's `path` and `text`: every `word` with its `rarity` and its `vector` of unit length."""
+    used = documents.select("path", F.array_distinct(words("text")).alias("words")).where("size(words) > 0")
     signed = used.selectExpr("*", f"explode(sequence(1, {_SIGNATURE_SLOTS})) AS draw").selectExpr(
         "words",
         f"int(pmod(xxhash64(path, draw), {DIMENSIONS})) AS slot",
         "IF(xxhash64(draw, path) < 0, -1, 1) / sqrt(size(words)) AS value",
     )
+    rarity = F.ln((documents.count() + 1) / F.col("documents"))
     return (
         signed.withColumn("word", F.explode("words"))
         .groupBy("word", "slot")
         .agg(F.expr("sum(value) AS value"), F.expr(f"count(*) / {_SIGNATURE_SLOTS} AS documents"))
         .groupBy("word")
         .agg(F.expr("collect_list(struct(slot, value)) AS cells"), F.expr("sum(documents) AS documents"))
-        .orderBy(F.desc("documents"), "word")
-        .limit(VOCABULARY)
-        .selectExpr("word", "ln((max(documents) OVER () + 1) / documents) AS rarity", "cells")
+        .select("word", rarity.alias("rarity"), vector_udf(_directions)("cells").alias("vector"))
     )
 
 
-def word_vector_encoder(model: DataFrame) -> Encoder:
-    """Encode a text as the sum of its words' directions, each weighted by its rarity.
+def with_word_embedding(rows: DataFrame, model: DataFrame, text: str = "content") -> DataFrame:
+    """Add `embedding`: the sum of the text's word vectors, each weighted by its rarity. Null text has none.
 
-    A word that the model does not know counts in its hashed slot, so it still matches itself.
+    Rows are hashed into blocks, and a block fetches each of its words once, so that a frequent word
+    is no hot key. A word that the model does not know counts in its hashed slot, as a rarest one.
     """
-    known = model.limit(VOCABULARY).toArrow()
-    rarities = known["rarity"].to_numpy()
-    cells = pc.list_flatten(known["cells"]).combine_chunks()
-    vectors = np.zeros((len(known), DIMENSIONS), np.float32)
-    vectors[owner_rows(known["cells"]), cells.field("slot").to_numpy()] = cells.field("value")
-    vectors *= (rarities / np.maximum(np.linalg.norm(vectors, axis=1), 1e-12))[:, None]
-    unknown_rarity = rarities.max(initial=1.0)
-    shared = model.sparkSession.sparkContext.broadcast((known["word"].combine_chunks(), vectors))
-
-    def encode(word_lists: pa.Array) -> pa.Array:
-        vocabulary, table = shared.value
-        present = word_lists.drop_null()
-        tokens, rows = present.flatten(), owner_rows(present)
-        codes = pc.index_in(tokens, vocabulary).fill_null(-1).to_numpy()
-        is_known = codes >= 0
-        sums = np.zeros((len(present), DIMENSIONS), np.float32)
-        np.add.at(sums, (rows[~is_known], word_slots(tokens.filter(~is_known))), unknown_rarity)
-        text_starts = np.searchsorted(rows[is_known], np.arange(1, len(sums)))
-        for total, text_codes in zip(sums, np.split(codes[is_known], text_starts)):
-            distinct, counts = np.unique(text_codes, return_counts=True)
-            total += counts @ table[distinct]
-        return in_place_of(word_lists, sums)
-
-    return lambda text: vector_udf(encode)(words(text))
+    size = rows.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 16)).first()[0] or 1
+    top_rarity = model.agg(F.max("rarity")).first()[0] or 1.0
+    block = F.pmod(F.xxhash64(*rows.columns), F.lit(math.ceil(size / _BLOCK_BYTES)))
+    blocked = rows.withColumns({"_block": block, "_words": words(text)})
+    needed = rows.select(block.alias("_block"), F.explode(words(text)).alias("word")).distinct().join(model, "word")
+
+    def encode(texts: pa.Table, known: pa.Table) -> pa.Table:
+        embedding = _weighted_sums(texts["_words"].combine_chunks(), known, top_rarity)
+        return texts.drop_columns(["_block", "_words"]).append_column("embedding", embedding)
+
+    schema = rows.withColumn("embedding", F.lit(None).cast("array<float>")).schema
+    return blocked.groupBy("_block").cogroup(needed.groupBy("_block")).applyInArrow(encode, schema)
+
+
+def _directions(cell_lists: pa.Array) -> pa.Array:
+    cells = cell_lists.flatten()
+    vectors = np.zeros((len(cell_lists), DIMENSIONS), np.float32)
+    vectors[owner_rows(cell_lists), cells.field("slot").to_numpy()] = cells.field("value")
+    return from_matrix(vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12))
+
+
+def _weighted_sums(word_lists: pa.Array, known: pa.Table, unknown_rarity: float) -> pa.Array:
+    table, rarities = pc.list_flatten(known["vector"]).to_numpy().reshape(-1, DIMENSIONS), known["rarity"].to_numpy()
+    present = word_lists.drop_null()
+    tokens, rows = present.flatten(), owner_rows(present)
+    codes = pc.index_in(tokens, known["word"].combine_chunks()).fill_null(-1).to_numpy()
+    is_known = codes >= 0
+    sums = np.zeros((len(present), DIMENSIONS), np.float32)
+    np.add.at(sums, (rows[~is_known], word_slots(tokens.filter(~is_known))), unknown_rarity)
+    text_starts = np.searchsorted(rows[is_known], np.arange(1, len(sums)))
+    for total, text_codes in zip(sums, np.split(codes[is_known], text_starts)):
+        distinct, counts = np.unique(text_codes, return_counts=True)
+        total += (counts * rarities[distinct]) @ table[distinct]
+    return in_place_of(word_lists, sums)

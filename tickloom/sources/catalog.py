@@ -2,38 +2,41 @@
 
 from __future__ import annotations
 
+from tickloom.functions.clock import micros_sql
 from tickloom.functions.prices import MOVE_TYPE, PRICE_TYPE
-from tickloom.sources.store import Table
+from tickloom.sources.store import SERIAL, Table
 from tickloom.sources.tables import SCHEMAS
 
 _NOW = "convert_timezone('UTC', localtimestamp())"
 
+BAR_TIME = micros_sql("window_start")
+
 BARS = Table(
     "bars",
     SCHEMAS["stored_bars"],
     partitions={"bar_day": "date(window_start)"},
     sort_by=("window_start", "symbol"),
     defaults={"created_at": _NOW},
-    serial="(window_start - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 SECOND",
+    spans={"bar_time": BAR_TIME},
 )
 
-# Both days are nearly always the same, so the second level adds few folders and lets the log be
-# pruned by either time. Sorting by symbol lets Parquet skip the pages of all other symbols.
+# The log can be pruned by the time of detection or of the bar. Sorting by symbol lets Parquet skip
+# the pages of all other symbols.
 ANOMALIES = Table(
     "anomalies",
     f"""id bigint, symbol string, window_start timestamp_ntz, price_change_pct {MOVE_TYPE},
         open {PRICE_TYPE}, close {PRICE_TYPE}, event_count int, detected_at timestamp_ntz""",
-    partitions={"detected_day": "date(detected_at)", "bar_day": "date(window_start)"},
+    partitions={"detected_day": "date(detected_at)"},
     sort_by=("symbol", "detected_at"),
     defaults={"event_count": "NULL", "detected_at": _NOW},
-    serial="id",
+    spans={SERIAL: "id", "bar_time": BAR_TIME},
 )
 
 CHUNKS = Table(
     "chunks",
     "id bigint, path string, chunk_no int, content string, embedding array<float>",
     defaults={"path": "NULL", "chunk_no": "NULL"},
-    serial="id",
+    spans={SERIAL: "id"},
 )
 
 

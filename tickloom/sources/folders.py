@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder whose entries are addressed by relative name. It never deletes or overwrites."""
+    """A folder whose entries are addressed by relative name. It never overwrites."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
@@ -50,10 +52,17 @@ class Folder:
 
     def publish(self, draft: str, name: str) -> None:
         """Make a finished file or folder appear under `name` in one step."""
-        if self.has(name):
-            raise FileExistsError(self / name)
-        if not self._files.rename(self._path(draft), self._path(name)):
-            raise OSError(f"Could not rename {self / draft} to {self / name}")
+        if self.has(name) or not self._files.rename(self._path(draft), self._path(name)):
+            raise (FileExistsError if self.has(name) else OSError)(f"Could not rename {self / draft} to {self / name}")
+
+    def date_in_order(self, names: Sequence[str]) -> None:
+        """Give files modification times that rise by a millisecond each and end now."""
+        for milliseconds, name in enumerate(names, start=time.time_ns() // 10**6 - len(names)):
+            self._files.setTimes(self._path(name), milliseconds, -1)
+
+    def delete(self, name: str) -> None:
+        """Remove an entry that the caller has made in this run, with all that it holds."""
+        self._files.delete(self._path(name), True)
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""

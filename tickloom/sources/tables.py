@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources.folders import Folder
@@ -38,6 +36,7 @@ SCHEMAS = {
     "search_questions": "question_id bigint, question string, embedding array<float>",
     "documents": "doc_id bigint, text string",
 }
+SCHEMAS["relay_records"] = SCHEMAS["tick_records"]
 
 
 def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -59,7 +58,5 @@ def load_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch:
     """Stream one input table where it lies, in no particular order."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     path = table_path(data_dir, table)
-    if Folder(spark, path).is_plain_file():
-        # A file stream reads only folders.
-        return reader.parquet(data_dir, pathGlobFilter=posixpath.basename(path), recursiveFileLookup=True)
-    return reader.parquet(path)
+    # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]" if Folder(spark, path).is_plain_file() else path)

@@ -1,11 +1,14 @@
 """Topics of keyed records: a Kafka topic, or a folder that stands in for one.
 
-Both are read in the shape of the `tick_records` table, always from their earliest record.
+Both are read in the shape of the `tick_records` table, always from their earliest record, and
+streamed in batches of bounded size. Equal keys share a partition, and each partition is in order.
 """
 
 from __future__ import annotations
 
-import uuid
+import re
+import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -14,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tickloom.functions.clock import from_instant
+from tickloom.operators.ordered import with_lane_numbers
 from tickloom.sources.folders import Folder, draft_name
 from tickloom.sources.tables import SCHEMAS
 
 TOPIC_PARTITIONS = 5
+BATCH_RECORDS = 20_000_000
 
 # Producer settings under which the broker stores a retried send once and in order.
 PRODUCER_OPTIONS = {
@@ -29,54 +34,61 @@ PRODUCER_OPTIONS = {
 }
 
 _KAFKA_SCHEME = "kafka://"
+_FILE_RECORDS = 500_000
+_SEND_ORDER = ("record_time", "ties")
 
 
 class Topic(Protocol):
     """What the jobs need from a topic."""
 
+    partitions: int
+
     def read(self) -> DataFrame:
-        """All records so far."""
+        """All records so far, each with the `origin` that its writer stated, if any."""
 
     def stream(self) -> DataFrame:
         """All records, as they come."""
 
-    def write(self, records: DataFrame) -> None:
-        """Send `record_key` and `record_value`. A rising `record_offset` and a `record_time` are proposals."""
+    def write(self, records: DataFrame, ties: Sequence[str]) -> None:
+        """Send `record_key`, `record_value`, `record_time` and any `origin`, ordered by that time and then `ties`."""
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Parquet files of records. Each write appears as a whole, with equal keys in the same partition."""
+    """Parquet files of records, each a stretch of time. A write appears as a whole; it takes one writer at a time."""
 
     spark: SparkSession
     location: str
     name: str = "ticks"
     partitions: int = TOPIC_PARTITIONS
+    batch_records: int = BATCH_RECORDS
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
 
     def stream(self) -> DataFrame:
-        return self._load(self.spark.readStream)
-
-    def write(self, records: DataFrame) -> None:
-        folder, draft = Folder(self.spark, self.location), draft_name()
-        partition = F.crc32("record_key") % self.partitions
-        # Every task writes its own files, so a hot key does not funnel its partition through one writer.
-        records.select(
-            F.lit(self.name).alias("topic"),
-            partition.alias("partition_no"),
-            "record_offset",
-            "record_key",
-            "record_value",
-            "record_time",
-            partition.alias("partition"),
-        ).write.parquet(folder / draft, partitionBy="partition")
-        folder.publish(draft, uuid.uuid4().hex)
+        files = self.batch_records // self._file_records
+        return self._load(self.spark.readStream.option("maxFilesPerTrigger", files)).drop("origin")
+
+    def write(self, records: DataFrame, ties: Sequence[str]) -> None:
+        folder, draft, ends = Folder(self.spark, self.location), draft_name(), last_offsets(self)
+        firsts = [ends.get(number, -1) + 1 for number in range(self.partitions)]
+        addressed = _addressed(records, ties, self.partitions).withColumn("topic", F.lit(self.name))
+        numbered = with_lane_numbers(addressed, "record_offset", _SEND_ORDER, F.col("partition_no"), firsts)
+        in_order = numbered.sortWithinPartitions("record_time", "record_offset").drop("ties")
+        in_order.write.option("maxRecordsPerFile", self._file_records).parquet(folder / draft)
+        # A file stream reads the oldest file first, and tasks finish in any order.
+        folder.date_in_order(sorted(folder.matching(f"{draft}/part-*"), key=_task_and_file_number))
+        folder.publish(draft, str(time.time_ns()))
+
+    @property
+    def _file_records(self) -> int:
+        return min(self.batch_records, _FILE_RECORDS)
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         Folder(self.spark, self.location).create()
-        return reader.schema(SCHEMAS["tick_records"]).parquet(self.location, recursiveFileLookup=True)
+        declared = reader.schema(f"{SCHEMAS['tick_records']}, origin string")
+        return declared.parquet(self.location, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -86,39 +98,90 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str
+    partitions: int = TOPIC_PARTITIONS
+    batch_records: int = BATCH_RECORDS
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
 
     def stream(self) -> DataFrame:
-        return self._load(self.spark.readStream)
+        return self._load(self.spark.readStream.option("maxOffsetsPerTrigger", self.batch_records)).drop("origin")
 
-    def write(self, records: DataFrame) -> None:
+    def write(self, records: DataFrame, ties: Sequence[str]) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **PRODUCER_OPTIONS}
-        records.selectExpr("record_key AS key", "record_value AS value").write.format("kafka").options(**options).save()
+        to_kafka(records, ties, self.partitions).write.format("kafka").options(**options).save()
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
-        return from_kafka(reader.format("kafka").options(**options).load())
+        return from_kafka(reader.format("kafka").options(**options, includeHeaders=True).load())
+
+
+def _addressed(records: DataFrame, ties: Sequence[str], partitions: int) -> DataFrame:
+    """Records with their partition and their place in the order. Those without a key are spread evenly."""
+    partition = F.pmod(F.coalesce(F.crc32("record_key"), F.xxhash64(*ties)), F.lit(partitions))
+    origin = F.col("origin") if "origin" in records.columns else F.lit(None).cast("string")
+    return records.select(
+        partition.alias("partition_no"),
+        "record_key",
+        "record_value",
+        "record_time",
+        origin.alias("origin"),
+        F.struct(*ties).alias("ties"),
+    )
+
+
+def _task_and_file_number(name: str) -> list[int]:
+    return list(map(int, re.search(r"/part-(\d+)-.*[-.]c(\d+)\.", name).groups()))
+
+
+def last_offsets(topic: Topic) -> dict[int, int]:
+    """The greatest offset in each partition that has records."""
+    return dict(topic.read().groupBy("partition_no").agg(F.max("record_offset")).collect())
+
+
+def to_kafka(records: DataFrame, ties: Sequence[str], partitions: int) -> DataFrame:
+    """Records as the Kafka connector's columns. Only a single sender keeps a partition in order, so each has one task.
+
+    The connector cannot set a record's timestamp; its time and origin travel as headers.
+    """
+    headers = (
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for name in ("record_time", "origin")
+    )
+    addressed = _addressed(records, ties, partitions).withColumn("partition", F.col("partition_no").cast("int"))
+    return (
+        addressed.repartitionById(partitions, "partition")
+        .sortWithinPartitions(*_SEND_ORDER)
+        .withColumn("headers", F.array(*headers))
+        .selectExpr("partition", "record_key AS key", "record_value AS value", "headers")
+    )
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
-    """The Kafka connector's columns as records."""
+    """The Kafka connector's columns as records. A record without a time of its own has the broker's."""
+
+    def header(name: str) -> str:
+        return f"string(get(filter(headers, header -> header.key = '{name}'), 0).value)"
+
+    own_time = F.expr(f"try_cast({header('record_time')} AS timestamp_ntz)")
     return rows.select(
         "topic",
         F.col("partition").cast("bigint").alias("partition_no"),
         F.col("offset").alias("record_offset"),
         F.col("key").alias("record_key"),
         F.col("value").alias("record_value"),
-        from_instant("timestamp").alias("record_time"),
+        F.coalesce(own_time, from_instant("timestamp")).alias("record_time"),
+        F.expr(f"{header('origin')} AS origin"),
     )
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def open_topic(
+    spark: SparkSession, address: str, partitions: int = TOPIC_PARTITIONS, batch_records: int = BATCH_RECORDS
+) -> Topic:
     """The topic at `kafka://host:port[,host:port]/name`, or else in the folder of that name."""
     if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, address, partitions=partitions, batch_records=batch_records)
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not (servers and name):
         raise ValueError(f"Expected {_KAFKA_SCHEME}host:port/topic, got {address}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, servers, name, partitions, batch_records)

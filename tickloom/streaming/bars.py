@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MILLISECOND, SECOND, from_instant, interval, to_instant
+from tickloom.functions.clock import DAY, MILLISECOND, SECOND, from_instant, interval, to_instant
 from tickloom.functions.prices import THRESHOLD_PCT, reaches
 from tickloom.jobs.bars import store_emissions
 from tickloom.jobs.feed import accept_records
@@ -29,6 +29,7 @@ from tickloom.market.firing import (
     overdue_ticks,
     still_open,
 )
+from tickloom.market.progress import PROGRESS_SCHEMA, follow_partitions
 from tickloom.market.ticks import storage_rules, valid_ticks, with_tick_time
 from tickloom.session import cut_lineage
 from tickloom.sources.store import Commit, Table
@@ -36,8 +37,13 @@ from tickloom.sources.store import Commit, Table
 _LOG = logging.getLogger(__name__)
 
 DROPPED_MARK = "dropped_ticks"
+MAX_AHEAD = 10 * SECOND
+
+# Spark's first watermark lies at 1970, so times are moved about this far ahead while under it.
+_WATERMARK_LEAD = 10_000 * 366 * DAY
 
 OPEN_BARS = Table("open_bars", f"symbol string, window_no bigint, {PART_SCHEMA}, firings int")
+PARTITION_PROGRESS = Table("partition_progress", PROGRESS_SCHEMA)
 
 FIRINGS = Table(
     "firings",
@@ -56,11 +62,12 @@ LATE_TICKS = Table(
 
 def final_bars(ticks: DataFrame, timing: Timing = Timing(), slide: timedelta | None = None) -> DataFrame:
     """From a stream of valid ticks, each bar once its window has expired. Spark then drops its state."""
-    watermarked = ticks.withColumn("instant", to_instant("tick_time")).withWatermark(
+    lead = interval(_WATERMARK_LEAD - _WATERMARK_LEAD % (slide or timing.window))
+    watermarked = ticks.withColumn("instant", to_instant(F.col("tick_time") + lead)).withWatermark(
         "instant", f"{timing.expiry // MILLISECOND} milliseconds"
     )
     bars = make_bars(watermarked, timing.window, slide, time="instant")
-    return bars.withColumns({bound: from_instant(bound) for bound in ("window_start", "window_end")})
+    return bars.withColumns({bound: from_instant(bound) - lead for bound in ("window_start", "window_end")})
 
 
 def sliding_moves(
@@ -71,20 +78,27 @@ def sliding_moves(
     return moved.select(*BAR_KEY, "window_end", "open", "close", "event_count", "change_pct")
 
 
-def wind_clock(commit: Commit, name: str, ticks: DataFrame) -> BatchTimes:
+def wind_clock(commit: Commit, name: str, ticks: DataFrame, readings: DataFrame | None = None) -> BatchTimes:
     """Advance a named clock of the store over a batch of ticks."""
     mark = f"clock:{name}"
-    times = advance_clock(datetime.fromisoformat(commit.marks.get(mark, START_OF_TIME.isoformat())), ticks)
+    times = advance_clock(datetime.fromisoformat(commit.marks.get(mark, START_OF_TIME.isoformat())), ticks, readings)
     commit.marks[mark] = times.after.isoformat()
     return times
 
 
-def fire_bars(commit: Commit, ticks: DataFrame, timing: Timing) -> DataFrame:
-    """Add a batch of valid ticks to the store's open bars and return the firings that it causes."""
+def fire_bars(commit: Commit, ticks: DataFrame, timing: Timing, idle: timedelta | None = None) -> DataFrame:
+    """Add a batch of valid ticks to the store's open bars and return the firings that it causes.
+
+    With an `idle` timeout, the clock follows the slowest active partition instead of the newest tick.
+    """
     if commit.marks.setdefault("timing", repr(timing)) != repr(timing):
         raise ValueError(f"The open bars of this store were formed under {commit.marks['timing']}")
-    times = wind_clock(commit, OPEN_BARS.name, ticks)
-    stages = cut_lineage(grow_bars(commit.read(OPEN_BARS), ticks, timing, times))
+    readings = None
+    if idle is not None:
+        readings, partitions = follow_partitions(commit.read(PARTITION_PROGRESS), ticks, timing, idle)
+        commit.replace(PARTITION_PROGRESS, partitions)
+    times = wind_clock(commit, OPEN_BARS.name, ticks, readings)
+    stages = cut_lineage(grow_bars(commit.read(OPEN_BARS), ticks, timing, times, readings))
     commit.replace(OPEN_BARS, still_open(stages, timing, times.after))
     return firings_of(stages, timing)
 
@@ -94,20 +108,24 @@ class RecordsToStore:
     """The main job: raw records become stored bars, and anomalies that appear together with them.
 
     One tick dated far in the future would expire every symbol's windows. With `max_ahead`, a tick
-    whose time leads the broker's by more than that is quarantined instead.
+    whose time leads the broker's by more than that is quarantined instead. With `idle`, a window
+    waits for every partition that has brought a tick within that time, so a stalled one keeps its
+    ticks. `tick_id` is the column that orders ticks of equal time and names a bar's first and last.
     """
 
     timing: Timing = Timing()
     threshold_pct: float = THRESHOLD_PCT
     policy: MergePolicy = merge_latest
     max_ahead: timedelta | None = None
+    idle: timedelta | None = None
+    tick_id: str = "message_id"
 
     def __call__(self, commit: Commit, records: DataFrame) -> None:
         rules = dict(storage_rules())
         if self.max_ahead is not None:
             rules["future_time"] = F.col("event_time") <= F.col("record_time") + interval(self.max_ahead)
-        ticks = with_tick_time(accept_records(commit, records, rules))
-        firings = fire_bars(commit, ticks, self.timing)
+        ticks = with_tick_time(accept_records(commit, records, rules)).withColumn("message_id", F.col(self.tick_id))
+        firings = fire_bars(commit, ticks, self.timing, self.idle)
         emissions = firings.withColumnsRenamed({"firing_no": "emission_no", "fired_at": "emitted_at"})
         store_emissions(commit, emissions, self.policy, self.threshold_pct)
 

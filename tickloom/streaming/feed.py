@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import MINUTE, interval, moment, period_no, utc_date
 from tickloom.market.ticks import valid_ticks
 from tickloom.operators.groups import seen_in
-from tickloom.operators.ordered import with_nearby
+from tickloom.operators.ordered import covering_ranges, with_nearby
 from tickloom.operators.ranking import first_per_group
 from tickloom.session import cut_lineage
 from tickloom.sources.store import Commit, Snapshot, Table
@@ -20,9 +22,14 @@ from tickloom.streaming.bars import wind_clock
 
 ARCHIVE_PARTITIONS = ("record_date",)
 
-# The top bits of an ID are its time, so a folder holds about 19 hours of IDs. A batch is checked
-# only against the folders that its own IDs fall into, however long the table's history.
-FIRST_ARRIVALS = Table("first_arrivals", SCHEMAS["ticks"], partitions={"id_block": "shiftright(message_id, 48)"})
+# The top bits of an ID are its time, so a partition holds about 19 hours of IDs.
+FIRST_ARRIVALS = Table(
+    "first_arrivals",
+    SCHEMAS["ticks"],
+    partitions={"id_block": "shiftright(message_id, 48)"},
+    sort_by=("message_id",),
+    spans={"ids": "message_id"},
+)
 
 LAST_SEEN = Table("last_seen", "symbol string, last_seen timestamp_ntz, is_silent boolean")
 ENDED_SILENCES = Table(
@@ -32,6 +39,8 @@ ENDED_SILENCES = Table(
 )
 
 _BLOCK_PERIODS = 10_000
+# IDs that differ only in these bits were made within about a minute.
+_MINUTE_BITS = 38
 
 
 def dated_records(records: DataFrame) -> DataFrame:
@@ -43,12 +52,14 @@ def pass_first_arrivals(commit: Commit, ticks: DataFrame) -> None:
     """Append the first valid tick of every message ID, and no later one, however late it comes.
 
     The output table is its own memory of IDs. Spark's streaming `dropDuplicates` would hold them all
-    as state for ever, and pick any of a batch's copies.
+    as state for ever, and pick any of a batch's copies. Only the folders and pages that reach the
+    batch's own ranges of IDs are read, however long the history.
     """
     valid = valid_ticks(ticks)
     order = ["received_at", F.asc_nulls_last("event_time"), "symbol", "price", F.asc_nulls_last("volume")]
-    passed = commit.read(FIRST_ARRIVALS, id_block=FIRST_ARRIVALS.partitions_of(valid, "id_block"))
-    seen = seen_in(valid, passed, ["message_id"])
+    ranges = covering_ranges(valid, "message_id", _MINUTE_BITS)
+    inside = reduce(or_, (F.col("message_id").between(ids.start, ids.stop - 1) for ids in ranges), F.lit(False))
+    seen = seen_in(valid, commit.read(FIRST_ARRIVALS, ids=ranges).where(inside), ["message_id"])
     commit.append(FIRST_ARRIVALS, first_per_group(valid, ["message_id"], order).join(seen, "message_id", "left_anti"))
 
 

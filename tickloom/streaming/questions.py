@@ -6,34 +6,44 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tickloom.operators.groups import seen_in
 from tickloom.operators.ranking import best_first, first_per_group, top_per_group
 from tickloom.retrieval.search import CHUNK_KEY, MATCHES, nearest_chunks, usable
+from tickloom.session import cut_lineage
 from tickloom.sources.store import Commit, Table
 
 ANSWERS = Table(
     "answers",
     "question_id bigint, rank int, entry_no bigint, path string, chunk_no int, content string, similarity double",
 )
-SCORED_CHUNKS = Table("scored_chunks", "path string, chunk_no int", sort_by=("path",))
+
+
+def with_first_sightings(entries: DataFrame) -> DataFrame:
+    """A stream's usable entries, and a row without an `entry_no` for each chunk in the batch that first brings it.
+
+    Spark's keyed state remembers the chunks, so a batch costs the same however many came before.
+    The entries themselves bypass it, since it would keep any one of a batch's copies.
+    """
+    searchable = usable(entries, "entry_no", *CHUNK_KEY, "content")
+    return searchable.unionByName(searchable.select(*CHUNK_KEY).dropDuplicates(), allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
 class AnswerQuestions:
     """Score each new chunk against the questions once, and merge its matches into their `k` best so far.
 
-    Only the first usable entry of a chunk counts, so a reloaded document cannot match twice.
+    The stream must come from `with_first_sightings`. Only the first usable entry of a chunk counts,
+    so a reloaded document cannot match twice.
     """
 
     questions: DataFrame
     k: int = MATCHES
 
-    def __call__(self, commit: Commit, entries: DataFrame) -> None:
-        firsts = first_per_group(usable(entries, "entry_no", *CHUNK_KEY, "content"), CHUNK_KEY, ["entry_no"])
-        fresh = firsts.join(seen_in(entries, commit.read(SCORED_CHUNKS), CHUNK_KEY), list(CHUNK_KEY), "left_anti")
-        commit.append(SCORED_CHUNKS, fresh)
+    def __call__(self, commit: Commit, batch: DataFrame) -> None:
+        rows = cut_lineage(batch)
+        firsts = first_per_group(rows.where("entry_no IS NOT NULL"), CHUNK_KEY, ["entry_no"])
+        fresh = firsts.join(rows.where("entry_no IS NULL"), list(CHUNK_KEY), "left_semi")
         matches = nearest_chunks(self.questions, fresh, self.k, ["entry_no"], [*CHUNK_KEY, "content"])
-        contenders = commit.read(ANSWERS).unionByName(matches)
+        contenders = commit.read(ANSWERS).unionByName(matches).dropDuplicates(["question_id", "entry_no"])
         commit.replace(
             ANSWERS, top_per_group(contenders, ["question_id"], [best_first("similarity"), "entry_no"], self.k)
         )

@@ -8,24 +8,23 @@ batch number is committed with them, so a batch that Spark replays after a failu
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.functions.clock import MILLISECOND, moment
+from tickloom.functions.clock import HOUR, MILLISECOND
 from tickloom.session import scratch_folder
 from tickloom.sources.folders import Folder
 from tickloom.sources.replay import Replay
-from tickloom.sources.store import Commit, Store, Table
-from tickloom.sources.tables import SCHEMAS
+from tickloom.sources.store import Commit, Store
 
 Step = Callable[[Commit, DataFrame], None]
 
 # After so many micro-batches, the small folders that they have left are merged.
 COMPACT_EVERY = 120
+# How long a reader may take over a snapshot before a running stream deletes folders that it has replaced.
+READER_GRACE = 6 * HOUR
 
 
 def _writer(stream: DataFrame, checkpoint: str, every: timedelta | None = None) -> DataStreamWriter:
@@ -51,59 +50,36 @@ def start_appending(
 def start_step(
     stream: DataFrame, step: Step, store: Store, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Apply `step` to the store exactly once for each micro-batch."""
+    """Apply `step` to the store exactly once for each micro-batch, also while other jobs write there."""
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         # The query ID belongs to the checkpoint: a restart keeps it, and a new checkpoint counts anew.
         progress = f"last_batch:{store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
-        if batch_no > store.snapshot().marks.get(progress, -1):
-            with store.commit() as commit:
-                step(commit, batch)
-                commit.marks[progress] = batch_no
-            if (batch_no + 1) % COMPACT_EVERY == 0:
-                store.compact()
+        if batch_no <= store.snapshot().marks.get(progress, -1):
+            # Any state that Spark keeps for the stream must still take the batch in.
+            batch.write.format("noop").mode("append").save()
+            return
 
-    return _writer(stream, checkpoint, every).foreachBatch(apply_once).start()
-
-
-@dataclass(frozen=True)
-class Settled:
-    """A step that sees only whole arrivals, in order, from a source that may cut or interleave them.
-
-    Rows of input table `source` wait in the store until the stream has brought one whose `arrival`
-    time is more than `wait` later.
-    """
+        def take_batch(commit: Commit) -> None:
+            step(commit, batch)
+            commit.marks[progress] = batch_no
 
-    step: Step
-    source: str
-    arrival: str
-    wait: timedelta = timedelta(0)
+        store.apply(take_batch)
+        if (batch_no + 1) % COMPACT_EVERY == 0:
+            store.compact()
+            store.free_replaced(READER_GRACE)
 
-    @property
-    def _waiting(self) -> Table:
-        return Table(f"waiting_{self.source}", SCHEMAS[self.source])
-
-    def __call__(self, commit: Commit, batch: DataFrame) -> None:
-        rows = commit.cache(commit.read(self._waiting).unionByName(batch))
-        newest = rows.agg(F.max(self.arrival)).first()[0]
-        if newest is not None:
-            is_settled = F.col(self.arrival) < moment(newest - self.wait)
-            commit.replace(self._waiting, rows.where(~is_settled))
-            self.step(commit, rows.where(is_settled))
-
-    def flush(self, store: Store) -> None:
-        """Process the rows that still wait, once the input has ended for good."""
-        with store.commit() as commit:
-            rows = commit.read(self._waiting)
-            commit.replace(self._waiting, rows.limit(0))
-            self.step(commit, rows)
+    return _writer(stream, checkpoint, every).foreachBatch(apply_once).start()
 
 
-def replay_through(rows: DataFrame, order: str, step: Step, store: Store, deliveries: int | None = None) -> Store:
-    """Stream an archived table through a step, restarting from the checkpoint for each delivery."""
-    replay, checkpoint = Replay(rows, order, deliveries), scratch_folder(store.spark, "checkpoint")
+def replay_through(
+    rows: DataFrame, order: str, step: Step, store: Store, prepare: Callable[[DataFrame], DataFrame] | None = None
+) -> Store:
+    """Stream an archived table through `prepare` and a step, restarting from the checkpoint for each delivery."""
+    replay, checkpoint = Replay(rows, order), scratch_folder(store.spark, "checkpoint")
+    stream = prepare(replay.stream) if prepare else replay.stream
     for _ in replay.deliver():
-        start_step(replay.stream, step, store, checkpoint).awaitTermination()
+        start_step(stream, step, store, checkpoint).awaitTermination()
     return store
 
 
