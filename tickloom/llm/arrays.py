@@ -42,6 +42,11 @@ class Lists(NamedTuple):
         sizes = self.bounds[rows + 1] - self.bounds[rows]
         return Lists(self.values[ranges(self.bounds[rows], sizes)], bounds_of(sizes))
 
+    def sort_each(self) -> None:
+        """Sort every list in place."""
+        for start, end in pairwise(self.bounds.tolist()):
+            self.values[start:end].sort()
+
     def to_arrow(self) -> pa.Array:
         """The lists as an Arrow column."""
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values)
@@ -99,9 +104,9 @@ def lengths_of(column: pa.Array) -> np.ndarray:
     return measure(column).fill_null(0).to_numpy().astype(np.int64)
 
 
-def slices(column: pa.Array) -> Iterator[slice]:
-    """Cut a column of texts or lists into parts whose temporary arrays stay small."""
-    filled = np.cumsum(lengths_of(column) + 1) // _SLICE_ELEMENTS
+def slices(column: pa.Array, elements: int = _SLICE_ELEMENTS) -> Iterator[slice]:
+    """Cut a column of texts or lists into parts of about `elements`, whose temporary arrays stay small."""
+    filled = np.cumsum(lengths_of(column) + 1) // elements
     return (slice(start, end) for start, end in pairwise(run_bounds(filled).tolist()))
 
 

@@ -1,9 +1,9 @@
 """An exact Jaccard self-join of documents' word shingles, reported as groups of near duplicates.
 
-Equal sets are joined once. Similar sets share a token in their short prefixes, so only prefixes are
-shuffled at first. Each shared token gets a *home*, the least set that has it, and sets go to their
-tokens' homes, where `set_join` compares them. No pair becomes a row: a task returns one link count
-and one edge per set.
+Equal sets are joined once. Similar sets are certain to share a signature, so only signatures are
+shuffled at first. Each shared one gets a *home*, a document near those that have it, and sets go to
+their signatures' homes, where `set_join` compares them. No pair becomes a row: a task returns one
+link count and one edge per set.
 
 A crowded home is cut into blocks of bounded size, and each *tile* of two blocks is joined in memory.
 Sets that lie close to such a home's consensus are all similar to each other by the triangle
@@ -13,7 +13,6 @@ inequality. They form a *clique*, whose links are counted without any tile.
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -23,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import Lists, bounds_of, mix, ranges, run_bounds, small_batches, whole_groups
+from tickloom.llm.arrays import Lists, run_bounds, small_batches, whole_groups
 from tickloom.llm.corpus import GREATEST_ID, KEY, KEY_SCHEMA, keep_documents, keyed, materialize, one_row_each
 from tickloom.llm.set_join import Threshold, inverted, similar_sets
-from tickloom.llm.shingle_sets import ShingleSets
+from tickloom.llm.shingle_sets import ShingleSets, signatures
 from tickloom.llm.texts import Texts
 from tickloom.operators.components import connected_components
 
@@ -99,11 +98,17 @@ def _linked_rows(docs: DataFrame, shingle_words: int, threshold: Threshold, bloc
 
 
 def _homes(profiles: DataFrame) -> DataFrame:
-    """The `homes` of every document that shares a signature with a different set."""
-    postings = profiles.select(*KEY, F.xxhash64("set_id").alias("mark"), F.explode("signatures").alias("signature"))
-    spans = postings.groupBy("signature").agg(F.min("mark").alias("home"), F.max("mark").alias("last"))
-    shared = materialize(spans.where("home < last").drop("last"), "signature-homes")
-    return postings.join(shared, "signature").groupBy(*KEY).agg(F.collect_set("home").alias("homes"))
+    """The `homes` of every document that shares a signature.
+
+    A signature leads to the least ID that has it, and on to the least ID that shares any with that
+    one. The second step gives a group of near copies one home instead of one for each variation.
+    """
+    postings = profiles.select(*KEY, F.explode("signatures").alias("signature"))
+    holders = postings.groupBy("signature").agg(F.min("id").alias("holder"), F.count("*").alias("count"))
+    shared = materialize(holders.where("count > 1").drop("count"), "shared-signatures")
+    leads = materialize(postings.join(shared, "signature").select(*KEY, "holder").distinct(), "signature-leads")
+    onward = materialize(leads.groupBy("id").agg(F.min("holder")).toDF("holder", "home"), "holder-homes")
+    return leads.join(onward, "holder").groupBy(*KEY).agg(F.collect_set("home").alias("homes"))
 
 
 def _links(sets: DataFrame, threshold: Threshold, block_tokens: int) -> DataFrame:
@@ -191,21 +196,6 @@ def _summaries(distinct: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(summaries, "set-summaries")
 
 
-def _signatures(sets: Lists, threshold: Threshold) -> Lists:
-    """Prefix tokens, each tied to a class of sizes, such that two similar sets share one.
-
-    They meet in the larger set's class. A class is wider than similar sizes are apart, so the
-    smaller set at most adds its short prefix to the next class.
-    """
-    sizes = sets.sizes
-    class_width = max(3 * math.log(threshold.united / threshold.shared), 0.1)
-    own, reached = (np.log1p(size) // class_width for size in (sizes, threshold.largest_partner(sizes)))
-    counts = np.column_stack([threshold.prefix(sizes), np.where(reached > own, threshold.short_prefix(sizes), 0)])
-    classes = np.column_stack([own, reached]).astype(np.uint64).ravel()
-    tokens = sets.values[ranges(sets.bounds[:-1].repeat(2), counts.ravel())]
-    return Lists(tokens ^ mix(classes).view(np.int64).repeat(counts.ravel()), bounds_of(counts.sum(axis=1)))
-
-
 def _profile(
     batches: Iterator[pa.RecordBatch], shingling: ShingleSets, threshold: Threshold
 ) -> Iterator[pa.RecordBatch]:
@@ -216,7 +206,7 @@ def _profile(
             batch.drop_columns("text")
             .append_column("n_shingles", pa.array(sets.sizes))
             .append_column("set_id", pa.array(digests, pa.binary()))
-            .append_column("signatures", _signatures(sets, threshold).to_arrow())
+            .append_column("signatures", signatures(sets, threshold).to_arrow())
         )
 
 

@@ -46,10 +46,6 @@ class Threshold:
         """How many leading tokens hold the first one that is shared with any similar set."""
         return np.minimum(size - self.smallest_partner(size) + 1, size)
 
-    def short_prefix(self, size: np.ndarray) -> np.ndarray:
-        """The same for the similar sets that are no smaller."""
-        return np.minimum(size - self.overlap(size, size) + 1, size)
-
 
 def inverted(sets: Lists) -> tuple[Lists, Lists]:
     """The sets with their tokens renumbered from 0 in the same order, and the sets that hold each number."""

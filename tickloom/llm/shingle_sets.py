@@ -7,6 +7,7 @@ since long words are rare.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,7 +17,8 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from tickloom.llm.arrays import Lists, bounds_of, owners, run_bounds, small_batches
+from tickloom.llm.arrays import Lists, bounds_of, mix, owners, ranges, run_bounds, small_batches
+from tickloom.llm.set_join import Threshold
 from tickloom.llm.texts import Texts, sequence_hashes, shingles
 
 SKETCH_CELLS = 2**20
@@ -25,6 +27,10 @@ _SKETCH_ROWS = 2**8
 # From the top, a token has a zero bit, three bits of frequency, six of shortness and the rest of its hash.
 _LEVEL_SHIFT, _SHORTNESS_SHIFT = 60, 54
 _TOP_LEVEL, _LONGEST = 7, 63
+# From the top, a signature has a zero bit, eight bits of commonness and the rest of its hash.
+_COMMONNESS_SHIFT, _RAREST = 55, 255
+# With these further bins, the tokens of a small set hardly ever crowd into too few.
+_SPARE_BINS = 16
 
 
 @dataclass(frozen=True)
@@ -51,12 +57,46 @@ class ShingleSets:
         """Each text's tokens, sorted. A text with too few words has them all as one token, or has none."""
         tokens, bounds = _tokens(texts, self.width)
         tokens |= self.levels.value[tokens % SKETCH_CELLS].astype(np.int64) << _LEVEL_SHIFT
-        for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            tokens[start:end].sort()
+        Lists(tokens, bounds).sort_each()
         distinct = run_bounds(tokens, owners(np.diff(bounds)))[:-1]
         return Lists(tokens[distinct], distinct.searchsorted(bounds))
 
 
+def signatures(sets: Lists, threshold: Threshold) -> Lists:
+    """A few hashes for each set, such that two similar sets always share one and unrelated sets hardly ever.
+
+    Tokens are hashed into bins, and each bin's whole content is a signature. Sets that differ in d
+    tokens differ in at most d bins (Deng and others, 2015), so they share one of their d + 1 rarest.
+    Unlike a single token, such a combination stays rare however large the corpus.
+
+    The number of bins goes by classes of size. Two sets meet in the larger one's class, which is the
+    smaller one's own or the next. Below a threshold of about 0.6 even empty bins are needed, and
+    sets of like size all meet.
+    """
+    class_width = max(3 * math.log(threshold.united / threshold.shared), 0.1)
+    largest = threshold.largest_partner(sets.sizes)
+    own, reached = ((np.log1p(size) // class_width).astype(np.int64) for size in (sets.sizes, largest))
+    entries = (reached - own + 1) * (sets.sizes > 0)
+    rows, classes = owners(entries), ranges(own, entries)
+    most_differences = np.exp((classes + 1) * class_width) * (threshold.united / threshold.shared - 1)
+    bins = _bin_hashes(sets.take(rows), (1.25 * most_differences).astype(np.int64) + _SPARE_BINS + classes)
+    bins.sort_each()
+    needed = (largest - sets.sizes + 1)[rows]
+    return Lists(bins.values[ranges(bins.bounds[:-1], needed)], bounds_of(needed)[bounds_of(entries)])
+
+
+def _bin_hashes(sets: Lists, counts: np.ndarray) -> Lists:
+    """Deal each set into its count of bins and hash them, such that bins of many long, rare shingles sort first."""
+    tokens, bounds = sets.values, bounds_of(counts)
+    bins = bounds[:-1].repeat(sets.sizes) + tokens % counts.repeat(sets.sizes)
+    contents, rarity = mix(ranges(counts << 32, counts).view(np.uint64)), np.zeros(bounds[-1], np.int64)
+    np.add.at(contents, bins, mix(tokens.view(np.uint64)))
+    letters = _LONGEST - (tokens >> _SHORTNESS_SHIFT & _LONGEST)
+    np.add.at(rarity, bins, 1 + (letters >> (tokens >> _LEVEL_SHIFT)))
+    hashes = (contents >> np.uint64(64 - _COMMONNESS_SHIFT)).view(np.int64)
+    return Lists(np.maximum(_RAREST - rarity, 0) << _COMMONNESS_SHIFT | hashes, bounds)
+
+
 def _tokens(texts: Texts, width: int) -> Lists:
     words = texts.words()
     starts, ends, bounds = shingles(words, width)
