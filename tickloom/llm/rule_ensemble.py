@@ -20,6 +20,7 @@ _BINS = 128
 _SHRINKAGE = 0.3
 _MIN_LEAF_ROWS = 2
 _SAMPLED_SHARE = 0.6
+_LEAST_NOISE = 0.05
 _NEWTON_STEPS, _SWEEPS, _TOLERANCE = 25, 50, 1e-4
 
 
@@ -65,11 +66,12 @@ class RuleEnsemble:
 
 
 def fit_rules(
-    values: np.ndarray, labels: np.ndarray, names: Sequence[str], trees: int = 40, depth: int = 3, penalty: float = 0.1
+    values: np.ndarray, labels: np.ndarray, names: Sequence[str], trees: int = 40, depth: int = 3, penalty: float = 1.0
 ) -> RuleEnsemble:
     """Fit a model to rows of statistics with labels 0 and 1. With one class or no rows it is a constant.
 
-    The lasso's strength is `penalty` over the square root of the rows, which is how the noise falls.
+    The lasso's strength is `penalty` times the noise of the labels over the square root of the rows.
+    A first, lightly penalized fit measures that noise (after Sun and Zhang, 2012).
     """
     prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     # Of the paths that select the same rows, or just the other rows, the shortest is kept.
@@ -82,7 +84,10 @@ def fit_rules(
         return RuleEnsemble(prior, {})
     rules, columns = zip(*candidates.values())
     design = np.array([np.ones(len(labels)), *columns], np.float32)
-    intercept, *weights = _logistic_lasso(design, labels, prior, penalty / np.sqrt(len(labels))).tolist()
+    per_noise = penalty / np.sqrt(len(labels))
+    trial = _logistic_lasso(design, labels, prior, per_noise * _LEAST_NOISE)
+    noise = max(np.std(labels - _sigmoid(trial.astype(design.dtype) @ design)), _LEAST_NOISE)
+    intercept, *weights = _logistic_lasso(design, labels, prior, per_noise * noise).tolist()
     return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
 
 
