@@ -11,10 +11,8 @@ from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tickloom.llm.arrays import small_batches
 from tickloom.llm.corpus import materialize, or_empty
 from tickloom.llm.warc_format import gzip_member, labelled_digest, read_records
+from tickloom.sources.file_tree import open_location
 from tickloom.sources.folders import Folder, draft_name
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -108,11 +107,6 @@ def capture_index(records: DataFrame) -> DataFrame:
     return own.unionByName(revisits.drop("original_bytes")).withColumn("payload_bytes", F.expr("bigint(payload_bytes)"))
 
 
-def _file_system(location: str) -> tuple[FileSystem, str]:
-    """Hadoop spells a location without the escapes of a URI."""
-    return FileSystem.from_uri(quote(location, safe="/:@"))
-
-
 def _record_id(page: dict, content: bytes) -> str:
     name = f"{page['page_id']} {page['url']!r} {content.hex()}"
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
@@ -145,7 +139,7 @@ def _write_archive(batches: Iterator[pa.RecordBatch], folder: str, date: str) ->
     rows = (row for batch in small_batches(batches, "payload") for row in batch.to_pylist())
     if (first := next(rows, None)) is None:
         return
-    files, path = _file_system(folder)
+    files, path = open_location(folder)
     draft, count = f"{path}/{draft_name()}", 0
     with files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as archive:
         for row in chain([first], rows):
@@ -158,7 +152,7 @@ def _write_archive(batches: Iterator[pa.RecordBatch], folder: str, date: str) ->
 def _read_archives(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for location in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-        files, path = _file_system(location)
+        files, path = open_location(location)
         with files.open_input_stream(path, compression=None, buffer_size=_BUFFER_BYTES) as archive:
             for record in read_records(archive):
                 row = {"path": location, "offset": record.offset, "payload": record.payload, "problem": record.problem}
