@@ -13,24 +13,29 @@ Merwe, 2023). So for BPE the state also holds the last piece, and any other neig
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
-SPACE = "▁"
+import numpy as np
+import pandas as pd
 
-_ROOT = 0
+from tickloom.llm.arrays import GOLDEN, Lists, bounds_of, ranges
+from tickloom.llm.texts import Texts
+
+_ROOT, _NO_PIECE = 0, -1
 # What SentencePiece charges for an unknown character, beyond the weight of its rarest piece.
 _UNKNOWN_PENALTY = 10.0
+_MEMO_BITS = 22
 
 
 class Vocabulary(NamedTuple):
-    """The ID and score of each ordinary piece, and the IDs for all other characters."""
+    """The ID and score of each ordinary piece by its text, and the ID that each byte of another character gets."""
 
     ids: dict[str, int]
     scores: dict[str, float]
     merges: bool
     byte_ids: tuple[int, ...]
-    unknown_id: int
 
 
 class _Merge(NamedTuple):
@@ -41,75 +46,115 @@ class _Merge(NamedTuple):
     score: float
 
 
-class _Path(NamedTuple):
-    """A way from the start of the lattice: its weight, its last output and the way before that."""
+class _Arcs(NamedTuple):
+    """Ways from the root back to it, each reading the bytes from a start to an end."""
 
-    weight: float
-    output: tuple[int, ...]
-    before: _Path | None
+    starts: np.ndarray
+    ends: np.ndarray
+    outputs: np.ndarray
+    weights: np.ndarray
 
 
 class PieceTransducer:
-    """The compiled pieces and byte fallback of one vocabulary."""
+    """The compiled pieces and byte fallback of one vocabulary. It works on many short texts side by side."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
+        self._scores, self._byte_ids = vocabulary.scores, np.array(vocabulary.byte_ids)
         self._fallback_weight = _UNKNOWN_PENALTY - min(vocabulary.scores.values())
-        self._histories = {piece: self._history(piece) for piece in vocabulary.ids} if vocabulary.merges else None
-        self._transitions: list[dict[str, int]] = [{}]
-        self._finals: dict[int, tuple[str, tuple[int], float]] = {}
-        for piece, piece_id in vocabulary.ids.items():
-            if self._histories is None or self._histories[piece]:
-                self._finals[self._add_states(piece)] = (piece, (piece_id,), -vocabulary.scores[piece])
-
-    def shortest_path(self, text: str) -> list[int]:
-        """The output of the lightest path that accepts a normalized text.
-
-        States of the composition are a place in the text and the piece that ends there. Arcs only
-        lead forward, so one sweep relaxes them all.
+        merged = vocabulary.ids.items() if vocabulary.merges else ()
+        self._histories = {number: history for piece, number in merged if (history := self._history(piece))}
+        pieces = [piece for piece, number in vocabulary.ids.items() if number in self._histories or not merged]
+
+        # Transition i, from a state over a byte, leads to state i + 1.
+        transitions: dict[int, int] = {}
+        finals = []
+        for piece in pieces:
+            state = _ROOT
+            for byte in piece.encode():
+                state = transitions.setdefault(state << 8 | byte, len(transitions) + 1)
+            finals.append(state)
+        self._transitions = pd.Index(list(transitions))
+        self._outputs, self._weights = np.full(len(transitions) + 1, _NO_PIECE), np.zeros(len(transitions) + 1)
+        self._outputs[finals] = [vocabulary.ids[piece] for piece in pieces]
+        self._weights[finals] = [-vocabulary.scores[piece] for piece in pieces]
+        self._is_character = np.zeros(len(transitions) + 1, bool)
+        self._is_character[finals] = [len(piece) == 1 for piece in pieces]
+
+    def shortest_paths(self, texts: Texts) -> Lists:
+        """The output of the lightest path that accepts each normalized text. None may be empty.
+
+        Arcs only lead forward, so one sweep relaxes them all. Under BPE just one path of finite weight
+        reaches any place, so a place stands for its states, whatever their last piece.
         """
-        lattice: dict[int, dict[str | None, _Path]] = {0: {None: _Path(0.0, (), None)}}
-        for start in range(len(text)):
-            if arrivals := lattice.pop(start, None):
-                for end, piece, output, weight in self._arcs(text, start):
-                    state = piece if self._histories else None
-                    for last, path in arrivals.items():
-                        if last is None or piece is None or self._stay_apart(last, piece):
-                            rivals = lattice.setdefault(end, {})
-                            if state not in rivals or path.weight + weight < rivals[state].weight:
-                                rivals[state] = _Path(path.weight + weight, output, path)
-        path, outputs = min(lattice[len(text)].values(), key=lambda path: path.weight), []
-        while path:
-            outputs.append(path.output)
-            path = path.before
-        return [piece_id for output in reversed(outputs) for piece_id in output]
-
-    def _add_states(self, piece: str) -> int:
-        state = _ROOT
-        for character in piece:
-            state = self._transitions[state].setdefault(character, len(self._transitions))
-            if state == len(self._transitions):
-                self._transitions.append({})
-        return state
-
-    def _arcs(self, text: str, start: int) -> Iterator[tuple[int, str | None, tuple[int, ...], float]]:
-        """The ways from the root back to it that read on from `start`: end, piece, output and weight."""
-        vocabulary = self._vocabulary
-        if text[start] not in vocabulary.ids:
-            spelled = [vocabulary.byte_ids[byte] for byte in text[start].encode() if vocabulary.byte_ids]
-            yield start + 1, None, tuple(spelled or [vocabulary.unknown_id]), self._fallback_weight
-        state = _ROOT
-        for end in range(start, len(text)):
-            if (state := self._transitions[state].get(text[end])) is None:
-                return
-            if final := self._finals.get(state):
-                yield end + 1, *final
+        arcs = self._composed_with(texts)
+        leaving = bounds_of(np.bincount(arcs.starts, minlength=len(texts.data)))
+        distances, arrivals = np.full(len(texts.data) + 1, np.inf), np.zeros(len(texts.data) + 1, np.int64)
+        places, ends, step = texts.bounds[:-1], texts.bounds[1:], 0
+        while len(places):
+            counts = leaving[places + 1] - leaving[places]
+            tried = ranges(leaving[places], counts)
+            totals, targets = arcs.weights[tried], arcs.ends[tried]
+            if step:
+                totals += distances[places].repeat(counts)
+                if self._histories:
+                    totals += self._pair_weights(arcs.outputs[arrivals[places]].repeat(counts), arcs.outputs[tried])
+            lighter = (totals < distances[targets]).nonzero()[0]
+            distances[targets[lighter]], arrivals[targets[lighter]] = totals[lighter], tried[lighter]
+            unfinished = (places + 1 < ends).nonzero()[0]
+            places, ends, step = places[unfinished] + 1, ends[unfinished], step + 1
+
+        on_path = np.zeros(len(texts.data) + 1, bool)
+        places, starts = texts.bounds[1:], texts.bounds[:-1]
+        while len(places):
+            on_path[places] = True
+            places = arcs.starts[arrivals[places]]
+            places, starts = places[places > starts], starts[places > starts]
+        return Lists(arcs.outputs[arrivals[on_path]].astype(np.int32), on_path.cumsum()[texts.bounds])
+
+    def _composed_with(self, texts: Texts) -> _Arcs:
+        """The lattice's arcs by their start, found by walking the trie from all places at once."""
+        starts, limits = np.arange(len(texts.data)), texts.bounds[1:].repeat(texts.sizes)
+        states, depth = np.full(len(starts), _ROOT), 0
+        found, is_piece = [], np.zeros(len(starts), bool)
+        while len(starts):
+            states = self._transitions.get_indexer(states << 8 | texts.data[starts + depth]) + 1
+            depth += 1
+            accepting = (self._outputs[states] != _NO_PIECE).nonzero()[0]
+            finals, origins = states[accepting], starts[accepting]
+            found.append(_Arcs(origins, origins + depth, self._outputs[finals], self._weights[finals]))
+            is_piece[origins] |= self._is_character[finals]
+            alive = ((states != _ROOT) & (starts + depth < limits[starts])).nonzero()[0]
+            starts, states = starts[alive], states[alive]
+
+        opens_character = texts.data & 0xC0 != 0x80
+        spelled = (~is_piece[opens_character][opens_character.cumsum() - 1]).nonzero()[0]
+        weights = opens_character[spelled] * self._fallback_weight
+        found.append(_Arcs(spelled, spelled + 1, self._byte_ids[texts.data[spelled]], weights))
+        arcs = _Arcs(*map(np.concatenate, zip(*found)))
+        order = arcs.starts.argsort(kind="stable")
+        return _Arcs(*(column[order] for column in arcs))
+
+    def _pair_weights(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """The transitions between pieces are too many to list, so they are worked out as inputs reach them."""
+        pairs = lefts << 31 | rights
+        slots = (pairs.view(np.uint64) * GOLDEN >> np.uint64(64 - _MEMO_BITS)).view(np.int64)
+        verdicts = self._memo[slots]
+        if len(unknown := (verdicts >> 1 != pairs).nonzero()[0]):
+            places, distinct = pd.factorize(pairs[unknown])
+            apart = [self._stay_apart(*divmod(pair, 2**31)) for pair in distinct.tolist()]
+            self._memo[slots[unknown]] = verdicts[unknown] = (distinct << 1 | apart)[places]
+        return np.where(verdicts & 1, 0.0, np.inf)
+
+    @cached_property
+    def _memo(self) -> np.ndarray:
+        """Recent pairs by their hash, each with its verdict in the lowest bit."""
+        return np.full(2**_MEMO_BITS, -1)
 
     def _history(self, piece: str) -> list[_Merge] | None:
         """The merges that make a piece from its characters, and one that never comes. None if they do not make it."""
-        scores, parts, history = self._vocabulary.scores, list(piece), []
+        parts, history = list(piece), []
         while len(parts) > 1:
-            offers = [scores.get(left + right, -math.inf) for left, right in zip(parts, parts[1:])]
+            offers = [self._scores.get(left + right, -math.inf) for left, right in pairwise(parts)]
             if (best := max(offers)) == -math.inf:
                 return None
             history.append(_Merge(parts[0], parts[-1], best))
@@ -117,13 +162,14 @@ class PieceTransducer:
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
         return [*history, _Merge(piece, piece, -math.inf)]
 
-    def _stay_apart(self, left: str, right: str) -> bool:
+    def _stay_apart(self, left: int, right: int) -> bool:
         """Whether both pieces are finished before any merge across their border is due. Ties go to the left."""
-        scores = self._vocabulary.scores
+        if left not in self._histories or right not in self._histories:
+            return True
         left_steps, right_steps = iter(self._histories[left]), iter(self._histories[right])
         (_, last, left_score), (first, _, right_score) = next(left_steps), next(right_steps)
         while True:
-            across = scores.get(last + first, -math.inf)
+            across = self._scores.get(last + first, -math.inf)
             if across > left_score and across >= right_score:
                 return False
             if left_score < right_score:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.corpus import WORD, load, or_empty
+from tickloom.llm.corpus import WORD, load
 from tickloom.llm.exact_dedup import exact_duplicates
 from tickloom.llm.jaccard_join import near_duplicates
 from tickloom.llm.mixing import mix_sources
@@ -16,7 +16,7 @@ from tickloom.llm.quality import MIN_SCORE, is_held_out, train_quality_model, wi
 from tickloom.llm.rule_ensemble import RuleEnsemble
 from tickloom.llm.substring_dedup import remove_repeated_words
 from tickloom.llm.suffix_dedup import remove_repeated_bytes
-from tickloom.llm.tokenization import PieceTokenizer, with_pieces
+from tickloom.llm.tokenization import PieceTokenizer
 from tickloom.llm.warc import capture_index, read_warc, write_warc
 from tickloom.session import scratch_folder
 
@@ -56,13 +56,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece IDs, their number, and whether they decode to its text."""
-    tokenizer = piece_tokenizer(spark)
-    return with_pieces(load(spark, data_dir, "documents"), tokenizer).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (tokenizer.decode("ids") == or_empty("text")).alias("round_trip"),
-    )
+    pieces = piece_tokenizer(spark).encode_checked("text").alias("pieces")
+    encoded = load(spark, data_dir, "documents").select("doc_id", pieces)
+    return encoded.selectExpr("doc_id", "pieces.ids", "bigint(size(pieces.ids)) AS n_tokens", "pieces.round_trip")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

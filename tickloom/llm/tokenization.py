@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tickloom.llm.arrays import Lists, bounds_of, slices
-from tickloom.llm.piece_transducer import SPACE, PieceTransducer, Vocabulary
+from tickloom.llm.piece_transducer import PieceTransducer, Vocabulary
 from tickloom.llm.texts import Texts
 
-_CACHE_BYTES = 2**26
-_CACHE_ENTRY_BYTES = 120
+_SPACE = "▁"
+# The more text is encoded at once, the more of its segments repeat.
+_BATCH_BYTES = 2**22
+_LATTICE_BYTES = 2**16
 _EACH_BYTE = "tickloom.replace-each-byte"
 
 
@@ -45,10 +47,21 @@ class PieceTokenizer:
         codec = self._codec
 
         def encode_pieces(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([codec.value.encode(texts[part]).to_arrow() for part in slices(texts)])
+            return codec.value.encode(texts)
 
         return F.arrow_udf(encode_pieces, "array<int>")(F.make_valid_utf8(text))
 
+    def encode_checked(self, text: Column | str) -> Column:
+        """A struct of the `ids` that `encode` gives and of `round_trip`, whether they decode to the text."""
+        codec = self._codec
+
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = codec.value.encode(texts)
+            is_same = pc.equal(codec.value.decode(ids), texts.fill_null(""))
+            return pa.StructArray.from_arrays([ids, is_same], ["ids", "round_trip"])
+
+        return F.arrow_udf(encode_and_decode, "ids array<int>, round_trip boolean")(F.make_valid_utf8(text))
+
     def decode(self, ids: Column | str) -> Column:
         """The text of some piece IDs. Null is no IDs, and an ID outside the vocabulary is the unknown piece.
 
@@ -57,7 +70,7 @@ class PieceTokenizer:
         codec = self._codec
 
         def decode_pieces(lists: pa.Array) -> pa.Array:
-            return pa.concat_arrays([codec.value.decode(Lists.of(lists[part])) for part in slices(lists)])
+            return codec.value.decode(lists)
 
         return F.arrow_udf(decode_pieces, "string")(ids)
 
@@ -84,38 +97,43 @@ class _WithItsCode:
 class PieceCodec:
     """Encodes and decodes batches with a normalizer, the transducer and the bytes that each ID stands for."""
 
-    def __init__(self, vocabulary: Vocabulary, surfaces: list[bytes], adds_space: bool, squeezes_spaces: bool):
+    def __init__(
+        self, vocabulary: Vocabulary, surfaces: list[bytes], unknown_id: int, adds_space: bool, squeezes_spaces: bool
+    ):
         self._transducer = PieceTransducer(vocabulary)
         self._adds_space, self._squeezes_spaces = adds_space, squeezes_spaces
-        self._unknown_id = vocabulary.unknown_id
+        self._unknown_id = unknown_id
         self._surfaces = Lists(np.frombuffer(b"".join(surfaces), np.uint8), bounds_of(list(map(len, surfaces))))
         self._opens_word = np.zeros(len(surfaces), bool)
-        self._opens_word[[number for piece, number in vocabulary.ids.items() if piece.startswith(SPACE)]] = True
+        self._opens_word[[number for piece, number in vocabulary.ids.items() if piece.startswith(" ")]] = True
         # Two bytes belong together if some piece holds them, or if the second continues a character.
         self._parted = np.ones((256, 256), bool)
         self._parted[:, 0x80:0xC0] = False
         for first, second in {pair for number in vocabulary.ids.values() for pair in pairwise(surfaces[number])}:
             self._parted[first, second] = False
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
 
-    def encode(self, column: pa.Array) -> Lists:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """The IDs of each text."""
+        return pa.concat_arrays([self._encoded(texts[part]).to_arrow() for part in slices(texts, _BATCH_BYTES)])
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of IDs."""
+        return pa.concat_arrays([self._decoded(Lists.of(lists[part])) for part in slices(lists)])
+
+    def _encoded(self, column: pa.Array) -> Lists:
         texts = Texts.of(self._normalized(column))
         cuts = np.zeros(len(texts.data) + 1, bool)
         cuts[1:-1] = self._parted.ravel()[texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:]]
         cuts[texts.bounds] = True
         bounds = np.flatnonzero(cuts)
         segments = Texts(texts.data, bounds).to_arrow().dictionary_encode()
-
-        known = self._known
-        paths = [known.get(segment) or self._transduce(segment) for segment in segments.dictionary.to_numpy(False)]
-        packed = Texts.of(pa.array(paths, pa.binary()))
-        encoded = Lists(packed.data.view(np.int32), packed.bounds // 4).take(segments.indices.to_numpy())
+        distinct = (Texts.of(segments.dictionary[part]) for part in slices(segments.dictionary, _LATTICE_BYTES))
+        paths = [self._transducer.shortest_paths(part).to_arrow() for part in distinct]
+        by_segment = Lists.of(pa.chunked_array(paths, pa.list_(pa.int32())).combine_chunks())
+        encoded = by_segment.take(segments.indices.to_numpy().astype(np.intp))
         return self._with_unknowns_joined(Lists(encoded.values, encoded.bounds[bounds.searchsorted(texts.bounds)]))
 
-    def decode(self, lists: Lists) -> pa.Array:
-        """The text of each list of IDs."""
+    def _decoded(self, lists: Lists) -> pa.Array:
         inside = (lists.values >= 0) & (lists.values < len(self._opens_word))
         ids = np.where(inside, lists.values, self._unknown_id).astype(np.intp)
         spelled = self._surfaces.take(ids)
@@ -130,21 +148,11 @@ class PieceCodec:
     def _normalized(self, texts: pa.Array) -> pa.Array:
         """The normalizer is deterministic, so composing a text with it is a rewrite."""
         if self._squeezes_spaces:
-            texts = pc.replace_substring_regex(pc.utf8_rtrim(pc.utf8_ltrim(texts, " "), " " + SPACE), "  +", " ")
+            texts = pc.replace_substring_regex(pc.utf8_rtrim(pc.utf8_ltrim(texts, " "), " " + _SPACE), "  +", " ")
         if self._adds_space:
             space, nothing = (pa.scalar(text, texts.type) for text in (" ", ""))
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(space, texts, nothing))
-        return pc.replace_substring(texts, SPACE, " ")
-
-    def _transduce(self, segment: bytes) -> bytes:
-        """Find a segment's shortest path, and remember it in a bounded cache that outlives the task."""
-        if self._known_bytes > _CACHE_BYTES:
-            self._known.clear()
-            self._known_bytes = 0
-        path = self._transducer.shortest_path(segment.decode().replace(" ", SPACE))
-        packed = self._known[segment] = np.array(path, np.int32).tobytes()
-        self._known_bytes += len(segment) + len(packed) + _CACHE_ENTRY_BYTES
-        return packed
+        return pc.replace_substring(texts, _SPACE, " ")
 
     def _with_unknowns_joined(self, lists: Lists) -> Lists:
         """Without byte fallback, a run of unknown characters is one piece."""
@@ -169,18 +177,20 @@ def compile_model(serialized: bytes) -> PieceCodec:
     def numbered(kind: int) -> Iterator[tuple[str, int]]:
         return ((piece.piece, number) for number, piece in enumerate(model.pieces) if piece.type == kind)
 
-    ids = dict(numbered(kinds.NORMAL))
+    ids = {piece.replace(_SPACE, " "): number for piece, number in numbered(kinds.NORMAL)}
+    byte_ids = tuple(number for _, number in sorted(numbered(kinds.BYTE)))
+    _, unknown_id = next(numbered(kinds.UNKNOWN))
     vocabulary = Vocabulary(
         ids=ids,
         scores={piece: model.pieces[number].score for piece, number in ids.items()},
         merges=trainer.model_type == TrainerSpec.BPE,
-        byte_ids=tuple(number for _, number in sorted(numbered(kinds.BYTE))),
-        unknown_id=next(numbered(kinds.UNKNOWN))[1],
+        byte_ids=byte_ids or (unknown_id,) * 256,
     )
     surfaces = [b""] * len(model.pieces)
-    surfaces[vocabulary.unknown_id] = trainer.unk_surface.encode()
+    surfaces[unknown_id] = trainer.unk_surface.encode()
     for piece, number in ids.items():
-        surfaces[number] = piece.replace(SPACE, " ").encode()
-    for byte, number in enumerate(vocabulary.byte_ids):
+        surfaces[number] = piece.encode()
+    for byte, number in enumerate(byte_ids):
         surfaces[number] = bytes([byte])
-    return PieceCodec(vocabulary, surfaces, normalizer.add_dummy_prefix, normalizer.remove_extra_whitespaces)
+    spacing = normalizer.add_dummy_prefix, normalizer.remove_extra_whitespaces
+    return PieceCodec(vocabulary, surfaces, unknown_id, *spacing)
