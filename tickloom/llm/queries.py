@@ -16,7 +16,7 @@ from tickloom.llm.quality import MIN_SCORE, is_held_out, train_quality_model, wi
 from tickloom.llm.rule_ensemble import RuleEnsemble
 from tickloom.llm.substring_dedup import remove_repeated_words
 from tickloom.llm.suffix_dedup import remove_repeated_bytes
-from tickloom.llm.tokenization import PieceTokenizer
+from tickloom.llm.tokenization import PieceTokenizer, with_pieces
 from tickloom.llm.warc import capture_index, read_warc, write_warc
 from tickloom.session import scratch_folder
 
@@ -56,9 +56,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece IDs, their number, and whether they decode to its text."""
-    pieces = piece_tokenizer(spark).encode_checked("text").alias("pieces")
-    encoded = load(spark, data_dir, "documents").select("doc_id", pieces)
-    return encoded.selectExpr("doc_id", "pieces.ids", "bigint(size(pieces.ids)) AS n_tokens", "pieces.round_trip")
+    encoded = with_pieces(load(spark, data_dir, "documents"), piece_tokenizer(spark))
+    return encoded.select("doc_id", "ids", "n_tokens", "round_trip")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tickloom.llm.arrays import Lists, bounds_of, slices
+from tickloom.llm.corpus import or_empty
+from tickloom.llm.piece_normalizer import SPACE_MARK, Normalizer
 from tickloom.llm.piece_transducer import PieceTransducer, Vocabulary
 from tickloom.llm.texts import Texts
 
-_SPACE = "▁"
 # The more text is encoded at once, the more of its segments repeat.
 _BATCH_BYTES = 2**22
 _LATTICE_BYTES = 2**16
@@ -35,8 +36,7 @@ _EACH_BYTE = "tickloom.replace-each-byte"
 class PieceTokenizer:
     """A unigram or BPE model that gives the same IDs and texts as the SentencePiece library.
 
-    The model file is read where the job is submitted. Models with a character map, such as NFKC, or
-    with user-defined pieces are refused.
+    The model file is read where the job is submitted. Models with user-defined pieces are refused.
     """
 
     def __init__(self, spark: SparkSession, model_path: str):
@@ -49,7 +49,7 @@ class PieceTokenizer:
         def encode_pieces(texts: pa.Array) -> pa.Array:
             return codec.value.encode(texts)
 
-        return F.arrow_udf(encode_pieces, "array<int>")(F.make_valid_utf8(text))
+        return F.arrow_udf(encode_pieces, "array<int>")(F.make_valid_utf8(or_empty(text)))
 
     def encode_checked(self, text: Column | str) -> Column:
         """A struct of the `ids` that `encode` gives and of `round_trip`, whether they decode to the text."""
@@ -57,10 +57,10 @@ class PieceTokenizer:
 
         def encode_and_decode(texts: pa.Array) -> pa.Array:
             ids = codec.value.encode(texts)
-            is_same = pc.equal(codec.value.decode(ids), texts.fill_null(""))
+            is_same = pc.equal(codec.value.decode(ids), texts)
             return pa.StructArray.from_arrays([ids, is_same], ["ids", "round_trip"])
 
-        return F.arrow_udf(encode_and_decode, "ids array<int>, round_trip boolean")(F.make_valid_utf8(text))
+        return F.arrow_udf(encode_and_decode, "ids array<int>, round_trip boolean")(F.make_valid_utf8(or_empty(text)))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of some piece IDs. Null is no IDs, and an ID outside the vocabulary is the unknown piece.
@@ -76,12 +76,14 @@ class PieceTokenizer:
 
 
 def with_pieces(docs: DataFrame, tokenizer: PieceTokenizer) -> DataFrame:
-    """Add the piece `ids` of each `text`.
+    """Add the piece `ids` of each `text`, their number as `n_tokens`, and `round_trip`: whether they decode to it.
 
-    A null or empty text has none. Every row stays, repeated or not. Other columns pass through; one
-    named `ids` is replaced.
+    A null or empty text has no pieces. Every row stays, repeated or not. Other columns pass through;
+    those with these three names are replaced.
     """
-    return docs.withColumn("ids", tokenizer.encode("text"))
+    return docs.withColumn("ids", tokenizer.encode_checked("text")).withColumns(
+        {"ids": F.col("ids.ids"), "n_tokens": F.size("ids.ids").cast("long"), "round_trip": F.col("ids.round_trip")}
+    )
 
 
 class _WithItsCode:
@@ -97,11 +99,8 @@ class _WithItsCode:
 class PieceCodec:
     """Encodes and decodes batches with a normalizer, the transducer and the bytes that each ID stands for."""
 
-    def __init__(
-        self, vocabulary: Vocabulary, surfaces: list[bytes], unknown_id: int, adds_space: bool, squeezes_spaces: bool
-    ):
-        self._transducer = PieceTransducer(vocabulary)
-        self._adds_space, self._squeezes_spaces = adds_space, squeezes_spaces
+    def __init__(self, normalizer: Normalizer, vocabulary: Vocabulary, surfaces: list[bytes], unknown_id: int):
+        self._normalizer, self._transducer = normalizer, PieceTransducer(vocabulary)
         self._unknown_id = unknown_id
         self._surfaces = Lists(np.frombuffer(b"".join(surfaces), np.uint8), bounds_of(list(map(len, surfaces))))
         self._opens_word = np.zeros(len(surfaces), bool)
@@ -121,7 +120,7 @@ class PieceCodec:
         return pa.concat_arrays([self._decoded(Lists.of(lists[part])) for part in slices(lists)])
 
     def _encoded(self, column: pa.Array) -> Lists:
-        texts = Texts.of(self._normalized(column))
+        texts = Texts.of(self._normalizer.apply(column))
         cuts = np.zeros(len(texts.data) + 1, bool)
         cuts[1:-1] = self._parted.ravel()[texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:]]
         cuts[texts.bounds] = True
@@ -140,20 +139,11 @@ class PieceCodec:
         data, edges = spelled.values.tobytes(), spelled.bounds[lists.bounds]
         # The space that the normalizer added is at the front of the first piece that spells anything.
         first_pieces = np.append(self._opens_word[ids], False)[spelled.bounds.searchsorted(edges[:-1], "right") - 1]
-        starts = edges[:-1] + (first_pieces & (self._adds_space or self._squeezes_spaces))
+        starts = edges[:-1] + (first_pieces & (self._normalizer.adds_space or self._normalizer.squeezes_spaces))
         codecs.register_error(_EACH_BYTE, lambda error: ("�", error.start + 1))
         texts = [data[start:end].decode(errors=_EACH_BYTE) for start, end in zip(starts.tolist(), edges[1:].tolist())]
         return pa.array(texts, pa.string())
 
-    def _normalized(self, texts: pa.Array) -> pa.Array:
-        """The normalizer is deterministic, so composing a text with it is a rewrite."""
-        if self._squeezes_spaces:
-            texts = pc.replace_substring_regex(pc.utf8_rtrim(pc.utf8_ltrim(texts, " "), " " + _SPACE), "  +", " ")
-        if self._adds_space:
-            space, nothing = (pa.scalar(text, texts.type) for text in (" ", ""))
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(space, texts, nothing))
-        return pc.replace_substring(texts, _SPACE, " ")
-
     def _with_unknowns_joined(self, lists: Lists) -> Lists:
         """Without byte fallback, a run of unknown characters is one piece."""
         unknown = np.flatnonzero(lists.values == self._unknown_id)
@@ -166,18 +156,18 @@ class PieceCodec:
 def compile_model(serialized: bytes) -> PieceCodec:
     """Compile the content of a `.model` file."""
     model = ModelProto.FromString(serialized)
-    trainer, normalizer, kinds = model.trainer_spec, model.normalizer_spec, ModelProto.SentencePiece
+    trainer, rules, kinds = model.trainer_spec, model.normalizer_spec, ModelProto.SentencePiece
     if trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
         raise ValueError("Only unigram and BPE models are supported")
-    if normalizer.precompiled_charsmap or not normalizer.escape_whitespaces or trainer.treat_whitespace_as_suffix:
-        raise ValueError("Only normalizers that keep characters and mark the start of words are supported")
+    if not rules.escape_whitespaces or trainer.treat_whitespace_as_suffix:
+        raise ValueError("Only normalizers that mark the start of words are supported")
     if any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces):
         raise ValueError("User-defined and unused pieces are not supported")
 
     def numbered(kind: int) -> Iterator[tuple[str, int]]:
         return ((piece.piece, number) for number, piece in enumerate(model.pieces) if piece.type == kind)
 
-    ids = {piece.replace(_SPACE, " "): number for piece, number in numbered(kinds.NORMAL)}
+    ids = {piece.replace(SPACE_MARK, " "): number for piece, number in numbered(kinds.NORMAL)}
     byte_ids = tuple(number for _, number in sorted(numbered(kinds.BYTE)))
     _, unknown_id = next(numbered(kinds.UNKNOWN))
     vocabulary = Vocabulary(
@@ -192,5 +182,5 @@ def compile_model(serialized: bytes) -> PieceCodec:
         surfaces[number] = piece.encode()
     for byte, number in enumerate(byte_ids):
         surfaces[number] = bytes([byte])
-    spacing = normalizer.add_dummy_prefix, normalizer.remove_extra_whitespaces
-    return PieceCodec(vocabulary, surfaces, unknown_id, *spacing)
+    normalizer = Normalizer.compiled(rules.precompiled_charsmap, rules.add_dummy_prefix, rules.remove_extra_whitespaces)
+    return PieceCodec(normalizer, vocabulary, surfaces, unknown_id)
