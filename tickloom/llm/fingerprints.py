@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import GOLDEN, Lists, mix, owners, slices
+from tickloom.llm.corpus import or_empty
 from tickloom.llm.texts import Texts, sequence_hashes, shingles
 
 _EMPTY = np.uint64(2**64 - 1)
@@ -46,7 +47,7 @@ class MinHasher:
         def min_hash(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._packed(Texts.of(texts[part])).to_arrow() for part in slices(texts)])
 
-        return min_hash(text)
+        return min_hash(or_empty(text))
 
     def similarity(self, one: Column | str, other: Column | str) -> Column:
         """The Jaccard similarity that two fingerprints suggest, from 0 to 1."""

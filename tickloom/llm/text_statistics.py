@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import bounds_of, owners, run_bounds, slices
+from tickloom.llm.corpus import or_empty
 from tickloom.llm.texts import Texts, sequence_hashes, shingles
 
 _CHARACTER_KINDS = ("capital", "letter", "digit", "space", "punctuation", "symbol")
@@ -44,7 +45,8 @@ def text_statistics(text: Column | str) -> Column:
         return pa.StructArray.from_arrays(columns, STATISTICS)
 
     # Marked so that Spark computes the struct once, instead of inlining it into every rule of a filter.
-    return F.arrow_udf(measure, ", ".join(f"{name} double" for name in STATISTICS)).asNondeterministic()(text)
+    measured = F.arrow_udf(measure, ", ".join(f"{name} double" for name in STATISTICS)).asNondeterministic()
+    return measured(or_empty(text))
 
 
 def _measure(texts: Texts) -> dict[str, np.ndarray]:
