@@ -8,7 +8,6 @@ columns or an empty table; each says what it makes of them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import materialize
 from tickloom.llm.exact_dedup import drop_exact_duplicates
@@ -40,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its SentencePiece `ids` and their number, `n_tokens`. A null text has none."""
-    return with_pieces(docs, piece_tokenizer(spark)).withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
+    """Replace each row's text by its SentencePiece `ids`, with `n_tokens` and `round_trip`. A null text has none."""
+    return with_pieces(docs, piece_tokenizer(spark)).drop("text")
 
 
 STAGES = [
