@@ -54,16 +54,21 @@ def keyed(docs: DataFrame, null_id: int = GREATEST_ID) -> DataFrame:
     return docs.select(*_key_columns(null_id), F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
 
 
-def one_row_each(rows: DataFrame, preference: Column | str = "id") -> DataFrame:
-    """One row for each `KEY`. Right after a join on the key, this needs no further shuffle."""
-    place = F.row_number().over(Window.partitionBy(*KEY).orderBy(preference))
-    return rows.withColumn("place", place).where("place = 1").drop("place")
+def pick(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Join one of the `rows` to each `KEY` in `keys`.
+
+    The keys grow with the corpus, so they are hashed partition by partition at every size. Only the
+    texts that are picked get sorted.
+    """
+    place = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
+    joined = rows.join(keys.hint("shuffle_hash"), KEY, how)
+    return joined.withColumn("place", place).where("place = 1").drop("place")
 
 
 def keep_documents(docs: DataFrame, keys: DataFrame, null_id: int = GREATEST_ID) -> DataFrame:
     """The documents whose `KEY` is among `keys`, once each and with all their columns."""
     wrapped = docs.select(*_key_columns(null_id), F.struct("*").alias("row"))
-    return one_row_each(wrapped.join(keys, KEY, "left_semi")).select("row.*")
+    return pick(wrapped, keys).select("row.*")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.corpus import KEY, KEY_SCHEMA, LEAST_ID, keep_documents, keyed, materialize, one_row_each
+from tickloom.llm.corpus import KEY, KEY_SCHEMA, LEAST_ID, keep_documents, keyed, materialize, pick
 
 CHUNK_BYTES = 2**16
 # The two largest primes below 2^31, and the point at which the polynomials are taken.
@@ -113,8 +113,7 @@ def _keepers(documents: DataFrame, chunk_bytes: int, primes: Sequence[int]) -> D
     """
     fingerprints = materialize(polynomial_fingerprints(documents, chunk_bytes, primes), "exact-fingerprints")
     claims = _claims(fingerprints)
-    suspects = one_row_each(documents.join(claims, KEY, "left_semi"))
-    chunks = materialize(_chunks(suspects, chunk_bytes), "exact-chunks")
+    chunks = materialize(_chunks(pick(documents, claims), chunk_bytes), "exact-chunks")
     confirmed = []
     while not (refuted := _refuted(claims, chunks)).isEmpty():
         confirmed.append(claims.join(refuted, KEY, "left_anti"))

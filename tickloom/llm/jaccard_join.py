@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import Lists, run_bounds, small_batches, whole_groups
-from tickloom.llm.corpus import GREATEST_ID, KEY, KEY_SCHEMA, keep_documents, keyed, materialize, one_row_each
+from tickloom.llm.corpus import GREATEST_ID, KEY, KEY_SCHEMA, keep_documents, keyed, materialize, pick
 from tickloom.llm.set_join import Threshold, inverted, similar_sets
 from tickloom.llm.shingle_sets import ShingleSets, signatures
 from tickloom.llm.texts import Texts
@@ -83,7 +83,7 @@ def _linked_rows(docs: DataFrame, shingle_words: int, threshold: Threshold, bloc
     )
     homed = distinct.select("least.*", "set_id", "copies").join(_homes(profiles), KEY)
     sets = materialize(
-        one_row_each(documents.join(materialize(homed, "set-homes"), KEY))
+        pick(documents, materialize(homed, "set-homes"), "inner")
         .select("set_id", "copies", "homes", "text")
         .mapInArrow(
             partial(_with_tokens, shingling=shingling),
