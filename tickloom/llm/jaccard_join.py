@@ -7,7 +7,8 @@ link count and one edge per set.
 
 A crowded home is cut into blocks of bounded size, and each *tile* of two blocks is joined in memory.
 Sets that lie close to such a home's consensus are all similar to each other by the triangle
-inequality. They form a *clique*, whose links are counted without any tile.
+inequality. They form a *clique*, whose links are counted without any tile. Where only components are
+wanted, every set that is similar to the home's most typical one is spared the tiles in the same way.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ import hashlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import Lists, run_bounds, small_batches, whole_groups
@@ -37,6 +39,15 @@ _BATCH_TOKENS = 2**19
 _TILE = ["home", "low", "high"]
 
 
+class _Join(NamedTuple):
+    """The settings of one run. Unless it `counts_links`, only its components are right."""
+
+    shingle_words: int
+    threshold: Threshold
+    block_tokens: int
+    counts_links: bool
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, block_tokens: int = BLOCK_TOKENS
 ) -> DataFrame:
@@ -50,7 +61,7 @@ def near_duplicates(
     A repeated row is linked with its copies, and a null ID names a component only if that has no
     other. Further columns are ignored; no rows give no rows.
     """
-    return _linked_rows(docs, shingle_words, Threshold.of(similarity), block_tokens).select(
+    return _linked_rows(docs, _Join(shingle_words, Threshold.of(similarity), block_tokens, counts_links=True)).select(
         "doc_id",
         "n_shingles",
         F.expr(f"IF(least.id = {GREATEST_ID}, doc_id, least.id)").alias("component_id"),
@@ -58,19 +69,21 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, block_tokens: int = BLOCK_TOKENS
+) -> DataFrame:
     """One row for each component of `near_duplicates`, with all its columns: the one of least ID."""
-    rows = _linked_rows(docs, shingle_words, Threshold.of(similarity), BLOCK_TOKENS)
+    rows = _linked_rows(docs, _Join(shingle_words, Threshold.of(similarity), block_tokens, counts_links=False))
     return keep_documents(docs, rows.where(F.col("least") == F.struct(*KEY)))
 
 
-def _linked_rows(docs: DataFrame, shingle_words: int, threshold: Threshold, block_tokens: int) -> DataFrame:
+def _linked_rows(docs: DataFrame, join: _Join) -> DataFrame:
     """Each row's key, `n_shingles`, `n_links` and the `least` key of its component."""
     documents = keyed(docs)
-    shingling = ShingleSets.ordered_for(documents, shingle_words)
+    shingling = ShingleSets.ordered_for(documents, join.shingle_words)
     profiles = materialize(
         documents.mapInArrow(
-            partial(_profile, shingling=shingling, threshold=threshold),
+            partial(_profile, shingling=shingling, threshold=join.threshold),
             f"{KEY_SCHEMA}, doc_id bigint, n_shingles bigint, set_id binary, signatures array<bigint>",
         ),
         "set-profiles",
@@ -87,11 +100,11 @@ def _linked_rows(docs: DataFrame, shingle_words: int, threshold: Threshold, bloc
         .select("set_id", "copies", "homes", "text")
         .mapInArrow(
             partial(_with_tokens, shingling=shingling),
-            "set_id binary, copies bigint, homes array<bigint>, weight bigint, tokens array<bigint>",
+            "set_id binary, copies bigint, homes array<bigint>, tokens array<bigint>",
         ),
         "token-sets",
     )
-    links = _links(sets, threshold, block_tokens)
+    links = _links(sets, join)
     return profiles.join(_summaries(distinct, links), "set_id", "left").withColumns(
         {"least": F.coalesce("least", F.struct(*KEY)), "n_links": F.coalesce("n_links", F.lit(0))}
     )
@@ -111,11 +124,13 @@ def _homes(profiles: DataFrame) -> DataFrame:
     return leads.join(onward, "holder").groupBy(*KEY).agg(F.collect_set("home").alias("homes"))
 
 
-def _links(sets: DataFrame, threshold: Threshold, block_tokens: int) -> DataFrame:
+def _links(sets: DataFrame, join: _Join) -> DataFrame:
     """Rows of a `set_id`, a `neighbour` in its component and a number of `links`, which add up to all of the set's."""
-    members = sets.select("set_id", "weight", F.explode("homes").alias("home"))
-    crowded = members.groupBy("home").agg(F.sum("weight").alias("load")).where(F.col("load") > block_tokens)
-    cliques = _cliques(sets, materialize(crowded, "crowded-homes"), threshold, block_tokens)
+    # No set weighs more than a block, so that a home has no more blocks than sets.
+    weight = F.least(F.size("tokens") + _SET_WEIGHT, F.lit(join.block_tokens))
+    members = sets.select("set_id", weight.alias("weight"), F.explode("homes").alias("home"))
+    crowded = members.groupBy("home").agg(F.sum("weight").alias("load")).where(F.col("load") > join.block_tokens)
+    cliques = _cliques(sets, materialize(crowded, "crowded-homes"), join)
 
     # Two sets are counted elsewhere if they share a clique or an earlier home, or a block in a tile of two.
     counted_elsewhere = F.expr(
@@ -124,7 +139,7 @@ def _links(sets: DataFrame, threshold: Threshold, block_tokens: int) -> DataFram
                         IF(low = high, xxhash64(set_id), xxhash64('block', block))))"""
     )
     tiles = (
-        sets.join(_blocks(members.join(cliques.drop("copies"), "set_id", "left"), block_tokens), "set_id")
+        sets.join(_blocks(members.join(cliques.drop("copies"), "set_id", "left"), join.block_tokens), "set_id")
         .withColumn("other", F.expr("explode(sequence(0, partners - 1))"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select(*_TILE, "set_id", "copies", "tokens", counted_elsewhere.alias("circles"))
@@ -132,32 +147,29 @@ def _links(sets: DataFrame, threshold: Threshold, block_tokens: int) -> DataFram
     joined = (
         tiles.repartition(*_TILE)
         .sortWithinPartitions(*_TILE)
-        .mapInArrow(partial(_join_tiles, threshold=threshold), "set_id binary, neighbour binary, links bigint")
+        .mapInArrow(partial(_join_tiles, threshold=join.threshold), "set_id binary, neighbour binary, links bigint")
     )
     totals = cliques.groupBy("clique").agg(F.min("set_id").alias("neighbour"), F.sum("copies").alias("total"))
     within_cliques = cliques.join(materialize(totals, "clique-totals"), "clique")
     return materialize(joined.union(within_cliques.selectExpr("set_id", "neighbour", "total - copies")), "set-links")
 
 
-def _block_count(load: Column, block_tokens: int) -> Column:
-    return F.ceil(load / block_tokens)
-
-
-def _cliques(sets: DataFrame, crowded: DataFrame, threshold: Threshold, block_tokens: int) -> DataFrame:
-    """The sets that are close to the consensus of a crowded home, with the fullest such home as their `clique`.
+def _cliques(sets: DataFrame, crowded: DataFrame, join: _Join) -> DataFrame:
+    """The sets that are close to the centre of a crowded home, with the fullest such home as their `clique`.
 
     Two sets are similar if they differ in at most (1 - t) / (1 + t) of their summed sizes. That is
-    certain when each differs from the consensus in at most that share of its own size. Any set will
-    do as the consensus, so the majority of the home's first block is taken.
+    certain when each differs from the centre in at most that share of its own size. Any centre gives
+    right results, so it is found from one block of the home.
     """
     members = sets.withColumn("home", F.explode("homes")).join(crowded, "home")
-    first_block = members.where(F.pmod(F.xxhash64("set_id", "home"), _block_count(F.col("load"), block_tokens)) == 0)
-    voters = first_block.select("home", "tokens").groupBy("home")
-    consensus = voters.applyInArrow(_majority, "home bigint, consensus array<bigint>")
-    difference = F.expr("bigint(size(tokens)) + size(consensus) - 2 * size(array_intersect(tokens, consensus))")
-    allowed = F.size("tokens").cast("long") * (threshold.united - threshold.shared)
-    close = members.join(materialize(consensus, "consensus"), "home").where(
-        difference * (threshold.united + threshold.shared) <= allowed
+    one_block = members.where(F.pmod(F.xxhash64("set_id", "home"), F.ceil(F.col("load") / join.block_tokens)) == 0)
+    voters = one_block.select("home", "tokens").groupBy("home")
+    centres = voters.applyInArrow(lambda block: _centre(block, join), "home bigint, centre array<bigint>")
+    difference = F.expr("bigint(size(tokens)) + size(centre) - 2 * size(array_intersect(tokens, centre))")
+    sizes = F.size("tokens").cast("long") + (0 if join.counts_links else F.size("centre"))
+    shared, united = join.threshold.shared, join.threshold.united
+    close = members.join(materialize(centres, "home-centres"), "home").where(
+        difference * (united + shared) <= sizes * (united - shared)
     )
     fullest = F.max_by("home", F.struct("load", "home")).alias("clique")
     return materialize(close.groupBy("set_id", "copies").agg(fullest), "cliques")
@@ -172,8 +184,8 @@ def _blocks(members: DataFrame, block_tokens: int) -> DataFrame:
     heaviest = F.max(F.expr("IF(clique IS NULL, NULL, struct(load, clique))")).alias("main")
     homes = materialize(parts.groupBy("home").agg(F.sum("load").alias("load"), heaviest), "home-parts")
     main_load = F.coalesce("main.load", F.lit(0))
-    loose_blocks = _block_count(F.col("load") - main_load, block_tokens)
-    main_blocks = _block_count(main_load, block_tokens)
+    loose_blocks = F.ceil((F.col("load") - main_load) / block_tokens)
+    main_blocks = F.ceil(main_load / block_tokens)
     in_main, salt = F.col("clique") == F.col("main.clique"), F.xxhash64("set_id", "home")
     block = F.when(in_main, loose_blocks + F.pmod(salt, main_blocks)).otherwise(F.pmod(salt, loose_blocks))
     partners = F.when(in_main, loose_blocks).otherwise(loose_blocks + main_blocks)
@@ -212,14 +224,17 @@ def _profile(
 
 def _with_tokens(batches: Iterator[pa.RecordBatch], shingling: ShingleSets) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        sets = shingling.of(Texts.of(batch["text"]))
-        weighted = batch.drop_columns("text").append_column("weight", pa.array(sets.sizes + _SET_WEIGHT))
-        yield weighted.append_column("tokens", sets.to_arrow())
+        yield batch.drop_columns("text").append_column("tokens", shingling.of(Texts.of(batch["text"])).to_arrow())
 
 
-def _majority(block: pa.Table) -> pa.Table:
-    tokens, counts = np.unique(block["tokens"].combine_chunks().flatten(), return_counts=True)
-    return pa.table({"home": block["home"][:1], "consensus": [tokens[2 * counts > len(block)]]})
+def _centre(block: pa.Table, join: _Join) -> pa.Table:
+    """The tokens that most sets have. To connect sets, the centre must be one itself: the nearest to those."""
+    sets = Lists.of(block["tokens"].combine_chunks())
+    tokens, places, counts = np.unique(sets.values, return_inverse=True, return_counts=True)
+    is_usual = 2 * counts > len(block)
+    agreement = np.add.reduceat(np.where(is_usual[places], 1, -1), sets.bounds[:-1])
+    centre = tokens[is_usual] if join.counts_links else sets.at(agreement.argmax())
+    return pa.table({"home": block["home"][:1], "centre": [centre]})
 
 
 def _join_tiles(batches: Iterator[pa.RecordBatch], threshold: Threshold) -> Iterator[pa.RecordBatch]:
