@@ -7,12 +7,13 @@ that holds it. Neighbouring anchors of a copied passage have the same home, so t
 there in one piece, and the matcher compares the actual texts.
 
 A home with too many passages is salted into several shards. The matcher then pre-aggregates: only the
-windows that come first in their shard go on, as digests, to be compared with the other shards'.
+windows that come first in their task go on, as digests in packed buckets, to meet the other tasks'.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple, Protocol
@@ -32,7 +33,14 @@ PASSAGE_BYTES = 2**12
 
 _HOME_BYTES = 2**10
 _BATCH_BYTES = 3 * 2**19
-_DIGESTS_PER_BATCH = 2**16
+_DIGESTS_AT_ONCE = 2**16
+# The most windows that a task gathers before it sends them on, and that a bucket is meant to get.
+_HELD_WINDOWS = 2**19
+
+_SPAN = [*KEY, "start", "end"]
+_SPAN_SCHEMA = f"{KEY_SCHEMA}, start int, end int"
+# A window that may yet turn out to repeat one in another shard.
+_UNSETTLED = np.dtype([("id", "i8"), ("variant", "i4"), ("start", "i4"), ("end", "i4"), ("digest", "u8", 2)])
 
 
 class Anchors(NamedTuple):
@@ -87,16 +95,14 @@ def remove_repeats(documents: DataFrame, matcher: Matcher, shard_bytes: int = SH
     Returns each row's `doc_id`, its `text` and what is `kept` of it, both as bytes, and the longest
     `removed` runs of bytes, each with its `start` and exclusive `end`.
     """
-    routed = _by_document(_routed_passages(documents, matcher, shard_bytes))
-    passages = documents.join(routed, KEY).mapInArrow(
+    stretches = _shared_stretches(documents, matcher)
+    loads = materialize(stretches.groupBy("home").agg(F.expr("sum(end - start) AS load")), "home-loads")
+    salt = F.pmod(F.xxhash64(*KEY, "start"), F.ceil(F.col("load") / shard_bytes))
+    passages = documents.join(_by_document(stretches.join(loads, "home").withColumn("salt", salt)), KEY).mapInArrow(
         _cut_passages, f"{KEY_SCHEMA}, text binary, start int, phase int, home bigint, load bigint, salt bigint"
     )
-    # Sorting by load puts shards of like size in one batch.
-    shards = passages.repartition("home", "salt").sortWithinPartitions("load", "home", "salt")
-    judge = partial(_judge_shards, matcher=matcher, shard_bytes=shard_bytes)
-    found = materialize(shards.mapInArrow(judge, f"{KEY_SCHEMA}, start int, end int, digest binary"), "repeats")
-    across_shards = _later_copies(found.where("digest IS NOT NULL"), matcher)
-    repeats = _by_document(found.where("digest IS NULL").unionByName(across_shards).drop("digest"))
+    salted_bytes = loads.where(F.col("load") > shard_bytes).agg(F.sum("load")).first()[0] or 1
+    repeats = _by_document(_repeats(passages, matcher, shard_bytes, math.ceil(salted_bytes / _HELD_WINDOWS)))
     return documents.join(repeats, KEY, "left").mapInArrow(
         _cut_out, "doc_id bigint, text binary, kept binary, removed array<struct<start: bigint, end: bigint>>"
     )
@@ -106,31 +112,36 @@ def _by_document(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*KEY).agg(F.collect_list(F.struct(*rows.drop(*KEY).columns)).alias("spans"))
 
 
-def _routed_passages(documents: DataFrame, matcher: Matcher, shard_bytes: int) -> DataFrame:
-    """The stretches with an anchor that occurs again, each with its `home`, the home's `load` and a `salt`."""
+def _shared_stretches(documents: DataFrame, matcher: Matcher) -> DataFrame:
+    """The stretches with an anchor that occurs again, each with its `home`."""
     anchors = documents.mapInArrow(
         partial(_find_anchors, matcher=matcher), f"{KEY_SCHEMA}, hash bigint, hits int, start int, end int, phase int"
     )
     block = F.shiftleft("id", 16).bitwiseXOR(F.expr(f"start div {_HOME_BYTES}"))
     homes = anchors.groupBy("hash").agg(F.min(block).alias("home"), F.sum("hits").alias("hits"))
-    passages = materialize(
+    return materialize(
         anchors.join(materialize(homes.where("hits > 1").drop("hits"), "anchor-homes"), "hash")
         .groupBy(*KEY, "home", F.expr(f"start div {PASSAGE_BYTES}").alias("part"))
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("phase").alias("phase"))
         .drop("part"),
         "passages",
     )
-    loads = materialize(passages.groupBy("home").agg(F.expr("sum(end - start) AS load")), "home-loads")
-    salt = F.pmod(F.xxhash64(*KEY, "start"), F.ceil(F.col("load") / shard_bytes))
-    return passages.join(loads, "home").withColumn("salt", salt)
 
 
-def _later_copies(windows: DataFrame, matcher: Matcher) -> DataFrame:
-    """The windows whose digest also occurs at an earlier place."""
-    place = F.struct(*KEY, "start") if matcher.counts_own_document else F.struct(*KEY)
-    firsts = windows.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    shared = materialize(firsts.where("copies > 1").drop("copies"), "first-windows")
-    return windows.join(shared, "digest").where(place > F.col("first")).drop("first")
+def _repeats(passages: DataFrame, matcher: Matcher, shard_bytes: int, buckets: int) -> DataFrame:
+    """Spans that together cover the repeated windows of the passages."""
+    # Sorting by load puts shards of like size in one batch.
+    shards = passages.repartition("home", "salt").sortWithinPartitions("load", "home", "salt")
+    judge = partial(_judge_shards, matcher=matcher, shard_bytes=shard_bytes, buckets=buckets)
+    found = materialize(shards.mapInArrow(judge, f"{_SPAN_SCHEMA}, bucket bigint, unsettled binary"), "repeats")
+
+    def settle_bucket(bucket: pa.Table) -> pa.Table:
+        windows = np.frombuffer(b"".join(bucket["unsettled"].to_pylist()), _UNSETTLED)
+        _, later = _first_and_later(windows, matcher)
+        return pa.table({name: later[name] for name in _SPAN})
+
+    packed = found.select("bucket", "unsettled").dropna().groupBy("bucket")
+    return found.select(*_SPAN).dropna().union(packed.applyInArrow(settle_bucket, _SPAN_SCHEMA))
 
 
 def _located(batch: pa.RecordBatch, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> dict[str, pa.Array]:
@@ -174,26 +185,72 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({name: batch[name].take(rows) for name in KEY} | {"text": cut} | routes)
 
 
-def _judge_shards(batches: Iterator[pa.RecordBatch], matcher: Matcher, shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Runs of repeated windows, without a digest, and with one the windows that another shard may precede."""
+def _judge_shards(
+    batches: Iterator[pa.RecordBatch], matcher: Matcher, shard_bytes: int, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """Rows with a repeated span, and rows with a bucket of windows that another task's may precede."""
+    held = np.empty(0, _UNSETTLED)
     for batch in whole_groups(batches, ["home", "salt"], "text", _BATCH_BYTES):
         passages = _passages_of(batch)
         texts, windows = passages.texts, matcher.windows(passages)
         rows = texts.row_at(windows.starts)
-
         runs = _merged_within_texts(*(column[windows.repeated] for column in (rows, windows.starts, windows.ends)))
-        yield pa.record_batch(_located(batch, texts, *runs) | {"digest": pa.nulls(len(runs[0]), pa.binary())})
+        yield _findings(_located(batch, texts, *runs))
 
-        data = texts.data.tobytes()
         unsettled = np.flatnonzero((batch["load"].to_numpy() > shard_bytes)[rows] & ~windows.repeated)
-        for first in range(0, len(unsettled), _DIGESTS_PER_BATCH):
-            chosen = unsettled[first : first + _DIGESTS_PER_BATCH]
-            starts, ends = windows.starts[chosen], windows.ends[chosen]
-            digests = [
-                hashlib.blake2b(matcher.canonical(data[start:end]), digest_size=16).digest()
-                for start, end in zip(starts.tolist(), ends.tolist())
-            ]
-            yield pa.record_batch(_located(batch, texts, starts, ends) | {"digest": pa.array(digests, pa.binary())})
+        if len(unsettled):
+            digested = _digested(batch, texts, windows.starts[unsettled], windows.ends[unsettled], matcher)
+            held, later = _first_and_later(np.concatenate([held, digested]), matcher)
+            yield _findings({name: later[name] for name in _SPAN})
+        if len(held) > _HELD_WINDOWS:
+            yield _in_buckets(held, buckets)
+            held = held[:0]
+    yield _in_buckets(held, buckets)
+
+
+def _findings(columns: dict) -> pa.RecordBatch:
+    """Rows of either kind, with nulls in the other kind's columns."""
+    types = {name: pa.from_numpy_dtype(_UNSETTLED[name]) for name in _SPAN}
+    types |= {"bucket": pa.int64(), "unsettled": pa.binary()}
+    count = len(next(iter(columns.values())))
+    return pa.record_batch({name: pa.nulls(count, kind) for name, kind in types.items()} | columns)
+
+
+def _digested(
+    batch: pa.RecordBatch, texts: Texts, starts: np.ndarray, ends: np.ndarray, matcher: Matcher
+) -> np.ndarray:
+    windows, data = np.empty(len(starts), _UNSETTLED), texts.data.tobytes()
+    for name, column in _located(batch, texts, starts, ends).items():
+        windows[name] = column
+    for first in range(0, len(starts), _DIGESTS_AT_ONCE):
+        part = slice(first, first + _DIGESTS_AT_ONCE)
+        digests = (
+            hashlib.blake2b(matcher.canonical(data[start:end]), digest_size=16).digest()
+            for start, end in zip(starts[part].tolist(), ends[part].tolist())
+        )
+        windows["digest"][part] = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2)
+    return windows
+
+
+def _first_and_later(windows: np.ndarray, matcher: Matcher) -> tuple[np.ndarray, np.ndarray]:
+    """Part windows into those at the earliest place of their digest, and the repeats."""
+    windows = windows[windows["digest"][:, 0].argsort()]
+    sizes = np.diff(run_bounds(windows["digest"][:, 0]))
+    alone = (sizes == 1).repeat(sizes)
+    rivals = windows[~alone]
+    rivals = rivals[np.lexsort([rivals["start"], rivals["variant"], rivals["id"], *rivals["digest"].T])]
+    equal = run_bounds(*rivals["digest"].T)
+    places = rivals[[*KEY, "start"] if matcher.counts_own_document else KEY]
+    is_later = places != places[equal[:-1].repeat(np.diff(equal))]
+    return np.concatenate([windows[alone], rivals[~is_later]]), rivals[is_later]
+
+
+def _in_buckets(windows: np.ndarray, buckets: int) -> pa.RecordBatch:
+    numbers = (windows["digest"][:, 0] % np.uint64(buckets)).view(np.int64)
+    order = numbers.argsort()
+    bounds = run_bounds(numbers[order])
+    packed = Texts(windows[order].view(np.uint8), bounds * _UNSETTLED.itemsize)
+    return _findings({"bucket": numbers[order[bounds[:-1]]], "unsettled": packed.to_arrow()})
 
 
 def _passages_of(batch: pa.RecordBatch) -> Passages:

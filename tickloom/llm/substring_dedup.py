@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import mix, owners, ranges, run_bounds, slices
 from tickloom.llm.corpus import keyed
-from tickloom.llm.passages import Anchors, Passages, Windows, remove_repeats
+from tickloom.llm.passages import SHARD_BYTES, Anchors, Passages, Windows, remove_repeats
 from tickloom.llm.texts import Spans, Texts, sequence_hashes
 
 # Perfect difference sets by period: every other residue is the difference of exactly one pair.
@@ -33,7 +33,7 @@ DIFFERENCE_COVERS = {
 }
 
 
-def remove_repeated_words(docs: DataFrame, min_words: int = 50, shard_bytes: int = 2**20) -> DataFrame:
+def remove_repeated_words(docs: DataFrame, min_words: int = 50, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Remove every word that lies in `min_words` consecutive ones which a smaller `doc_id` has too.
 
     Words are runs of anything but ASCII white space and compare exactly. Windows are judged on the
