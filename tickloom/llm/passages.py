@@ -12,7 +12,6 @@ windows that come first in their task go on, as digests in packed buckets, to me
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -22,10 +21,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.llm.arrays import bounds_of, lengths_of, merged_spans, owners, run_bounds, small_batches, whole_groups
 from tickloom.llm.corpus import KEY, KEY_SCHEMA, materialize
 from tickloom.llm.texts import Texts
+from tickloom.llm.window_digests import SPAN, WINDOW_RECORD, digested, first_and_later, in_buckets, unpacked
 
 SHARD_BYTES = 2**16
 # The windows of one passage start within this many bytes.
@@ -33,14 +34,11 @@ PASSAGE_BYTES = 2**12
 
 _HOME_BYTES = 2**10
 _BATCH_BYTES = 3 * 2**19
-_DIGESTS_AT_ONCE = 2**16
 # The most windows that a task gathers before it sends them on, and that a bucket is meant to get.
 _HELD_WINDOWS = 2**19
 
-_SPAN = [*KEY, "start", "end"]
-_SPAN_SCHEMA = f"{KEY_SCHEMA}, start int, end int"
-# A window that may yet turn out to repeat one in another shard.
-_UNSETTLED = np.dtype([("id", "i8"), ("variant", "i4"), ("start", "i4"), ("end", "i4"), ("digest", "u8", 2)])
+_SPANS = pa.schema({"id": pa.int64(), "variant": pa.int32(), "start": pa.int32(), "end": pa.int32()})
+_FINDINGS = pa.schema([*_SPANS, ("bucket", pa.int64()), ("packed", pa.binary())])
 
 
 class Anchors(NamedTuple):
@@ -75,8 +73,13 @@ class Windows(NamedTuple):
 
 
 class Matcher(Protocol):
-    """What a window is, and how repeats are found among passages that fit in memory."""
+    """What a window is, and how repeats are found among passages that fit in memory.
 
+    A window has `length` bytes or words. It repeats one in an earlier document, or if the matcher
+    `counts_own_document`, also one that starts earlier in its own.
+    """
+
+    length: int
     counts_own_document: bool
 
     def anchors(self, texts: Texts) -> Anchors:
@@ -133,21 +136,24 @@ def _repeats(passages: DataFrame, matcher: Matcher, shard_bytes: int, buckets: i
     # Sorting by load puts shards of like size in one batch.
     shards = passages.repartition("home", "salt").sortWithinPartitions("load", "home", "salt")
     judge = partial(_judge_shards, matcher=matcher, shard_bytes=shard_bytes, buckets=buckets)
-    found = materialize(shards.mapInArrow(judge, f"{_SPAN_SCHEMA}, bucket bigint, unsettled binary"), "repeats")
+    found = materialize(shards.mapInArrow(judge, from_arrow_schema(_FINDINGS)), "repeats")
 
-    def settle_bucket(bucket: pa.Table) -> pa.Table:
-        windows = np.frombuffer(b"".join(bucket["unsettled"].to_pylist()), _UNSETTLED)
-        _, later = _first_and_later(windows, matcher)
-        return pa.table({name: later[name] for name in _SPAN})
+    def settle(bucket: pa.Table) -> pa.Table:
+        _, later = first_and_later(unpacked(bucket["packed"]), matcher.counts_own_document)
+        return pa.table(later)
 
-    packed = found.select("bucket", "unsettled").dropna().groupBy("bucket")
-    return found.select(*_SPAN).dropna().union(packed.applyInArrow(settle_bucket, _SPAN_SCHEMA))
+    across = found.select("bucket", "packed").dropna().groupBy("bucket").applyInArrow(settle, from_arrow_schema(_SPANS))
+    # Windows that start this close together overlap, and uniting them keeps a long document's list short.
+    close = found.select(*SPAN).dropna().union(across).groupBy(*KEY, F.expr(f"start div {matcher.length}"))
+    return close.agg(F.min("start").alias("start"), F.max("end").alias("end")).select(*SPAN)
 
 
-def _located(batch: pa.RecordBatch, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> dict[str, pa.Array]:
-    """The document and the place in its text of stretches of the batch."""
+def _located(
+    batch: pa.RecordBatch, texts: Texts, starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray | int = 0
+) -> dict[str, pa.Array]:
+    """The `SPAN` columns for stretches of a batch whose texts start at `offsets` of their documents."""
     rows = texts.row_at(starts)
-    shift = texts.bounds[rows] - (batch["start"].to_numpy()[rows] if "start" in batch.schema.names else 0)
+    shift = (texts.bounds[:-1] - offsets)[rows]
     places = {"start": pa.array(starts - shift, pa.int32()), "end": pa.array(ends - shift, pa.int32())}
     return {name: batch[name].take(rows) for name in KEY} | places
 
@@ -189,68 +195,31 @@ def _judge_shards(
     batches: Iterator[pa.RecordBatch], matcher: Matcher, shard_bytes: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """Rows with a repeated span, and rows with a bucket of windows that another task's may precede."""
-    held = np.empty(0, _UNSETTLED)
+    held = np.empty(0, WINDOW_RECORD)
     for batch in whole_groups(batches, ["home", "salt"], "text", _BATCH_BYTES):
         passages = _passages_of(batch)
         texts, windows = passages.texts, matcher.windows(passages)
         rows = texts.row_at(windows.starts)
         runs = _merged_within_texts(*(column[windows.repeated] for column in (rows, windows.starts, windows.ends)))
-        yield _findings(_located(batch, texts, *runs))
+        yield _findings(_located(batch, texts, *runs, passages.offsets))
 
         unsettled = np.flatnonzero((batch["load"].to_numpy() > shard_bytes)[rows] & ~windows.repeated)
         if len(unsettled):
-            digested = _digested(batch, texts, windows.starts[unsettled], windows.ends[unsettled], matcher)
-            held, later = _first_and_later(np.concatenate([held, digested]), matcher)
-            yield _findings({name: later[name] for name in _SPAN})
+            starts, ends, data = windows.starts[unsettled], windows.ends[unsettled], texts.data.tobytes()
+            contents = (matcher.canonical(data[start:end]) for start, end in zip(starts.data, ends.data))
+            fresh = digested(_located(batch, texts, starts, ends, passages.offsets), contents)
+            held, later = first_and_later(np.concatenate([held, fresh]), matcher.counts_own_document)
+            yield _findings(later)
         if len(held) > _HELD_WINDOWS:
-            yield _in_buckets(held, buckets)
+            yield _findings(in_buckets(held, buckets))
             held = held[:0]
-    yield _in_buckets(held, buckets)
+    yield _findings(in_buckets(held, buckets))
 
 
 def _findings(columns: dict) -> pa.RecordBatch:
     """Rows of either kind, with nulls in the other kind's columns."""
-    types = {name: pa.from_numpy_dtype(_UNSETTLED[name]) for name in _SPAN}
-    types |= {"bucket": pa.int64(), "unsettled": pa.binary()}
     count = len(next(iter(columns.values())))
-    return pa.record_batch({name: pa.nulls(count, kind) for name, kind in types.items()} | columns)
-
-
-def _digested(
-    batch: pa.RecordBatch, texts: Texts, starts: np.ndarray, ends: np.ndarray, matcher: Matcher
-) -> np.ndarray:
-    windows, data = np.empty(len(starts), _UNSETTLED), texts.data.tobytes()
-    for name, column in _located(batch, texts, starts, ends).items():
-        windows[name] = column
-    for first in range(0, len(starts), _DIGESTS_AT_ONCE):
-        part = slice(first, first + _DIGESTS_AT_ONCE)
-        digests = (
-            hashlib.blake2b(matcher.canonical(data[start:end]), digest_size=16).digest()
-            for start, end in zip(starts[part].tolist(), ends[part].tolist())
-        )
-        windows["digest"][part] = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2)
-    return windows
-
-
-def _first_and_later(windows: np.ndarray, matcher: Matcher) -> tuple[np.ndarray, np.ndarray]:
-    """Part windows into those at the earliest place of their digest, and the repeats."""
-    windows = windows[windows["digest"][:, 0].argsort()]
-    sizes = np.diff(run_bounds(windows["digest"][:, 0]))
-    alone = (sizes == 1).repeat(sizes)
-    rivals = windows[~alone]
-    rivals = rivals[np.lexsort([rivals["start"], rivals["variant"], rivals["id"], *rivals["digest"].T])]
-    equal = run_bounds(*rivals["digest"].T)
-    places = rivals[[*KEY, "start"] if matcher.counts_own_document else KEY]
-    is_later = places != places[equal[:-1].repeat(np.diff(equal))]
-    return np.concatenate([windows[alone], rivals[~is_later]]), rivals[is_later]
-
-
-def _in_buckets(windows: np.ndarray, buckets: int) -> pa.RecordBatch:
-    numbers = (windows["digest"][:, 0] % np.uint64(buckets)).view(np.int64)
-    order = numbers.argsort()
-    bounds = run_bounds(numbers[order])
-    packed = Texts(windows[order].view(np.uint8), bounds * _UNSETTLED.itemsize)
-    return _findings({"bucket": numbers[order[bounds[:-1]]], "unsettled": packed.to_arrow()})
+    return pa.record_batch({field.name: pa.nulls(count, field.type) for field in _FINDINGS} | columns)
 
 
 def _passages_of(batch: pa.RecordBatch) -> Passages:
