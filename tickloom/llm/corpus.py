@@ -8,8 +8,8 @@ prefers one ID to another, it prefers any ID to null.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +30,10 @@ KEY = ["id", "variant"]
 KEY_SCHEMA = "id bigint, variant int"
 LEAST_ID, GREATEST_ID = -(2**63), 2**63 - 1
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_MATERIALIZING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -79,16 +82,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    with _setting(spark, _FREE_SHUFFLE_FILES, "true"):
+    with _settings(spark, _WHILE_MATERIALIZING):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         yield
-    finally:
-        spark.conf.set(name, before)

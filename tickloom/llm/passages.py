@@ -82,6 +82,9 @@ class Matcher(Protocol):
     length: int
     counts_own_document: bool
 
+    def sizes(self, texts: Texts) -> np.ndarray:
+        """The bytes or words in each text."""
+
     def anchors(self, texts: Texts) -> Anchors:
         """Anchors such that any two equal windows are covered by anchors of equal hash."""
 
@@ -95,8 +98,8 @@ class Matcher(Protocol):
 def remove_repeats(documents: DataFrame, matcher: Matcher, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Cut all repeated windows out of keyed documents.
 
-    Returns each row's `doc_id`, its `text` and what is `kept` of it, both as bytes, and the longest
-    `removed` runs of bytes, each with its `start` and exclusive `end`.
+    Returns each row's `doc_id`, the bytes that are `kept`, the text's `size` and `kept_size` as the
+    matcher counts, and the longest `removed` runs of bytes, each with its `start` and exclusive `end`.
     """
     stretches = _shared_stretches(documents, matcher)
     loads = materialize(stretches.groupBy("home").agg(F.expr("sum(end - start) AS load")), "home-loads")
@@ -107,7 +110,8 @@ def remove_repeats(documents: DataFrame, matcher: Matcher, shard_bytes: int = SH
     salted_bytes = loads.where(F.col("load") > shard_bytes).agg(F.sum("load")).first()[0] or 1
     repeats = _by_document(_repeats(passages, matcher, shard_bytes, math.ceil(salted_bytes / _HELD_WINDOWS)))
     return documents.join(repeats, KEY, "left").mapInArrow(
-        _cut_out, "doc_id bigint, text binary, kept binary, removed array<struct<start: bigint, end: bigint>>"
+        partial(_cut_out, matcher=matcher),
+        "doc_id bigint, kept binary, size bigint, kept_size bigint, removed array<struct<start: bigint, end: bigint>>",
     )
 
 
@@ -239,7 +243,7 @@ def _merged_within_texts(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray)
     return united_starts & (2**32 - 1), united_ends & (2**32 - 1)
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_out(batches: Iterator[pa.RecordBatch], matcher: Matcher) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         texts = Texts.of(batch["text"])
         _, rows, starts, ends = _spans_of(batch, texts)
@@ -256,8 +260,9 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "text": batch["text"],
                 "kept": kept.to_arrow(),
+                "size": matcher.sizes(texts),
+                "kept_size": matcher.sizes(kept),
                 "removed": pa.ListArray.from_arrays(runs_before.astype(np.int32), runs),
             }
         )

@@ -11,11 +11,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import mix, owners, ranges, run_bounds, slices
+from tickloom.llm.arrays import mix, owners, ranges, run_bounds
 from tickloom.llm.corpus import keyed
 from tickloom.llm.passages import SHARD_BYTES, Anchors, Passages, Windows, remove_repeats
 from tickloom.llm.texts import Spans, Texts, sequence_hashes
@@ -48,27 +46,20 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 50, shard_bytes: int
         raise ValueError("A repeat has at least one word")
     # A longer period hashes fewer positions, but leaves less of the window to the anchor.
     period = max(period for period in DIFFERENCE_COVERS if period <= max(2 * min_words // 3, 1))
-    cut = remove_repeats(keyed(docs), _CoverMatcher(min_words, period), shard_bytes)
-    count_words = F.arrow_udf(_count_words, "bigint")
-    return cut.withColumns({"n_words": count_words("text"), "n_kept": count_words("kept")}).select(
-        "doc_id",
-        "n_words",
-        F.expr("n_words - n_kept AS n_removed"),
-        "removed",
-        F.col("kept").cast("string").alias("text"),
+    return remove_repeats(keyed(docs), _CoverMatcher(min_words, period), shard_bytes).selectExpr(
+        "doc_id", "size AS n_words", "size - kept_size AS n_removed", "removed", "string(kept) AS text"
     )
 
 
-def _count_words(texts: pa.Array) -> pa.Array:
-    return pa.array(np.concatenate([Texts.of(texts[part]).words().counts for part in slices(texts)]))
-
-
 @dataclass(frozen=True)
 class _CoverMatcher:
     length: int
     period: int
     counts_own_document = False
 
+    def sizes(self, texts: Texts) -> np.ndarray:
+        return texts.words().counts
+
     def anchors(self, texts: Texts) -> Anchors:
         """Anchors at the covered positions. A stretch's phase is the number of its first word in the text."""
         words = texts.words()

@@ -38,7 +38,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, shard_bytes: in
         raise ValueError("A repeat has at least one byte")
     return remove_repeats(keyed(docs), _SuffixMatcher(min_bytes), shard_bytes).select(
         "doc_id",
-        F.length("text").cast("long").alias("n_bytes"),
+        F.col("size").alias("n_bytes"),
         "removed",
         "kept",
         F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
@@ -50,6 +50,9 @@ class _SuffixMatcher:
     length: int
     counts_own_document = True
 
+    def sizes(self, texts: Texts) -> np.ndarray:
+        return texts.sizes
+
     def anchors(self, texts: Texts) -> Anchors:
         """Each window's anchor is a good half of it, chosen by its content alone.
 
