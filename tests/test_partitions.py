@@ -7,10 +7,13 @@ from collections import Counter
 from datetime import timedelta
 
 from tests.build import frame, minute, rows_of
+from tests.compare import assert_same_rows, run_sql
 from tickloom.jobs.feed import REFUSED_QUOTES, REFUSED_RECORDS, replay_archive
+from tickloom.market.bars import PRICES
 from tickloom.market.firing import Timing
 from tickloom.plans.bar_streams import quotes_to_store
 from tickloom.plans.feed import tick_archive_replay
+from tickloom.plans.shared_sql import IS_STORABLE_TICK, MOVE, cents, minute_bars
 from tickloom.sources.catalog import ANOMALIES, BARS
 from tickloom.sources.store import scratch_store
 from tickloom.sources.topics import FolderTopic, from_kafka, to_kafka
@@ -106,6 +109,21 @@ def test_quotes_of_one_instant_keep_their_order_all_the_way_into_the_bar(run_on)
     assert rows_of(found.drop("partition_no")) == [("A", minute(0), 100, 102, 100, 102, 2, 1, 0, 1)]
 
 
+def test_every_sound_quote_of_a_finished_minute_is_in_its_bar(spark, data_dir):
+    found = quotes_to_store(spark, data_dir)
+    statement = f"""
+        WITH ticks AS (
+            SELECT symbol, price, quoted_at AS tick_time, quote_no AS message_id,
+                   date_trunc('minute', quoted_at) AS window_start
+            FROM price_quotes
+            WHERE datacenter_id BETWEEN 0 AND 31 AND machine_id BETWEEN 0 AND 31 AND {IS_STORABLE_TICK}
+              AND year(quoted_at) BETWEEN 2024 AND 2092)
+        SELECT symbol, window_start, {cents(*PRICES)}, event_count::INT AS event_count,
+               coalesce(abs({MOVE}) >= 2, false)::BIGINT AS alerts
+        FROM {minute_bars("ticks")} WHERE window_end + INTERVAL 10 SECOND <= (SELECT max(tick_time) FROM ticks)"""
+    assert_same_rows(found.drop("partition_no", "first_offset", "last_offset"), run_sql(statement, data_dir))
+
+
 def test_a_backlog_in_small_batches_loses_nothing_and_a_rerun_adds_nothing(spark, store, tmp_path):
     backlog = [(100 - no, 1, 1, "BCDE"[no % 4], 1.0, 1, second(1000 + 200 * no)) for no in range(14)]
     topic = FolderTopic(spark, str(tmp_path / "topic"), batch_records=6)
