@@ -138,16 +138,16 @@ class PieceTransducer:
         """The transitions between pieces are too many to list, so they are worked out as inputs reach them."""
         pairs = lefts << 31 | rights
         slots = (pairs.view(np.uint64) * GOLDEN >> np.uint64(64 - _MEMO_BITS)).view(np.int64)
-        verdicts = self._memo[slots]
-        if len(unknown := (verdicts >> 1 != pairs).nonzero()[0]):
+        answers = self._memo[slots]
+        if len(unknown := (answers >> 1 != pairs).nonzero()[0]):
             places, distinct = pd.factorize(pairs[unknown])
             apart = [self._stay_apart(*divmod(pair, 2**31)) for pair in distinct.tolist()]
-            self._memo[slots[unknown]] = verdicts[unknown] = (distinct << 1 | apart)[places]
-        return np.where(verdicts & 1, 0.0, np.inf)
+            self._memo[slots[unknown]] = answers[unknown] = (distinct << 1 | apart)[places]
+        return np.where(answers & 1, 0.0, np.inf)
 
     @cached_property
     def _memo(self) -> np.ndarray:
-        """Recent pairs by their hash, each with its verdict in the lowest bit."""
+        """Recent pairs by their hash, each with its answer in the lowest bit."""
         return np.full(2**_MEMO_BITS, -1)
 
     def _history(self, piece: str) -> list[_Merge] | None:

@@ -48,7 +48,7 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether its label was kept from training."""
+    """Each document's quality score and predicted label, and whether its label was kept from training."""
     scored = with_quality(load(spark, data_dir, "documents").select("doc_id", "text"), quality_model(spark, data_dir))
     predicted = (F.col("score") >= MIN_SCORE).cast("int")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
