@@ -35,6 +35,7 @@ BLOCK_TOKENS = 2**18
 
 # Every set weighs this much beside its tokens, which also bounds the number of sets in a block.
 _SET_WEIGHT = 128
+_LEAST_BLOCK_TOKENS = 2**14
 _BATCH_TOKENS = 2**19
 _TILE = ["home", "low", "high"]
 
@@ -104,7 +105,7 @@ def _linked_rows(docs: DataFrame, join: _Join) -> DataFrame:
         ),
         "token-sets",
     )
-    links = _links(sets, join)
+    links = _links(sets, _with_even_blocks(join, sets))
     return profiles.join(_summaries(distinct, links), "set_id", "left").withColumns(
         {"least": F.coalesce("least", F.struct(*KEY)), "n_links": F.coalesce("n_links", F.lit(0))}
     )
@@ -124,6 +125,13 @@ def _homes(profiles: DataFrame) -> DataFrame:
     return leads.join(onward, "holder").groupBy(*KEY).agg(F.collect_set("home").alias("homes"))
 
 
+def _with_even_blocks(join: _Join, sets: DataFrame) -> _Join:
+    """Shrink blocks to an average partition's share, so that no tile keeps the other tasks waiting."""
+    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = (sets.agg(F.sum(F.size("tokens") + _SET_WEIGHT)).first()[0] or 0) // partitions
+    return join._replace(block_tokens=min(max(share, _LEAST_BLOCK_TOKENS), join.block_tokens))
+
+
 def _links(sets: DataFrame, join: _Join) -> DataFrame:
     """Rows of a `set_id`, a `neighbour` in its component and a number of `links`, which add up to all of the set's."""
     # No set weighs more than a block, so that a home has no more blocks than sets.
