@@ -44,6 +44,13 @@ def test_the_shortest_path_is_what_merging_gives(model):
     assert_like_the_library(model, [""])
 
 
+def test_long_runs_without_a_place_to_cut_encode_like_the_library(model):
+    chance = random.Random(3)
+    runs = ["a" * 200_001, " " * 40_000, "".join(chance.choices("aenrst", k=50_000)), "он" * 20_000, "─" * 20_000]
+    assert_like_the_library(model, ["short", *runs, "between", "=" * 1024, "=" * 1025])
+    assert_like_the_library(model, ["e" * 5000])
+
+
 def test_a_unigram_model_without_byte_fallback_that_squeezes_spaces(model):
     # The scores are made up for the test, in steps that single precision adds exactly.
     chance = random.Random(1)

@@ -13,7 +13,8 @@ Merwe, 2023). So for BPE the state also holds the last piece, and any other neig
 from __future__ import annotations
 
 import math
-from functools import cached_property
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -27,6 +28,9 @@ _ROOT, _NO_PIECE = 0, -1
 # What SentencePiece charges for an unknown character, beyond the weight of its rarest piece.
 _UNKNOWN_PENALTY = 10.0
 _MEMO_BITS = 22
+# Texts up to this size are swept side by side. Longer ones are too few to fill an array at each step.
+_SHORT_BYTES = 2**10
+_STRETCH_CHARACTERS = 2**14
 
 
 class Vocabulary(NamedTuple):
@@ -56,7 +60,7 @@ class _Arcs(NamedTuple):
 
 
 class PieceTransducer:
-    """The compiled pieces and byte fallback of one vocabulary. It works on many short texts side by side."""
+    """The compiled pieces and byte fallback of one vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._scores, self._byte_ids = vocabulary.scores, np.array(vocabulary.byte_ids)
@@ -79,6 +83,7 @@ class PieceTransducer:
         self._weights[finals] = [-vocabulary.scores[piece] for piece in pieces]
         self._is_character = np.zeros(len(transitions) + 1, bool)
         self._is_character[finals] = [len(piece) == 1 for piece in pieces]
+        self._longest_piece = max(len(piece.encode()) for piece in pieces)
 
     def shortest_paths(self, texts: Texts) -> Lists:
         """The output of the lightest path that accepts each normalized text. None may be empty.
@@ -86,6 +91,16 @@ class PieceTransducer:
         Arcs only lead forward, so one sweep relaxes them all. Under BPE just one path of finite weight
         reaches any place, so a place stands for its states, whatever their last piece.
         """
+        is_long = texts.sizes > _SHORT_BYTES
+        if not is_long.any():
+            return self._swept_side_by_side(texts)
+        each = Lists(texts.data, texts.bounds)
+        short = self._swept_side_by_side(Texts(*each.take(np.flatnonzero(~is_long))))
+        long = [self._swept_alone(each.at(row)) for row in np.flatnonzero(is_long)]
+        paths = Lists(np.concatenate([short.values, *long]), bounds_of([*short.sizes, *map(len, long)]))
+        return paths.take(is_long.argsort(kind="stable").argsort())
+
+    def _swept_side_by_side(self, texts: Texts) -> Lists:
         arcs = self._composed_with(texts)
         leaving = bounds_of(np.bincount(arcs.starts, minlength=len(texts.data)))
         distances, arrivals = np.full(len(texts.data) + 1, np.inf), np.zeros(len(texts.data) + 1, np.int64)
@@ -111,6 +126,29 @@ class PieceTransducer:
             places, starts = places[places > starts], starts[places > starts]
         return Lists(arcs.outputs[arrivals[on_path]].astype(np.int32), on_path.cumsum()[texts.bounds])
 
+    def _swept_alone(self, text: np.ndarray) -> np.ndarray:
+        """The path through one long text. Of its lattice, only the best arc into each place is kept."""
+        distances = memoryview(np.full(len(text) + 1, np.inf))
+        origins, outputs = (memoryview(np.full(len(text) + 1, _NO_PIECE, np.int32)) for _ in range(2))
+        distances[0] = 0.0
+        stay_apart = lru_cache(_STRETCH_CHARACTERS)(self._stay_apart)
+        for start, end, output, weight in self._arcs_by_stretches(text):
+            if (total := distances[start] + weight) < distances[end] and stay_apart(outputs[start], output):
+                distances[end], origins[end], outputs[end] = total, start, output
+        on_path, place = np.zeros(len(text) + 1, bool), len(text)
+        while place:
+            on_path[place] = True
+            place = origins[place]
+        return np.asarray(outputs)[on_path]
+
+    def _arcs_by_stretches(self, text: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        edges = np.flatnonzero(text & 0xC0 != 0x80)[::_STRETCH_CHARACTERS].tolist()
+        for first, last in pairwise([*edges, len(text)]):
+            stretch = text[first : last + self._longest_piece]
+            arcs = self._composed_with(Texts(stretch, np.array([0, len(stretch)])))
+            placed = arcs._replace(starts=arcs.starts + first, ends=arcs.ends + first)
+            yield from zip(*(column[placed.starts < last].tolist() for column in placed))
+
     def _composed_with(self, texts: Texts) -> _Arcs:
         """The lattice's arcs by their start, found by walking the trie from all places at once."""
         starts, limits = np.arange(len(texts.data)), texts.bounds[1:].repeat(texts.sizes)
