@@ -51,13 +51,17 @@ def test_long_runs_without_a_place_to_cut_encode_like_the_library(model):
     assert_like_the_library(model, ["e" * 5000])
 
 
-def test_a_unigram_model_without_byte_fallback_that_squeezes_spaces(model):
+def make_unigram(model, chance):
     # The scores are made up for the test, in steps that single precision adds exactly.
-    chance = random.Random(1)
     del model.pieces[3:259]
     for piece in model.pieces[3:]:
         piece.score = -chance.randrange(2**14, 2**16) / 2**13
     model.trainer_spec.model_type, model.trainer_spec.byte_fallback = TrainerSpec.UNIGRAM, False
+
+
+def test_a_unigram_model_without_byte_fallback_that_squeezes_spaces(model):
+    chance = random.Random(1)
+    make_unigram(model, chance)
     model.normalizer_spec.remove_extra_whitespaces = True
     words = [piece.piece.replace("▁", " ") for piece in model.pieces if len(set(piece.piece)) > 3]
     texts = ["".join(chance.choices([*words[:40], "  ", "𓀀"], k=3) + chance.choices(words, k=4)) for _ in range(1000)]
@@ -72,15 +76,39 @@ def test_any_ids_decode_like_the_library(model):
     assert codec.decode(pa.array([[-1, None, 32_000], None])).to_pylist() == [library.decode([0, 0, 0]), ""]
 
 
-def test_a_character_map_rewrites_like_the_library(model):
-    rules = ModelProto.FromString(SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto())
+def use_character_map(model, rule):
+    rules = ModelProto.FromString(SentencePieceNormalizer(rule_name=rule).serialized_model_proto())
     model.normalizer_spec.precompiled_charsmap = rules.normalizer_spec.precompiled_charsmap
+
+
+def test_a_character_map_rewrites_like_the_library(model):
+    use_character_map(model, "nmt_nfkc_cf")
     assert_like_the_library(model, ["ﬁne ①②", "e\u0301 E\u0323\u0302", "\u0301ｶﾞ\u200b", *jumbled_texts(model)])
 
 
-def test_user_defined_pieces_are_refused(model):
-    model.pieces.add(piece="<mask>", type=ModelProto.SentencePiece.USER_DEFINED)
-    with pytest.raises(ValueError, match="User-defined"):
+def texts_with_symbols(model, symbols):
+    for symbol in symbols:
+        model.pieces.add(piece=symbol, type=ModelProto.SentencePiece.USER_DEFINED)
+    chance = random.Random(4)
+    parts = [*symbols, *(symbol.replace("▁", " ") for symbol in symbols), "<", "<Ma", " the", "ing", " ", "\n", "ﬁ"]
+    return ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(1500)]
+
+
+@pytest.mark.parametrize("rule", ["identity", "nmt_nfkc_cf"])
+def test_user_defined_pieces_are_neither_rewritten_nor_split(model, rule):
+    use_character_map(model, rule)
+    symbols = ["<Mask>", "<Mask>>", "k><", "\n\n", "\n\n\n", "▁<Sep>", "ingthe", "𓀀", "①"]
+    assert_like_the_library(model, ["", *texts_with_symbols(model, symbols)])
+
+
+def test_user_defined_pieces_of_a_unigram_model(model):
+    make_unigram(model, random.Random(5))
+    assert_like_the_library(model, texts_with_symbols(model, ["<Mask>", "<extra_0>", "𓀀"]))
+
+
+def test_unused_pieces_are_refused(model):
+    model.pieces[300].type = ModelProto.SentencePiece.UNUSED
+    with pytest.raises(ValueError, match="Unused"):
         compile_model(model.SerializeToString())
 
 

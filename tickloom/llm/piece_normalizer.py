@@ -5,7 +5,10 @@ It is deterministic and has no weights, so composing a text with it gives a sing
 
 from __future__ import annotations
 
+import re
+from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,24 @@ SPACE_MARK = "▁"
 
 # The bits of a double-array unit that hold its input label, its value, and its two flags.
 _LABEL, _VALUE, _IS_FINAL, _HAS_WIDE_OFFSET = 2**31 | 0xFF, 2**31 - 1, 2**8, 2**9
+_UNCHANGED = -1
+
+
+class Symbols:
+    """The user-defined pieces of a model, such as `<mask>`, which are neither rewritten nor split."""
+
+    def __init__(self, pieces: Collection[str]):
+        longest_first = sorted((piece.encode() for piece in pieces), key=len, reverse=True)
+        self._choices = b"|".join(map(re.escape, longest_first))
+
+    def spans(self, texts: Texts, overlapping: bool = False) -> np.ndarray:
+        """The starts and the ends of the longest symbols, taken from left to right or at every place."""
+        found = []
+        if self._choices:
+            pattern = re.compile((b"(?=(%b))" if overlapping else b"(%b)") % self._choices)
+            for start, end in pairwise(texts.bounds.tolist()):
+                found += (match.span(1) for match in pattern.finditer(texts.data.data, start, end))
+        return np.array(found, np.int64).reshape(-1, 2).T
 
 
 @dataclass(frozen=True)
@@ -29,13 +50,14 @@ class Normalizer:
     replacements: bytes
     adds_space: bool
     squeezes_spaces: bool
+    symbols: Symbols
 
     @classmethod
-    def compiled(cls, character_map: bytes, adds_space: bool, squeezes_spaces: bool) -> Normalizer:
+    def compiled(cls, character_map: bytes, adds_space: bool, squeezes_spaces: bool, symbols: Symbols) -> Normalizer:
         """From a model's character map: the size of the trie, the trie, and zero-terminated replacements."""
         end = 4 + int.from_bytes(character_map[:4], "little")
         units = np.frombuffer(character_map[4:end], "<u4").astype(np.int64)
-        return cls(units, character_map[end:], adds_space, squeezes_spaces)
+        return cls(units, character_map[end:], adds_space, squeezes_spaces, symbols)
 
     def apply(self, given: pa.Array) -> pa.Array:
         """The normal form of each text, with plain spaces."""
@@ -54,15 +76,18 @@ class Normalizer:
         places, growth = [], []
         for start, end, output in self._longest_matches(texts).tolist():
             if start >= done:
-                parts += data[done:start], self.replacements[output : self.replacements.index(0, output)]
+                parts += data[done:start], data[start:end] if output == _UNCHANGED else self._replacement(output)
                 places.append(start)
                 growth.append(len(parts[-1]) - (end - start))
                 done = end
         shifts = bounds_of(np.array(growth, np.int64))[np.searchsorted(places, texts.bounds)]
         return Texts(np.frombuffer(b"".join([*parts, data[done:]]), np.uint8), texts.bounds + shifts)
 
+    def _replacement(self, output: int) -> bytes:
+        return self.replacements[output : self.replacements.index(0, output)]
+
     def _longest_matches(self, texts: Texts) -> np.ndarray:
-        """Rows of start, end and output, found by walking the trie from all places at once."""
+        """Rows of start, end and output, found by walking the trie from all places at once. Symbols beat rules."""
         starts, limits = np.arange(len(texts.data)), texts.bounds[1:].repeat(texts.sizes)
         ends, outputs = np.zeros_like(starts), np.zeros_like(starts)
         states, depth = _offsets(self.units[:1]).repeat(len(starts)), 0
@@ -76,6 +101,8 @@ class Normalizer:
             ends[starts[final]], outputs[starts[final]] = starts[final] + depth, self.units[states[final]] & _VALUE
             alive = starts + depth < limits[starts]
             starts, states = starts[alive], states[alive]
+        symbol_starts, symbol_ends = self.symbols.spans(texts, overlapping=True)
+        ends[symbol_starts], outputs[symbol_starts] = symbol_ends, _UNCHANGED
         matched = np.flatnonzero(ends)
         return np.column_stack([matched, ends[matched], outputs[matched]])
 

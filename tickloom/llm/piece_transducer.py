@@ -34,7 +34,10 @@ _STRETCH_CHARACTERS = 2**14
 
 
 class Vocabulary(NamedTuple):
-    """The ID and score of each ordinary piece by its text, and the ID that each byte of another character gets."""
+    """The ID and score of each piece by its text, and the ID that each byte of another character gets.
+
+    A user-defined piece has no score: it never merges, and is lighter than any other way to spell it.
+    """
 
     ids: dict[str, int]
     scores: dict[str, float]
@@ -65,9 +68,10 @@ class PieceTransducer:
     def __init__(self, vocabulary: Vocabulary):
         self._scores, self._byte_ids = vocabulary.scores, np.array(vocabulary.byte_ids)
         self._fallback_weight = _UNKNOWN_PENALTY - min(vocabulary.scores.values())
-        merged = vocabulary.ids.items() if vocabulary.merges else ()
+        merged = [(piece, vocabulary.ids[piece]) for piece in vocabulary.scores if vocabulary.merges]
         self._histories = {number: history for piece, number in merged if (history := self._history(piece))}
-        pieces = [piece for piece, number in vocabulary.ids.items() if number in self._histories or not merged]
+        unreachable = {piece for piece, number in merged if number not in self._histories}
+        pieces = [piece for piece in vocabulary.ids if piece not in unreachable]
 
         # Transition i, from a state over a byte, leads to state i + 1.
         transitions: dict[int, int] = {}
@@ -80,7 +84,7 @@ class PieceTransducer:
         self._transitions = pd.Index(list(transitions))
         self._outputs, self._weights = np.full(len(transitions) + 1, _NO_PIECE), np.zeros(len(transitions) + 1)
         self._outputs[finals] = [vocabulary.ids[piece] for piece in pieces]
-        self._weights[finals] = [-vocabulary.scores[piece] for piece in pieces]
+        self._weights[finals] = [-vocabulary.scores.get(piece, len(piece) ** 2) for piece in pieces]
         self._is_character = np.zeros(len(transitions) + 1, bool)
         self._is_character[finals] = [len(piece) == 1 for piece in pieces]
         self._longest_piece = max(len(piece.encode()) for piece in pieces)

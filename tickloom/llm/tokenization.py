@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from tickloom.llm.arrays import Lists, bounds_of, slices
+from tickloom.llm.arrays import Lists, bounds_of, ranges, slices
 from tickloom.llm.corpus import or_empty
-from tickloom.llm.piece_normalizer import SPACE_MARK, Normalizer
+from tickloom.llm.piece_normalizer import SPACE_MARK, Normalizer, Symbols
 from tickloom.llm.piece_transducer import PieceTransducer, Vocabulary
 from tickloom.llm.texts import Texts
 
@@ -36,7 +36,9 @@ _EACH_BYTE = "tickloom.replace-each-byte"
 class PieceTokenizer:
     """A unigram or BPE model that gives the same IDs and texts as the SentencePiece library.
 
-    The model file is read where the job is submitted. Models with user-defined pieces are refused.
+    The model file is read where the job is submitted. User-defined pieces are taken whole, leftmost and
+    longest first; only where they overlap under a unigram model may the library choose otherwise. Models
+    with pieces marked as unused are refused.
     """
 
     def __init__(self, spark: SparkSession, model_path: str):
@@ -101,14 +103,14 @@ class PieceCodec:
 
     def __init__(self, normalizer: Normalizer, vocabulary: Vocabulary, surfaces: list[bytes], unknown_id: int):
         self._normalizer, self._transducer = normalizer, PieceTransducer(vocabulary)
-        self._unknown_id = unknown_id
+        self._unknown_id, self._symbols = unknown_id, Symbols(vocabulary.ids.keys() - vocabulary.scores.keys())
         self._surfaces = Lists(np.frombuffer(b"".join(surfaces), np.uint8), bounds_of(list(map(len, surfaces))))
         self._opens_word = np.zeros(len(surfaces), bool)
         self._opens_word[[number for piece, number in vocabulary.ids.items() if piece.startswith(" ")]] = True
         # Two bytes belong together if some piece holds them, or if the second continues a character.
         self._parted = np.ones((256, 256), bool)
         self._parted[:, 0x80:0xC0] = False
-        for first, second in {pair for number in vocabulary.ids.values() for pair in pairwise(surfaces[number])}:
+        for first, second in {pair for piece in vocabulary.scores for pair in pairwise(piece.encode())}:
             self._parted[first, second] = False
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -121,10 +123,7 @@ class PieceCodec:
 
     def _encoded(self, column: pa.Array) -> Lists:
         texts = Texts.of(self._normalizer.apply(column))
-        cuts = np.zeros(len(texts.data) + 1, bool)
-        cuts[1:-1] = self._parted.ravel()[texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:]]
-        cuts[texts.bounds] = True
-        bounds = np.flatnonzero(cuts)
+        bounds = self._segment_bounds(texts)
         segments = Texts(texts.data, bounds).to_arrow().dictionary_encode()
         distinct = (Texts.of(segments.dictionary[part]) for part in slices(segments.dictionary, _LATTICE_BYTES))
         paths = [self._transducer.shortest_paths(part).to_arrow() for part in distinct]
@@ -132,6 +131,15 @@ class PieceCodec:
         encoded = by_segment.take(segments.indices.to_numpy().astype(np.intp))
         return self._with_unknowns_joined(Lists(encoded.values, encoded.bounds[bounds.searchsorted(texts.bounds)]))
 
+    def _segment_bounds(self, texts: Texts) -> np.ndarray:
+        """The places that every path passes. A user-defined piece is a segment of its own."""
+        cuts = np.zeros(len(texts.data) + 1, bool)
+        cuts[1:-1] = self._parted.ravel()[texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:]]
+        starts, ends = self._symbols.spans(texts)
+        cuts[ranges(starts, ends - starts)] = False
+        cuts[texts.bounds] = cuts[starts] = cuts[ends] = True
+        return np.flatnonzero(cuts)
+
     def _decoded(self, lists: Lists) -> pa.Array:
         inside = (lists.values >= 0) & (lists.values < len(self._opens_word))
         ids = np.where(inside, lists.values, self._unknown_id).astype(np.intp)
@@ -161,18 +169,22 @@ def compile_model(serialized: bytes) -> PieceCodec:
         raise ValueError("Only unigram and BPE models are supported")
     if not rules.escape_whitespaces or trainer.treat_whitespace_as_suffix:
         raise ValueError("Only normalizers that mark the start of words are supported")
-    if any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces):
-        raise ValueError("User-defined and unused pieces are not supported")
+    if any(piece.type == kinds.UNUSED for piece in model.pieces):
+        raise ValueError("Unused pieces are not supported")
 
     def numbered(kind: int) -> Iterator[tuple[str, int]]:
         return ((piece.piece, number) for number, piece in enumerate(model.pieces) if piece.type == kind)
 
-    ids = {piece.replace(SPACE_MARK, " "): number for piece, number in numbered(kinds.NORMAL)}
+    def spaced(kind: int) -> dict[str, int]:
+        return {piece.replace(SPACE_MARK, " "): number for piece, number in numbered(kind)}
+
+    ordinary = spaced(kinds.NORMAL)
+    ids = ordinary | spaced(kinds.USER_DEFINED)
     byte_ids = tuple(number for _, number in sorted(numbered(kinds.BYTE)))
     _, unknown_id = next(numbered(kinds.UNKNOWN))
     vocabulary = Vocabulary(
         ids=ids,
-        scores={piece: model.pieces[number].score for piece, number in ids.items()},
+        scores={piece: model.pieces[number].score for piece, number in ordinary.items()},
         merges=trainer.model_type == TrainerSpec.BPE,
         byte_ids=byte_ids or (unknown_id,) * 256,
     )
@@ -182,5 +194,10 @@ def compile_model(serialized: bytes) -> PieceCodec:
         surfaces[number] = piece.encode()
     for byte, number in enumerate(byte_ids):
         surfaces[number] = bytes([byte])
-    normalizer = Normalizer.compiled(rules.precompiled_charsmap, rules.add_dummy_prefix, rules.remove_extra_whitespaces)
+    normalizer = Normalizer.compiled(
+        rules.precompiled_charsmap,
+        adds_space=rules.add_dummy_prefix,
+        squeezes_spaces=rules.remove_extra_whitespaces,
+        symbols=Symbols([piece for piece, _ in numbered(kinds.USER_DEFINED)]),
+    )
     return PieceCodec(normalizer, vocabulary, surfaces, unknown_id)
