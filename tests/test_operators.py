@@ -116,7 +116,8 @@ def test_matching_equals_scoring_every_pair(limits):
     items = frame(
         "doc int, id int, embedding array<float>", [(no % 7, no, row) for no, row in enumerate(offered)][::-1]
     )
-    queries = frame("query int, embedding array<float>, doc int", [(no, row, no % 9) for no, row in enumerate(asked)])
+    visits = [list(range(no % 9, 9, no % 4 + 1))[: no % 5] for no in range(len(asked))]
+    queries = frame("query int, embedding array<float>, cells array<int>", list(zip(range(len(asked)), asked, visits)))
     scores = np.round(directions(asked) @ directions(offered).T, 9)
     ids = np.arange(len(offered))
 
@@ -133,8 +134,17 @@ def test_matching_equals_scoring_every_pair(limits):
     assert rows_of(by_id.above(queries, items, 0.97), "query", "id") == list(zip(*np.nonzero(scores >= 0.97)))
     by_doc = Matcher(cosine, ["query"], ["doc", "id"], **limits).best_groups(queries, items, 3)
     assert rows_of(by_doc, "query", "rank", "id") == ranked(best_of_each_doc)
-    in_cells = Matcher(cosine, ["query"], ["id"], cell="doc", **limits).best(queries, items, 3)
-    assert rows_of(in_cells, "query", "rank", "id") == ranked(lambda no: in_order[no][in_order[no] % 7 == no % 9])
+    visited = ranked(lambda no: in_order[no][np.isin(in_order[no] % 7, visits[no])])
+    for size in (1, 3):
+        in_cells = Matcher(cosine, ["query"], ["id"], cell="doc", block_cells=size, **limits).best(queries, items, 3)
+        assert rows_of(in_cells, "query", "rank", "id") == visited
+
+
+def test_a_table_can_be_matched_against_itself_in_shards():
+    items = frame("id int, embedding array<float>", list(enumerate(clustered_vectors(40, 5)))).checkpoint()
+    matcher = Matcher(cosine, ["query"], ["id"], broadcast_rows=0, shard_rows=25)
+    found = matcher.best(items.withColumnRenamed("id", "query"), items, 1)
+    assert rows_of(found, "query", "id") == [(no, no) for no in range(40)]
 
 
 def test_matrices_add_up_over_many_tasks_or_none(spark):

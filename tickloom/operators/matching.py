@@ -37,8 +37,11 @@ class Matcher:
     """How to score two tables against each other, and which of their columns a match carries.
 
     The first of `query_columns` identifies a query. Equal scores are ordered by `item_key`, which
-    identifies an item. With `cell`, a query meets only the items that are equal in that whole-number
-    column. Up to `broadcast_rows` queries are broadcast; 0 skips the check where they are known to be many.
+    identifies an item. Up to `broadcast_rows` queries are broadcast; 0 skips the check where they are
+    known to be many.
+
+    With `cell`, a whole-number column of the items, a query meets only those in its array of distinct
+    `cells`. It is shuffled once for each block of `block_cells` consecutive cells that it visits.
     """
 
     scorer: Scorer
@@ -47,6 +50,7 @@ class Matcher:
     item_details: Sequence[str] = ()
     score: str = "similarity"
     cell: str | None = None
+    block_cells: int = 1
     broadcast_rows: int = 16_384
     shard_rows: int = 16_384
 
@@ -120,6 +124,17 @@ class Matcher:
         owners, found = asked.select(list(self.query_columns)).take(hits["_query"]), hits.drop_columns("_query")
         return pa.table(owners.columns + found.columns, owners.column_names + found.column_names).to_batches()
 
+    def _cell_by_cell(self, kernel: _Kernel) -> _Kernel:
+        def in_cells(asked: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            visits, details = asked["cells"].combine_chunks(), asked.drop_columns("cells").combine_chunks()
+            cells, visitors = visits.flatten(), pc.list_parent_indices(visits)
+            for batch in batches:
+                for cell in pc.unique(batch[self.cell]):
+                    residents = batch.filter(pc.equal(batch[self.cell], cell))
+                    yield from kernel(details.take(visitors.filter(pc.equal(cells, cell))), [residents])
+
+        return in_cells
+
     def _run(self, queries: DataFrame, items: DataFrame, kernel: _Kernel) -> DataFrame:
         schema = StructType(
             [
@@ -128,6 +143,8 @@ class Matcher:
                 StructField(self.score, DoubleType()),
             ]
         ).toNullable()
+        if self.cell:
+            kernel = self._cell_by_cell(kernel)
         if self.broadcast_rows:
             asked = _collected_if_small(queries, self.broadcast_rows)
             if asked is not None:
@@ -145,43 +162,44 @@ class Matcher:
     def _scan(self, asked: pa.Table, items: DataFrame, kernel: _Kernel, schema: StructType) -> DataFrame:
         """Broadcast the queries. With cells, only the wanted ones are read, which prunes a table sorted by cell."""
         shared = items.sparkSession.sparkContext.broadcast(asked)
-        if self.cell is None:
-            return items.mapInArrow(lambda batches: kernel(shared.value, batches), schema)
+        if self.cell:
+            wanted = ", ".join(map(str, pc.unique(pc.list_flatten(asked["cells"])).to_pylist())) or "NULL"
+            items = items.where(f"{self.cell} IN ({wanted})")
+        return items.mapInArrow(lambda batches: kernel(shared.value, batches), schema)
 
-        def cell_by_cell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for cell in pc.unique(batch[self.cell]):
-                    visitors, residents = (
-                        rows.filter(pc.equal(rows[self.cell], cell)) for rows in (shared.value, batch)
-                    )
-                    yield from kernel(visitors, [residents])
-
-        wanted = ", ".join(map(str, pc.unique(asked[self.cell]).to_pylist())) or "NULL"
-        return items.where(f"{self.cell} IN ({wanted})").mapInArrow(cell_by_cell, schema)
+    def _in_blocks(self, queries: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
+        """Each item with its `_block`, and each query once for every block with the `cells` that it visits there."""
+        if self.cell is None:
+            return {"query": queries.withColumn("_block", F.lit(0)), "item": items.withColumn("_block", F.lit(0))}
+        blocks = F.expr(f"explode(array_distinct(transform(cells, visited -> visited div {self.block_cells})))")
+        within = F.expr(f"filter(cells, visited -> visited div {self.block_cells} = _block)")
+        return {
+            "query": queries.withColumn("_block", blocks).withColumn("cells", within),
+            "item": items.withColumn("_block", F.expr(f"{self.cell} div {self.block_cells}")),
+        }
 
     def _sharded(self, queries: DataFrame, items: DataFrame) -> list[GroupedData]:
-        """Both sides grouped by cell and pair of shards. Only a crowded cell has more than one such pair."""
-        cell = F.col(self.cell) if self.cell else F.lit(0)
-        sides = {"query": queries.withColumn("_cell", cell), "item": items.withColumn("_cell", cell)}
-        tagged = [rows.selectExpr("_cell", f"'{side}' AS side") for side, rows in sides.items()]
+        """Both sides grouped by block and pair of shards. Only a crowded block has more than one such pair."""
+        # Renaming makes the columns new ones, so that a table can be matched against itself.
+        sides = self._in_blocks(queries.toDF(*queries.columns), items.toDF(*items.columns))
+        tagged = [rows.selectExpr("_block", f"'{side}' AS side") for side, rows in sides.items()]
         crowded = broadcast_if_small(
             tagged[0]
             .union(tagged[1])
-            .groupBy("_cell")
+            .groupBy("_block")
             .agg(*(F.expr(f"ceil(count_if(side = '{side}') / {self.shard_rows}) AS _{side}_shards") for side in sides))
             .where("_query_shards > 1 OR _item_shards > 1")
         )
         identity = {"query": self.query_columns[0], "item": ", ".join(self.item_key)}
         return [
             sides[own]
-            .join(crowded, "_cell", "left")
+            .join(crowded, "_block", "left")
             .selectExpr(
-                "* EXCEPT (_cell, _query_shards, _item_shards)",
-                "bigint(_cell) AS _cell",
+                "* EXCEPT (_query_shards, _item_shards)",
                 f"pmod(xxhash64({identity[own]}), greatest(_{own}_shards, 1)) AS _{own}_shard",
                 f"explode(sequence(0, greatest(_{other}_shards, 1) - 1)) AS _{other}_shard",
             )
-            .groupBy("_cell", "_query_shard", "_item_shard")
+            .groupBy("_block", "_query_shard", "_item_shard")
             for own, other in (("query", "item"), ("item", "query"))
         ]
 

@@ -31,6 +31,7 @@ _MAX_CHILDREN = 1024
 _ROOT = 1
 
 _SAMPLES_PER_CENTRE = 32
+_LEAVES_PER_BLOCK = 8
 _TRIAL_QUERIES = 400
 # A neighbour that falls short of a true one by no more than this is as good.
 _TOLERANCE = 1e-6
@@ -53,7 +54,9 @@ class CellIndex:
         `in_bulk` says that the queries are too many to be worth a check for broadcasting.
         """
         probes = self._probes(queries, max(beam, k))
-        matcher = Matcher(cosine, ["query_id"], ["id"], cell="cell")
+        # Leaves travel in blocks once a query would visit two of a block on average.
+        is_wide = beam * _LEAVES_PER_BLOCK >= 2 * len(self._top_centres) ** self.depth
+        matcher = Matcher(cosine, ["query_id"], ["id"], cell="cell", block_cells=_LEAVES_PER_BLOCK if is_wide else 1)
         return (replace(matcher, broadcast_rows=0) if in_bulk else matcher).best(probes, self.members, k)
 
     def beam_for(self, k: int, recall: float) -> int:
@@ -84,7 +87,7 @@ class CellIndex:
         return _top_centres(self.centres.where("level = 1"))
 
     def _probes(self, queries: DataFrame, beam: int) -> DataFrame:
-        """Each query once for every leaf `cell` that it reaches, with that leaf's `place` from 0."""
+        """Each query with the leaves that it reaches as its `cells`."""
         probes = _enter(queries, self._top_centres, beam)
         for level in range(2, self.depth + 1):
             probes = _descend(queries, probes, self.centres.where(f"level = {level}"), beam)
@@ -103,8 +106,9 @@ def build_index(vectors: DataFrame, leaf_size: int = 1024, fan_out: int = 256) -
     for level in range(1, depth + 1):
         centres = _split_cells(placed, leaf, level, levels_left=depth - level + 1)
         levels.append(centres)
-        chosen = _enter(queries, _top_centres(centres), 1) if level == 1 else _descend(queries, placed, centres, 1)
-        members = cut_lineage(chosen.drop("place").hint("rebalance", "cell"))
+        probes = placed.withColumn("cells", F.array("cell"))
+        chosen = _enter(queries, _top_centres(centres), 1) if level == 1 else _descend(queries, probes, centres, 1)
+        members = cut_lineage(chosen.selectExpr("query_id", "embedding", "cells[0] AS cell").hint("rebalance", "cell"))
         placed = with_group_aggregates(members, ["cell"], [F.expr("count(*) AS cell_size")], spread_by="query_id")
     return CellIndex(reduce(DataFrame.union, levels), members.withColumnRenamed("query_id", "id"), depth)
 
@@ -124,14 +128,14 @@ def _top_centres(centres: DataFrame) -> np.ndarray:
 
 
 def _enter(queries: DataFrame, top_centres: np.ndarray, beam: int) -> DataFrame:
-    chosen = queries.select("*", F.posexplode(nearest_centres(top_centres, beam)).alias("place", "centre_no"))
-    return chosen.selectExpr("query_id", "embedding", f"{_ROOT * _MAX_CHILDREN} + centre_no AS cell", "place")
+    cells = F.transform(nearest_centres(top_centres, beam), lambda centre_no: _ROOT * _MAX_CHILDREN + centre_no)
+    return queries.select("query_id", "embedding", cells.alias("cells"))
 
 
 def _descend(queries: DataFrame, probes: DataFrame, centres: DataFrame, beam: int) -> DataFrame:
-    asked = probes.select("query_id", "embedding", "cell")
+    asked = probes.select("query_id", "embedding", "cells")
     chosen = Matcher(cosine, ["query_id"], ["child"], cell="cell", broadcast_rows=0).best(asked, centres, beam)
-    return queries.join(cut_lineage(chosen.selectExpr("query_id", "child AS cell", "rank - 1 AS place")), "query_id")
+    return queries.join(cut_lineage(chosen.groupBy("query_id").agg(F.collect_list("child").alias("cells"))), "query_id")
 
 
 def by_falling_similarity(matches: DataFrame, k: int) -> DataFrame:
