@@ -28,8 +28,8 @@ from tickloom.sources.catalog import ANOMALIES, BAR_TIME, BARS, quarantine_of
 from tickloom.sources.store import Commit, Store, Table, at_least
 from tickloom.sources.tables import SCHEMAS
 
-REFUSED_EMISSIONS = quarantine_of("bar_emissions")
-REFUSED_TICKS = quarantine_of("ticks")
+REFUSED_EMISSIONS = quarantine_of("bar_emissions", arrival="emitted_at")
+REFUSED_TICKS = quarantine_of("ticks", arrival="received_at")
 ACCEPTED_INSERTS = Table("accepted_inserts", SCHEMAS["bar_emissions"])
 REFUSED_INSERTS = Table("refused_inserts", REFUSED_EMISSIONS.ddl)
 

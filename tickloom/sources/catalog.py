@@ -40,6 +40,10 @@ CHUNKS = Table(
 )
 
 
-def quarantine_of(source: str) -> Table:
-    """The table that keeps the refused rows of an input table whole, each with its reason."""
-    return Table(f"refused_{source}", f"{SCHEMAS[source]}, reason string")
+def quarantine_of(source: str, arrival: str | None = None, **spans: str) -> Table:
+    """The table that keeps the refused rows of an input table whole, each with its reason.
+
+    It is laid out by the day of the `arrival` column, or remembers `spans`, so that a rerun reads little of it.
+    """
+    partitions = {"arrival_day": f"date({arrival})"} if arrival else {}
+    return Table(f"refused_{source}", f"{SCHEMAS[source]}, reason string", partitions, spans=spans)
