@@ -8,13 +8,16 @@ prefers one ID to another, it prefers any ID to null.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.session import scratch_folder
+from tickloom.sources.folders import Folder
 from tickloom.sources.tables import table_path
 
 SCHEMAS = {
@@ -30,10 +33,12 @@ KEY = ["id", "variant"]
 KEY_SCHEMA = "id bigint, variant int"
 LEAST_ID, GREATEST_ID = -(2**63), 2**63 - 1
 
-_WHILE_MATERIALIZING = {
+_WHILE_WRITING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+_CLEANUP: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -82,11 +87,27 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    with _settings(spark, _WHILE_MATERIALIZING):
-        rows.write.parquet(folder, compression="zstd")
+    write_table(rows, folder)
+    if cleanup := _CLEANUP.get():
+        parent, own_name = posixpath.split(folder)
+        cleanup.callback(Folder(spark, parent).delete, own_name)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def write_table(rows: DataFrame, folder: str) -> None:
+    """Write `rows` as Parquet into a new folder, and free the shuffle files that led there."""
+    with _settings(rows.sparkSession, _WHILE_WRITING):
+        rows.write.parquet(folder, compression="zstd")
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete the intermediate tables that operators make inside the block when it ends. Write their results first."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_CLEANUP.reset, _CLEANUP.set(cleanup))
+        yield
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     with ExitStack() as restore:
