@@ -7,15 +7,19 @@ columns or an empty table; each says what it makes of them.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.llm.corpus import materialize
 from tickloom.llm.exact_dedup import drop_exact_duplicates
 from tickloom.llm.jaccard_join import drop_near_duplicates
 from tickloom.llm.mixing import resample_sources
 from tickloom.llm.quality import drop_low_quality
 from tickloom.llm.queries import piece_tokenizer, quality_model
+from tickloom.llm.stages import run_stages
 from tickloom.llm.tokenization import with_pieces
+from tickloom.session import build_session, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +56,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read again."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read again.
+
+    Given the `work_dir` of an earlier run, the stages that it finished are skipped.
+    """
+    return run_stages(spark, STAGES, sf_dir, work_dir or scratch_folder(spark, "pipeline"))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line and write the token IDs."""
+    parser = ArgumentParser(description="Filter, deduplicate, mix and tokenize a corpus.")
+    parser.add_argument("--data-dir", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the tokenized documents")
+    parser.add_argument("--work-dir", help="shared folder for the stages' results; name it again to resume")
+    args = parser.parse_args(argv)
+    run(SparkSession.getActiveSession() or build_session(), args.data_dir, args.work_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
