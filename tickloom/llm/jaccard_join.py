@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import Lists, run_bounds, small_batches, whole_groups
 from tickloom.llm.corpus import GREATEST_ID, KEY, KEY_SCHEMA, keep_documents, keyed, materialize, pick
+from tickloom.llm.salting import join_salted
 from tickloom.llm.set_join import Threshold, inverted, similar_sets
 from tickloom.llm.shingle_sets import ShingleSets, signatures
 from tickloom.llm.texts import Texts
@@ -138,7 +139,8 @@ def _links(sets: DataFrame, join: _Join) -> DataFrame:
     weight = F.least(F.size("tokens") + _SET_WEIGHT, F.lit(join.block_tokens))
     members = sets.select("set_id", weight.alias("weight"), F.explode("homes").alias("home"))
     crowded = members.groupBy("home").agg(F.sum("weight").alias("load")).where(F.col("load") > join.block_tokens)
-    cliques = _cliques(sets, materialize(crowded, "crowded-homes"), join)
+    crowds = members.drop("weight").join(materialize(crowded, "crowded-homes"), "home")
+    cliques = _cliques(sets, materialize(crowds, "crowds"), join)
 
     # Two sets are counted elsewhere if they share a clique or an earlier home, or a block in a tile of two.
     counted_elsewhere = F.expr(
@@ -162,23 +164,22 @@ def _links(sets: DataFrame, join: _Join) -> DataFrame:
     return materialize(joined.union(within_cliques.selectExpr("set_id", "neighbour", "total - copies")), "set-links")
 
 
-def _cliques(sets: DataFrame, crowded: DataFrame, join: _Join) -> DataFrame:
+def _cliques(sets: DataFrame, crowds: DataFrame, join: _Join) -> DataFrame:
     """The sets that are close to the centre of a crowded home, with the fullest such home as their `clique`.
 
     Two sets are similar if they differ in at most (1 - t) / (1 + t) of their summed sizes. That is
     certain when each differs from the centre in at most that share of its own size. Any centre gives
     right results, so it is found from one block of the home.
     """
-    members = sets.withColumn("home", F.explode("homes")).join(crowded, "home")
-    one_block = members.where(F.pmod(F.xxhash64("set_id", "home"), F.ceil(F.col("load") / join.block_tokens)) == 0)
-    voters = one_block.select("home", "tokens").groupBy("home")
-    centres = voters.applyInArrow(lambda block: _centre(block, join), "home bigint, centre array<bigint>")
+    members, blocks = sets.join(crowds, "set_id"), F.ceil(F.col("load") / join.block_tokens)
+    one_block = members.where(F.pmod(F.xxhash64("set_id", "home"), blocks) == 0)
+    voters = one_block.select("home", "load", "tokens").groupBy("home")
+    centres = voters.applyInArrow(lambda block: _centre(block, join), "home bigint, load bigint, centre array<bigint>")
     difference = F.expr("bigint(size(tokens)) + size(centre) - 2 * size(array_intersect(tokens, centre))")
     sizes = F.size("tokens").cast("long") + (0 if join.counts_links else F.size("centre"))
     shared, united = join.threshold.shared, join.threshold.united
-    close = members.join(materialize(centres, "home-centres"), "home").where(
-        difference * (united + shared) <= sizes * (united - shared)
-    )
+    centred = join_salted(members, materialize(centres, "home-centres"), ["home", "load"], blocks, spread_by=["set_id"])
+    close = centred.where(difference * (united + shared) <= sizes * (united - shared))
     fullest = F.max_by("home", F.struct("load", "home")).alias("clique")
     return materialize(close.groupBy("set_id", "copies").agg(fullest), "cliques")
 
@@ -242,7 +243,7 @@ def _centre(block: pa.Table, join: _Join) -> pa.Table:
     is_usual = 2 * counts > len(block)
     agreement = np.add.reduceat(np.where(is_usual[places], 1, -1), sets.bounds[:-1])
     centre = tokens[is_usual] if join.counts_links else sets.at(agreement.argmax())
-    return pa.table({"home": block["home"][:1], "centre": [centre]})
+    return pa.table({"home": block["home"][:1], "load": block["load"][:1], "centre": [centre]})
 
 
 def _join_tiles(batches: Iterator[pa.RecordBatch], threshold: Threshold) -> Iterator[pa.RecordBatch]:
