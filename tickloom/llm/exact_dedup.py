@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import KEY, KEY_SCHEMA, LEAST_ID, keep_documents, keyed, materialize, pick
+from tickloom.llm.salting import join_salted
 
 CHUNK_BYTES = 2**16
 # The two largest primes below 2^31, and the point at which the polynomials are taken.
@@ -25,6 +26,7 @@ POINT = 1_103_515_245
 
 # Up to here, a chunk's sum of byte times residue fits 64 bits.
 _MAX_CHUNK_BYTES = 2**24
+_COPIES_PER_SALT = 64
 
 
 def exact_duplicates(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, primes: Sequence[int] = PRIMES) -> DataFrame:
@@ -118,19 +120,20 @@ def _keepers(documents: DataFrame, chunk_bytes: int, primes: Sequence[int]) -> D
     while not (refuted := _refuted(claims, chunks)).isEmpty():
         confirmed.append(claims.join(refuted, KEY, "left_anti"))
         claims = _claims(refuted)
-    copies = reduce(DataFrame.unionByName, confirmed, claims).drop("fingerprint")
+    copies = reduce(DataFrame.unionByName, confirmed, claims).select(*KEY, "keeper")
     return fingerprints.join(copies, KEY, "left").select(*KEY, F.coalesce("keeper", F.struct(*KEY)).alias("keeper"))
 
 
 def _claims(fingerprints: DataFrame) -> DataFrame:
-    """The documents that share a fingerprint, each with the greatest of them as its likely `keeper`."""
+    """The documents that share a fingerprint, each with their number as `size` and the greatest as `keeper`."""
     groups = fingerprints.groupBy("fingerprint").agg(F.max(F.struct(*KEY)).alias("keeper"), F.count("*").alias("size"))
-    shared = materialize(groups.where("size > 1").drop("size"), "exact-groups")
+    shared = materialize(groups.where("size > 1"), "exact-groups")
     return materialize(fingerprints.join(shared, "fingerprint"), "exact-claims")
 
 
 def _refuted(claims: DataFrame, chunks: DataFrame) -> DataFrame:
     """The claims with a chunk that is not the keeper's. Chunks stream through the join one pair at a time."""
-    originals = chunks.select(F.struct(*KEY).alias("keeper"), "offset", F.col("chunk").alias("original"))
-    pairs = claims.where(F.col("keeper") != F.struct(*KEY)).join(chunks, KEY).join(originals, ["keeper", "offset"])
+    claimed, is_keeper, keys = claims.join(chunks, KEY), F.col("keeper") == F.struct(*KEY), ["keeper", "size", "offset"]
+    originals = claimed.where(is_keeper).select(*keys, F.col("chunk").alias("original"))
+    pairs = join_salted(claimed.where(~is_keeper), originals, keys, F.col("size") / _COPIES_PER_SALT, spread_by=KEY)
     return materialize(pairs.where("chunk != original").select(*KEY, "fingerprint").distinct(), "exact-collisions")
