@@ -82,3 +82,14 @@ def test_the_query_treats_null_as_an_empty_payload(spark, run_on):
         2: (0, empty, "response", None, True),
         3: (2, accent, "response", None, True),
     }
+
+
+def test_a_huge_group_of_equal_pages_is_spread_over_the_archives(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    pages = session.range(900).selectExpr("id AS page_id", "string(NULL) AS url", "string(greatest(id, 299)) AS html")
+    assert write_warc(pages, str(tmp_path)) == 900
+    revisits = read_warc(spark, str(tmp_path)).where("record_type = 'revisit'")
+    counts = [count for _, count in revisits.groupBy("path").count().collect()]
+    assert sum(counts) == 299 and max(counts) < 100

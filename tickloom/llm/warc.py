@@ -65,9 +65,7 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captur
     rows = pages.select(F.struct("page_id", "url").alias("page"), or_empty("html").cast("binary").alias("payload"))
     # SHA-1, which the records state, has known collisions.
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
-    groups = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
-    originals = groups.agg(F.max("page").alias("original"), F.count("*").alias("copies")).where("copies > 1")
-    records = rows.join(materialize(originals.drop("copies"), "warc-originals"), "content", "left")
+    records = rows.join(_revisits(rows.where(F.length("payload") >= min_revisit_bytes)), ["page", "content"], "left")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     written = records.mapInArrow(partial(_write_archive, folder=target.location, date=date), "records bigint")
     return written.agg(F.sum("records")).first()[0] or 0
@@ -107,6 +105,17 @@ def capture_index(records: DataFrame) -> DataFrame:
     return own.unionByName(revisits.drop("original_bytes")).withColumn("payload_bytes", F.expr("bigint(payload_bytes)"))
 
 
+def _revisits(rows: DataFrame) -> DataFrame:
+    """Each `page` whose `content` a greater one has too, with the greatest as its `original`.
+
+    Only digests meet by content. Payloads are joined by page, so a huge group of copies fills no single archive.
+    """
+    digests = materialize(rows.select("page", "content"), "warc-digests")
+    groups = digests.groupBy("content").agg(F.max("page").alias("original"), F.count("*").alias("copies"))
+    copies = digests.join(materialize(groups.where("copies > 1").drop("copies"), "warc-originals"), "content")
+    return materialize(copies.where("page != original").distinct(), "warc-revisits")
+
+
 def _record_id(page: dict, content: bytes) -> str:
     name = f"{page['page_id']} {page['url']!r} {content.hex()}"
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
