@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tickloom.functions.vectors import owner_rows
 from tickloom.operators.groups import broadcast_if_small
 from tickloom.operators.ranking import best_first, best_in_rows, comparable, first_per_group, top_per_group
 from tickloom.operators.sizes import row_bytes
@@ -30,6 +31,8 @@ _Kernel = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch
 
 _QUERY_BLOCK = 512
 _BROADCAST_BYTES = 64 << 20
+# Hits pile up to this size, beyond that of the leaders so far, before they are ranked.
+_UNRANKED_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -77,7 +80,7 @@ class Matcher:
             return np.nonzero(comparable(scores) >= comparable(minimum))
 
         def kernel(asked: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, hits in self._hits(asked, batches, choose):
+            for hits in self._hits(asked, batches, choose):
                 yield from self._named(asked, hits)
 
         return self._run(queries, items, kernel)
@@ -89,27 +92,48 @@ class Matcher:
         """A kernel that carries each query's leaders from batch to batch and emits them at the end."""
 
         def kernel(asked: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            leaders: dict[int, pa.Table] = {}
-            in_key_order = (batch.sort_by([(name, "ascending") for name in self.item_key]) for batch in batches)
-            for start, hits in self._hits(asked, in_key_order, choose):
-                leaders[start] = self._leading([leaders[start], hits], k, group) if start in leaders else hits
-            for hits in leaders.values():
-                yield from self._named(asked, hits)
+            held, room = [], _UNRANKED_BYTES
+            for hits in self._hits(asked, batches, choose):
+                held.append(hits)
+                room -= hits.nbytes
+                if room < 0:
+                    held = [self._leading(held, k, group)]
+                    room = held[0].nbytes + _UNRANKED_BYTES
+            if held:
+                yield from self._named(asked, self._leading(held, k, group))
 
         return kernel
 
-    def _hits(
-        self, asked: pa.Table, batches: Iterable[pa.RecordBatch], choose: _Choice
-    ) -> Iterator[tuple[int, pa.Table]]:
-        """For each batch and block of queries, the block's start and the chosen items with their query's row."""
-        blocks = {start: self.scorer(asked.slice(start, _QUERY_BLOCK)) for start in range(0, len(asked), _QUERY_BLOCK)}
-        for batch in filter(len, batches):
+    def _batches(self, items: pa.Table) -> Iterator[pa.RecordBatch]:
+        """The items as kernels take them: in batches that are in key order and hold one cell each."""
+        parts = [items]
+        if self.cell:
+            parts = (items.filter(pc.equal(items[self.cell], cell)) for cell in pc.unique(items[self.cell]))
+        for part in parts:
+            for batch in filter(len, part.combine_chunks().to_batches()):
+                yield batch.sort_by([(name, "ascending") for name in self.item_key])
+
+    def _hits(self, asked: pa.Table, batches: Iterable[pa.RecordBatch], choose: _Choice) -> Iterator[pa.Table]:
+        """For each batch and block of the queries that meet it, the chosen items with their query's row."""
+
+        def blocks_of(rows: np.ndarray) -> Iterator[tuple[np.ndarray, Callable]]:
+            for start in range(0, len(rows), _QUERY_BLOCK):
+                block = rows[start : start + _QUERY_BLOCK]
+                yield block, self.scorer(asked.take(block))
+
+        if self.cell:
+            cells, visitors = pc.list_flatten(asked["cells"]).to_numpy(), owner_rows(asked["cells"])
+        else:
+            blocks = list(blocks_of(np.arange(len(asked))))
+        for batch in batches:
+            if self.cell:
+                blocks = blocks_of(visitors[cells == batch[self.cell][0].as_py()])
             carried = pa.Table.from_batches([batch.select([*self.item_key, *self.item_details])])
-            for start, score in blocks.items():
+            for block, score in blocks:
                 scores = score(batch)
                 rows, columns = choose(scores, batch)
                 hits = carried.take(columns).append_column(self.score, [scores[rows, columns]])
-                yield start, hits.append_column("_query", [start + rows])
+                yield hits.append_column("_query", [block[rows]])
 
     def _leading(self, parts: list[pa.Table], k: int, group: str | None) -> pa.Table:
         hits = pa.concat_tables(parts)
@@ -124,17 +148,6 @@ class Matcher:
         owners, found = asked.select(list(self.query_columns)).take(hits["_query"]), hits.drop_columns("_query")
         return pa.table(owners.columns + found.columns, owners.column_names + found.column_names).to_batches()
 
-    def _cell_by_cell(self, kernel: _Kernel) -> _Kernel:
-        def in_cells(asked: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            visits, details = asked["cells"].combine_chunks(), asked.drop_columns("cells").combine_chunks()
-            cells, visitors = visits.flatten(), pc.list_parent_indices(visits)
-            for batch in batches:
-                for cell in pc.unique(batch[self.cell]):
-                    residents = batch.filter(pc.equal(batch[self.cell], cell))
-                    yield from kernel(details.take(visitors.filter(pc.equal(cells, cell))), [residents])
-
-        return in_cells
-
     def _run(self, queries: DataFrame, items: DataFrame, kernel: _Kernel) -> DataFrame:
         schema = StructType(
             [
@@ -143,8 +156,6 @@ class Matcher:
                 StructField(self.score, DoubleType()),
             ]
         ).toNullable()
-        if self.cell:
-            kernel = self._cell_by_cell(kernel)
         if self.broadcast_rows:
             asked = _collected_if_small(queries, self.broadcast_rows)
             if asked is not None:
@@ -153,7 +164,9 @@ class Matcher:
         layout = to_arrow_schema(schema)
 
         def match_shards(asked: pa.Table, offered: pa.Table) -> pa.Table:
-            found = kernel(asked, offered.combine_chunks().to_batches())
+            batches = list(self._batches(offered))
+            parts = (pa.Table.from_batches([part]) for part in asked.to_batches())
+            found = (batch for part in parts for batch in kernel(part, batches))
             return pa.Table.from_batches([batch.cast(layout) for batch in found], layout)
 
         query_shards, item_shards = self._sharded(queries, items)
@@ -165,7 +178,12 @@ class Matcher:
         if self.cell:
             wanted = ", ".join(map(str, pc.unique(pc.list_flatten(asked["cells"])).to_pylist())) or "NULL"
             items = items.where(f"{self.cell} IN ({wanted})")
-        return items.mapInArrow(lambda batches: kernel(shared.value, batches), schema)
+
+        def match_partition(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            batches = (batch for part in parts for batch in self._batches(pa.Table.from_batches([part])))
+            return kernel(shared.value, batches)
+
+        return items.mapInArrow(match_partition, schema)
 
     def _in_blocks(self, queries: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
         """Each item with its `_block`, and each query once for every block with the `cells` that it visits there."""

@@ -4,6 +4,9 @@ The tree gains a level whenever the corpus grows by its fan-out, so a leaf holds
 vectors at any scale. A search follows the `beam` nearest cells at each level and scores only the
 members of the leaves that it reaches. The beam is not guessed: `beam_for` measures what the corpus
 needs for a wanted recall.
+
+The upper levels are broadcast, up to a fixed number of centres, so a vector finds its way through
+them where it lies. Only the levels below those are searched by a shuffle.
 """
 
 from __future__ import annotations
@@ -15,14 +18,15 @@ from functools import cached_property, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.vectors import DIMENSIONS, to_unit_matrix
-from tickloom.operators.groups import with_group_aggregates
+from tickloom.operators.groups import broadcast_if_small, with_group_aggregates
 from tickloom.operators.matching import Matcher
-from tickloom.operators.ranking import top_per_group
-from tickloom.retrieval.clusters import hashed_share, nearest_centres, sampled_centres
+from tickloom.operators.ranking import best_in_rows, top_per_group
+from tickloom.retrieval.clusters import cell_sample, hashed_share, nearest_centres, sampled_centres
 from tickloom.retrieval.search import cosine
 from tickloom.session import cut_lineage
 
@@ -31,7 +35,11 @@ _MAX_CHILDREN = 1024
 _ROOT = 1
 
 _SAMPLES_PER_CENTRE = 32
-_LEAVES_PER_BLOCK = 8
+_BROADCAST_CENTRES = 16_384
+# A query travels once to a block of sibling leaves, however many of them it visits. A shard has room for
+# twice the usual members of a block.
+_LEAVES_PER_BLOCK = 32
+_SHARD_ROWS = 65_536
 _TRIAL_QUERIES = 400
 # A neighbour that falls short of a true one by no more than this is as good.
 _TOLERANCE = 1e-6
@@ -53,10 +61,10 @@ class CellIndex:
         Leaves are never empty, so a beam of at least `k` finds `k` members if there are that many.
         `in_bulk` says that the queries are too many to be worth a check for broadcasting.
         """
-        probes = self._probes(queries, max(beam, k))
-        # Leaves travel in blocks once a query would visit two of a block on average.
-        is_wide = beam * _LEAVES_PER_BLOCK >= 2 * len(self._top_centres) ** self.depth
-        matcher = Matcher(cosine, ["query_id"], ["id"], cell="cell", block_cells=_LEAVES_PER_BLOCK if is_wide else 1)
+        probes = self._tree.probes(queries, max(beam, k))
+        matcher = Matcher(
+            cosine, ["query_id"], ["id"], cell="cell", block_cells=_LEAVES_PER_BLOCK, shard_rows=_SHARD_ROWS
+        )
         return (replace(matcher, broadcast_rows=0) if in_bulk else matcher).best(probes, self.members, k)
 
     def beam_for(self, k: int, recall: float) -> int:
@@ -83,16 +91,58 @@ class CellIndex:
             beam *= 2
 
     @cached_property
-    def _top_centres(self) -> np.ndarray:
-        return _top_centres(self.centres.where("level = 1"))
+    def _tree(self) -> _Tree:
+        return _Tree(self.centres, self.depth)
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The `children` of one level in rising order, which keeps siblings together, and their centres' `directions`."""
+
+    children: np.ndarray
+    directions: np.ndarray
+
+    def follow(self, asked: np.ndarray, rows: np.ndarray, cells: np.ndarray, beam: int) -> tuple[np.ndarray, ...]:
+        """From visits by `rows` of `asked` to `cells`, sorted by both, to their visits to the nearest children."""
+        firsts, ends = (np.searchsorted(self.children, (cells + step) * _MAX_CHILDREN) for step in (0, 1))
+        places, width = np.arange(len(rows)) - np.searchsorted(rows, rows), (ends - firsts).max()
+        scores = np.full((len(asked), places.max() + 1, width), -np.inf)
+        for visit in np.unique(cells, return_index=True)[1]:
+            siblings, alike = self.directions[firsts[visit] : ends[visit]], cells == cells[visit]
+            scores[rows[alike], places[alike], : len(siblings)] = asked[rows[alike]] @ siblings.T
+        owners, columns = best_in_rows(scores.reshape(len(asked), -1), beam)
+        return owners, self.children[firsts[np.searchsorted(rows, owners) + columns // width] + columns % width]
+
+
+@dataclass(frozen=True)
+class _Tree:
+    """The `centres` of `depth` levels, which lead a vector to cells of the last one."""
 
-    def _probes(self, queries: DataFrame, beam: int) -> DataFrame:
-        """Each query with the leaves that it reaches as its `cells`."""
-        probes = _enter(queries, self._top_centres, beam)
-        for level in range(2, self.depth + 1):
+    centres: DataFrame
+    depth: int
+
+    def probes(self, queries: DataFrame, beam: int) -> DataFrame:
+        """Each query with the cells that it reaches as its `cells`."""
+        upper_depth, shared = self._upper_levels
+
+        def walk(embeddings: pa.Array) -> pa.Array:
+            return _walk(embeddings, shared.value, beam)
+
+        probes = queries.select("query_id", "embedding", F.arrow_udf(walk, "array<bigint>")("embedding").alias("cells"))
+        for level in range(upper_depth + 1, self.depth + 1):
             probes = _descend(queries, probes, self.centres.where(f"level = {level}"), beam)
         return probes
 
+    @cached_property
+    def _upper_levels(self) -> tuple[int, Broadcast]:
+        """How many levels are broadcast, and those levels. The first has at most `_MAX_CHILDREN` and always is."""
+        depth = self.depth
+        while depth > 1 and self.centres.where(f"level <= {depth}").count() > _BROADCAST_CENTRES:
+            depth -= 1
+        tables = (self.centres.where(f"level = {level}").toArrow().sort_by("child") for level in range(1, depth + 1))
+        levels = [_Level(rows["child"].to_numpy(), to_unit_matrix(rows["embedding"])) for rows in filter(len, tables)]
+        return depth, self.centres.sparkSession.sparkContext.broadcast(levels)
+
 
 def build_index(vectors: DataFrame, leaf_size: int = 1024, fan_out: int = 256) -> CellIndex:
     """Grow the tree over usable `id` and `embedding` rows level by level; a small corpus gets smaller leaves."""
@@ -101,35 +151,36 @@ def build_index(vectors: DataFrame, leaf_size: int = 1024, fan_out: int = 256) -
     depth = max(math.ceil(math.log(max(total / leaf, 1), fan_out)), 1)
     queries = vectors.selectExpr("id AS query_id", "embedding")
 
-    placed = queries.selectExpr("*", f"{_ROOT}L AS cell", f"{total}L AS cell_size")
+    placed = vectors.selectExpr("id", "embedding", f"{_ROOT}L AS cell", f"{total}L AS cell_size")
     levels = []
     for level in range(1, depth + 1):
-        centres = _split_cells(placed, leaf, level, levels_left=depth - level + 1)
-        levels.append(centres)
-        probes = placed.withColumn("cells", F.array("cell"))
-        chosen = _enter(queries, _top_centres(centres), 1) if level == 1 else _descend(queries, probes, centres, 1)
-        members = cut_lineage(chosen.selectExpr("query_id", "embedding", "cells[0] AS cell").hint("rebalance", "cell"))
-        placed = with_group_aggregates(members, ["cell"], [F.expr("count(*) AS cell_size")], spread_by="query_id")
-    return CellIndex(reduce(DataFrame.union, levels), members.withColumnRenamed("query_id", "id"), depth)
-
-
-def _split_cells(placed: DataFrame, leaf: float, level: int, levels_left: int) -> DataFrame:
-    """The centres of each cell's children. A crowded cell gets more than a thin one, which keeps leaves even."""
-    wanted = f"least(ceil(pow(cell_size / {leaf}D, 1 / {levels_left})), {_MAX_CHILDREN}) AS wanted"
-    found = sampled_centres(placed.selectExpr("query_id AS id", "*", wanted), _SAMPLES_PER_CENTRE, even=True)
+        # A crowded cell gets more children than a thin one, which keeps leaves even.
+        wanted = f"least(ceil(pow(cell_size / {leaf}D, 1 / {depth - level + 1})), {_MAX_CHILDREN}) AS wanted"
+        sample = cell_sample(placed.selectExpr("*", wanted), _SAMPLES_PER_CENTRE)
+        levels.append(_split_cells(sample if level == 1 else vectors.join(broadcast_if_small(sample), "id"), level))
+        tree = _Tree(reduce(DataFrame.union, levels), level)
+        members = tree.probes(queries, 1).selectExpr("query_id AS id", "embedding", "cells[0] AS cell")
+        if level < depth:
+            homes = cut_lineage(members.drop("embedding"))
+            placed = with_group_aggregates(homes, ["cell"], [F.expr("count(*) AS cell_size")], spread_by="id")
+    return CellIndex(tree.centres, cut_lineage(members.hint("rebalance", "cell").sortWithinPartitions("cell")), depth)
+
+
+def _split_cells(sample: DataFrame, level: int) -> DataFrame:
+    """The centres of each cell's children."""
+    found = sampled_centres(sample, _SAMPLES_PER_CENTRE, even=True)
     child = f"cell * {_MAX_CHILDREN} + centre_no AS child"
     return cut_lineage(found.selectExpr(f"{level} AS level", "cell", child, "centre AS embedding"))
 
 
-def _top_centres(centres: DataFrame) -> np.ndarray:
-    """The directions of the root's children, of which there are at most `_MAX_CHILDREN`."""
-    rows = centres.select("child", "embedding").toArrow().sort_by("child")
-    return to_unit_matrix(rows["embedding"]) if len(rows) else np.zeros((0, DIMENSIONS))
-
-
-def _enter(queries: DataFrame, top_centres: np.ndarray, beam: int) -> DataFrame:
-    cells = F.transform(nearest_centres(top_centres, beam), lambda centre_no: _ROOT * _MAX_CHILDREN + centre_no)
-    return queries.select("query_id", "embedding", cells.alias("cells"))
+def _walk(embeddings: pa.Array, levels: list[_Level], beam: int) -> pa.Array:
+    """The cells of the last of `levels` that each embedding reaches from the root."""
+    asked = to_unit_matrix(embeddings)
+    entered = levels[0].children[np.sort(nearest_centres(asked, levels[0].directions, beam))]
+    rows, cells = np.repeat(np.arange(len(asked)), entered.shape[1]), entered.ravel()
+    for level in levels[1:]:
+        rows, cells = level.follow(asked, rows, cells, beam)
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(asked) + 1)).astype(np.int32), cells)
 
 
 def _descend(queries: DataFrame, probes: DataFrame, centres: DataFrame, beam: int) -> DataFrame:
@@ -155,8 +206,9 @@ def related_chunks(vectors: DataFrame, k: int = 5, recall: float = 0.95) -> Data
     needs more, and a huge group of copies would otherwise be scored against itself.
     """
     direction = F.arrow_udf(_direction_hashes, "bigint")("embedding")
-    offered = top_per_group(vectors, [direction], ["id"], k + 1).drop("rank")
-    index = build_index(cut_lineage(offered))
+    hashed = cut_lineage(vectors.select("id", direction.alias("direction")))
+    surplus = hashed.join(top_per_group(hashed, ["direction"], ["id"], k + 1), "id", "left_anti").select("id")
+    index = build_index(vectors.join(broadcast_if_small(surplus), "id", "left_anti"))
     queries = vectors.selectExpr("id AS query_id", "embedding")
     found = index.search(queries, k + 1, index.beam_for(k, recall), in_bulk=True)
     others = by_falling_similarity(found.where("id != query_id"), k)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.vectors import DIMENSIONS, from_matrix, to_matrix, to_unit_matrix
@@ -76,6 +76,11 @@ def hashed_share(columns: str) -> str:
     return f"shiftrightunsigned(xxhash64({columns}), 11) / pow(2, 53)"
 
 
+def cell_sample(rows: DataFrame, samples_per_centre: int) -> DataFrame:
+    """The rows that `sampled_centres` clusters. Drawing them takes no `embedding`."""
+    return rows.where(f"{hashed_share('id, cell')} * cell_size < wanted * {samples_per_centre}")
+
+
 def sampled_centres(vectors: DataFrame, samples_per_centre: int, even: bool = False) -> DataFrame:
     """Cluster a bounded sample of each cell: one row per `cell` and `centre_no` with its `centre`.
 
@@ -90,20 +95,13 @@ def sampled_centres(vectors: DataFrame, samples_per_centre: int, even: bool = Fa
         cell = np.full(len(centres), sample["cell"][0].as_py(), np.int64)
         return pa.table({"cell": cell, "centre_no": np.arange(len(centres)), "centre": from_matrix(centres)})
 
-    drawn = f"{hashed_share('id, cell')} * cell_size < wanted * {samples_per_centre}"
-    return vectors.where(drawn).groupBy("cell").applyInArrow(
-        cluster, "cell bigint, centre_no bigint, centre array<double>"
-    )
-
-
-def nearest_centres(centres: np.ndarray, count: int) -> Column:
-    """The numbers of the `count` centres nearest to each row's `embedding`, nearest first."""
+    drawn = cell_sample(vectors, samples_per_centre)
+    return drawn.groupBy("cell").applyInArrow(cluster, "cell bigint, centre_no bigint, centre array<double>")
 
-    def nearest(embeddings: pa.Array) -> pa.Array:
-        remoteness = _remoteness(to_unit_matrix(embeddings), centres)
-        return from_matrix(np.argsort(remoteness, axis=1, kind="stable")[:, :count])
 
-    return F.arrow_udf(nearest, "array<bigint>")("embedding")
+def nearest_centres(directions: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """The numbers of the `count` centres nearest to each unit vector, nearest first."""
+    return np.argsort(_remoteness(directions, centres), axis=1, kind="stable")[:, :count]
 
 
 @dataclass(frozen=True)
