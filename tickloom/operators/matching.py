@@ -29,7 +29,9 @@ Scorer = Callable[[pa.Table], Callable[[pa.RecordBatch], np.ndarray]]
 _Choice = Callable[[np.ndarray, pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 _Kernel = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+# These bound a matrix of scores, whatever the size of a shard or of the session's Arrow batches.
 _QUERY_BLOCK = 512
+_ITEM_BATCH = 1536
 _BROADCAST_BYTES = 64 << 20
 # Hits pile up to this size, beyond that of the leaders so far, before they are ranked.
 _UNRANKED_BYTES = 1 << 20
@@ -105,12 +107,12 @@ class Matcher:
         return kernel
 
     def _batches(self, items: pa.Table) -> Iterator[pa.RecordBatch]:
-        """The items as kernels take them: in batches that are in key order and hold one cell each."""
+        """The items as kernels take them: in short batches that are in key order and hold one cell each."""
         parts = [items]
         if self.cell:
             parts = (items.filter(pc.equal(items[self.cell], cell)) for cell in pc.unique(items[self.cell]))
         for part in parts:
-            for batch in filter(len, part.combine_chunks().to_batches()):
+            for batch in filter(len, part.combine_chunks().to_batches(_ITEM_BATCH)):
                 yield batch.sort_by([(name, "ascending") for name in self.item_key])
 
     def _hits(self, asked: pa.Table, batches: Iterable[pa.RecordBatch], choose: _Choice) -> Iterator[pa.Table]:

@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.vectors import DIMENSIONS, to_unit_matrix
+from tickloom.functions.vectors import DIMENSIONS, in_slices, to_unit_matrix
 from tickloom.operators.groups import broadcast_if_small, with_group_aggregates
 from tickloom.operators.matching import Matcher
 from tickloom.operators.ranking import best_in_rows, top_per_group
@@ -126,7 +126,7 @@ class _Tree:
         upper_depth, shared = self._upper_levels
 
         def walk(embeddings: pa.Array) -> pa.Array:
-            return _walk(embeddings, shared.value, beam)
+            return in_slices(lambda part: _walk(part, shared.value, beam), embeddings)
 
         probes = queries.select("query_id", "embedding", F.arrow_udf(walk, "array<bigint>")("embedding").alias("cells"))
         for level in range(upper_depth + 1, self.depth + 1):
@@ -205,7 +205,7 @@ def related_chunks(vectors: DataFrame, k: int = 5, recall: float = 0.95) -> Data
     Every copy of a direction gets its answer, but only k + 1 copies are offered as answers: no list
     needs more, and a huge group of copies would otherwise be scored against itself.
     """
-    direction = F.arrow_udf(_direction_hashes, "bigint")("embedding")
+    direction = F.arrow_udf(lambda embeddings: in_slices(_direction_hashes, embeddings), "bigint")("embedding")
     hashed = cut_lineage(vectors.select("id", direction.alias("direction")))
     surplus = hashed.join(top_per_group(hashed, ["direction"], ["id"], k + 1), "id", "left_anti").select("id")
     index = build_index(vectors.join(broadcast_if_small(surplus), "id", "left_anti"))
