@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import words
-from tickloom.functions.vectors import DIMENSIONS, from_matrix, owner_rows
+from tickloom.functions.vectors import DIMENSIONS, from_matrix, in_slices, owner_rows
 from tickloom.retrieval.encoders import in_place_of, vector_udf, word_slots
 
 _SIGNATURE_SLOTS = 4
@@ -66,6 +66,10 @@ def with_word_embedding(rows: DataFrame, model: DataFrame, text: str = "content"
 
 
 def _directions(cell_lists: pa.Array) -> pa.Array:
+    return in_slices(_unit_vectors, cell_lists)
+
+
+def _unit_vectors(cell_lists: pa.Array) -> pa.Array:
     cells = cell_lists.flatten()
     vectors = np.zeros((len(cell_lists), DIMENSIONS), np.float32)
     vectors[owner_rows(cell_lists), cells.field("slot").to_numpy()] = cells.field("value")
