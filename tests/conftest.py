@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # Counting the rows read needs the record of every stage; past this number Spark drops even recent ones.
+        "spark.ui.retainedStages": "100000",
         # No result may depend on the session's zone or on where Arrow batches are cut.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "200",
