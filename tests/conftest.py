@@ -81,3 +81,18 @@ def deliver(spark, store, tmp_path):
         start_step(prepare(stream), step, store, str(tmp_path / "checkpoint")).awaitTermination()
 
     return run
+
+
+@pytest.fixture
+def rows_read(spark):
+    """The rows that Spark reads from files and checkpoints while an action runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def measure(action):
+        first = context.dagScheduler().nextStageId()
+        action()
+        context.listenerBus().waitUntilEmpty()
+        stages = range(first, context.dagScheduler().nextStageId())
+        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    return measure
