@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import time
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -52,6 +52,9 @@ class Topic(Protocol):
     def write(self, records: DataFrame, ties: Sequence[str]) -> None:
         """Send `record_key`, `record_value`, `record_time` and any `origin`, ordered by that time and then `ties`."""
 
+    def known_ends(self) -> dict[int, int] | None:
+        """What `last_offsets` would find, if that is known without reading the records."""
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -62,6 +65,8 @@ class FolderTopic:
     name: str = "ticks"
     partitions: int = TOPIC_PARTITIONS
     batch_records: int = BATCH_RECORDS
+    # The last offsets after this object's latest write, under the names that the folder then held.
+    _ends: dict[frozenset[str], dict[int, int]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
@@ -71,15 +76,26 @@ class FolderTopic:
         return self._load(self.spark.readStream.option("maxFilesPerTrigger", files)).drop("origin")
 
     def write(self, records: DataFrame, ties: Sequence[str]) -> None:
-        folder, draft, ends = Folder(self.spark, self.location), draft_name(), last_offsets(self)
+        folder, draft = Folder(self.spark, self.location), draft_name()
+        earlier, ends = self._entries(), last_offsets(self)
         firsts = [ends.get(number, -1) + 1 for number in range(self.partitions)]
         addressed = _addressed(records, ties, self.partitions).withColumn("topic", F.lit(self.name))
-        numbered = with_lane_numbers(addressed, "record_offset", _SEND_ORDER, F.col("partition_no"), firsts)
+        numbered, nexts = with_lane_numbers(addressed, "record_offset", _SEND_ORDER, F.col("partition_no"), firsts)
         in_order = numbered.sortWithinPartitions("record_time", "record_offset").drop("ties")
         in_order.write.option("maxRecordsPerFile", self._file_records).parquet(folder / draft)
         # A file stream reads the oldest file first, and tasks finish in any order.
         folder.date_in_order(sorted(folder.matching(f"{draft}/part-*"), key=_task_and_file_number))
-        folder.publish(draft, str(time.time_ns()))
+        published = str(time.time_ns())
+        folder.publish(draft, published)
+        moved = {number: free - 1 for number, free in enumerate(nexts) if free > firsts[number]}
+        self._ends.clear()
+        self._ends[earlier | {published}] = ends | moved
+
+    def known_ends(self) -> dict[int, int] | None:
+        return self._ends.get(self._entries()) if self._ends else None
+
+    def _entries(self) -> frozenset[str]:
+        return frozenset(Folder(self.spark, self.location).matching("*"))
 
     @property
     def _file_records(self) -> int:
@@ -111,6 +127,9 @@ class KafkaTopic:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **PRODUCER_OPTIONS}
         to_kafka(records, ties, self.partitions).write.format("kafka").options(**options).save()
 
+    def known_ends(self) -> None:
+        return None
+
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
         return from_kafka(reader.format("kafka").options(**options, includeHeaders=True).load())
@@ -136,7 +155,7 @@ def _task_and_file_number(name: str) -> list[int]:
 
 def last_offsets(topic: Topic) -> dict[int, int]:
     """The greatest offset in each partition that has records."""
-    return dict(topic.read().groupBy("partition_no").agg(F.max("record_offset")).collect())
+    return dict(topic.known_ends() or topic.read().groupBy("partition_no").agg(F.max("record_offset")).collect())
 
 
 def to_kafka(records: DataFrame, ties: Sequence[str], partitions: int) -> DataFrame:
