stream_partition_progress: reuse the summary of each batch

Symptom: Every micro-batch went over all of its decoded records six times.
Evidence: On the small input, 50,750 records gave 304,500 rows scanned from the cache. Two of the passes only looked for the oldest and newest tick and for the minutes with ticks, which follow from the summary per partition.
Fix: The progress readings now carry those times, so the clock takes one small aggregation and the timetable no longer reads the ticks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 748 -> 650 s, shuffle 0.26 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 1.58 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1747 -> 1639 s, shuffle 1.56 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 23.31 -> 9.50 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 629 -> 569 s, shuffle 0.26 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 1.58 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -67,8 +67,12 @@ class BatchTimes(NamedTuple):
 def advance_clock(clock: datetime, ticks: DataFrame, readings: DataFrame | None = None) -> BatchTimes:
     """Run the clock over a batch of ticks, or over the `readings` that stand in for their times."""
     time = F.least(F.greatest("tick_time", moment(datetime.min)), moment(datetime.max))
-    oldest, newest = ticks.agg(F.min(time), F.max(time)).first()
-    reached = newest if readings is None else readings.agg(F.max(time)).first()[0]
+    if readings is None:
+        oldest, newest = ticks.agg(F.min(time), F.max(time)).first()
+        reached = newest
+    else:
+        outline, progress = F.when(F.isnull("received_at"), time), F.when(F.isnotnull("received_at"), time)
+        oldest, newest, reached = readings.agg(F.min(outline), F.max(outline), F.max(progress)).first()
     return BatchTimes(clock, oldest or clock, newest or clock, max(reached or clock, clock))
 
 
@@ -129,7 +133,8 @@ def grow_bars(
     A stage is a part that covers everything kept so far, keyed by `symbol` and `window_no`, with the
     number of `firings` up to it. Those with a `fired_at` are this batch's firings. The one with
     `is_current` is the bar's new state, and has the shape of `open_bars`. With `readings`, the clock
-    follows their `tick_time` at each `received_at` instead of the ticks'.
+    follows their `tick_time` at each `received_at` instead of the ticks'; those without an arrival
+    must name a time in every window that has ticks.
     """
     key = ["symbol", "window_no"]
     window_no = F.col("window_no")
@@ -142,7 +147,8 @@ def grow_bars(
     delays = {"due_at": timing.disorder, "expired_at": timing.expiry}
     passing = parts.select("last_tick.tick_time", "received_at")
     if readings is not None:
-        passing = passing.drop("received_at").unionByName(readings, allowMissingColumns=True)
+        unexpired = readings.where(period_no("tick_time", timing.window) > timing.last_expired(moment(times.before)))
+        passing = open_bars.select("last_tick.tick_time").unionByName(unexpired, allowMissingColumns=True)
     # The time that the unexpired ticks span bounds the timetable, which has one row per window.
     windows = (max(times.newest, times.after) - max(times.before, times.oldest) + 2 * timing.expiry) / timing.window
     timetable = deadlines(passing, timing.window, delays, at_most=windows)

@@ -26,7 +26,8 @@ PROGRESS_SCHEMA = "topic string, partition_no bigint, received_at timestamp_ntz,
 class Progress(NamedTuple):
     """The least active progress at the arrivals where it can rise, and each partition's last arrival and progress.
 
-    Both name the arrival `received_at` and the progress `tick_time`.
+    Both name the arrival `received_at` and the progress `tick_time`. Readings without an arrival
+    outline the batch: they hold its oldest and newest tick time, and one from each window with ticks.
     """
 
     readings: DataFrame
@@ -45,12 +46,17 @@ def follow_partitions(known: DataFrame, ticks: DataFrame, timing: Timing, idle:
     time, period = F.col("tick_time"), period_no("received_at", idle)
     reduced = (
         ticks.groupBy(*PARTITION, period, timing.last_due(time), timing.last_expired(time).alias("expired"))
-        .agg(F.expr("array(min(received_at), max(received_at)) AS ends"), F.max(time).alias("tick_time"))
-        .selectExpr(*PARTITION, "explode(array_distinct(ends)) AS received_at", "tick_time", "true AS is_new")
+        .agg(
+            F.expr("array(min(received_at), max(received_at)) AS ends"),
+            F.min(time).alias("oldest"),
+            F.max(time).alias("newest"),
+        )
+        .selectExpr(*PARTITION, "explode(array_distinct(ends)) AS received_at", "oldest", "newest")
+        .withColumns({"tick_time": F.col("newest"), "is_new": F.lit(True)})
     )
     in_order = Window.partitionBy(*PARTITION).orderBy("received_at")
     events = cut_lineage(
-        reduced.unionByName(known.withColumn("is_new", F.lit(False))).withColumns(
+        reduced.unionByName(known.withColumn("is_new", F.lit(False)), allowMissingColumns=True).withColumns(
             {"tick_time": F.max(time).over(in_order), "next": F.lead("received_at").over(in_order), "period": period}
         )
     )
@@ -76,7 +82,9 @@ def follow_partitions(known: DataFrame, ticks: DataFrame, timing: Timing, idle:
         .groupBy("period")
         .applyInArrow(lambda rows: _sweep(rows, idle), "received_at timestamp_ntz, tick_time timestamp_ntz")
     )
-    return Progress(cut_lineage(swept), events.where("next IS NULL"))
+    # Times between the same two deadlines lie in at most two windows: those of the oldest and the newest.
+    outline = events.where("is_new").selectExpr("explode(array(oldest, newest)) AS tick_time")
+    return Progress(cut_lineage(swept.unionByName(outline, allowMissingColumns=True)), events.where("next IS NULL"))
 
 
 def _sweep(events: pa.Table, idle: timedelta) -> pa.Table:
